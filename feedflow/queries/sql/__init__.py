@@ -1,7 +1,7 @@
 """What the queries return, stated independently in DuckDB SQL. The tests compare the two.
 
 `<query>.sql` selects from the input tables and from the relations in `shared/`, each of which is
-named after its file.
+named after its file. `{{name}}` stands for the expressions in `snippets/<name>.sql`.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def has_sql(query: str) -> bool:
 
 def equivalent_sql(query: str) -> str:
     """One self-contained statement: the query's SQL after the shared relations that it uses."""
-    statement = (_FOLDER / f"{query}.sql").read_text(encoding="utf-8")
+    statement = _read(f"{query}.sql")
     relations: dict[str, str] = {}
     _collect_relations(statement, relations)
     if not relations:
@@ -28,11 +28,16 @@ def equivalent_sql(query: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
 
 
+def _read(file: str) -> str:
+    sql = _FOLDER.joinpath(file).read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda name: _read(f"snippets/{name[1]}.sql").strip(), sql)
+
+
 def _collect_relations(sql: str, found: dict[str, str]) -> None:
     """Add the shared relations that `sql` selects from, each after those that it needs itself."""
     for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
-        file = _FOLDER / "shared" / f"{name}.sql"
-        if name not in found and file.is_file():
-            definition = file.read_text(encoding="utf-8")
+        file = f"shared/{name}.sql"
+        if name not in found and _FOLDER.joinpath(file).is_file():
+            definition = _read(file)
             _collect_relations(definition, found)
             found[name] = definition

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +21,9 @@ _READ_OPTIONS = {
     "text": {"lineSep": "\n"},
 }
 
+# Opening a file costs the same however little goes into it, so small writes stay parallel too.
+_KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 @dataclass(frozen=True)
 class PartitionedDataset:
@@ -71,7 +74,7 @@ class PartitionedDataset:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all that is there."""
-        self._writer(rows, self.partition_by).mode("append").save(self.path)
+        self._write(rows, self.path, self.partition_by, "append")
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of a stream exactly once. It must be the only writer."""
@@ -80,17 +83,17 @@ class PartitionedDataset:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole dataset."""
-        self._overwrite(self._writer(rows, self.partition_by), self.path, "static")
+        self._write(rows, self.path, self.partition_by, "overwrite", scope="static")
 
     def replace_touched(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into and leave the others alone."""
-        self._overwrite(self._writer(rows, self.partition_by), self.path, "dynamic")
+        self._write(rows, self.path, self.partition_by, "overwrite", scope="dynamic")
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Replace all of one top-level partition by those `rows` that belong there, if any."""
         top, *nested = self.partition_by
-        writer = self._writer(rows.where(F.col(top) == value), nested, without=top)
-        self._overwrite(writer, self._folder_of(value), "static")
+        inside = rows.where(F.col(top) == value)
+        self._write(inside, self._folder_of(value), nested, "overwrite", scope="static")
 
     def replace_partitions(self, values: Collection[object], rows: DataFrame) -> None:
         """Replace several partitions in one pass, emptying those that `rows` has nothing for."""
@@ -116,17 +119,16 @@ class PartitionedDataset:
         with default_settings(self.spark, listing):
             return reader.load(path).select(*self.columns)
 
-    def _writer(
-        self, rows: DataFrame, folders: Collection[str], without: str | None = None
-    ) -> DataFrameWriter:
-        rows = rows.select(*(name for name in self.columns if name != without))
+    def _write(
+        self, rows: DataFrame, path: str, folders: Sequence[str], mode: str, scope: str = "static"
+    ) -> None:
+        """Write under `path`, which already names the partition columns not among `folders`."""
+        named_by_path = set(self.partition_by) - set(folders)
+        rows = rows.select(*(name for name in self.columns if name not in named_by_path))
         if self.rebalance:
             rows = rows.hint("rebalance", *folders)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
-        writer = rows.write.format(self.format).option("maxRecordsPerFile", self.rows_per_file)
-        return writer.partitionBy(*folders)
-
-    @staticmethod
-    def _overwrite(writer: DataFrameWriter, path: str, mode: str) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).save(path)
+        writer = rows.write.format(self.format).mode(mode).partitionBy(*folders)
+        with default_settings(rows.sparkSession, _KEEP_CORES_BUSY):
+            writer.save(path, maxRecordsPerFile=self.rows_per_file, partitionOverwriteMode=scope)

@@ -54,11 +54,6 @@ def sanitize_ipv4(address: ColumnOrName, replacement: str = REPLACEMENT_ADDRESS)
     return F.when(is_ipv4(address), as_column(address)).otherwise(replacement)
 
 
-def network_of(address: ColumnOrName) -> Column:
-    """The first two numbers of a valid address; otherwise null."""
-    return F.when(is_ipv4(address), F.substring_index(address, ".", 2))
-
-
 def normalize_email(email: ColumnOrName) -> Column:
     """An email in lower case without padding; null for text that has no `@`."""
     email = as_column(email)

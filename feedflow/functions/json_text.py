@@ -20,7 +20,7 @@ _UNREAD = "_unread"
 # The inside of a string literal. Possessive quantifiers keep matching linear and off the stack.
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_NEXT_BRACE = rf'\G(?:[^"{{}}]++|"{_STRING_CONTENT}")*+[{{}}]'
-_STRING_TAG = "s"
+_STRING_TAG = " "
 
 # The JSON type that the first character of a tagged value stands for; others are numbers.
 _TYPE_BY_INITIAL = {
@@ -83,7 +83,13 @@ def tag_strings(text: ColumnOrName) -> Column:
 
     Read as text, `7` and `"7"` look alike. Once tagged, `json_type` can tell them apart.
     """
-    return F.regexp_replace(text, f'"({_STRING_CONTENT}"?)', f'"{_STRING_TAG}$1')
+    text = as_column(text)
+    # The tag is a space, which is harmless after a closing quote. So unless strings hold quotes
+    # themselves, every quote can get one and the slow search for opening quotes is spared.
+    holds_quotes = text.contains('\\"') | text.contains("\\u0022")
+    opening_only = F.regexp_replace(text, f'"({_STRING_CONTENT}"?)', f'"{_STRING_TAG}$1')
+    every_quote = F.replace(text, F.lit('"'), F.lit(f'"{_STRING_TAG}'))
+    return F.when(holds_quotes, opening_only).otherwise(every_quote)
 
 
 def untag(tagged: ColumnOrName) -> Column:
@@ -124,7 +130,10 @@ def split_after_objects(text: ColumnOrName) -> Column:
 
     stretches = F.regexp_extract_all(text, F.lit(_UP_TO_NEXT_BRACE), 0)
     start = _scan_state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
-    return F.aggregate(stretches, start, advance, lambda state: state["pieces"])
+    pieces = F.aggregate(stretches, start, advance, lambda state: state["pieces"])
+    # Nearly every text has just one closing brace, at its end, and needs no scan.
+    one_piece = F.concat(F.substring_index(text, "}", 1), F.lit("}")) == as_column(text)
+    return F.when(one_piece, F.array(text)).otherwise(pieces)
 
 
 def _scan_state(depth: Column, piece: Column, pieces: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.columns import ColumnOrName, as_column
 
-_WORD_CHARACTERS = r"\p{L}\p{Nd}_"
+_WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 
 
 def holds_only(text: ColumnOrName, characters: str) -> Column:
@@ -47,10 +47,10 @@ def field_at(fields: ColumnOrName, position: Column | int) -> Column:
 
 def count_word(text: ColumnOrName, word: str) -> Column:
     """Occurrences of a word, in exact case, with no letter, digit or underscore beside it."""
-    text = as_column(text)
-    # The left neighbour is consumed: a look-behind would see only half of a surrogate pair.
-    pattern = rf"(?:\A|[^{_WORD_CHARACTERS}]){re.escape(word)}(?![{_WORD_CHARACTERS}])"
-    return F.when(text.contains(word), F.regexp_count(text, F.lit(pattern))).otherwise(0)
+    literal, joining = re.escape(word), _WORD_CHARACTER
+    # Looking up to two units behind takes in a letter that is written as a surrogate pair.
+    pattern = rf"{literal}(?<!{joining}{{1,2}}{literal})(?!{joining})"
+    return F.regexp_count(text, F.lit(pattern))
 
 
 def shape(text: ColumnOrName) -> Column:

@@ -12,7 +12,10 @@ from feedflow.functions.columns import ColumnOrName, as_column, floor_div
 HOUR = 3_600
 DAY = 86_400
 
-_STAMP_SHAPE = r"\A(?!0000)[0-9]{14}\z"
+# yyyyMMddHHmmss with every part in its range. Only the length of the month is left to check.
+_STAMP = (
+    r"\A(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])[0-3][0-9](?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
+)
 
 
 def instant(moment: date | datetime) -> Column:
@@ -55,7 +58,17 @@ def format_publish_stamp(timestamp: ColumnOrName) -> Column:
 
 
 def parse_publish_stamp(stamp: ColumnOrName) -> Column:
-    """The UTC time that exactly 14 digits, yyyyMMddHHmmss, name; null for any other text."""
+    """The UTC time that exactly 14 digits, yyyyMMddHHmmss, name; null for any other text.
+
+    Most jobs parse every stamp, and arithmetic takes less than half the time of a date pattern.
+    """
     stamp = as_column(stamp)
-    parsed = F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMddHHmmssX"))
-    return F.when(stamp.rlike(_STAMP_SHAPE), parsed)
+    number = F.when(stamp.rlike(_STAMP), stamp.cast("long"))
+
+    def part(digits_after: int, digits: int = 2) -> Column:
+        return (F.call_function("div", number, F.lit(10**digits_after)) % 10**digits).cast("int")
+
+    day = F.date_add(F.make_date(part(10, digits=4), part(8), F.lit(1)), part(6) - 1)
+    real_day = F.when(F.dayofmonth(day) == part(6), day)
+    time_of_day = part(4) * HOUR + part(2) * 60 + part(0)
+    return F.timestamp_seconds(time_of_day + F.unix_date(real_day).cast("long") * DAY)

@@ -29,54 +29,75 @@ class Running:
     """A value accumulated over the rows on one side of a row, that row itself left out.
 
     Attributes:
-        scan: The window aggregate of the value.
-        total: The aggregate of the value over a whole block, given the rows' positions.
+        scan: The running value of a column in an ordered window.
+        total: The aggregate of a column over a whole block, given the rows' positions.
         combine: Joins the result from a row's own block with that from the blocks beyond.
-        ahead: Whether the rows after a row count, rather than those before it.
     """
 
     value: Column
-    scan: Callable[[Column], Column]
+    scan: Callable[[Column, WindowSpec], Column]
     total: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
-    ahead: bool = False
 
 
 def sum_before(value: ColumnOrName) -> Running:
     """The sum over earlier rows; 0 if there are none."""
-    return Running(as_column(value), F.sum, lambda each, _: F.sum(each), _add)
+    return Running(
+        as_column(value),
+        scan=lambda each, window: or_zero(F.sum(each).over(_earlier(window))),
+        total=lambda each, _: F.sum(each),
+        combine=_add,
+    )
 
 
-def sum_after(value: ColumnOrName) -> Running:
-    """The sum over later rows; 0 if there are none."""
-    return Running(as_column(value), F.sum, lambda each, _: F.sum(each), _add, ahead=True)
+def count_after() -> Running:
+    """The number of later rows."""
+
+    def scan(each: Column, window: WindowSpec) -> Column:
+        # All minus those so far: a frame with an open end would take quadratic time.
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(each).over(whole) - F.sum(each).over(so_far)
+
+    return Running(F.lit(1), scan, total=lambda each, _: F.sum(each), combine=_add)
 
 
 def max_before(value: ColumnOrName) -> Running:
     """The greatest value of any earlier row."""
-    return Running(as_column(value), F.max, lambda each, _: F.max(each), F.greatest)
+    return Running(
+        as_column(value),
+        scan=lambda each, window: F.max(each).over(_earlier(window)),
+        total=lambda each, _: F.max(each),
+        combine=F.greatest,
+    )
 
 
 def last_before(value: ColumnOrName) -> Running:
     """The value of the nearest earlier row that has one."""
-    return Running(as_column(value), _nearest, _outermost(F.max_by), F.coalesce)
+    return Running(
+        as_column(value),
+        scan=lambda each, window: F.last(each, ignorenulls=True).over(_earlier(window)),
+        total=lambda each, position: F.max_by(each, F.when(each.isNotNull(), position)),
+        combine=F.coalesce,
+    )
 
 
-def first_after(value: ColumnOrName) -> Running:
-    """The value of the nearest later row that has one."""
-    return Running(as_column(value), _nearest, _outermost(F.min_by), F.coalesce, ahead=True)
+def in_next_row(value: ColumnOrName) -> Running:
+    """The next row's value, which must never be null; null for the last row."""
+    return Running(
+        as_column(value),
+        scan=lambda each, window: F.lead(each).over(window),
+        total=F.min_by,
+        combine=F.coalesce,
+    )
 
 
-def _add(near: Column, far: Column) -> Column:
-    return or_zero(near) + or_zero(far)
-
-
-def _nearest(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _outermost(pick: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
-    return lambda value, position: pick(value, F.when(value.isNotNull(), position))
+def _add(near: Column, far: Column) -> Column:
+    return near + or_zero(far)
 
 
 @dataclass(frozen=True)
@@ -103,7 +124,8 @@ class Blocks:
         columns = [*keys, *order]
         points = rows.select(*columns)
         wanted = min(_CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_CUTS)
-        drawn = planning_sample(points).distinct().orderBy(F.xxhash64(*columns)).limit(wanted)
+        candidates = planning_sample(points, varying=order[-1]).distinct()
+        drawn = candidates.orderBy(F.xxhash64(*columns)).limit(wanted)
         sample = drawn.select(F.xxhash64(*keys), F.to_json(F.struct(*columns))).collect()
 
         sightings = Counter(key_hash for key_hash, _ in sample)
@@ -118,13 +140,16 @@ class Blocks:
         return cls(keys, order, block, is_cut)
 
     def scan(self, rows: DataFrame, **wanted: Running) -> DataFrame:
-        """Add a column for each named running value."""
-        values = {name: running.value for name, running in wanted.items()}
-        placed = rows.withColumns({**values, "_block": self.block})
-        scanned = self._scan_within(placed, [*self.keys, "_block"], self.order, wanted)
-        if self.is_cut is not None:
-            scanned = self._carry_over(scanned, placed.where(self.is_cut), wanted)
-        return scanned.drop("_block")
+        """Add a column for each named running value.
+
+        The result keeps the column `_block`, so scanning it again needs no second shuffle.
+        """
+        placed = rows if "_block" in rows.columns else rows.withColumn("_block", self.block)
+        placed = placed.withColumns({name: running.value for name, running in wanted.items()})
+        scanned = _scan_within(placed, [*self.keys, "_block"], self.order, wanted)
+        if self.is_cut is None:
+            return scanned
+        return self._carry_over(scanned, placed.where(self.is_cut), wanted)
 
     def _carry_over(
         self, scanned: DataFrame, cut_rows: DataFrame, wanted: Mapping[str, Running]
@@ -135,7 +160,7 @@ class Blocks:
         totals = cut_rows.groupBy(*place).agg(
             *(running.total(F.col(name), position).alias(name) for name, running in wanted.items())
         )
-        beyond = self._scan_within(totals, self.keys, ["_block"], wanted)
+        beyond = _scan_within(totals, self.keys, ["_block"], wanted)
         beyond = beyond.toDF(*(f"_beyond_{name}" for name in beyond.columns))
         same_block = [F.col(name).eqNullSafe(F.col(f"_beyond_{name}")) for name in place]
         joined = scanned.join(F.broadcast(beyond), same_block, "left")
@@ -145,24 +170,15 @@ class Blocks:
         }
         return joined.withColumns(combined).drop(*beyond.columns)
 
-    @staticmethod
-    def _scan_within(
-        rows: DataFrame, groups: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
-    ) -> DataFrame:
-        """Replace each wanted column by its running value inside the given groups."""
-        return rows.withColumns(
-            {
-                name: running.scan(F.col(name)).over(_one_side(groups, order, running.ahead))
-                for name, running in wanted.items()
-            }
-        )
-
 
-def _one_side(groups: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
-    # Looking ahead is looking back in reverse: a frame with an open end would cost quadratic time.
-    direction = F.desc if ahead else F.asc
-    window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _scan_within(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
+) -> DataFrame:
+    """Replace each wanted column by its running value inside the given groups."""
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumns(
+        {name: running.scan(F.col(name), window) for name, running in wanted.items()}
+    )
 
 
 def _count_up_to(point: Column, cuts: Column, size: int) -> Column:

@@ -17,10 +17,14 @@ _MOST_HOT_KEYS = 1_000
 _HOT_SIGHTINGS = 4
 
 
-def planning_sample(rows: DataFrame) -> DataFrame:
-    """The thin sample from which hot keys and cut points are learnt."""
+def planning_sample(rows: DataFrame, varying: str) -> DataFrame:
+    """The thin sample from which hot keys and cut points are learnt.
+
+    Rows are picked by the hash of a column that varies within a key. Unlike a random sample, that
+    filter reaches the scan, so the rows left out are not even parsed.
+    """
     rate = float(rows.sparkSession.conf.get(SAMPLE_RATE_SETTING, _DEFAULT_SAMPLE_RATE))
-    return rows.sample(fraction=rate, seed=1)
+    return rows.where(F.shiftrightunsigned(F.xxhash64(varying), 32) < int(rate * 2**32))
 
 
 def has_key_among(keys: Sequence[str], key_hashes: Collection[int]) -> Column:
@@ -30,9 +34,9 @@ def has_key_among(keys: Sequence[str], key_hashes: Collection[int]) -> Column:
     return F.expr(f"xxhash64({columns}) IN ({listed})")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], varying: str) -> list[int]:
     """Hashes of the heaviest keys. Any key left out holds a thousandth of the rows at most."""
-    sightings = planning_sample(rows).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    sightings = planning_sample(rows, varying).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     heaviest = sightings.where(F.col("count") >= _HOT_SIGHTINGS).orderBy(F.desc("count"))
     return [row.key_hash for row in heaviest.take(_MOST_HOT_KEYS)]
 
@@ -56,7 +60,7 @@ def lookup(
         how: `left`, `inner`, `left_semi` or `left_anti`.
         sample_from: Rows with the same keys that are cheaper to sample than `rows`.
     """
-    hot = hot_key_hashes(rows if sample_from is None else sample_from, keys)
+    hot = hot_key_hashes(rows if sample_from is None else sample_from, keys, spread_by)
     if not hot:
         return rows.join(table, list(keys), how)
     salts = F.when(has_key_among(keys, hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)

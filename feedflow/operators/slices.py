@@ -7,22 +7,22 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.functions.columns import ColumnOrName, as_column
 
-
-def split_evenly(rows: DataFrame, order: ColumnOrName, count: int) -> list[DataFrame]:
+def split_evenly(rows: DataFrame, order: str, count: int, step: int = 1) -> list[DataFrame]:
     """Up to `count` portions of similar size that together hold every row once.
 
-    `order` is an integer or timestamp that is never null. Equal values stay together.
+    Args:
+        order: An integer or timestamp column that is never null.
+        step: Cuts fall on multiples of this, which for a timestamp is a number of seconds.
     """
     if count <= 1:
         return [rows]
-    order = as_column(order)
-    shares = [step / count for step in range(1, count)]
-    quantiles = rows.select(F.percentile_approx(order.cast("long"), shares, 1_000)).first()[0]
+    value = F.col(order)
+    shares = [portion / count for portion in range(1, count)]
+    quantiles = rows.select(F.percentile_approx(value.cast("long"), shares, 100)).first()[0]
     if quantiles is None:
         return [rows]
-    kind = rows.select(order).schema[0].dataType
-    cuts = [F.lit(value).cast(kind) for value in sorted(set(quantiles))]
-    between = [(order > low) & (order <= high) for low, high in pairwise(cuts)]
-    return [rows.where(inside) for inside in (order <= cuts[0], *between, order > cuts[-1])]
+    starts = sorted({quantile - quantile % step for quantile in quantiles})
+    cuts = [F.lit(start).cast(rows.schema[order].dataType) for start in starts]
+    between = [(value >= low) & (value < high) for low, high in pairwise(cuts)]
+    return [rows.where(inside) for inside in (value < cuts[0], *between, value >= cuts[-1])]

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.config import Settings
+from feedflow.plans.maintenance import export_days
 from feedflow.plans.monitor import Monitor
 from feedflow.plans.producer import Producer
-from feedflow.schemas import COMPOSITE_SEQ
+from feedflow.schemas import CLEAN_FIELDS, COMPOSITE_SEQ
 from feedflow.sources.topic import FolderTopic, KafkaTopic, Topic, topic_order
+from feedflow.storage.partitioned import PartitionedDataset
 from feedflow.streaming.consumer import Consumer
 from feedflow.streaming.etl import IncrementalEtl
 from feedflow.streaming.monitor import LiveMonitor
@@ -65,11 +67,18 @@ class Pipeline:
 
     def report(self, day: date | None = None, as_of: datetime | None = None) -> DataFrame:
         """Rebuild one day's report, or all, from the written log and folders, and return it."""
-        records = self.etl.read() if day is None else self.etl.daily.read_partition(day)
-        self.monitor.refresh(self.producer.log.read(day), records, as_of=as_of)
+        self.monitor.refresh(self.producer.log.read(day), self._records(day), as_of=as_of)
         report = self.monitor.report
         return report.read() if day is None else report.read_partition(day)
 
+    def export(self, day: date | None = None) -> PartitionedDataset:
+        """Write the records of one day, or of each day, to that day's consolidated export."""
+        lines = self._records(day).select(
+            F.col("ingest_date").alias("folder_date"),
+            F.to_json(F.struct(*CLEAN_FIELDS)).alias("line"),
+        )
+        return export_days(lines, f"{self.settings.root}/export")
+
     def follow(self) -> list[StreamingQuery]:
         """Start consumer, cleansing and live monitor, each at its own pace, and let them run."""
         settings = self.settings
@@ -83,6 +92,10 @@ class Pipeline:
             ),
         ]
 
+    def _records(self, day: date | None) -> DataFrame:
+        records = self.etl.read()
+        return records if day is None else records.where(F.col("ingest_date") == day)
+
     def _landed_lines(self) -> DataFrame:
         """Landed payloads, ordered by their place in the source where the message tells it."""
         in_source = F.array("origin.source_no", "origin.element_no")

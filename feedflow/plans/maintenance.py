@@ -21,7 +21,7 @@ _FILES_PER_SHARD = 8
 
 
 def export_days(lines: DataFrame, path: str) -> PartitionedDataset:
-    """Merge the data files of each day into that day's export, replacing an earlier one.
+    """Write each `line` to the export of its `folder_date`, replacing that day's earlier export.
 
     Lines are exported as rows and not as bytes, so a file without a final line feed cannot fuse
     with the next.
@@ -35,7 +35,7 @@ def export_days(lines: DataFrame, path: str) -> PartitionedDataset:
         # Text readers swallow a byte order mark that starts a file, so such lines go last.
         sort_by=(F.col("line").startswith(_BYTE_ORDER_MARK),),
     )
-    export.replace_touched(data_lines(lines).withColumn("line", without_carriage_return("line")))
+    export.replace_touched(lines.withColumn("line", without_carriage_return("line")))
     return export
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from feedflow.functions.times import DAY
 from feedflow.operators.slices import split_evenly
 from feedflow.plans.current_customers import CurrentCustomers
 from feedflow.reports import customers, identity
@@ -24,7 +24,7 @@ def drop_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_customers(spark: SparkSession, data_dir: str, *, loads: int = 3) -> DataFrame:
     """Merge the records, in loads of whole days, into a table of each id's current version."""
     table = CurrentCustomers(spark, scratch_folder(spark, "customers"))
-    for load in split_evenly(Tables(spark, data_dir).records(), F.unix_date("ingest_date"), loads):
+    for load in split_evenly(Tables(spark, data_dir).records(), "ingest_ts", loads, step=DAY):
         table.upsert(load)
     return table.read()
 

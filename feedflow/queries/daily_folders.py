@@ -45,8 +45,8 @@ def count_word_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's data files into one export, and return the exports as read back."""
-    path = f"{scratch_folder(spark, 'export')}/days"
-    return maintenance.export_days(Tables(spark, data_dir).read("daily_lines"), path).read()
+    lines = daily.data_lines(Tables(spark, data_dir).read("daily_lines"))
+    return maintenance.export_days(lines, f"{scratch_folder(spark, 'export')}/days").read()
 
 
 def compact_daily_files(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.cleansing import is_ipv4, normalize_country
 from feedflow.functions.columns import or_zero
-from feedflow.operators.ordered import Blocks, first_after, last_before, sum_after, sum_before
+from feedflow.operators.ordered import Blocks, count_after, in_next_row, last_before, sum_before
 from feedflow.schemas import RAW_FIELDS
 
 _VERSIONED = ("first_name", "last_name", "email", "gender", "country")
@@ -28,11 +28,10 @@ def change_history(records: DataFrame) -> DataFrame:
         "id", "ingest_ts", "seq", F.struct(*_VERSIONED).alias("details")
     )
     blocks = Blocks.by_sample(sightings, ["id"], ["ingest_ts", "seq"])
-    one = F.lit(1)
-    marked = blocks.scan(sightings, previous=last_before("details"), later=sum_after(one))
+    marked = blocks.scan(sightings, previous=last_before("details"), later=count_after())
     starts = marked.where(~F.col("details").eqNullSafe(F.col("previous"))).drop("previous")
     versions = blocks.scan(
-        starts, earlier=sum_before(one), following=first_after(F.struct("ingest_ts", "later"))
+        starts, earlier=sum_before(F.lit(1)), following=in_next_row(F.struct("ingest_ts", "later"))
     )
     later_than_version = F.coalesce(F.col("following.later") + 1, F.lit(0))
     return versions.select(

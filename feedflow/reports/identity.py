@@ -7,16 +7,13 @@ the first of them, which connects the same ids with one link per member.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.functions.cleansing import (
-    format_iso_date,
-    is_ipv4,
-    normalize_email,
-    parse_day_first_date,
-)
+from feedflow.functions.cleansing import is_ipv4, normalize_email, parse_day_first_date
 from feedflow.functions.text import null_if_empty, skeleton
 from feedflow.operators.components import connected_components
 from feedflow.operators.skew import lookup
@@ -24,9 +21,11 @@ from feedflow.storage.scratch import materialize
 
 # What two records with similar names must also agree on, by any one of these combinations.
 _CORROBORATION = (("date", "country"), ("date", "network"), ("address", "country"))
+_DETAILS = sorted({detail for rule in _CORROBORATION for detail in rule})
 
-# In shorter names one letter makes a different name rather than a typo.
-_SHORTEST_WITH_TYPO = 4
+# The lengths at which a differing letter is taken for a typo. In a shorter name it makes another
+# name, and a longer text is not a name that someone typed, so those have to be equal.
+_TYPO_LENGTHS = (5, 64)
 
 
 def email_clusters(records: DataFrame) -> DataFrame:
@@ -51,18 +50,24 @@ def similar_customers(records: DataFrame) -> DataFrame:
     One name must be equal and the other at most a typo away, ignoring case and punctuation. The
     records must also agree on date and country, date and network, or address and country.
 
-    Returns `id`, the `similar_id` before it in text order, the `name_edits` between their names
-    and what else the two `agree_on`.
+    Returns `id`, the `similar_id` before it in text order, whether the two have the `same_names`
+    rather than similar ones, and what else they `agree_on`.
     """
     identified = records.where(F.col("id") != "")
-    contexts = materialize(_name_contexts(identified), "name-contexts")
+    contexts = _name_contexts(materialize(_distinct_details(identified), "details"))
     # Most contexts hold a single id and cannot match; only the others get spelling variants.
-    crowded = lookup(contexts, _shared(contexts, ["context"]), ["context"], "id", "left_semi")
-    spelled = crowded.withColumn("variant", F.explode(_typo_variants(F.col("name"))))
-    links = _link_to_first(materialize(spelled, "name-variants"), ["context", "variant"], "name")
+    crowded = lookup(contexts, _crowded(contexts), ["context"], "id", "left_semi")
+    spelled = materialize(crowded.distinct(), "name-contexts").select(
+        "id",
+        "context",
+        "rule",
+        F.xxhash64("name").alias("spelling"),
+        F.explode(_typo_variants(F.col("name"))).alias("variant"),
+    )
+    links = _link_to_first(spelled, ["context", "variant"], "spelling")
     pairs = links.groupBy("id", F.col("first.id").alias("similar_id")).agg(
-        F.min(F.levenshtein("name", "first.name", 2)).alias("name_edits"),
-        F.array_distinct(F.flatten(F.collect_set("agreed"))).alias("agreed"),
+        F.bool_or(F.col("spelling") == F.col("first.spelling")).alias("same_names"),
+        *(F.bool_or(_rule_uses(detail)).alias(detail) for detail in _DETAILS),
     )
 
     pairs = materialize(pairs, "similar-pairs")
@@ -70,8 +75,8 @@ def similar_customers(records: DataFrame) -> DataFrame:
     for side, other in (("id", "similar_id"), ("similar_id", "id")):
         pairs = lookup(pairs, labels.toDF(side, f"{side}_label"), [side], spread_by=other)
     known = F.coalesce(F.col("id_label") == F.col("similar_id_label"), F.lit(False))
-    agree_on = F.array_join(F.sort_array("agreed"), ",").alias("agree_on")
-    return pairs.where(~known).select("id", "similar_id", "name_edits", agree_on)
+    agree_on = F.concat_ws(",", *(F.when(F.col(detail), detail) for detail in _DETAILS))
+    return pairs.where(~known).select("id", "similar_id", "same_names", agree_on.alias("agree_on"))
 
 
 def _linked_by_email(records: DataFrame) -> DataFrame:
@@ -96,26 +101,46 @@ def _link_to_first(rows: DataFrame, keys: Sequence[str], *carried: str) -> DataF
     return linked.where(F.col("id") != F.col("first.id"))
 
 
-def _name_contexts(records: DataFrame) -> DataFrame:
-    """Each `name` of an id beside the digest of a `context`: its other name and corroboration."""
+def _distinct_details(records: DataFrame) -> DataFrame:
+    """The names and details that each id has had, in the form in which they are compared."""
     details = records.select(
         "id",
         *(skeleton(name).alias(name) for name in ("first_name", "last_name", "country")),
-        format_iso_date(parse_day_first_date("date")).alias("date"),
+        parse_day_first_date("date").alias("date"),
         F.when(is_ipv4("ip_address"), F.col("ip_address")).alias("address"),
-    ).withColumn("network", F.substring_index("address", ".", 2))
+    )
+    return details.distinct().withColumns(
+        {
+            **{name: null_if_empty(name) for name in ("first_name", "last_name", "country")},
+            "network": F.substring_index("address", ".", 2),
+        }
+    )
+
 
-    def context(name: str, other_name: str, agreed: Sequence[str]) -> Column:
-        parts = [F.concat(F.lit(f"|{part}="), null_if_empty(part)) for part in (other_name, *agreed)]
+def _name_contexts(details: DataFrame) -> DataFrame:
+    """Each `name` of an id with the hash of a `context`: its other name and one rule's details."""
+
+    def context(name: str, other_name: str, rule: int) -> Column:
+        parts = [other_name, *_CORROBORATION[rule]]
+        complete = reduce(and_, map(F.isnotnull, [name, *parts]))
         return F.struct(
-            F.unhex(F.md5(F.concat(*parts))).alias("context"),
-            null_if_empty(name).alias("name"),
-            F.lit(list(agreed)).alias("agreed"),
+            F.when(complete, F.xxhash64(F.lit(f"{name} {rule}"), *parts)).alias("context"),
+            F.col(name).alias("name"),
+            F.lit(rule).alias("rule"),
         )
 
     names = (("first_name", "last_name"), ("last_name", "first_name"))
-    options = [context(*pair, agreed) for pair in names for agreed in _CORROBORATION]
-    return details.select("id", F.inline(F.array(*options))).dropna().distinct()
+    options = [context(*pair, rule) for pair in names for rule in range(len(_CORROBORATION))]
+    return details.select("id", F.inline(F.array(*options))).where(F.isnotnull("context"))
+
+
+def _crowded(contexts: DataFrame) -> DataFrame:
+    several = F.min(F.xxhash64("id")) != F.max(F.xxhash64("id"))
+    return contexts.groupBy("context").agg(several.alias("several")).where("several")
+
+
+def _rule_uses(detail: str) -> Column:
+    return F.col("rule").isin([rule for rule, used in enumerate(_CORROBORATION) if detail in used])
 
 
 def _typo_variants(name: Column) -> Column:
@@ -128,5 +153,5 @@ def _typo_variants(name: Column) -> Column:
         lambda position: F.xxhash64(F.overlay(name, F.lit(""), position, F.lit(1))),
     )
     itself = F.array(F.xxhash64(name))
-    long_enough = F.length(name) > _SHORTEST_WITH_TYPO
-    return F.when(long_enough, F.array_union(itself, shortened)).otherwise(itself)
+    may_have_typo = F.length(name).between(*_TYPO_LENGTHS)
+    return F.when(may_have_typo, F.array_union(itself, shortened)).otherwise(itself)

@@ -17,9 +17,10 @@ _LAST_DAY_IN_NAME = r".*(?<![0-9A-Za-z-])([0-9]{8})(?![0-9A-Za-z-])"
 _LINE_BITS = 33
 
 
-def read_documents(spark: SparkSession, path: str, feed_id: int) -> DataFrame:
-    """Each file under `path` as one source document, received when it was last modified."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+def read_documents(spark: SparkSession, path: str, feed_id: int, names: str = "*") -> DataFrame:
+    """Each matching file under `path` as a source document, received when it was last modified."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=names, recursiveFileLookup=True)
+    return files.select(
         F.xxhash64("_metadata.file_path").alias("document_id"),
         F.lit(feed_id).cast("long").alias("feed_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),

@@ -117,7 +117,11 @@ class PartitionedDataset:
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_settings(self.spark, listing):
-            return reader.load(path).select(*self.columns)
+            rows = reader.load(path).select(*self.columns)
+        if self.format == "text" and not rows.inputFiles():
+            # With no folder to name it, the reader would look for the partition column in the text.
+            return no_rows(self.spark, self.schema)
+        return rows
 
     def _write(
         self, rows: DataFrame, path: str, folders: Sequence[str], mode: str, scope: str = "static"

@@ -7,25 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.session import shuffle_partitions
-
 
 def first_sightings(
     stream: DataFrame, keys: Sequence[str], forget_after: str | None = None
 ) -> DataFrame:
     """Pass on one row per key, across batches and restarts.
 
-    Streaming deduplication does not combine rows before its shuffle, so all copies of one key
-    would meet in one task. A first, salted pass leaves at most one copy per input task.
-
     Args:
         forget_after: How long a key is remembered, such as `3 days`; for ever by default. It is
             measured from a row's arrival, so it bounds the state without dropping late rows.
     """
-    salt = F.spark_partition_id() % shuffle_partitions(stream.sparkSession)
-    salted = stream.withColumn("_salt", salt)
+    thinned = _without_nearby_copies(stream, list(keys))
     if forget_after is None:
-        return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
-    timed = salted.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", forget_after)
-    thinned = timed.dropDuplicatesWithinWatermark([*keys, "_salt"])
-    return thinned.dropDuplicatesWithinWatermark(list(keys)).drop("_salt", "_seen")
+        return thinned.dropDuplicates(list(keys))
+    timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", forget_after)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_seen")
+
+
+def _without_nearby_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch of some thousand rows.
+
+    Streaming deduplication does not combine rows before its shuffle, so without this all copies
+    of a much repeated key would be sent to one task.
+    """
+
+    # Nested, so that it is shipped by value and executors need not have the package installed.
+    def thin(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)

@@ -12,12 +12,14 @@ from feedflow.config import MONITOR_EVERY
 from feedflow.session import default_settings
 from feedflow.storage.merge_table import MergeTable
 
-# State lives on disk rather than on the heap, and a batch uploads only its changes.
+# State lives on disk rather than on the heap, a batch uploads only its changes, and no lookups are
+# spent on counting keys.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -6,11 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedflow.config import Settings
+from feedflow.functions.times import instant
 from feedflow.pipeline import Pipeline
 from feedflow.plans.file_import import IMPORTABLE_TABLES, import_files
 from feedflow.queries import catalog
@@ -63,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
         producing.add_argument("documents", help="file or folder of JSON arrays")
         producing.add_argument("--feed", type=int, default=1, help="feed that they belong to")
         producing.add_argument("--run-id", help="name of the run; repeat it to resume after a stop")
-    publish.add_argument("--day", type=date.fromisoformat, help="rerun this day, for all feeds")
+        producing.add_argument("--at", type=_utc_time, help="send time; by default now")
+    publish.add_argument("--rerun", action="store_true", help="clear the day's log of all feeds")
 
     command("consume", _consume)
     command("cleanse", _cleanse)
@@ -71,7 +73,8 @@ def _parser() -> argparse.ArgumentParser:
     monitor, export = command("monitor", _monitor), command("export", _export)
     for daily in (monitor, export):
         daily.add_argument("--day", type=date.fromisoformat, help="one day instead of all")
-    monitor.add_argument("--as-of", type=datetime.fromisoformat, help="time to judge liveness at")
+    for judging in (monitor, command("status", _status)):
+        judging.add_argument("--as-of", type=_utc_time, help="time of liveness; by default now")
 
     importing = command("import", _import, configured=False)
     importing.add_argument("table", choices=IMPORTABLE_TABLES)
@@ -92,21 +95,28 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take documents through producer, consumer, cleansing and monitor."""
-    documents = read_documents(spark, options.documents, options.feed)
+    sent_at = options.at or datetime.now(UTC)
+    documents = _documents(spark, options, sent_at)
     _show(Pipeline(spark, options.settings).run(documents, options.run_id))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send the records of documents to the topic and log every attempt."""
     producer = Pipeline(spark, options.settings).producer
-    documents = read_documents(spark, options.documents, options.feed)
-    if options.day is None:
-        attempts = producer.publish_documents(documents, options.run_id)
+    sent_at = options.at or datetime.now(UTC)
+    documents = _documents(spark, options, sent_at)
+    if options.rerun:
+        attempts = producer.rerun_day(documents, sent_at.date(), options.run_id)
     else:
-        attempts = producer.rerun_day(documents, options.day, options.run_id)
+        attempts = producer.publish_documents(documents, options.run_id)
     _show(attempts.groupBy("status").count())
 
 
+def _documents(spark: SparkSession, options: argparse.Namespace, sent_at: datetime) -> DataFrame:
+    documents = read_documents(spark, options.documents, options.feed)
+    return documents.withColumn("received_at", instant(sent_at))
+
+
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the messages that the topic has gained, then stop."""
     Pipeline(spark, options.settings).consume()
@@ -129,7 +139,14 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild and show the daily report."""
-    _show(Pipeline(spark, options.settings).report(options.day, options.as_of))
+    as_of = options.as_of or datetime.now(UTC)
+    _show(Pipeline(spark, options.settings).report(options.day, as_of))
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the latest days of the report that `follow` keeps current."""
+    report = Pipeline(spark, options.settings).live_report(options.as_of)
+    _show(report.orderBy("report_date", "feed_id", ascending=[False, True]))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -172,5 +189,10 @@ def _query_parameters(query: Callable, assignments: Sequence[str]) -> dict[str,
     return values
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _show(result: DataFrame) -> None:
     result.show(50, truncate=False)

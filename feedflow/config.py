@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields
 
 DEFAULT_TOPIC = "customer_feed"
 
@@ -23,6 +24,7 @@ class Settings:
         root: Folder on shared storage under which every stage writes.
         topic: Name of the topic between producer and consumer.
         brokers: Kafka bootstrap servers. Without them a folder under `root` is the topic.
+        kafka_options: Further options of Spark's Kafka source and sink.
         topic_writes: Number of writes a publish is cut into; a refused one spares the others.
         forget_after: How long streams remember offsets and ids, such as `7 days`; unset, for ever.
         report_per_feed: Whether the daily report has a row per feed, or one for all feeds.
@@ -35,6 +37,7 @@ class Settings:
     root: str
     topic: str = DEFAULT_TOPIC
     brokers: str | None = None
+    kafka_options: Mapping[str, str] = field(default_factory=dict)
     topic_writes: int = 1
     forget_after: str | None = None
     report_per_feed: bool = True
@@ -48,7 +51,7 @@ class Settings:
         """Read settings from a TOML file, refusing names that are not settings."""
         with open(path, "rb") as file:
             values = tomllib.load(file)
-        unknown = sorted(values.keys() - {field.name for field in fields(cls)})
+        unknown = sorted(values.keys() - {setting.name for setting in fields(cls)})
         if unknown:
             raise ValueError(f"{path}: unknown settings: {', '.join(unknown)}")
         if "root" not in values:

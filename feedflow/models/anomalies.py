@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ _COUNTS = ("records", "rejected", "attempts", "failed")
 # Each rate's name, with the count of its events and that of their opportunities.
 _RATES = {"failure_rate": ("failed", "attempts"), "rejected_share": ("rejected", "records")}
 
+# An hour is silent if less than this share of the expected records came.
+_SILENT_SHARE = 0.1
+
+# The widest spread of a rate that a first look allows, so that an incident cannot hide by
+# widening the spread itself.
+_FIRST_SPREAD = 4.0
+
 
 def unusual_hours(log: DataFrame, records: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row per feed, hour and metric whose `score` is beyond `threshold`.
@@ -24,11 +33,13 @@ def unusual_hours(log: DataFrame, records: DataFrame, threshold: float = 4.0) ->
     The metrics are `volume`, `failure_rate`, and `rejected_share`: the share of records whose date
     or address cleansing rejects. A score is the distance of `observed` from `expected` in units of
     the feed's usual spread. Volume is flagged in both directions, rates only when they are high.
-    Rows with a null `feed_id` judge all feeds together, which reveals a general outage even where
+    Consecutive silent hours share one score, since a long silence is stranger than a short one.
+    Rows with a null `feed_id` cover all feeds together, which reveals a general outage even where
     each single feed is often silent.
     """
     hourly = materialize(_hourly_counts(log, records), "hourly-counts")
-    scored = _score_volume(hourly).unionByName(_score_rates(hourly, threshold))
+    volumes = _score_volume(_expected_volume(hourly), threshold)
+    scored = volumes.unionByName(_score_rates(hourly, threshold))
     too_low = (F.col("metric") == "volume") & (F.col("score") <= -threshold)
     return scored.where((F.col("score") >= threshold) | too_low).select(
         "feed_id", hour_start("hour").alias("hour_start"), "metric", "observed", "expected", "score"
@@ -55,8 +66,8 @@ def _hourly_counts(log: DataFrame, records: DataFrame) -> DataFrame:
     return per_feed.groupingSets([["feed_id", "hour"], ["hour"]], "feed_id", "hour").agg(*sums)
 
 
-def _score_volume(hourly: DataFrame) -> DataFrame:
-    """Score every hour, silent ones too. After a silent week a feed counts as retired."""
+def _expected_volume(hourly: DataFrame) -> DataFrame:
+    """Every hour of a feed, silent ones too. After a silent week a feed counts as retired."""
     active = hourly.where(F.col("records") > 0)
     end = (active.agg(F.max("hour")).first()[0] or 0) + 1
     model = VolumeModel.fit(active, end)
@@ -67,7 +78,7 @@ def _score_volume(hourly: DataFrame) -> DataFrame:
     hours = spans.join(
         model.feeds.withColumnRenamed("feed_id", "feed"), F.col("feed_id").eqNullSafe(F.col("feed"))
     ).withColumn("judged", F.explode(F.sequence("hour", "until")))
-    volumes = hours.select(
+    return hours.select(
         "feed_id",
         F.col("judged").alias("hour"),
         F.lit("volume").alias("metric"),
@@ -75,12 +86,24 @@ def _score_volume(hourly: DataFrame) -> DataFrame:
         model.expected(F.col("judged")).alias("expected"),
     )
 
-    # Records come in bursts, so the unit of chance is the feed's typical burst, not one record.
+
+def _score_volume(volumes: DataFrame, threshold: float) -> DataFrame:
+    """Score volume twice, the second time without letting flagged hours define the spread."""
     observed, expected = F.col("observed"), F.col("expected")
-    burst = F.try_divide(F.sum(F.pow(observed - expected, 2)).over(feed), F.sum(expected).over(feed))
+    feed = Window.partitionBy("feed_id")
     deviance = 2 * (_surprise(observed, expected) - (observed - expected))
-    score = F.signum(observed - expected) * _root(deviance / F.greatest(burst, F.lit(1)))
-    return volumes.withColumn("score", score)
+    silent = observed < _SILENT_SHARE * expected
+    last_sound = F.max(F.when(~silent, F.col("hour"))).over(feed.orderBy("hour"))
+    of_silence = F.sum(F.when(silent, deviance)).over(Window.partitionBy("feed_id", "last_sound"))
+    volumes = volumes.withColumn("last_sound", last_sound).withColumns(
+        {"deviance": F.when(silent, of_silence).otherwise(deviance), "score": F.lit(0.0)}
+    )
+    for _ in range(2):
+        # Records come in bursts, so the unit of chance is a typical burst and not one record.
+        burst = _spread(observed - expected, expected, threshold)
+        score = F.signum(observed - expected) * _root(F.col("deviance") / burst)
+        volumes = volumes.withColumn("score", score)
+    return volumes.drop("last_sound", "deviance")
 
 
 def _score_rates(hourly: DataFrame, threshold: float) -> DataFrame:
@@ -91,27 +114,29 @@ def _score_rates(hourly: DataFrame, threshold: float) -> DataFrame:
     ]
     rates = hourly.select("feed_id", "hour", F.inline(F.array(*entries)))
     rates = rates.where(F.col("trials") > 0).withColumn("score", F.lit(0.0))
-    for _ in range(2):
-        rates = _score_against_normal(rates, is_normal=F.col("score") < threshold)
-    observed = (F.col("hits") / F.col("trials")).alias("observed")
+    hits, trials, rate = F.col("hits"), F.col("trials"), F.col("expected")
+    excess = hits - trials * rate
+    deviance = 2 * (_surprise(hits, trials * rate) + _surprise(trials - hits, trials * (1 - rate)))
+    for widest in (_FIRST_SPREAD, math.inf):
+        normal = (_normal_total(hits, threshold) + 1) / (_normal_total(trials, threshold) + 2)
+        # Failures come in streaks, which spreads them wider than independent trials.
+        spread = F.least(_spread(excess, trials * rate * (1 - rate), threshold), F.lit(widest))
+        score = F.signum(excess) * _root(deviance / spread)
+        rates = rates.withColumn("expected", normal).withColumn("score", score)
+    observed = (hits / trials).alias("observed")
     return rates.select("feed_id", "hour", "metric", observed, "expected", "score")
 
 
-def _score_against_normal(rates: DataFrame, is_normal: Column) -> DataFrame:
-    series = Window.partitionBy("feed_id", "metric")
-    hits, trials, rate = F.col("hits"), F.col("trials"), F.col("expected")
+def _normal_total(value: Column, threshold: float) -> Column:
+    """The sum over those hours of a feed's metric that have not been found too high."""
+    is_normal = F.col("score") < threshold
+    return or_zero(F.sum(F.when(is_normal, value)).over(Window.partitionBy("feed_id", "metric")))
 
-    def normal_total(value: Column) -> Column:
-        return or_zero(F.sum(F.when(is_normal, value)).over(series))
 
-    fitted = rates.withColumn("expected", (normal_total(hits) + 1) / (normal_total(trials) + 2))
-    # Failures come in streaks, which widens their spread beyond that of independent trials.
-    spread = F.try_divide(
-        normal_total(F.pow(hits - trials * rate, 2)), normal_total(trials * rate * (1 - rate))
-    )
-    deviance = 2 * (_surprise(hits, trials * rate) + _surprise(trials - hits, trials * (1 - rate)))
-    score = F.signum(hits - trials * rate) * _root(deviance / F.greatest(spread, F.lit(1)))
-    return fitted.withColumn("score", score)
+def _spread(excess: Column, variance: Column, threshold: float) -> Column:
+    """How many times more a metric varies than pure chance would make it; at least 1."""
+    seen, by_chance = (_normal_total(value, threshold) for value in (F.pow(excess, 2), variance))
+    return F.greatest(F.try_divide(seen, by_chance), F.lit(1.0))
 
 
 def _surprise(observed: Column, expected: Column) -> Column:

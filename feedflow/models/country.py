@@ -32,7 +32,9 @@ class CountryModel:
     def train(self, records: DataFrame) -> None:
         """Learn from the raw records that have a country, and store the model."""
         clues = {**_clues(), _NO_CLUE: F.lit("")}
-        entries = [F.struct(F.lit(kind).alias("kind"), c.alias("clue")) for kind, c in clues.items()]
+        entries = [
+            F.struct(F.lit(kind).alias("kind"), clue.alias("clue")) for kind, clue in clues.items()
+        ]
         labelled = records.where(F.col("country") != "").withColumn("country", _label())
         seen = labelled.select("country", F.inline(F.array(*entries))).where(F.isnotnull("clue"))
         counts = seen.groupBy("kind", "clue", "country").agg(F.count("*").alias("records"))

@@ -91,12 +91,13 @@ def _with_situation(log: DataFrame) -> DataFrame:
         attempts_so_far=sum_before(F.lit(1)),
         failures_so_far=sum_before(F.col("failed").cast("int")),
     )
+    rate_so_far = F.try_divide("failures_so_far", "attempts_so_far")
     return history.select(
         *attempts.columns,
         F.coalesce(F.col("previous_failed").cast("int"), F.lit(-1)).alias("previous"),
         _band(elapsed_seconds("previous_at", "published_at"), _PAUSE_BANDS).alias("pause"),
         _band(elapsed_seconds("last_failed_at", "published_at"), _CALM_BANDS).alias("calm"),
-        _band(F.try_divide("failures_so_far", "attempts_so_far"), _RATE_BANDS).alias("track_record"),
+        _band(rate_so_far, _RATE_BANDS).alias("track_record"),
     )
 
 

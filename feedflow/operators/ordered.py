@@ -21,6 +21,7 @@ from feedflow.operators.skew import has_key_among, planning_sample
 from feedflow.session import shuffle_partitions
 
 _CUTS_PER_TASK = 16
+_FEWEST_CUTS = 255
 _MOST_CUTS = 16_383
 
 
@@ -123,7 +124,8 @@ class Blocks:
         """
         columns = [*keys, *order]
         points = rows.select(*columns)
-        wanted = min(_CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_CUTS)
+        tasks = shuffle_partitions(rows.sparkSession)
+        wanted = min(max(_CUTS_PER_TASK * tasks, _FEWEST_CUTS), _MOST_CUTS)
         candidates = planning_sample(points, varying=order[-1]).distinct()
         drawn = candidates.orderBy(F.xxhash64(*columns)).limit(wanted)
         sample = drawn.select(F.xxhash64(*keys), F.to_json(F.struct(*columns))).collect()

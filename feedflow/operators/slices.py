@@ -1,15 +1,19 @@
-"""Cutting a table into a few consecutive portions."""
+"""Working on part of a table: consecutive portions, and the days that a batch touches."""
 
 from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_LISTED_VALUES = 2_000
 
-def split_evenly(rows: DataFrame, order: str, count: int, step: int = 1) -> list[DataFrame]:
-    """Up to `count` portions of similar size that together hold every row once.
+
+def split_by_span(rows: DataFrame, order: str, count: int, step: int = 1) -> list[DataFrame]:
+    """Up to `count` portions that cover equal spans of a column and hold every row once.
+
+    The same rows are always cut in the same places.
 
     Args:
         order: An integer or timestamp column that is never null.
@@ -18,11 +22,27 @@ def split_evenly(rows: DataFrame, order: str, count: int, step: int = 1) -> list
     if count <= 1:
         return [rows]
     value = F.col(order)
-    shares = [portion / count for portion in range(1, count)]
-    quantiles = rows.select(F.percentile_approx(value.cast("long"), shares, 100)).first()[0]
-    if quantiles is None:
+    least, greatest = rows.select(F.min(value).cast("long"), F.max(value).cast("long")).first()
+    if least is None:
+        return [rows]
+    even = (least + (greatest + 1 - least) * portion // count for portion in range(1, count))
+    starts = sorted({start for point in even if (start := point - point % step) > least})
+    if not starts:
         return [rows]
-    starts = sorted({quantile - quantile % step for quantile in quantiles})
     cuts = [F.lit(start).cast(rows.schema[order].dataType) for start in starts]
     between = [(value >= low) & (value < high) for low, high in pairwise(cuts)]
     return [rows.where(inside) for inside in (value < cuts[0], *between, value >= cuts[-1])]
+
+
+def days_in(rows: DataFrame, column: str) -> list:
+    """The different days in a column; one per folder of a dataset that is kept by day."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
+
+def touched_by(batch: DataFrame, column: str) -> Column:
+    """A filter that lets a scan skip the days or hours that a batch has no row in.
+
+    It keeps everything if the batch touches too many to list.
+    """
+    values = [value for (value,) in batch.select(column).distinct().take(_MOST_LISTED_VALUES)]
+    return F.col(column).isin(values) if len(values) < _MOST_LISTED_VALUES else F.lit(True)

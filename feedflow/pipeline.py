@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.config import Settings
 from feedflow.plans.maintenance import export_days
-from feedflow.plans.monitor import Monitor
+from feedflow.plans.monitor import Monitor, with_liveness
 from feedflow.plans.producer import Producer
 from feedflow.schemas import CLEAN_FIELDS, COMPOSITE_SEQ
 from feedflow.sources.topic import FolderTopic, KafkaTopic, Topic, topic_order
@@ -31,7 +31,7 @@ class Pipeline:
         root = settings.root
         self.settings = settings
         self.topic: Topic = (
-            KafkaTopic(spark, settings.brokers, settings.topic)
+            KafkaTopic(spark, settings.brokers, settings.topic, settings.kafka_options)
             if settings.brokers
             else FolderTopic(spark, f"{root}/topics", settings.topic)
         )
@@ -92,6 +92,14 @@ class Pipeline:
             ),
         ]
 
+    def live_report(self, as_of: datetime | None = None) -> DataFrame:
+        """The report that `follow` keeps current, with liveness at `as_of`, by default now.
+
+        It counts every attempt that it has seen, including those that a rerun has cleared since.
+        """
+        as_of = as_of or datetime.now(UTC)
+        return with_liveness(self.live_monitor.read(), as_of, self.settings.stale_after)
+
     def _records(self, day: date | None) -> DataFrame:
         records = self.etl.read()
         return records if day is None else records.where(F.col("ingest_date") == day)

@@ -12,6 +12,7 @@ from feedflow.functions.text import is_blank, null_if_empty
 from feedflow.functions.times import utc_day
 from feedflow.operators.cleanse import cleanse_records
 from feedflow.operators.ranking import first_rows
+from feedflow.operators.slices import days_in
 from feedflow.schemas import CLEAN_FIELDS
 from feedflow.sources.records import scan_json_lines
 from feedflow.storage.partitioned import PartitionedDataset
@@ -58,7 +59,7 @@ def cleanse_strictly(
         F.when(F.col("reasons").isNotNull(), F.col("line")).alias("line"),
     )
     sorted_out = materialize(sorted_out, "validated")
-    days = [row.ingest_date for row in sorted_out.select("ingest_date").distinct().collect()]
+    days = days_in(sorted_out, "ingest_date")
     daily.replace_partitions(days, sorted_out.where(F.col("reasons").isNull()))
     quarantine.replace_partitions(days, sorted_out.where(F.col("reasons").isNotNull()))
 

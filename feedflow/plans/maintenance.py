@@ -71,11 +71,11 @@ def backfill_days(records: DataFrame, daily: PartitionedDataset, first: date, la
     daily.replace_partitions(days, cleanse_records(records.where(in_range)))
 
 
-def archive_by_month(records: DataFrame, path: str) -> PartitionedDataset:
+def archive_by_month(records: DataFrame, folder: str) -> PartitionedDataset:
     """Cleanse raw records and file them by the month of their own date, replacing the archive."""
     archive = PartitionedDataset(
         records.sparkSession,
-        path,
+        f"{folder}/by_month",
         f"seq bigint, feed_id bigint, ingest_date date, {CLEAN_RECORD}, record_month string",
         ("record_month",),
     )

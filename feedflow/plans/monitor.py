@@ -13,6 +13,7 @@ from feedflow.functions.columns import or_zero
 from feedflow.functions.log_lines import liveness
 from feedflow.functions.times import elapsed_seconds, end_of_day, instant
 from feedflow.operators import profile, transfer
+from feedflow.operators.slices import days_in
 from feedflow.storage.partitioned import PartitionedDataset
 from feedflow.storage.scratch import materialize
 
@@ -62,29 +63,36 @@ class Monitor:
             ledger: Entries with their `ledger_date`. Without it, stored ids count as processed.
             as_of: The time at which liveness is judged; by default the end of each day.
         """
-        tallies = materialize(self._tallies(log, records, ledger), "tallies")
-        figures = tallies.groupBy(*self._by).agg(
-            *transfer.transfer_figures(), *profile.profile_figures()
+        tallies = report_tallies(
+            log.withColumnRenamed("log_date", "report_date"),
+            records.withColumnRenamed("ingest_date", "report_date"),
+            None if ledger is None else ledger.withColumnRenamed("ledger_date", "report_date"),
+            self._by,
         )
-        self.report.replace_touched(with_liveness(figures, as_of, self.stale_after))
+        tallies = materialize(tallies, "tallies")
+        report = with_liveness(report_figures(tallies, self._by), as_of, self.stale_after)
+        self.report.replace_touched(report)
 
-        days = [row.report_date for row in tallies.select("report_date").distinct().collect()]
+        days = days_in(tallies, "report_date")
         self.status_series.replace_partitions(days, tallies.where(or_zero("attempts") > 0))
         self.country_series.replace_partitions(days, tallies.where(F.col("country").isNotNull()))
 
-    def _tallies(self, log: DataFrame, records: DataFrame, ledger: DataFrame | None) -> DataFrame:
-        """Reduce each input, in one pass, to the few rows that report and charts are made of."""
-        by = self._by
-        log = log.withColumnRenamed("log_date", "report_date")
-        records = records.withColumnRenamed("ingest_date", "report_date")
-        tallies = profile.tally(records, by)
-        if ledger is not None:
-            entries = ledger.withColumnRenamed("ledger_date", "report_date")
-            tallies = tallies.drop("processed").unionByName(
-                transfer.tally_processed(entries, by), allowMissingColumns=True
-            )
-        attempts = transfer.tally_attempts(log, [*by, "status"])
-        return tallies.unionByName(attempts, allowMissingColumns=True)
+
+def report_tallies(
+    log: DataFrame, records: DataFrame, ledger: DataFrame | None, by: Sequence[str]
+) -> DataFrame:
+    """Reduce each input, in one pass, to the few rows that report and charts are made of."""
+    tallies = profile.tally(records, by)
+    if ledger is not None:
+        processed = transfer.tally_processed(ledger, by)
+        tallies = tallies.drop("processed").unionByName(processed, allowMissingColumns=True)
+    attempts = transfer.tally_attempts(log, [*by, "status"])
+    return tallies.unionByName(attempts, allowMissingColumns=True)
+
+
+def report_figures(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The transfer status and customer profile of each group of `report_tallies`."""
+    return tallies.groupBy(*by).agg(*transfer.transfer_figures(), *profile.profile_figures())
 
 
 def with_liveness(

@@ -9,14 +9,15 @@ from datetime import UTC, date, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.functions.json_text import encode_json_message
 from feedflow.functions.log_lines import format_log_line
 from feedflow.functions.text import null_if_empty
 from feedflow.functions.times import format_publish_stamp, instant, utc_day
-from feedflow.operators.slices import split_evenly
+from feedflow.operators.skew import lookup
+from feedflow.operators.slices import split_by_span
 from feedflow.schemas import FAILURE, RAW_FIELDS, SUCCESS
 from feedflow.session import no_rows
 from feedflow.sources.documents import explode_elements, parse_documents, scan_json_array
@@ -98,9 +99,8 @@ class Producer:
         it was `resent`, and if so the `document_id`, `element_no` and `message`.
         """
         overdue = materialize(last_attempt_failed(log), "failed-ids")
-        outbox = overdue.join(_newest_records(documents), "id").withColumn(
-            "sent_at", instant(sent_at or datetime.now(UTC))
-        )
+        found = lookup(overdue, _newest_records(documents), ["id"], "feed_id", "inner")
+        outbox = found.withColumn("sent_at", instant(sent_at or datetime.now(UTC)))
         attempts = self._send(materialize(outbox, "outbox"))
         self.log.append(attempts)
         resent = attempts.where(F.col("status") == SUCCESS).select(
@@ -113,14 +113,17 @@ class Producer:
         """Parse the documents once, and report those that cannot be read."""
         elements = explode_elements(parse_documents(documents), ["id"]).drop("is_record")
         elements = materialize(elements, "elements").withColumn("log_date", utc_day("received_at"))
-        self.unreadable.replace_touched(elements.where(F.col("verdict") != "ok"))
+        unreadable = elements.where(F.col("verdict") != "ok")
+        if count := unreadable.count():
+            self.unreadable.replace_touched(unreadable)
+            logger.warning("%d documents cannot be read; see %s", count, self.unreadable.path)
         return elements
 
     def _send(self, outbox: DataFrame, run_id: str | None = None) -> DataFrame:
         """Send an outbox. An attempt succeeded exactly if the topic acknowledged its message."""
         run_id = run_id or uuid.uuid4().hex
         acknowledged = no_rows(outbox.sparkSession, _ACKNOWLEDGED)
-        for number, portion in enumerate(split_evenly(outbox, "sent_at", self.writes)):
+        for number, portion in enumerate(split_by_span(outbox, "sent_at", self.writes)):
             acknowledged = acknowledged.unionByName(self._write(portion, f"{run_id}-{number}"))
         sent = acknowledged.select(
             "origin.*",
@@ -172,7 +175,7 @@ def _outbox_of_elements(elements: DataFrame) -> DataFrame:
 
 
 def _as_log_entries(attempts: DataFrame) -> DataFrame:
-    entries: dict[str, Column] = {
+    entries = {
         "seq": F.array(F.unix_micros("sent_at"), "source_no", "element_no"),
         "log_date": utc_day("sent_at"),
         "id": null_if_empty("id"),

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.functions.json_text import WHITE_SPACE, parse_members, split_after_objects
-from feedflow.functions.text import holds_only
 from feedflow.operators.cleanse import cleanse_records
+from feedflow.operators.slices import days_in
 from feedflow.schemas import CLEAN_RECORD
 from feedflow.sources.daily import data_lines, line_folders
-from feedflow.sources.records import with_member_fields
+from feedflow.sources.records import with_leading_objects, with_member_fields
 from feedflow.storage.partitioned import PartitionedDataset
 from feedflow.storage.scratch import materialize
 
-_SEPARATORS = WHITE_SPACE + ","
-
 
 class DailyRepair:
     """Rewrites daily files in one clean shape under `folder`.
@@ -44,34 +41,6 @@ class DailyRepair:
         objects = read.select("*", F.posexplode("objects").alias("object_no", "members"))
         records = cleanse_records(with_member_fields(objects, "members"), keep_iso_dates=True)
 
-        days = [row.folder_date for row in read.select("folder_date").distinct().collect()]
+        days = days_in(read, "folder_date")
         self.repaired.replace_partitions(days, records)
         self.set_aside.replace_partitions(days, read.where(~F.col("read_to_end")))
-
-
-def with_leading_objects(lines: DataFrame) -> DataFrame:
-    """Add the members of the valid `objects` that each line starts with, and `read_to_end`.
-
-    White space and commas around objects are skipped, and reading stops at anything else.
-    """
-
-    def members_of(piece: Column) -> Column:
-        return parse_members(F.ltrim(piece, F.lit(_SEPARATORS)))
-
-    def length_so_far(total: Column, piece: Column) -> Column:
-        return total + F.length(piece)
-
-    cut = lines.withColumn("_pieces", split_after_objects("line"))
-    parsed = cut.withColumn("_parsed", F.transform("_pieces", members_of))
-    first_invalid = F.array_position(F.transform("_parsed", lambda each: each.isNull()), True)
-    checked = parsed.withColumn("_invalid_at", first_invalid.cast("int"))
-
-    all_valid = F.col("_invalid_at") == 0
-    valid_start = F.slice("_parsed", 1, F.col("_invalid_at") - 1)
-    rest = F.substr("line", F.aggregate("_pieces", F.lit(1), length_so_far))
-    return checked.withColumns(
-        {
-            "objects": F.when(all_valid, F.col("_parsed")).otherwise(valid_start),
-            "read_to_end": all_valid & holds_only(rest, _SEPARATORS),
-        }
-    ).drop("_pieces", "_parsed", "_invalid_at")

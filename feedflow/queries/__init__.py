@@ -1,7 +1,7 @@
 """Every job and report as a function of a session and a folder of input tables.
 
-These are the ready-made runs behind `feedflow query`. A job that writes gets a new scratch folder
-and returns what it stored there; to keep the output, use the job's class or function directly.
+These are the ready-made runs behind `feedflow query`. A job that writes returns what it stored. It
+works in a new scratch folder, unless it is given a `folder` in which to keep its output and resume.
 """
 
 from __future__ import annotations

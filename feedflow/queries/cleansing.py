@@ -28,9 +28,12 @@ def cleanse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansed.select("seq", "feed_id", "ingest_date", *CLEAN_FIELDS)
 
 
-def etl_landing_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_landing_to_daily(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Cleanse the landed lines into daily JSON folders, and return these as read back."""
-    daily = daily_dataset(spark, f"{scratch_folder(spark, 'etl')}/daily")
+    folder = folder or scratch_folder(spark, "etl")
+    daily = daily_dataset(spark, f"{folder}/daily")
     etl.append_landed(Tables(spark, data_dir).read("landing_lines"), daily)
     return daily.read()
 
@@ -43,9 +46,11 @@ def stream_incremental_etl(spark: SparkSession, data_dir: str, *, batches: int =
     return job.read()
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_records(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Store the valid landed records, quarantine the others, and list where each line went."""
-    folder = scratch_folder(spark, "strict-etl")
+    folder = folder or scratch_folder(spark, "strict-etl")
     daily = daily_dataset(spark, f"{folder}/daily")
     quarantine = etl.quarantine_dataset(spark, f"{folder}/quarantine")
     etl.cleanse_strictly(Tables(spark, data_dir).read("landing_lines"), daily, quarantine)

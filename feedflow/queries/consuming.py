@@ -14,48 +14,50 @@ from feedflow.streaming.monitor import TopicProfiler
 
 
 def consume_topic_to_landing(
-    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC
+    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
     """Land every text payload of the topic once, unparsed, and return the landing store."""
-    consumer = Consumer(spark, scratch_folder(spark, "landing"))
+    consumer = Consumer(spark, folder or scratch_folder(spark, "landing"))
     return consumer.catch_up(Tables(spark, data_dir).subscribe(topic)).read().drop("origin")
 
 
-def decode_envelope(spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def decode_envelope(
+    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
+) -> DataFrame:
     """Turn each fetched message's key and value into text, flagging bytes that are not UTF-8."""
-    decoder = EnvelopeDecoder(spark, scratch_folder(spark, "decoded"))
+    decoder = EnvelopeDecoder(spark, folder or scratch_folder(spark, "decoded"))
     return decoder.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
 
 def stream_micro_batches(
-    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC
+    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
     """Report the messages and bytes of each second of the topic, to size the consumer."""
-    meter = SliceMeter(spark, scratch_folder(spark, "slices"))
+    meter = SliceMeter(spark, folder or scratch_folder(spark, "slices"))
     return meter.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
 
 def stream_drop_resent_messages(
-    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC
+    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
     """Pass on each payload once per day, although producers resend and consumers fetch again."""
-    resend_filter = ResendFilter(spark, scratch_folder(spark, "payloads"))
+    resend_filter = ResendFilter(spark, folder or scratch_folder(spark, "payloads"))
     return resend_filter.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
 
 def stream_topic_to_profile(
-    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC
+    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
     """Cleanse the topic straight into daily folders and return the live daily customer profile."""
-    profiler = TopicProfiler(spark, scratch_folder(spark, "topic-profile"))
+    profiler = TopicProfiler(spark, folder or scratch_folder(spark, "topic-profile"))
     return profiler.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
 
 def stream_current_customers(
-    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC
+    spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
     """Keep the newest cleansed record of each id from the topic, despite late messages."""
-    customers = LiveCustomers(spark, scratch_folder(spark, "customers"))
+    customers = LiveCustomers(spark, folder or scratch_folder(spark, "customers"))
     return customers.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedflow.functions.times import DAY
-from feedflow.operators.slices import split_evenly
+from feedflow.operators.slices import split_by_span
 from feedflow.plans.current_customers import CurrentCustomers
 from feedflow.reports import customers, identity
 from feedflow.reports.estimates import ActiveIdSketches
@@ -21,10 +21,12 @@ def drop_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select(*tables.read("customer_records").columns, "copies")
 
 
-def upsert_current_customers(spark: SparkSession, data_dir: str, *, loads: int = 3) -> DataFrame:
+def upsert_current_customers(
+    spark: SparkSession, data_dir: str, *, loads: int = 3, folder: str | None = None
+) -> DataFrame:
     """Merge the records, in loads of whole days, into a table of each id's current version."""
-    table = CurrentCustomers(spark, scratch_folder(spark, "customers"))
-    for load in split_evenly(Tables(spark, data_dir).records(), "ingest_ts", loads, step=DAY):
+    table = CurrentCustomers(spark, folder or scratch_folder(spark, "customers"))
+    for load in split_by_span(Tables(spark, data_dir).records(), "ingest_ts", loads, step=DAY):
         table.upsert(load)
     return table.read()
 
@@ -54,14 +56,18 @@ def match_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.similar_customers(Tables(spark, data_dir).records())
 
 
-def approx_rolling_active_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_active_ids(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Estimate each feed's distinct ids over seven days and to date, from stored daily sketches."""
-    sketches = ActiveIdSketches(spark, f"{scratch_folder(spark, 'sketches')}/days")
+    sketches = ActiveIdSketches(spark, folder or scratch_folder(spark, "sketches"))
     sketches.update(Tables(spark, data_dir).records())
     return sketches.rolling_counts(days=7)
 
 
-def stream_approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approx_distinct_ids(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Estimate each day's distinct ids and countries on the live feed, in bounded memory."""
-    estimates = DistinctEstimates(spark, scratch_folder(spark, "estimates"))
+    estimates = DistinctEstimates(spark, folder or scratch_folder(spark, "estimates"))
     return estimates.catch_up(Tables(spark, data_dir).record_stream()).read()

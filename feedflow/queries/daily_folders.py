@@ -24,13 +24,14 @@ def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_daily_partition(
-    spark: SparkSession, data_dir: str, *, day: date = date(2024, 2, 29)
+    spark: SparkSession, data_dir: str, *, day: date = date(2024, 2, 29), folder: str | None = None
 ) -> DataFrame:
     """File the lines by day, then read the data files of one day from its folder alone."""
-    folders = daily.line_folders(spark, f"{scratch_folder(spark, 'daily')}/lines")
-    folders.append(Tables(spark, data_dir).read("daily_lines"))
-    lines = daily.data_lines(folders.read_partition(day))
-    return lines.select("seq", "feed_id", "file_name", without_carriage_return("line").alias("line"))
+    folder = folder or scratch_folder(spark, "daily")
+    by_day = daily.line_folders(spark, f"{folder}/lines")
+    by_day.replace_touched(Tables(spark, data_dir).read("daily_lines"))
+    lines = daily.data_lines(by_day.read_partition(day))
+    return lines.withColumn("line", without_carriage_return("line")).drop("folder_date")
 
 
 def profile_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,30 +39,40 @@ def profile_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_files.file_profiles(Tables(spark, data_dir).read("daily_lines"))
 
 
+def daily_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the monitor overlooks in each folder, to tell which ones need a repair."""
+    return daily_files.folder_audit(Tables(spark, data_dir).read("daily_lines"))
+
+
 def count_word_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words Male and Female anywhere in the text of each data file."""
     return daily_files.word_matches(Tables(spark, data_dir).read("daily_lines"))
 
 
-def export_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_consolidated(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Merge each day's data files into one export, and return the exports as read back."""
     lines = daily.data_lines(Tables(spark, data_dir).read("daily_lines"))
-    return maintenance.export_days(lines, f"{scratch_folder(spark, 'export')}/days").read()
+    folder = folder or scratch_folder(spark, "export")
+    return maintenance.export_days(lines, f"{folder}/export").read()
 
 
 def compact_daily_files(
-    spark: SparkSession, data_dir: str, *, lines_per_file: int = 10_000
+    spark: SparkSession, data_dir: str, *, lines_per_file: int = 10_000, folder: str | None = None
 ) -> DataFrame:
     """Rewrite each day's many small files as a few large ones, and report before and after."""
     lines = Tables(spark, data_dir).read("daily_lines")
-    path = f"{scratch_folder(spark, 'compacted')}/days"
-    compacted = maintenance.compact_days(lines, path, lines_per_file)
+    folder = folder or scratch_folder(spark, "compaction")
+    compacted = maintenance.compact_days(lines, f"{folder}/compacted", lines_per_file)
     return daily_files.compaction_effect(lines, compacted.read())
 
 
-def repair_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_daily_files(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Rewrite hand-edited files in one clean shape, recovering fused and raw records."""
-    repair = DailyRepair(spark, scratch_folder(spark, "repair"))
+    repair = DailyRepair(spark, folder or scratch_folder(spark, "repair"))
     repair.run(Tables(spark, data_dir).read("daily_lines"))
     return repair.repaired.read()
 
@@ -72,20 +83,25 @@ def backfill_daily_dataset(
     *,
     first: date = date(2024, 2, 26),
     last: date = date(2024, 3, 3),
+    folder: str | None = None,
 ) -> DataFrame:
     """Rebuild a range of days from raw records, and return the dataset with each row's origin."""
     tables = Tables(spark, data_dir)
-    path = f"{scratch_folder(spark, 'backfill')}/daily"
-    dataset = daily.daily_dataset(spark, path, "origin string, seq bigint, feed_id bigint")
-    stored = tables.stored_records().withColumnRenamed("folder_date", "ingest_date")
-    dataset.append(stored.withColumn("origin", F.lit("stored")))
+    folder = folder or scratch_folder(spark, "backfill")
+    identity = "origin string, seq bigint, feed_id bigint"
+    dataset = daily.daily_dataset(spark, f"{folder}/daily", identity)
+    if not dataset.exists():
+        stored = tables.stored_records().withColumnRenamed("folder_date", "ingest_date")
+        dataset.append(stored.withColumn("origin", F.lit("stored")))
     rebuilt = tables.records().withColumn("origin", F.lit("rebuilt"))
     maintenance.backfill_days(rebuilt, dataset, first, last)
     return dataset.read()
 
 
-def archive_by_record_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_by_record_month(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Refile cleansed records by the month of their own date, and list what each month holds."""
-    path = f"{scratch_folder(spark, 'archive')}/months"
-    archive = maintenance.archive_by_month(Tables(spark, data_dir).records(), path)
+    records = Tables(spark, data_dir).records()
+    archive = maintenance.archive_by_month(records, folder or scratch_folder(spark, "archive"))
     return maintenance.archive_contents(archive.read())

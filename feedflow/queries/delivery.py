@@ -22,6 +22,11 @@ def scan_processed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).ledger().drop("file_name")
 
 
+def ledger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ledger files whose entries go uncounted, which makes a backlog look too large."""
+    return delivery.ledger_gaps(Tables(spark, data_dir).read("processed_ledger", optional=True))
+
+
 def etl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per feed and day how far processing has fallen behind publishing."""
     tables = Tables(spark, data_dir)
@@ -34,10 +39,15 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.latency(tables.log(), tables.records())
 
 
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each feed's records come, to know when a day is complete."""
+    return delivery.lateness(Tables(spark, data_dir).records())
+
+
 def stream_overdue_deliveries(
-    spark: SparkSession, data_dir: str, *, deadline: int = CLEANSE_EVERY
+    spark: SparkSession, data_dir: str, *, deadline: int = CLEANSE_EVERY, folder: str | None = None
 ) -> DataFrame:
     """List the successful sends whose record did not arrive within one cleansing cycle."""
     tables = Tables(spark, data_dir)
-    overdue = OverdueDeliveries(spark, scratch_folder(spark, "overdue"), deadline)
+    overdue = OverdueDeliveries(spark, folder or scratch_folder(spark, "overdue"), deadline)
     return overdue.catch_up(tables.log_stream(), tables.record_stream()).read()

@@ -19,28 +19,34 @@ _HELD_OUT_FROM = date(2024, 3, 4)
 
 
 def learn_missing_country(
-    spark: SparkSession, data_dir: str, *, held_out_from: date = _HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    held_out_from: date = _HELD_OUT_FROM,
+    folder: str | None = None,
 ) -> DataFrame:
     """Learn countries from addresses and emails, and suggest one for every later record."""
-    records = Tables(spark, data_dir).records().select(
-        "seq", "ingest_ts", "email", "ip_address", "country"
-    )
+    records = Tables(spark, data_dir).records()
     held_out = F.col("ingest_ts") >= instant(held_out_from)
-    model = CountryModel(spark, scratch_folder(spark, "country-model"))
+    model = CountryModel(spark, folder or scratch_folder(spark, "country-model"))
     model.train(records.where(~held_out))
-    scored = model.predict(records.where(held_out))
-    scored = materialize(scored.select("seq", "country", "predicted_country", "confidence"), "scored")
+    columns = ("seq", "country", "predicted_country", "confidence")
+    scored = materialize(model.predict(records.where(held_out)).select(*columns), "scored")
     model.evaluate(scored)
     return scored
 
 
 def learn_publish_failure_risk(
-    spark: SparkSession, data_dir: str, *, held_out_from: date = _HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    held_out_from: date = _HELD_OUT_FROM,
+    folder: str | None = None,
 ) -> DataFrame:
     """Learn how likely a feed's next send is to fail, and score every later attempt."""
     log = Tables(spark, data_dir).log()
     held_out = F.col("log_date") >= held_out_from
-    model = FailureRiskModel(spark, scratch_folder(spark, "risk-model"))
+    model = FailureRiskModel(spark, folder or scratch_folder(spark, "risk-model"))
     model.train(log.where(~held_out))
     scored = materialize(model.predict(log).where(held_out).drop("log_date"), "scored")
     model.evaluate(scored)
@@ -48,11 +54,11 @@ def learn_publish_failure_risk(
 
 
 def forecast_hourly_volume(
-    spark: SparkSession, data_dir: str, *, start: date = _HELD_OUT_FROM
+    spark: SparkSession, data_dir: str, *, start: date = _HELD_OUT_FROM, folder: str | None = None
 ) -> DataFrame:
     """Forecast each feed's records per hour for a week, beside those that really came."""
     forecasts = forecast_week(Tables(spark, data_dir).records(), start)
-    evaluate_forecast(forecasts, scratch_folder(spark, "forecast"))
+    evaluate_forecast(forecasts, folder or scratch_folder(spark, "forecast"))
     return forecasts.drop("week_before")
 
 

@@ -10,7 +10,7 @@ from feedflow.config import STALE_AFTER
 from feedflow.operators.cleanse import cleanse_records
 from feedflow.operators.profile import customer_profile
 from feedflow.operators.transfer import transfer_status
-from feedflow.plans.monitor import Monitor
+from feedflow.plans.monitor import Monitor, report_figures, report_tallies, with_liveness
 from feedflow.sources.publish_log import scan_publish_log
 from feedflow.sources.tables import Tables, raw_records
 from feedflow.storage.scratch import scratch_folder
@@ -18,6 +18,8 @@ from feedflow.streaming.monitor import LiveMonitor
 from feedflow.streaming.publishing import LivenessTracker
 from feedflow.streaming.replay import in_instalments
 
+_AS_OF = datetime(2024, 3, 11, tzinfo=UTC)
+
 
 def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each day: distinct ids and countries, extreme countries and the gender split."""
@@ -38,6 +40,7 @@ def monitor_snapshot(
     *,
     as_of: datetime | None = None,
     stale_after: int = STALE_AFTER,
+    folder: str | None = None,
 ) -> DataFrame:
     """Build and store each feed's daily report from its log, ledger and daily folder.
 
@@ -45,11 +48,20 @@ def monitor_snapshot(
     """
     tables = Tables(spark, data_dir)
     records = tables.stored_records(optional=True).withColumnRenamed("folder_date", "ingest_date")
-    monitor = Monitor(spark, scratch_folder(spark, "monitor"), stale_after)
+    monitor = Monitor(spark, folder or scratch_folder(spark, "monitor"), stale_after)
     monitor.refresh(tables.log(optional=True), records, tables.ledger(), as_of)
     return monitor.report.read()
 
 
+def feed_overview(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = _AS_OF, stale_after: int = STALE_AFTER
+) -> DataFrame:
+    """Sum up each feed's whole history in one row, with whether it is streaming at `as_of`."""
+    tables = Tables(spark, data_dir)
+    tallies = report_tallies(tables.log(), tables.cleansed_records(), tables.ledger(), ["feed_id"])
+    return with_liveness(report_figures(tallies, ["feed_id"]), as_of, stale_after)
+
+
 def stream_monitor_metrics(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Keep each feed's daily transfer counts and profile current as lines and records arrive."""
     tables = Tables(spark, data_dir)
@@ -64,11 +76,12 @@ def stream_liveness(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = datetime(2024, 3, 11, tzinfo=UTC),
+    as_of: datetime = _AS_OF,
     stale_after: int = STALE_AFTER,
+    folder: str | None = None,
 ) -> DataFrame:
     """Follow the publish log and say for each feed whether it is streaming at `as_of`."""
     # A feed whose log has only blank lines is still a feed to report on.
     log = scan_publish_log(Tables(spark, data_dir).stream("publish_log"), keep_blank=True)
-    tracker = LivenessTracker(spark, scratch_folder(spark, "liveness"))
+    tracker = LivenessTracker(spark, folder or scratch_folder(spark, "liveness"))
     return tracker.catch_up(log).liveness(as_of, stale_after)

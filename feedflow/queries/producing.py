@@ -33,35 +33,39 @@ def validate_source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_documents(Tables(spark, data_dir).read("source_documents"))
 
 
-def publish_source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_source_documents(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Send every record of the source documents to the topic and log each attempt.
 
     An array element that is no object is not sent and is logged as a failure.
     """
-    attempts = _producer(spark).publish_documents(Tables(spark, data_dir).read("source_documents"))
+    producer = _producer(spark, folder)
+    attempts = producer.publish_documents(Tables(spark, data_dir).read("source_documents"))
     return attempts.withColumnsRenamed({"source_no": "document_id", "line": "log_line"}).select(
         "document_id", "element_no", "feed_id", "log_date", "status", "message", "log_line"
     )
 
 
 def rerun_publish_day(
-    spark: SparkSession, data_dir: str, *, day: date = date(2024, 3, 10)
+    spark: SparkSession, data_dir: str, *, day: date = date(2024, 3, 10), folder: str | None = None
 ) -> DataFrame:
     """Rerun the producer for one day and return the whole log, in which only that day changed."""
-    tables, producer = Tables(spark, data_dir), _producer(spark)
-    producer.log.import_lines(tables.read("publish_log", optional=True))
+    tables, producer = Tables(spark, data_dir), _producer(spark, folder)
+    if not producer.log.exists():
+        producer.log.import_lines(tables.read("publish_log", optional=True))
     producer.rerun_day(tables.read("source_documents"), day)
     return producer.log.read().select("feed_id", "log_date", "line")
 
 
 def publish_records_through_outage(
-    spark: SparkSession, data_dir: str, *, outage_hour: int = 3
+    spark: SparkSession, data_dir: str, *, outage_hour: int = 3, folder: str | None = None
 ) -> DataFrame:
     """Rehearse an outage: publish the records while the topic is down for one hour of each day.
 
     Refused sends are logged as failures and not retried, and later records still go out.
     """
-    folder = scratch_folder(spark, "producer")
+    folder = folder or scratch_folder(spark, "producer")
     topic = TopicWithOutage(
         FolderTopic(spark, f"{folder}/topics"),
         is_down=lambda sent_at: F.pmod(epoch_hour(sent_at), F.lit(24)) == outage_hour,
@@ -78,22 +82,26 @@ def publish_records_through_outage(
     )
 
 
-def republish_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def republish_failed_records(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Send again the newest source record of each id whose last publish attempt failed."""
-    tables = Tables(spark, data_dir)
-    outcomes = _producer(spark).republish_failed(tables.log(), tables.read("source_documents"))
+    tables, producer = Tables(spark, data_dir), _producer(spark, folder)
+    outcomes = producer.republish_failed(tables.log(), tables.read("source_documents"))
     return outcomes.select(
         "feed_id", "id", "failed_seq", "resent", "document_id", "element_no", "message"
     )
 
 
-def run_feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feed_end_to_end(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Run producer, consumer, cleansing and monitor, and return the daily report of all feeds."""
-    pipeline = Pipeline(spark, Settings(scratch_folder(spark, "feed"), report_per_feed=False))
-    report = pipeline.run(Tables(spark, data_dir).read("source_documents"))
+    settings = Settings(folder or scratch_folder(spark, "feed"), report_per_feed=False)
+    report = Pipeline(spark, settings).run(Tables(spark, data_dir).read("source_documents"))
     return report.drop("liveness", "latest_published_at", "etl_started")
 
 
-def _producer(spark: SparkSession) -> Producer:
-    folder = scratch_folder(spark, "producer")
+def _producer(spark: SparkSession, folder: str | None) -> Producer:
+    folder = folder or scratch_folder(spark, "producer")
     return Producer.in_folder(spark, folder, FolderTopic(spark, f"{folder}/topics"))

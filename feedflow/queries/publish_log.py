@@ -72,15 +72,17 @@ def approx_publish_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return pacing.gap_quantiles(Tables(spark, data_dir).log())
 
 
-def stream_failure_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_rate_windows(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Watch each feed's failure rate over ten-minute windows that slide by five minutes."""
-    windows = FailureRateWindows(spark, scratch_folder(spark, "failure-rates"))
+    windows = FailureRateWindows(spark, folder or scratch_folder(spark, "failure-rates"))
     return windows.catch_up(Tables(spark, data_dir).log_stream()).read()
 
 
 def stream_publish_sessions(
-    spark: SparkSession, data_dir: str, *, stale_after: int = STALE_AFTER
+    spark: SparkSession, data_dir: str, *, stale_after: int = STALE_AFTER, folder: str | None = None
 ) -> DataFrame:
     """Group each feed's publishes into unbroken sessions, with their length and rate."""
-    sessions = PublishSessions(spark, scratch_folder(spark, "sessions"), stale_after)
+    sessions = PublishSessions(spark, folder or scratch_folder(spark, "sessions"), stale_after)
     return sessions.catch_up(Tables(spark, data_dir).log_stream()).read()

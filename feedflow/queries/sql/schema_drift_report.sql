@@ -8,8 +8,9 @@ SELECT json_key,
     CASE WHEN kind = 'varchar' THEN 'string'
          WHEN kind IN ('boolean', 'null', 'array', 'object') THEN kind
          ELSE 'number' END AS json_type,
-    json_key IN ('id', 'first_name', 'last_name', 'email', 'gender', 'ip_address', 'date', 'country')
-        AS declared,
+    json_key IN (
+        'id', 'first_name', 'last_name', 'email', 'gender', 'ip_address', 'date', 'country'
+    ) AS declared,
     count(*) AS records, count(DISTINCT feed_id) AS feeds,
     min(ingest_date) AS first_date, max(ingest_date) AS last_date
 FROM typed

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.functions.text import count_word, without_carriage_return
+from feedflow.functions.text import count_word, is_blank, without_carriage_return
 from feedflow.operators.profile import customer_profile
 from feedflow.sources.daily import DAILY_FILE, data_lines, is_data_file
-from feedflow.sources.records import with_fields_in_any_case
+from feedflow.sources.records import with_fields_in_any_case, with_leading_objects
 
 
 def file_profiles(lines: DataFrame) -> DataFrame:
@@ -25,6 +25,22 @@ def word_matches(lines: DataFrame, words: Sequence[str] = ("Male", "Female")) ->
     return lines.where(is_data_file()).groupBy(*DAILY_FILE).agg(*counts)
 
 
+def folder_audit(lines: DataFrame) -> DataFrame:
+    """What readers of each daily folder overlook without a word.
+
+    Of its non-blank lines, `ignored_lines` lie in files that do not count as data, and
+    `broken_lines` cannot be read to their end. `fused_records` follow another on the same line.
+    """
+    read = with_leading_objects(lines.where(~is_blank("line")))
+    followers = F.greatest(F.array_size("objects") - 1, F.lit(0))
+    return read.groupBy("feed_id", "folder_date").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(~is_data_file()).alias("ignored_lines"),
+        F.count_if(is_data_file() & ~F.col("read_to_end")).alias("broken_lines"),
+        F.sum(F.when(is_data_file(), followers).otherwise(0)).alias("fused_records"),
+    )
+
+
 def compaction_effect(before: DataFrame, after: DataFrame) -> DataFrame:
     """Files per day before and after compaction, and the text that the new files hold."""
     old = (

@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedflow.functions.columns import or_zero
 from feedflow.functions.times import utc_day
 from feedflow.operators.ordered import Blocks, max_before
 from feedflow.operators.ranking import duration_quantiles
+from feedflow.sources.ledger import LEDGER_FILE, ledger_files, scan_processed_ledger
 from feedflow.sources.publish_log import succeeded, with_valid_time
 
 
@@ -85,6 +87,33 @@ def latency(log: DataFrame, records: DataFrame) -> DataFrame:
     return quantiles.withColumnsRenamed({"measured": "matched", "unmeasured": "unmatched"})
 
 
+def lateness(records: DataFrame) -> DataFrame:
+    """How many of a feed's records arrived after a newer one, and how far behind they were."""
+    arrivals = records.select("feed_id", "seq", F.unix_seconds("ingest_ts").alias("second"))
+    marked = Blocks.by_sample(arrivals, ["feed_id"], ["seq"]).scan(
+        arrivals, newest=max_before("second")
+    )
+    behind = F.col("newest") - F.col("second")
+    delays = marked.withColumns({"seconds": F.when(behind > 0, behind), "weight": F.lit(1)})
+    percents = {"p50_seconds": 50, "p99_seconds": 99, "max_seconds": 100}
+    quantiles = duration_quantiles(delays, ["feed_id"], percents)
+    return quantiles.withColumnsRenamed({"measured": "late", "unmeasured": "in_order"})
+
+
+def ledger_gaps(lines: DataFrame) -> DataFrame:
+    """The ledger files with entries that do not count as processed, for want of an id."""
+    counted = scan_processed_ledger(lines).groupBy(*LEDGER_FILE).agg(F.count("id").alias("ids"))
+    files = ledger_files(lines).join(counted, list(LEDGER_FILE), "left")
+    entries = F.col("lines") - 1
+    audited = files.select(
+        *LEDGER_FILE,
+        (F.col("id_at") > 0).alias("has_id_column"),
+        entries.alias("entries"),
+        (entries - or_zero("ids")).alias("uncounted"),
+    )
+    return audited.where(F.col("uncounted") > 0)
+
+
 def _with_tie_breaker(events: DataFrame) -> DataFrame:
     """Events of one kind and second are interchangeable; `tie` lets a burst of them be cut up."""
     return events.withColumn("tie", F.hash("seq")).drop("seq")

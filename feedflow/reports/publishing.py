@@ -19,7 +19,8 @@ def status_shares(log: DataFrame) -> DataFrame:
     """Attempts per day and status, and their share of the day."""
     counts = log.groupBy("log_date", "status").agg(F.count("*").alias("attempts"))
     totals = counts.groupBy(F.col("log_date").alias("day")).agg(F.sum("attempts").alias("total"))
-    # `totals` has one row per calendar day.
+    # `totals` has one row per calendar day. A null-safe join adds no filter to either side, so
+    # both share one pass over the log.
     both = counts.join(F.broadcast(totals), F.col("log_date").eqNullSafe(F.col("day")), "left")
     share = F.col("attempts") / F.col("total")
     return both.select("log_date", "status", "attempts", share.alias("share"))

@@ -1 +1 @@
-"""The formats of a feed: source documents, topic, landed lines, publish log, ledger, daily files."""
+"""The formats of a feed: documents, topic, landed lines, publish log, ledger, daily files."""

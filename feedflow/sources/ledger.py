@@ -5,27 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedflow.functions.columns import or_zero
 from feedflow.functions.text import field_at, is_blank, split_at_colons
 from feedflow.operators.skew import lookup
 
 ID_HEADING = "ID"
 
-_FILE = ("feed_id", "ledger_date", "file_name")
+LEDGER_FILE = ("feed_id", "ledger_date", "file_name")
 
 
-def scan_processed_ledger(lines: DataFrame) -> DataFrame:
-    """One row per ledger entry, with the `id` found under its own file's heading.
+def ledger_files(lines: DataFrame) -> DataFrame:
+    """One row per file, with its number of non-blank `lines`, the first of which is its header.
 
-    A file's first non-blank line is its header. Files without the heading have no entries.
+    `header_seq` locates the header, and `id_at` is the place of the id column in it, counted
+    from 1, or 0 if there is none.
     """
-    lines = lines.where(~is_blank("line"))
     heading_at = F.when(
         F.col("line").contains(ID_HEADING), F.array_position(split_at_colons("line"), ID_HEADING)
     )
-    headers = lines.groupBy(*_FILE).agg(
-        F.min("seq").alias("header_seq"), F.min_by(heading_at.cast("int"), "seq").alias("id_at")
+    files = lines.where(~is_blank("line")).groupBy(*LEDGER_FILE)
+    return files.agg(
+        F.count("*").alias("lines"),
+        F.min("seq").alias("header_seq"),
+        F.min_by(or_zero(heading_at.cast("int")), "seq").alias("id_at"),
     )
-    entries = lookup(lines, headers.where(F.col("id_at") > 0), _FILE, "seq", "inner")
+
+
+def scan_processed_ledger(lines: DataFrame) -> DataFrame:
+    """One row per line below the header of a file that has an id column, with its `id`."""
+    headers = ledger_files(lines).where(F.col("id_at") > 0)
+    entries = lookup(lines.where(~is_blank("line")), headers, LEDGER_FILE, "seq", "inner")
     return entries.where(F.col("seq") > F.col("header_seq")).select(
-        "seq", *_FILE, field_at(split_at_colons("line"), F.col("id_at") - 1).alias("id")
+        "seq", *LEDGER_FILE, field_at(split_at_colons("line"), F.col("id_at") - 1).alias("id")
     )

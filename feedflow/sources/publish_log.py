@@ -68,14 +68,18 @@ class PublishLog:
             spark, path, self.SCHEMA, ("log_date", "feed_id"), sort_by=("seq",)
         )
 
+    def exists(self) -> bool:
+        """Whether anything has been logged here."""
+        return self._dataset.exists()
+
     def read(self, day: date | None = None) -> DataFrame:
         """The attempts of one day, or of all days."""
         rows = self._dataset.read() if day is None else self._dataset.read_partition(day)
         return rows.where(F.col("line").isNotNull())
 
     def read_stream(self) -> DataFrame:
-        """The attempts as they are logged."""
-        return self._dataset.read_stream().where(F.col("line").isNotNull())
+        """The attempts as they are logged. Those that a rerun clears before are skipped."""
+        return self._dataset.read_stream(ignoreMissingFiles="true").where(F.col("line").isNotNull())
 
     def import_lines(self, lines: DataFrame) -> None:
         """Take over logs written elsewhere. Their lines precede all that is logged here."""

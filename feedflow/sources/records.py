@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.columns import evaluated_once
-from feedflow.functions.json_text import parse_fields, parse_members, was_readable
-from feedflow.functions.text import is_blank, without_carriage_return
+from feedflow.functions.json_text import (
+    WHITE_SPACE,
+    parse_fields,
+    parse_members,
+    split_after_objects,
+    was_readable,
+)
+from feedflow.functions.text import holds_only, is_blank, without_carriage_return
 from feedflow.schemas import RAW_FIELDS
 
+_SEPARATORS = WHITE_SPACE + ","
+
 
 def with_record_fields(rows: DataFrame, text: str, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Add the declared fields of the object that the column `text` starts with, and `readable`.
@@ -42,6 +50,34 @@ def with_member_fields(rows: DataFrame, members: str) -> DataFrame:
     return keyed.withColumns(values).drop("_keys")
 
 
+def with_leading_objects(lines: DataFrame) -> DataFrame:
+    """Add the members of the valid `objects` that each line starts with, and `read_to_end`.
+
+    White space and commas around objects are skipped, and reading stops at anything else.
+    """
+
+    def members_of(piece: Column) -> Column:
+        return parse_members(F.ltrim(piece, F.lit(_SEPARATORS)))
+
+    def length_so_far(total: Column, piece: Column) -> Column:
+        return total + F.length(piece)
+
+    cut = lines.withColumn("_pieces", split_after_objects("line"))
+    parsed = cut.withColumn("_parsed", F.transform("_pieces", members_of))
+    first_invalid = F.array_position(F.transform("_parsed", lambda each: each.isNull()), True)
+    checked = parsed.withColumn("_invalid_at", first_invalid.cast("int"))
+
+    all_valid = F.col("_invalid_at") == 0
+    valid_start = F.slice("_parsed", 1, F.col("_invalid_at") - 1)
+    rest = F.substr("line", F.aggregate("_pieces", F.lit(1), length_so_far))
+    return checked.withColumns(
+        {
+            "objects": F.when(all_valid, F.col("_parsed")).otherwise(valid_start),
+            "read_to_end": all_valid & holds_only(rest, _SEPARATORS),
+        }
+    ).drop("_pieces", "_parsed", "_invalid_at")
+
+
 def scan_json_lines(lines: DataFrame) -> DataFrame:
     """One record per non-blank `line`. An unreadable one is kept in `corrupt_record`."""
     records = with_record_fields(lines.where(~is_blank("line")), "line")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -69,7 +70,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet under `root`, with one segment folder per write."""
+    """A topic kept as Parquet under `root`, with a segment per write. One producer at a time."""
 
     spark: SparkSession
     root: str
@@ -82,13 +83,13 @@ class FolderTopic:
 
     def send(self, messages: DataFrame, write_id: str) -> DataFrame:
         """Add a segment, unless `write_id` has one, and return what that segment holds."""
+        if not re.fullmatch(r"[\w.-]+", write_id):
+            raise ValueError(f"{write_id!r} cannot be part of a folder's name")
         segments = filesystem.finished_folders(self.spark, self.path, "segment-*")
         segment = next((name for name in segments if name.split("-", 2)[2] == write_id), None)
         if segment is None:
             segment = f"segment-{len(segments):08d}-{write_id}"
-            draft = f"{self.path}/draft-{uuid.uuid4().hex}"
-            self._envelopes(messages, first_offset=len(segments) << _ROW_BITS).write.parquet(draft)
-            filesystem.rename(self.spark, draft, f"{self.path}/{segment}")
+            self._add_segment(segment, self._envelopes(messages, len(segments) << _ROW_BITS))
         return self.spark.read.schema(ENVELOPE).parquet(f"{self.path}/{segment}").select(*_MESSAGE)
 
     def subscribe(self) -> DataFrame:
@@ -96,6 +97,16 @@ class FolderTopic:
         filesystem.make_folder(self.spark, self.path)
         return self.spark.readStream.schema(ENVELOPE).parquet(f"{self.path}/segment-*")
 
+    def _add_segment(self, name: str, envelopes: DataFrame) -> None:
+        """Write a draft and rename it, so that consumers never see part of a failed write."""
+        draft = filesystem.OwnFolder(self.spark, f"{self.path}/draft-{uuid.uuid4().hex}")
+        try:
+            envelopes.write.options(**filesystem.MARK_FINISHED).mode("append").parquet(draft.path)
+        except Exception:
+            draft.remove()
+            raise
+        filesystem.rename(self.spark, draft.path, f"{self.path}/{name}")
+
     def _envelopes(self, messages: DataFrame, first_offset: int) -> DataFrame:
         """Each writing task acts as one partition of the topic, so nothing is shuffled."""
         row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Write options that ask for the marker which `finished_folders` looks for, whatever the cluster's.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as Hadoop wants it."""
@@ -17,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    filesystem, hadoop_pattern = _locate(spark, pattern)
+    return bool(filesystem.globStatus(hadoop_pattern))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file."""
     filesystem, hadoop_path = _locate(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedflow.session import no_rows
-from feedflow.storage.filesystem import OwnFolder, finished_folders
+from feedflow.storage.filesystem import MARK_FINISHED, OwnFolder, finished_folders
 
 
 class _Part(NamedTuple):
@@ -107,7 +107,7 @@ class MergeTable:
         folder = OwnFolder(self.spark, f"{self.path}/{part.name}")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.options(**MARK_FINISHED).mode("append").parquet(folder.path)
         self._written[part] = folder
 
     def _remove_superseded(self, live: Sequence[_Part]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -30,7 +30,7 @@ class PartitionedDataset:
     """Files under `path`, in one folder per value of the `partition_by` columns.
 
     Batch writes are rebalanced by those columns: Spark packs small partitions together and splits
-    large ones over many tasks, so a quiet day gets one file and a busy day is no bottleneck.
+    large ones over many tasks, so files are few and a busy day is no bottleneck.
 
     Attributes:
         schema: All columns, the partition columns included, as DDL.
@@ -53,15 +53,22 @@ class PartitionedDataset:
         """The column names, in the order of the schema."""
         return StructType.fromDDL(self.schema).names
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        content = self._folder_of("*") if self.partition_by else self.path
+        return filesystem.any_match(self.spark, content)
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        return self._load(self.path)
+        return self._load(self.path) if self.exists() else no_rows(self.spark, self.schema)
 
     def read_partition(self, value: object) -> DataFrame:
         """The rows of one top-level partition, without listing the others; none if missing."""
+        if not filesystem.exists(self.spark, self._folder_of(value)):
+            return no_rows(self.spark, self.schema)
         return self._load(self._folder_of(value), basePath=self.path)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, **options: str) -> DataFrame:
         """The rows of files that are there or arrive later, as a stream."""
         filesystem.make_folder(self.spark, self.path)
         # Batches deliver partition columns last, even if no folder showed them at the start.
@@ -69,8 +76,8 @@ class PartitionedDataset:
         in_files = [field for field in declared if field.name not in self.partition_by]
         schema = StructType([*in_files, *(declared[name] for name in self.partition_by)])
         reader = self.spark.readStream.schema(schema).format(self.format)
-        options = _READ_OPTIONS.get(self.format, {})
-        return reader.options(**options).load(self.path).select(*self.columns)
+        reader = reader.options(**_READ_OPTIONS.get(self.format, {}), **options)
+        return reader.load(self.path).select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all that is there."""
@@ -99,29 +106,23 @@ class PartitionedDataset:
         """Replace several partitions in one pass, emptying those that `rows` has nothing for."""
         (column,) = self.partition_by
         rows = rows.where(F.col(column).isin(*values))
-        filled = {row[column] for row in rows.select(column).distinct().collect()}
+        earlier = {v for v in values if filesystem.exists(self.spark, self._folder_of(v))}
+        filled = rows.select(column).distinct().collect() if earlier else []
         self.replace_touched(rows)
-        for value in values:
-            if value not in filled and filesystem.exists(self.spark, self._folder_of(value)):
-                self.replace_partition(value, no_rows(self.spark, self.schema))
+        for value in earlier - {value for (value,) in filled}:
+            self.replace_partition(value, no_rows(self.spark, self.schema))
 
     def _folder_of(self, value: object) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
     def _load(self, path: str, **options: str) -> DataFrame:
-        if not filesystem.exists(self.spark, path):
-            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).format(self.format)
         reader = reader.options(**_READ_OPTIONS.get(self.format, {}), **options)
         # List many folders with one task per core; Spark's default is one task per folder.
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_settings(self.spark, listing):
-            rows = reader.load(path).select(*self.columns)
-        if self.format == "text" and not rows.inputFiles():
-            # With no folder to name it, the reader would look for the partition column in the text.
-            return no_rows(self.spark, self.schema)
-        return rows
+            return reader.load(path).select(*self.columns)
 
     def _write(
         self, rows: DataFrame, path: str, folders: Sequence[str], mode: str, scope: str = "static"

@@ -10,6 +10,7 @@ from feedflow.config import CLEANSE_EVERY
 from feedflow.functions.columns import floor_div
 from feedflow.functions.times import HOUR
 from feedflow.operators.skew import lookup
+from feedflow.operators.slices import touched_by
 from feedflow.session import cached
 from feedflow.sources.publish_log import succeeded, with_valid_time
 from feedflow.storage.merge_table import MergeTable
@@ -77,8 +78,7 @@ class OverdueDeliveries(StreamJob):
 
     def _store(self, events: DataFrame, batch_id: int) -> None:
         with cached(events):
-            hours = [row.hour for row in events.select("hour").distinct().collect()]
-            touched = F.col("hour").isin(hours)
+            touched = touched_by(events, "hour")
             self._arrivals.load(_merge_arrivals(events.where(F.isnull("seq"))), batch_id)
 
             new = events.where(F.isnotnull("seq")).select(*_SLOT, "seq", "published_at")

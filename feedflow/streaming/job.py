@@ -54,8 +54,10 @@ class StreamJob(ABC):
         return self
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        # A query copies the session's settings as it starts.
-        with default_settings(self.spark, _STATE_STORE):
+        # A query copies the session's settings as it starts. Its state is never repartitioned,
+        # so it gets a partition per core instead of Spark's 200.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": cores}):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
 
@@ -86,10 +88,15 @@ class SummaryJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch in. A batch that is replayed after a stop changes nothing."""
-        if not self.table.load(self.summarise(batch), batch_id):
-            # Any state that the stream keeps is only committed when the batch is read.
-            batch.write.format("noop").mode("append").save()
+        load_batch(self.table, self.summarise(batch), batch_id)
 
     def read(self) -> DataFrame:
         """The merged summaries."""
         return self.table.read()
+
+
+def load_batch(table: MergeTable, rows: DataFrame, batch_id: int) -> None:
+    """Load a batch's rows into a table, unless the batch is a replay of one that it has."""
+    if not table.load(rows, batch_id):
+        # Any state that the stream keeps is only committed when the whole batch is read.
+        rows.write.format("noop").mode("append").save()

@@ -18,6 +18,7 @@ from feedflow.functions.columns import or_zero
 from feedflow.functions.times import utc_day
 from feedflow.operators import profile, transfer
 from feedflow.operators.cleanse import cleanse_records
+from feedflow.operators.slices import touched_by
 from feedflow.schemas import CLEAN_RECORD, COMPOSITE_SEQ
 from feedflow.session import cached
 from feedflow.sources.topic import topic_order, with_message_fields
@@ -25,7 +26,7 @@ from feedflow.storage.merge_table import MergeTable
 from feedflow.storage.partitioned import PartitionedDataset
 from feedflow.streaming.consumer import MESSAGE_IDENTITY, POSITION
 from feedflow.streaming.dedupe import first_sightings
-from feedflow.streaming.job import StreamJob
+from feedflow.streaming.job import StreamJob, load_batch
 
 
 class _LiveReport:
@@ -51,9 +52,8 @@ class _LiveReport:
         """Add a batch to the tallies, once, and rewrite the report of the days that it touches."""
         (day,) = self.report.partition_by
         with cached(self._merge(shares)) as added:
-            days = [row[day] for row in added.select(day).distinct().collect()]
-            self._tallies.load(added, batch_id)
-        touched = self._tallies.read().where(F.col(day).isin(days))
+            load_batch(self._tallies, added, batch_id)
+            touched = self._tallies.read().where(touched_by(added, day))
         self.report.replace_touched(touched.groupBy(*self._by).agg(*self._figures))
 
     def _merge(self, shares: DataFrame) -> DataFrame:

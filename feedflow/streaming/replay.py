@@ -7,7 +7,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
-from feedflow.operators.slices import split_evenly
+from feedflow.operators.slices import split_by_span
 from feedflow.storage.scratch import scratch_folder
 
 
@@ -18,7 +18,7 @@ def in_instalments(tables: Sequence[DataFrame], count: int = 3) -> Iterator[list
     schedule, which shows how it would have behaved on this history.
     """
     inboxes = [scratch_folder(table.sparkSession, "inbox") for table in tables]
-    for portions in zip_longest(*(split_evenly(table, "seq", count) for table in tables)):
+    for portions in zip_longest(*(split_by_span(table, "seq", count) for table in tables)):
         for portion, inbox in zip(portions, inboxes):
             if portion is not None:
                 portion.write.mode("append").parquet(inbox)

@@ -8,8 +8,8 @@ import random
 
 from tests.support import DAY, at
 
-IDS = ["1"] * 8 + ["7", "007", "10", "9", "7 ", "é", "😀", "", None] + [str(n) for n in range(20, 32)]
-NAMES = ["Ada", "Ada", "Ada", 'O"Brien, {Jr}', "Male", "Female Male", "}", "\\", " ", "", None, "ヴェル"]
+IDS = ["1"] * 8 + ["7", "007", "10", "9", "7 ", "é", "😀", "", None, *map(str, range(20, 32))]
+NAMES = ["Ada"] * 3 + ['O"Brien, {Jr}', "Male", "Female Male", "}", "\\", " ", "", None, "ヴェル"]
 GENDERS = ["Male", "Male", "Female", "Female", "male", "Male ", "", None]
 COUNTRIES = [
     *("Peru", "peru", "PERU", "Kenya", "Kenya", "north VEL-MOR", "North Velmor", " north  velmor"),
@@ -99,7 +99,8 @@ def _publish_log(chance):
         stamp = chance.choice(STAMPS) if chance.random() < 0.1 else f"{moment:%Y%m%d%H%M%S}"
         status = chance.choice(["SUCCESS"] * 6 + ["FAILURE"] * 4 + ["success", "TIMEOUT", ""])
         line = f"[id]={chance.choice(IDS) or ''}:{status}:{stamp}"
-        flawed = [f"{line}\r", f"{line}\r\r", f"{line}:retry", line[5:], line[:9], "", " \t\r", "::"]
+        flawed = [f"{line}\r", f"{line}\r\r", f"{line}:retry", line[5:], line[:9]]
+        flawed += ["", " \t\r", "::"]
         line = chance.choice(flawed) if chance.random() < 0.15 else line
         rows.append((seq, _feed(chance), moment.date(), line))
     # Feeds with only a blank line, only an invalid time, and an unrecovered failure of another day.
@@ -109,7 +110,12 @@ def _publish_log(chance):
 
 
 def _processed_ledger(chance):
-    layouts = [("ID:STATUS", "{}:DONE"), ("X:ID:ID\r", "x:{}:9\r"), ("id:status", "{}:x"), ("ID", "{}")]
+    layouts = [
+        ("ID:STATUS", "{}:DONE"),
+        ("X:ID:ID\r", "x:{}:9\r"),
+        ("id:status", "{}:x"),
+        ("ID", "{}"),
+    ]
     rows = []
     for file_no in range(14):
         header, entry = layouts[file_no % len(layouts)]
@@ -176,7 +182,8 @@ def _source_documents(chance):
 
 def _topic_messages(chance):
     rows = []
-    for topic, partition, count in [("customer_feed", 0, 150), ("customer_feed", 5, 40), ("x", 0, 9)]:
+    partitions = [("customer_feed", 0, 150), ("customer_feed", 5, 40), ("x", 0, 9)]
+    for topic, partition, count in partitions:
         offset, value = chance.choice([0, 2**40]), b""
         for _ in range(count):
             offset += chance.choice([1, 1, 1, 1, 2, 50])

@@ -36,7 +36,8 @@ def landed(spark, *lines):
 
 
 def daily_lines(spark, day, *lines):
-    return frame(spark, "daily_lines", [(n, 1, day, "a.json", line) for n, line in enumerate(lines)])
+    rows = [(seq, 1, day, "a.json", line) for seq, line in enumerate(lines)]
+    return frame(spark, "daily_lines", rows)
 
 
 def test_cleansing_appends_one_json_file_per_run_and_day(spark, tmp_path):
@@ -138,7 +139,8 @@ def test_customer_loads_may_repeat_and_come_in_any_order(spark, tmp_path):
 def test_the_monitor_replaces_only_its_days_in_report_and_charts(spark, tmp_path):
     monitor = Monitor(spark, str(tmp_path), stale_after=60)
     records = [record(1, 0, country="Peru"), record(2, DAY, country="Togo")]
-    monitor.refresh(log_frame(spark, [attempt(1, 0), attempt(2, DAY)]), records_frame(spark, records))
+    log = log_frame(spark, [attempt(1, 0), attempt(2, DAY)])
+    monitor.refresh(log, records_frame(spark, records))
     rerun = log_frame(spark, [attempt(3, DAY, "FAILURE")])
     monitor.refresh(rerun, records_frame(spark, []), as_of=at(DAY + 60))
 

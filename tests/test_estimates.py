@@ -49,7 +49,8 @@ def test_large_sketches_stay_small_and_close(spark, tmp_path):
 def test_live_estimates_are_close_on_the_supplied_tables(spark, supplied_tables):
     folder = str(supplied_tables / "sf0.1")
     exact = rows_of(run_sql(folder, equivalent_sql("customer_profile_report")))
-    for estimate, truth in zip(rows_of(stream_approx_distinct_ids(spark, folder)), exact, strict=True):
+    estimates = rows_of(stream_approx_distinct_ids(spark, folder))
+    for estimate, truth in zip(estimates, exact, strict=True):
         assert estimate[:2] == truth[:2] and all(map(close, estimate[2:], truth[2:]))
 
 

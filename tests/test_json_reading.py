@@ -7,13 +7,16 @@ from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedflow.plans.repair import with_leading_objects
 from feedflow.reports.intake import schema_drift
 from feedflow.sources.documents import parse_documents
-from feedflow.sources.records import with_fields_in_any_case, with_record_fields
+from feedflow.sources.records import (
+    with_fields_in_any_case,
+    with_leading_objects,
+    with_record_fields,
+)
 from tests.support import at, frame, rows_of
 
-KEYS = ['"id"', '"id"', '"ID"', '"\\u0069d"', '"country"', '"Country"', '"_unread"', '"a\\" b"', '""']
+KEYS = ["id", "id", "ID", "\\u0069d", "country", "Country", "_unread", 'a\\" b', ""]
 VALUES = [
     *("7", "-12", "1.5", "123456789012345678901234567890", "true", "false", "null"),
     *('"7"', '""', '" x "', '"{"', '"}"', '"\\u007b"', '"\\\\"', '"\\"{"', '"\\u0022 é"', '"null"'),
@@ -66,7 +69,7 @@ def damaged_texts(draw):
 
     def an_object():
         count = chance.randrange(4)
-        members = (f"{chance.choice(KEYS)}: {chance.choice(VALUES)}" for _ in range(count))
+        members = (f'"{chance.choice(KEYS)}": {chance.choice(VALUES)}' for _ in range(count))
         return "{" + ", ".join(members) + "}"
 
     def a_text():

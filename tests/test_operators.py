@@ -11,7 +11,7 @@ from feedflow.operators.components import connected_components
 from feedflow.operators.profile import customer_profile
 from feedflow.operators.ranking import first_rows
 from feedflow.operators.skew import SAMPLE_RATE_SETTING, lookup
-from feedflow.operators.slices import split_evenly
+from feedflow.operators.slices import split_by_span
 from feedflow.operators.transfer import transfer_status
 from tests.support import DAY, assert_same_rows, at, attempt, frame, log_frame, rows_of
 
@@ -55,7 +55,9 @@ def test_blocks_give_the_results_of_a_plain_window(spark, setting, sample_rate):
     assert_same_rows(scanned.drop("_block"), expected)
 
 
-def test_blocks_cut_up_a_hot_group(lopsided):
+@pytest.mark.parametrize("tasks", ["3", "8"])
+def test_blocks_cut_up_a_hot_group(setting, lopsided, tasks):
+    setting("spark.sql.shuffle.partitions", tasks)
     blocks = ordered.Blocks.by_sample(lopsided, ["key"], ["seq"])
     largest = lopsided.groupBy("key", blocks.block).count().agg(F.max("count")).first()[0]
     assert largest < 20_000
@@ -99,7 +101,7 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark, dense_sampling, small_r
 
 def test_portions_hold_every_row_once_and_keep_days_whole(spark):
     rows = frame(spark, "time timestamp", [(at(n * 5_000.5),) for n in range(-50, 150)])
-    portions = [rows_of(portion) for portion in split_evenly(rows, "time", 4, step=DAY)]
+    portions = [rows_of(portion) for portion in split_by_span(rows, "time", 4, step=DAY)]
     assert [row for portion in portions for row in portion] == rows_of(rows)
     days = [{time.date() for (time,) in portion} for portion in portions]
     assert all(days) and sum(map(len, days)) == len(set().union(*days))
@@ -111,7 +113,7 @@ def test_profile_ties_go_to_the_country_seen_first(spark):
         "16 Chile Male,2 Chile Male",
         "b": "1 Norway Male,2 Chile Male",
     }
-    rows = [(name, *entry.split()) for name, entries in files.items() for entry in entries.split(",")]
+    rows = [(name, *entry.split()) for name, text in files.items() for entry in text.split(",")]
     schema = "seq bigint, file string, id string, country string, gender string"
     records = frame(spark, schema, [(seq, *row) for seq, row in enumerate(rows)]).repartition(5)
     assert rows_of(customer_profile(records, ["file"])) == [

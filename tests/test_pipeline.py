@@ -1,7 +1,6 @@
 """The whole pipeline and the command line, from plain files to reports."""
 
 import json
-import os
 import time
 
 import pytest
@@ -51,7 +50,7 @@ def test_running_stages_pick_up_what_is_published_later(spark, tmp_path):
         while report != expected and time.monotonic() < deadline:
             for query in queries:
                 query.processAllAvailable()
-            report = rows_of(pipeline.live_monitor.read(), *FIGURES)
+            report = rows_of(pipeline.live_report(), *FIGURES)
     finally:
         for query in queries:
             query.stop()
@@ -61,10 +60,9 @@ def test_running_stages_pick_up_what_is_published_later(spark, tmp_path):
 def test_commands_take_a_file_to_a_report_and_an_export(spark, tmp_path, capsys):
     source, config = tmp_path / "customers.txt", tmp_path / "feed.toml"
     source.write_text(json.dumps(CUSTOMERS, indent=1))
-    os.utime(source, (at(0).timestamp(), at(0).timestamp()))
     config.write_text(f'root = "{tmp_path}/feed"\nstale_after = 60\n')
     for command in (
-        ["publish", str(source)],
+        ["publish", str(source), "--at", "2024-03-01T01:00:00+01:00"],
         ["consume"],
         ["cleanse"],
         ["monitor", "--day", str(DAY_1), "--as-of", "2024-03-01T00:01:00"],

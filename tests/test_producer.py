@@ -126,8 +126,8 @@ def test_a_wrong_setup_is_not_logged_as_an_outage(spark, tmp_path, topic):
 def test_republishing_adds_to_the_log_and_settles_the_failure(spark, producer, topic):
     lines = [attempt(1, 0, "FAILURE"), attempt(2, 1, "FAILURE", record_id=8)]
     producer.log.import_lines(frame(spark, "publish_log", lines))
-    bodies = [(1, 9, at(5), '[{"id": 7, "v": 2}, {"id": "7", "v": 3}]'), (2, 1, at(4), '[{"id": 7}]')]
-    documents = frame(spark, "source_documents", bodies)
+    newer = (1, 9, at(5), '[{"id": 7, "v": 2}, {"id": "7", "v": 3}]')
+    documents = frame(spark, "source_documents", [newer, (2, 1, at(4), '[{"id": 7}]')])
 
     outcomes = producer.republish_failed(log_frame(spark, lines), documents, sent_at=at(60))
     assert rows_of(outcomes, "id", "resent", "element_no") == [("7", True, 1), ("8", False, None)]

@@ -4,7 +4,7 @@ import pytest
 
 from feedflow.queries import catalog
 from feedflow.queries.sql import equivalent_sql, has_sql
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 QUERIES = catalog()
 WITH_SQL = sorted(filter(has_sql, QUERIES))
@@ -33,6 +33,20 @@ def test_odd_tables_with_hot_groups_split(spark, odd_folder, dense_sampling, nam
     check_against_sql(spark, name, odd_folder)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_daily_dataset",
+        "consume_topic_to_landing",
+        "rerun_publish_day",
+        "stream_failure_rate_windows",
+    ],
+)
+def test_a_second_run_in_the_same_folder_changes_nothing(spark, odd_folder, tmp_path, name):
+    first = rows_of(QUERIES[name](spark, odd_folder, folder=str(tmp_path)))
+    assert rows_of(QUERIES[name](spark, odd_folder, folder=str(tmp_path))) == first
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []

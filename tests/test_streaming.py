@@ -74,7 +74,7 @@ def test_batch_cuts_restarts_and_replays_do_not_matter(
     assert_same_rows(job.read().select(expected.column_names), expected)
 
 
-def test_each_payload_passes_once_a_day_with_a_position_that_carried_it(spark, odd_folder, tmp_path):
+def test_each_payload_passes_once_a_day_with_one_of_its_positions(spark, odd_folder, tmp_path):
     job = run_with_interruptions(spark, tmp_path, ResendFilter, "topic_messages")
     landed = rows_of(run_sql(odd_folder, equivalent_sql("consume_topic_to_landing")))
     carried = {(sent.date(), payload, *position) for *position, sent, payload in landed}
@@ -103,7 +103,8 @@ def test_late_lines_join_sessions_across_days(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "publish_log")
     job = PublishSessions(spark, str(tmp_path / "job"))
     unbroken = range(-20, 2 * DAY + 20, 10)
-    for seconds in ([*unbroken, 2 * DAY + 30, 2 * DAY + 41], [5, 5_000, DAY + 7_000], [2 * DAY + 20]):
+    apart, inside, bridge = [2 * DAY + 30, 2 * DAY + 41], [5, 5_000, DAY + 7_000], [2 * DAY + 20]
+    for seconds in ([*unbroken, *apart], inside, bridge):
         job.catch_up(scan_publish_log(inbox.deliver(*(attempt(0, each) for each in seconds))))
     assert rows_of(job.read(), "started_at", "ended_at", "attempts") == [
         (at(-20), at(2 * DAY + 30), len(unbroken) + 5),

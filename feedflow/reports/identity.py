@@ -6,7 +6,6 @@ the first of them, which connects the same ids with one link per member.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -56,15 +55,13 @@ def similar_customers(records: DataFrame) -> DataFrame:
     identified = records.where(F.col("id") != "")
     contexts = _name_contexts(materialize(_distinct_details(identified), "details"))
     # Most contexts hold a single id and cannot match; only the others get spelling variants.
-    crowded = lookup(contexts, _crowded(contexts), ["context"], "id", "left_semi")
-    spelled = materialize(crowded.distinct(), "name-contexts").select(
+    spelled = _crowded(contexts, "context").select(
         "id",
-        "context",
         "rule",
         F.xxhash64("name").alias("spelling"),
-        F.explode(_typo_variants(F.col("name"))).alias("variant"),
+        F.explode(_typo_variants(F.col("name"), F.col("context"))).alias("variant"),
     )
-    links = _link_to_first(spelled, ["context", "variant"], "spelling")
+    links = _link_to_first(_crowded(spelled, "variant"), "variant", "spelling")
     pairs = links.groupBy("id", F.col("first.id").alias("similar_id")).agg(
         F.bool_or(F.col("spelling") == F.col("first.spelling")).alias("same_names"),
         *(F.bool_or(_rule_uses(detail)).alias(detail) for detail in _DETAILS),
@@ -82,23 +79,25 @@ def similar_customers(records: DataFrame) -> DataFrame:
 def _linked_by_email(records: DataFrame) -> DataFrame:
     """Each `id` that shares an email with another, and a `label` common to its cluster."""
     emails = records.select("id", normalize_email("email").alias("email")).dropna().distinct()
-    links = _link_to_first(materialize(emails, "emails"), ["email"])
+    links = _link_to_first(materialize(emails, "emails"), "email")
     edges = links.select(F.col("id").alias("a"), F.col("first.id").alias("b"))
     return connected_components(edges).withColumnRenamed("node", "id")
 
 
-def _shared(rows: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """The keys that several ids have, with the `first` of those ids and its carried columns."""
-    groups = rows.groupBy(*keys).agg(
-        F.min(F.struct("id", *carried)).alias("first"), F.max("id").alias("last_id")
+def _link_to_first(rows: DataFrame, key: str, *carried: str) -> DataFrame:
+    """Each row whose key an earlier id has as well, with the `first` such id and its columns."""
+    groups = rows.groupBy(key).agg(
+        F.min(F.struct("id", *carried)).alias("first"), F.count("*").alias("members")
     )
-    return groups.where(F.col("first.id") != F.col("last_id")).drop("last_id")
+    linked = lookup(rows, groups.where(F.col("members") > 1), [key], spread_by="id", how="inner")
+    return linked.where(F.col("id") != F.col("first.id"))
 
 
-def _link_to_first(rows: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """Each row whose key an earlier id has as well, with the `first` such id."""
-    linked = lookup(rows, _shared(rows, keys, *carried), keys, spread_by="id", how="inner")
-    return linked.where(F.col("id") != F.col("first.id"))
+def _crowded(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose key occurs with more than one id."""
+    several = F.min(F.xxhash64("id")) != F.max(F.xxhash64("id"))
+    keys = rows.groupBy(key).agg(several.alias("several")).where("several")
+    return materialize(lookup(rows, keys, [key], "id", "left_semi").distinct(), f"crowded-{key}s")
 
 
 def _distinct_details(records: DataFrame) -> DataFrame:
@@ -134,24 +133,19 @@ def _name_contexts(details: DataFrame) -> DataFrame:
     return details.select("id", F.inline(F.array(*options))).where(F.isnotnull("context"))
 
 
-def _crowded(contexts: DataFrame) -> DataFrame:
-    several = F.min(F.xxhash64("id")) != F.max(F.xxhash64("id"))
-    return contexts.groupBy("context").agg(several.alias("several")).where("several")
-
-
 def _rule_uses(detail: str) -> Column:
     return F.col("rule").isin([rule for rule, used in enumerate(_CORROBORATION) if detail in used])
 
 
-def _typo_variants(name: Column) -> Column:
-    """Hashes of a name and of the name without each one of its letters.
+def _typo_variants(name: Column, context: Column) -> Column:
+    """Hashes of a context with a name, and with the name less each one of its letters.
 
     Names that differ by one missing, extra, wrong or swapped letter have a variant in common.
     """
     shortened = F.transform(
         F.sequence(F.lit(1), F.length(name)),
-        lambda position: F.xxhash64(F.overlay(name, F.lit(""), position, F.lit(1))),
+        lambda position: F.xxhash64(context, F.overlay(name, F.lit(""), position, F.lit(1))),
     )
-    itself = F.array(F.xxhash64(name))
+    itself = F.array(F.xxhash64(context, name))
     may_have_typo = F.length(name).between(*_TYPO_LENGTHS)
     return F.when(may_have_typo, F.array_union(itself, shortened)).otherwise(itself)

@@ -63,10 +63,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         F.transform(F.map_values("members"), json_type).alias("types"),
     ).agg(F.count("*").alias("lines"), F.min("day").alias("first"), F.max("day").alias("last"))
 
-    members = layouts.withColumn("key", F.explode(F.array_distinct("keys")))
-    last_use = -F.array_position(F.reverse("keys"), F.col("key")).cast("int")
-    named = members.withColumns(
-        {"json_key": untag("key"), "json_type": F.element_at("types", last_use)}
+    named = layouts.withColumn("member", F.explode(_last_of_each_key())).withColumns(
+        {"json_key": untag("member.keys"), "json_type": F.col("member.types")}
     )
     declared = F.col("json_key").isin(*RAW_FIELDS).alias("declared")
     return named.groupBy("json_key", "json_type", declared).agg(
@@ -75,3 +73,14 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         F.min("first").alias("first_date"),
         F.max("last").alias("last_date"),
     )
+
+
+def _last_of_each_key() -> Column:
+    """A layout's `keys` paired with their `types`, leaving out keys that come again later."""
+    members, size = F.arrays_zip("keys", "types"), F.array_size("keys")
+
+    def is_last(member: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice("keys", index + 2, size), member["keys"])
+
+    has_repeats = F.array_size(F.array_distinct("keys")) < size
+    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)

@@ -20,6 +20,10 @@ _READ_OPTIONS = {
     # By default a carriage return inside a line would end it.
     "text": {"lineSep": "\n"},
 }
+_WRITE_OPTIONS = {
+    # By default JSON keeps only milliseconds.
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+}
 
 # Opening a file costs the same however little goes into it, so small writes stay parallel too.
 _KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
@@ -86,7 +90,8 @@ class PartitionedDataset:
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of a stream exactly once. It must be the only writer."""
         writer = rows.select(*self.columns).writeStream.format(self.format)
-        return writer.partitionBy(*self.partition_by).option("path", self.path)
+        writer = writer.options(path=self.path, **_WRITE_OPTIONS.get(self.format, {}))
+        return writer.partitionBy(*self.partition_by)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole dataset."""
@@ -135,5 +140,6 @@ class PartitionedDataset:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         writer = rows.write.format(self.format).mode(mode).partitionBy(*folders)
+        writer = writer.options(**_WRITE_OPTIONS.get(self.format, {}))
         with default_settings(rows.sparkSession, _KEEP_CORES_BUSY):
             writer.save(path, maxRecordsPerFile=self.rows_per_file, partitionOverwriteMode=scope)

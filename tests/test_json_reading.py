@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedflow.reports.intake import schema_drift
+from feedflow.reports.intake import check_documents, schema_drift
 from feedflow.sources.documents import parse_documents
 from feedflow.sources.records import (
     with_fields_in_any_case,
@@ -146,6 +146,19 @@ def test_fused_objects_are_read_until_something_else_comes(spark, texts):
         assert (objects, read_to_end) == (expected, not rest.strip(" \t\r\n,")), text
 
 
+def test_very_large_texts_are_read_whole(spark):
+    name = 'a"{\\' * 100_000
+    wide = json.dumps({f"key {n}": n for n in range(20_000)} | {"first_name": name})
+    lines = frame(spark, "landing_lines", [(1, 1, at(0), "a", wide + "{}" * 3_000)])
+    assert with_record_fields(lines, "line").first().first_name == name
+    assert with_leading_objects(lines).select(F.array_size("objects")).first()[0] == 3_001
+    assert schema_drift(lines).count() == 20_001
+
+    body = json.dumps([{"id": n % 70_000} for n in range(100_000)] + ["{"])
+    checked = check_documents(frame(spark, "source_documents", [(1, 1, at(0), body)]))
+    assert rows_of(checked, "elements", "non_records", "repeated_ids") == [(100_001, 1, 30_000)]
+
+
 @on_damaged_texts
 def test_drift_names_the_type_of_each_keys_last_value(spark, texts):
     names = {str: "string", bool: "boolean", type(None): "null", list: "array", Members: "object"}

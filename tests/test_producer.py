@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedflow.plans.producer import Producer
+from feedflow.reports.publishing import streaks_of_failures
 from feedflow.sources.topic import ENVELOPE, FolderTopic, from_kafka, to_kafka
 from tests.support import (
     DAY,
@@ -139,6 +140,13 @@ def test_republishing_adds_to_the_log_and_settles_the_failure(spark, producer, t
     assert rows_of(again, "id", "resent") == [("8", False)]
 
 
+def test_reports_also_run_on_the_producers_own_log(spark, producer, dense_sampling):
+    body = json.dumps([{"id": 1}] * 20 + [None] * 15 + [{"id": 1}] * 20 + [None])
+    producer.publish_documents(frame(spark, "source_documents", [(1, 1, at(0), body)]))
+    streaks = streaks_of_failures(producer.log.read())
+    assert rows_of(streaks, "failures", "recovered") == [(1, False), (15, True)]
+
+
 def test_a_messages_origin_survives_the_columns_of_kafka(spark, producer, topic):
     producer.publish_records(records_frame(spark, [record(5, id='a"b')]))
     envelopes = held_by(topic)

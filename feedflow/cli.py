@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedflow").setLevel(logging.INFO)
     if options.command == "list":
-        _list_queries()
+        sys.stdout.write("".join(sorted(map(_describe, catalog().values()))))
         return
     try:
         if "config" in options:
@@ -169,10 +170,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(result)
 
 
-def _list_queries() -> None:
-    for name, query in sorted(catalog().items()):
-        defaults = "".join(f" [{each.name}={each.default}]" for each in _settable(query).values())
-        print(f"{name}{defaults}\n    {inspect.getdoc(query).splitlines()[0]}")
+def _describe(query: Callable) -> str:
+    defaults = "".join(f" [{each.name}={each.default}]" for each in _settable(query).values())
+    return f"{query.__name__}{defaults}\n    {inspect.getdoc(query).splitlines()[0]}\n"
 
 
 def _settable(query: Callable) -> dict[str, inspect.Parameter]:

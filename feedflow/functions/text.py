@@ -15,7 +15,7 @@ _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 
 def holds_only(text: ColumnOrName, characters: str) -> Column:
     """Whether a text is empty or consists of the given characters alone."""
-    return F.ltrim(text, F.lit(characters)) == ""
+    return F.btrim(text, F.lit(characters)) == ""
 
 
 def is_blank(line: ColumnOrName) -> Column:

@@ -57,7 +57,7 @@ def with_leading_objects(lines: DataFrame) -> DataFrame:
     """
 
     def members_of(piece: Column) -> Column:
-        return parse_members(F.ltrim(piece, F.lit(_SEPARATORS)))
+        return parse_members(F.btrim(piece, F.lit(_SEPARATORS)))
 
     def length_so_far(total: Column, piece: Column) -> Column:
         return total + F.length(piece)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,15 @@ def evaluated_once(value: ColumnOrName) -> Column:
     return F.explode(F.array(value))
 
 
+def is_among(column: str, values: Iterable[int | date]) -> Column:
+    """Whether a column holds one of the given integers or days.
+
+    `isin` would make a call to the JVM for each value, and shift days around the calendar reform.
+    """
+    literals = [f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in values]
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """A count that is 0 rather than null where there was nothing to count."""
     return F.coalesce(value, F.lit(0))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedflow.functions.columns import is_among
+
 _MOST_LISTED_VALUES = 2_000
 
 
@@ -34,7 +37,7 @@ def split_by_span(rows: DataFrame, order: str, count: int, step: int = 1) -> lis
     return [rows.where(inside) for inside in (value < cuts[0], *between, value >= cuts[-1])]
 
 
-def days_in(rows: DataFrame, column: str) -> list:
+def days_in(rows: DataFrame, column: str) -> list[date]:
     """The different days in a column; one per folder of a dataset that is kept by day."""
     return [day for (day,) in rows.select(column).distinct().collect()]
 
@@ -45,4 +48,4 @@ def touched_by(batch: DataFrame, column: str) -> Column:
     It keeps everything if the batch touches too many to list.
     """
     values = [value for (value,) in batch.select(column).distinct().take(_MOST_LISTED_VALUES)]
-    return F.col(column).isin(values) if len(values) < _MOST_LISTED_VALUES else F.lit(True)
+    return is_among(column, values) if len(values) < _MOST_LISTED_VALUES else F.lit(True)

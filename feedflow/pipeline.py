@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from feedflow.plans.monitor import Monitor, with_liveness
 from feedflow.plans.producer import Producer
 from feedflow.schemas import CLEAN_FIELDS, COMPOSITE_SEQ
 from feedflow.sources.topic import FolderTopic, KafkaTopic, Topic, topic_order
+from feedflow.storage import filesystem
 from feedflow.storage.partitioned import PartitionedDataset
 from feedflow.streaming.consumer import Consumer
 from feedflow.streaming.etl import IncrementalEtl
@@ -29,6 +31,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         root = settings.root
+        self.spark = spark
         self.settings = settings
         self.topic: Topic = (
             KafkaTopic(spark, settings.brokers, settings.topic, settings.kafka_options)
@@ -50,9 +53,14 @@ class Pipeline:
     def run(self, documents: DataFrame, run_id: str | None = None) -> DataFrame:
         """Take documents through all four stages and return the stored report.
 
-        After a stop, call it again with the same `run_id`.
+        After a stop, call it again with the same `run_id`. Publishing is skipped if it had
+        finished, and the other stages carry on from their checkpoints.
         """
-        self.producer.publish_documents(documents, run_id)
+        run_id = run_id or uuid.uuid4().hex
+        published = f"{self.settings.root}/published_runs/{run_id}"
+        if not filesystem.exists(self.spark, published):
+            self.producer.publish_documents(documents, run_id)
+            filesystem.make_folder(self.spark, published)
         self.consume()
         self.cleanse()
         return self.report()
@@ -69,7 +77,7 @@ class Pipeline:
         """Rebuild one day's report, or all, from the written log and folders, and return it."""
         self.monitor.refresh(self.producer.log.read(day), self._records(day), as_of=as_of)
         report = self.monitor.report
-        return report.read() if day is None else report.read_partition(day)
+        return report.read() if day is None else report.read_day(day)
 
     def export(self, day: date | None = None) -> PartitionedDataset:
         """Write the records of one day, or of each day, to that day's consolidated export."""

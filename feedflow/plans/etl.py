@@ -60,8 +60,8 @@ def cleanse_strictly(
     )
     sorted_out = materialize(sorted_out, "validated")
     days = days_in(sorted_out, "ingest_date")
-    daily.replace_partitions(days, sorted_out.where(F.col("reasons").isNull()))
-    quarantine.replace_partitions(days, sorted_out.where(F.col("reasons").isNotNull()))
+    daily.replace_days(days, sorted_out.where(F.col("reasons").isNull()))
+    quarantine.replace_days(days, sorted_out.where(F.col("reasons").isNotNull()))
 
 
 def _rejection_reasons() -> Column:

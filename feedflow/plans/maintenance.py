@@ -68,7 +68,7 @@ def backfill_days(records: DataFrame, daily: PartitionedDataset, first: date, la
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     arrived = F.col("ingest_ts")
     in_range = (arrived >= instant(first)) & (arrived < instant(last + timedelta(days=1)))
-    daily.replace_partitions(days, cleanse_records(records.where(in_range)))
+    daily.replace_days(days, cleanse_records(records.where(in_range)))
 
 
 def archive_by_month(records: DataFrame, folder: str) -> PartitionedDataset:

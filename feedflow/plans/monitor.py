@@ -74,8 +74,8 @@ class Monitor:
         self.report.replace_touched(report)
 
         days = days_in(tallies, "report_date")
-        self.status_series.replace_partitions(days, tallies.where(or_zero("attempts") > 0))
-        self.country_series.replace_partitions(days, tallies.where(F.col("country").isNotNull()))
+        self.status_series.replace_days(days, tallies.where(or_zero("attempts") > 0))
+        self.country_series.replace_days(days, tallies.where(F.col("country").isNotNull()))
 
 
 def report_tallies(

@@ -122,6 +122,7 @@ class Producer:
     def _send(self, outbox: DataFrame, run_id: str | None = None) -> DataFrame:
         """Send an outbox. An attempt succeeded exactly if the topic acknowledged its message."""
         run_id = run_id or uuid.uuid4().hex
+        logger.info("publishing as run %s", run_id)
         acknowledged = no_rows(outbox.sparkSession, _ACKNOWLEDGED)
         for number, portion in enumerate(split_by_span(outbox, "sent_at", self.writes)):
             acknowledged = acknowledged.unionByName(self._write(portion, f"{run_id}-{number}"))

@@ -42,5 +42,5 @@ class DailyRepair:
         records = cleanse_records(with_member_fields(objects, "members"), keep_iso_dates=True)
 
         days = days_in(read, "folder_date")
-        self.repaired.replace_partitions(days, records)
-        self.set_aside.replace_partitions(days, read.where(~F.col("read_to_end")))
+        self.repaired.replace_days(days, records)
+        self.set_aside.replace_days(days, read.where(~F.col("read_to_end")))

@@ -17,13 +17,20 @@ from feedflow.streaming.replay import in_instalments
 
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read landed lines against the fixed schema, keeping and flagging the malformed ones."""
+    """The eight raw fields of every landed line that is not blank.
+
+    A line that does not start with a valid object has null fields and appears in `corrupt_record`.
+    """
     scanned = records.scan_json_lines(Tables(spark, data_dir).read("landing_lines"))
     return scanned.select("seq", "feed_id", *RAW_FIELDS, "corrupt_record")
 
 
 def cleanse_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title-case countries, turn day-first dates into ISO dates and replace invalid addresses."""
+    """The delivered records in their stored form, one row for each.
+
+    Countries get title case, day/month/year becomes yyyy-MM-dd or null, and an invalid address
+    becomes `000.00.00.000`.
+    """
     cleansed = cleanse.cleanse_records(Tables(spark, data_dir).records())
     return cleansed.select("seq", "feed_id", "ingest_date", *CLEAN_FIELDS)
 
@@ -31,7 +38,11 @@ def cleanse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_landing_to_daily(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Cleanse the landed lines into daily JSON folders, and return these as read back."""
+    """One run of the cleansing job, which appends landed lines to the daily JSON folders.
+
+    Records go to the day on which they landed, not that of their own date. Returns the folders'
+    content.
+    """
     folder = folder or scratch_folder(spark, "etl")
     daily = daily_dataset(spark, f"{folder}/daily")
     etl.append_landed(Tables(spark, data_dir).read("landing_lines"), daily)
@@ -39,7 +50,10 @@ def etl_landing_to_daily(
 
 
 def stream_incremental_etl(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """Cleanse lines as they land, restarting between batches, and return the daily dataset."""
+    """The continuous cleansing job, replayed on the landed lines with restarts in between.
+
+    Returns the daily dataset, which is the same as that of `etl_landing_to_daily`.
+    """
     job = IncrementalEtl(spark, scratch_folder(spark, "etl"))
     for streams in in_instalments([Tables(spark, data_dir).read("landing_lines")], batches):
         job.catch_up(*streams)
@@ -49,7 +63,11 @@ def stream_incremental_etl(spark: SparkSession, data_dir: str, *, batches: int =
 def quarantine_bad_records(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Store the valid landed records, quarantine the others, and list where each line went."""
+    """Cleansing that lets only sound records into the daily dataset.
+
+    Returns each line's `destination` and, for the quarantine, its `reasons`: `unreadable`, or any
+    of `no_id`, `bad_date` and `bad_ip`.
+    """
     folder = folder or scratch_folder(spark, "strict-etl")
     daily = daily_dataset(spark, f"{folder}/daily")
     quarantine = etl.quarantine_dataset(spark, f"{folder}/quarantine")
@@ -62,5 +80,8 @@ def quarantine_bad_records(
 
 
 def preview_batch(spark: SparkSession, data_dir: str, *, rows_shown: int = 20) -> DataFrame:
-    """Show operators the first cleansed records of each landed batch."""
+    """A glance at each landing file: its first records as cleansing would store them.
+
+    `batch_records` says how many the file has in all.
+    """
     return etl.preview_batches(Tables(spark, data_dir).read("landing_lines"), rows_shown)

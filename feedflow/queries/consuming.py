@@ -16,7 +16,11 @@ from feedflow.streaming.monitor import TopicProfiler
 def consume_topic_to_landing(
     spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
-    """Land every text payload of the topic once, unparsed, and return the landing store."""
+    """The consumer: stores the topic's payloads as text, one per partition and offset.
+
+    Nothing is parsed yet, so empty and broken payloads land too. Values that are null or not UTF-8
+    are kept aside.
+    """
     consumer = Consumer(spark, folder or scratch_folder(spark, "landing"))
     return consumer.catch_up(Tables(spark, data_dir).subscribe(topic)).read().drop("origin")
 
@@ -24,7 +28,10 @@ def consume_topic_to_landing(
 def decode_envelope(
     spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
-    """Turn each fetched message's key and value into text, flagging bytes that are not UTF-8."""
+    """A readable view of the topic, with one row for every fetch.
+
+    A key or value that is not UTF-8 becomes null and marks the row `undecodable`.
+    """
     decoder = EnvelopeDecoder(spark, folder or scratch_folder(spark, "decoded"))
     return decoder.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
@@ -32,7 +39,10 @@ def decode_envelope(
 def stream_micro_batches(
     spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
-    """Report the messages and bytes of each second of the topic, to size the consumer."""
+    """The load on the consumer: fetches and bytes for every second that had any.
+
+    A message counts in the second of its creation, however late it is read.
+    """
     meter = SliceMeter(spark, folder or scratch_folder(spark, "slices"))
     return meter.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
@@ -40,7 +50,10 @@ def stream_micro_batches(
 def stream_drop_resent_messages(
     spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
-    """Pass on each payload once per day, although producers resend and consumers fetch again."""
+    """Filters out producers' resends, which arrive under new offsets.
+
+    Returns each distinct payload once per day, with the position of one message that carried it.
+    """
     resend_filter = ResendFilter(spark, folder or scratch_folder(spark, "payloads"))
     return resend_filter.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
@@ -48,7 +61,11 @@ def stream_drop_resent_messages(
 def stream_topic_to_profile(
     spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
-    """Cleanse the topic straight into daily folders and return the live daily customer profile."""
+    """A shortcut past the landing store: cleanses messages as they come and profiles each day.
+
+    A refetched message counts once. Those that hold no record are kept aside and counted as
+    `rejected`.
+    """
     profiler = TopicProfiler(spark, folder or scratch_folder(spark, "topic-profile"))
     return profiler.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
@@ -56,11 +73,18 @@ def stream_topic_to_profile(
 def stream_current_customers(
     spark: SparkSession, data_dir: str, *, topic: str = DEFAULT_TOPIC, folder: str | None = None
 ) -> DataFrame:
-    """Keep the newest cleansed record of each id from the topic, despite late messages."""
+    """The present state of every customer, maintained from the topic.
+
+    The message created last wins, so one that arrives late never overwrites a newer one.
+    """
     customers = LiveCustomers(spark, folder or scratch_folder(spark, "customers"))
     return customers.catch_up(Tables(spark, data_dir).subscribe(topic)).read()
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every topic partition for skipped offsets, repeated fetches and late messages."""
+    """The health of each topic partition, as seen from what was fetched.
+
+    Holes in the offsets point to lost messages and refetches to consumer restarts. A message is
+    late if it is over 10 seconds older than one at a smaller offset.
+    """
     return offset_audit(Tables(spark, data_dir).read("topic_messages"))

@@ -9,28 +9,38 @@ from feedflow.sources.tables import Tables
 
 
 def country_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records per day and cleansed country: the series behind the country chart."""
+    """The number of records from each country on each day, and the `seq` of the first."""
     return countries.histogram(Tables(spark, data_dir).cleansed_records(), ["ingest_date"])
 
 
 def country_ranking_per_feed(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
-    """List each feed's most and least frequent countries."""
+    """The top and the bottom of each feed's countries, as the sides `most` and `least`.
+
+    Of equally frequent countries, the one that arrived first is placed first on both sides.
+    """
     return countries.ranking_per_feed(Tables(spark, data_dir).cleansed_records(), places)
 
 
 def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the spellings that survive cleansing and inflate distinct counts to the usual ones."""
+    """A correction table for countries that are counted twice because of spaces or punctuation.
+
+    Each `variant` is given the commonest spelling that has the same letters.
+    """
     return countries.spelling_variants(Tables(spark, data_dir).cleansed_records())
 
 
 def country_mix_drift(spark: SparkSession, data_dir: str, *, baseline_days: int = 7) -> DataFrame:
-    """Measure how far each day's countries depart from the days before, and which gained most."""
+    """How unlike the preceding days each day's countries are, from 0 for the same mix to 1.
+
+    `top_gainer` is the country whose share grew most.
+    """
     return countries.mix_drift(Tables(spark, data_dir).cleansed_records(), baseline_days)
 
 
 def country_gender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records and distinct customers by day, country and gender, with every subtotal.
+    """A cube of records and distinct ids over day, country and gender.
 
-    `total_level` adds 4 where the day is totalled over, 2 for the country and 1 for the gender.
+    `total_level` adds 4 where the day is totalled over, 2 for the country and 1 for the gender,
+    which tells those nulls from real ones.
     """
     return countries.totals_by_day_country_gender(Tables(spark, data_dir).cleansed_records())

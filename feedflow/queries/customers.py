@@ -15,7 +15,10 @@ from feedflow.streaming.customers import DistinctEstimates
 
 
 def drop_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the records that a feed delivered more than once, keeping the first arrival."""
+    """Each feed's records without exact repeats: the first arrival and its number of `copies`.
+
+    All eight raw fields must agree; the same id alone is no repeat.
+    """
     tables = Tables(spark, data_dir)
     first = customers.first_deliveries(tables.records()).withColumnRenamed("date", "date_text")
     return first.select(*tables.read("customer_records").columns, "copies")
@@ -24,7 +27,10 @@ def drop_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_customers(
     spark: SparkSession, data_dir: str, *, loads: int = 3, folder: str | None = None
 ) -> DataFrame:
-    """Merge the records, in loads of whole days, into a table of each id's current version."""
+    """Builds the stored customer table from the records, in several loads of whole days.
+
+    Returns each id's newest cleansed record, and when the id was first and last seen.
+    """
     table = CurrentCustomers(spark, folder or scratch_folder(spark, "customers"))
     for load in split_by_span(Tables(spark, data_dir).records(), "ingest_ts", loads, step=DAY):
         table.upsert(load)
@@ -32,34 +38,53 @@ def upsert_current_customers(
 
 
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the repeated sends of each id into versions with validity periods."""
+    """How each customer's names, email, gender and country have changed, one row per version.
+
+    A version is valid from its first record until the next version's, and the last has no end.
+    """
     return customers.change_history(Tables(spark, data_dir).cleansed_records())
 
 
 def daily_customer_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each day's ids into new and returning ones, with those lost since the day before."""
+    """Customer growth and retention per day.
+
+    Active ids are `new` or `returning`, `lapsed` ones were active the day before but not on this,
+    and `total_ids` counts all seen so far.
+    """
     return customers.turnover(Tables(spark, data_dir).records())
 
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find valid addresses that several ids use, such as proxies and placeholders."""
+    """Valid addresses behind which stands more than one id, typically proxies and made-up values.
+
+    Gives each one's ids, records, countries and time span.
+    """
     return customers.addresses_in_common(Tables(spark, data_dir).records())
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that are linked through shared emails, over any number of steps."""
+    """Assigns every id to a person, by following shared emails from id to id.
+
+    A cluster is named after its first id in text order. An id without links is a cluster of one.
+    """
     return identity.email_clusters(Tables(spark, data_dir).records())
 
 
 def match_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link ids that share no email but have alike names, dates, countries and addresses."""
+    """Likely duplicate accounts that emails do not reveal: similar names and matching details.
+
+    Returns links from an `id` to an earlier `similar_id`, with what the two agree on.
+    """
     return identity.similar_customers(Tables(spark, data_dir).records())
 
 
 def approx_rolling_active_ids(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Estimate each feed's distinct ids over seven days and to date, from stored daily sketches."""
+    """Each feed's weekly and all-time customer count on every day, to within a percent or two.
+
+    A small sketch per feed and day is stored, and the counts are read from those alone.
+    """
     sketches = ActiveIdSketches(spark, folder or scratch_folder(spark, "sketches"))
     sketches.update(Tables(spark, data_dir).records())
     return sketches.rolling_counts(days=7)
@@ -68,6 +93,9 @@ def approx_rolling_active_ids(
 def stream_approx_distinct_ids(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Estimate each day's distinct ids and countries on the live feed, in bounded memory."""
+    """Live daily counts of distinct ids and countries, to within a percent or two.
+
+    Unlike the live monitor it remembers no ids, so its state stays small on any feed.
+    """
     estimates = DistinctEstimates(spark, folder or scratch_folder(spark, "estimates"))
     return estimates.catch_up(Tables(spark, data_dir).record_stream()).read()

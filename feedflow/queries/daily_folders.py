@@ -18,7 +18,11 @@ from feedflow.storage.scratch import scratch_folder
 
 
 def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull the eight fields by name from daily files, whatever the key case or id quoting."""
+    """The records in the daily folders, with their values as stored.
+
+    Files mix cleansed lines with raw ones pasted in by hand, so keys match in any case. Only a
+    line's first object is read.
+    """
     records = Tables(spark, data_dir).stored_records()
     return records.select("seq", *daily.DAILY_FILE, *CLEAN_FIELDS)
 
@@ -26,16 +30,19 @@ def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_daily_partition(
     spark: SparkSession, data_dir: str, *, day: date = date(2024, 2, 29), folder: str | None = None
 ) -> DataFrame:
-    """File the lines by day, then read the data files of one day from its folder alone."""
+    """The unparsed lines of one day's data files, with the name of each file.
+
+    Lines are first filed by day, and then only that day's folder is opened.
+    """
     folder = folder or scratch_folder(spark, "daily")
     by_day = daily.line_folders(spark, f"{folder}/lines")
     by_day.replace_touched(Tables(spark, data_dir).read("daily_lines"))
-    lines = daily.data_lines(by_day.read_partition(day))
+    lines = daily.data_lines(by_day.read_day(day))
     return lines.withColumn("line", without_carriage_return("line")).drop("folder_date")
 
 
 def profile_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the customers of every data file, to find the batch that looks wrong."""
+    """The customer profile of each data file on its own, which singles out a faulty batch."""
     return daily_files.file_profiles(Tables(spark, data_dir).read("daily_lines"))
 
 
@@ -45,14 +52,20 @@ def daily_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_word_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words Male and Female anywhere in the text of each data file."""
+    """A gender count that needs no parsing: the whole words `Male` and `Female` in each data file.
+
+    It sees broken and fused lines, but also names that happen to be those words.
+    """
     return daily_files.word_matches(Tables(spark, data_dir).read("daily_lines"))
 
 
 def export_consolidated(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Merge each day's data files into one export, and return the exports as read back."""
+    """One text export per day with the lines of all its data files, for handing on.
+
+    Lines are neither parsed nor repaired. Returns the exports' content.
+    """
     lines = daily.data_lines(Tables(spark, data_dir).read("daily_lines"))
     folder = folder or scratch_folder(spark, "export")
     return maintenance.export_days(lines, f"{folder}/export").read()
@@ -61,7 +74,10 @@ def export_consolidated(
 def compact_daily_files(
     spark: SparkSession, data_dir: str, *, lines_per_file: int = 10_000, folder: str | None = None
 ) -> DataFrame:
-    """Rewrite each day's many small files as a few large ones, and report before and after."""
+    """Packs each day's data files into files of up to `lines_per_file` lines.
+
+    Returns per day the files before and after, and the lines and characters found in the new ones.
+    """
     lines = Tables(spark, data_dir).read("daily_lines")
     folder = folder or scratch_folder(spark, "compaction")
     compacted = maintenance.compact_days(lines, f"{folder}/compacted", lines_per_file)
@@ -71,7 +87,11 @@ def compact_daily_files(
 def repair_daily_files(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Rewrite hand-edited files in one clean shape, recovering fused and raw records."""
+    """Undoes hand edits: splits fused lines and cleanses the raw records that were pasted in.
+
+    Returns the rewritten records, numbered within their line. A line with an unreadable rest is
+    also kept aside.
+    """
     repair = DailyRepair(spark, folder or scratch_folder(spark, "repair"))
     repair.run(Tables(spark, data_dir).read("daily_lines"))
     return repair.repaired.read()
@@ -85,7 +105,11 @@ def backfill_daily_dataset(
     last: date = date(2024, 3, 3),
     folder: str | None = None,
 ) -> DataFrame:
-    """Rebuild a range of days from raw records, and return the dataset with each row's origin."""
+    """Replaces the days `first` to `last` of the daily dataset by freshly cleansed records.
+
+    Returns the whole dataset, each row marked `stored` or `rebuilt`. A new dataset is first filled
+    from the daily folders.
+    """
     tables = Tables(spark, data_dir)
     folder = folder or scratch_folder(spark, "backfill")
     identity = "origin string, seq bigint, feed_id bigint"
@@ -101,7 +125,10 @@ def backfill_daily_dataset(
 def archive_by_record_month(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Refile cleansed records by the month of their own date, and list what each month holds."""
+    """Builds an archive in which records lie under the month of their `date`, or under `unknown`.
+
+    Returns its table of contents: records, ids, range of dates and processing days per month.
+    """
     records = Tables(spark, data_dir).records()
     archive = maintenance.archive_by_month(records, folder or scratch_folder(spark, "archive"))
     return maintenance.archive_contents(archive.read())

@@ -12,13 +12,19 @@ from feedflow.streaming.deliveries import OverdueDeliveries
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids whose successful sends, delivered records and ledger entries disagree."""
+    """Lost and doubled records: ids that were not sent, delivered and processed equally often.
+
+    `undelivered` and `unprocessed` are the two differences, over all days; either can be negative.
+    """
     tables = Tables(spark, data_dir)
     return delivery.reconcile(tables.log(), tables.records(), tables.ledger())
 
 
 def scan_processed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the optional ledgers of processed ids, finding the id by each file's own header."""
+    """The entries of all ledgers, or none if there are no ledgers.
+
+    Columns differ from file to file, so each file's first line decides where its `ID` is.
+    """
     return Tables(spark, data_dir).ledger().drop("file_name")
 
 
@@ -28,13 +34,19 @@ def ledger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per feed and day how far processing has fallen behind publishing."""
+    """The running balance of successful sends over ledger entries, per feed and calendar day.
+
+    Days without traffic are included and carry the balance on.
+    """
     tables = Tables(spark, data_dir)
     return delivery.backlog(tables.log(), tables.ledger())
 
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per feed and day how long records take from a successful send to their arrival."""
+    """The median, 95th percentile and longest time from send to arrival, per feed and day.
+
+    A record is `matched` with the latest successful send of its id at or before its arrival.
+    """
     tables = Tables(spark, data_dir)
     return delivery.latency(tables.log(), tables.records())
 
@@ -47,7 +59,10 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overdue_deliveries(
     spark: SparkSession, data_dir: str, *, deadline: int = CLEANSE_EVERY, folder: str | None = None
 ) -> DataFrame:
-    """List the successful sends whose record did not arrive within one cleansing cycle."""
+    """The sends that were logged as successful but not followed by a record within `deadline`.
+
+    A send leaves the list whenever its record is read, however long afterwards.
+    """
     tables = Tables(spark, data_dir)
     overdue = OverdueDeliveries(spark, folder or scratch_folder(spark, "overdue"), deadline)
     return overdue.catch_up(tables.log_stream(), tables.record_stream()).read()

@@ -25,7 +25,11 @@ def learn_missing_country(
     held_out_from: date = _HELD_OUT_FROM,
     folder: str | None = None,
 ) -> DataFrame:
-    """Learn countries from addresses and emails, and suggest one for every later record."""
+    """A suggested country, with a confidence, for each record from `held_out_from` on.
+
+    The model learns from earlier records and looks only at address and email. A suggestion can fill
+    a gap or cast doubt on the given `country`.
+    """
     records = Tables(spark, data_dir).records()
     held_out = F.col("ingest_ts") >= instant(held_out_from)
     model = CountryModel(spark, folder or scratch_folder(spark, "country-model"))
@@ -43,7 +47,10 @@ def learn_publish_failure_risk(
     held_out_from: date = _HELD_OUT_FROM,
     folder: str | None = None,
 ) -> DataFrame:
-    """Learn how likely a feed's next send is to fail, and score every later attempt."""
+    """The chance of failure that each attempt from `held_out_from` on had beforehand.
+
+    The model learns from earlier logs. A producer can pause while the `risk` is high.
+    """
     log = Tables(spark, data_dir).log()
     held_out = F.col("log_date") >= held_out_from
     model = FailureRiskModel(spark, folder or scratch_folder(spark, "risk-model"))
@@ -56,7 +63,10 @@ def learn_publish_failure_risk(
 def forecast_hourly_volume(
     spark: SparkSession, data_dir: str, *, start: date = _HELD_OUT_FROM, folder: str | None = None
 ) -> DataFrame:
-    """Forecast each feed's records per hour for a week, beside those that really came."""
+    """Each feed's expected records in the 168 hours from `start`, beside those that really came.
+
+    Only earlier records go into the forecast.
+    """
     forecasts = forecast_week(Tables(spark, data_dir).records(), start)
     evaluate_forecast(forecasts, folder or scratch_folder(spark, "forecast"))
     return forecasts.drop("week_before")
@@ -65,6 +75,10 @@ def forecast_hourly_volume(
 def detect_feed_anomalies(
     spark: SparkSession, data_dir: str, *, threshold: float = 4.0
 ) -> DataFrame:
-    """Flag the hours in which a feed's volume, failure rate or rejected share is not normal."""
+    """The hours in which a feed went silent, surged, or failed or erred far beyond its habit.
+
+    Returns the `metric`, its `observed` and `expected` value and a `score`. A null `feed_id` stands
+    for all feeds together.
+    """
     tables = Tables(spark, data_dir)
     return unusual_hours(tables.log(), tables.records(), threshold)

@@ -22,12 +22,20 @@ _AS_OF = datetime(2024, 3, 11, tzinfo=UTC)
 
 
 def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each day: distinct ids and countries, extreme countries and the gender split."""
+    """Who arrived each day: how many customers, from how many countries, and of which gender.
+
+    Also names the commonest and the rarest country. Of equally frequent ones, the first to arrive
+    is named.
+    """
     return customer_profile(Tables(spark, data_dir).cleansed_records(), ["ingest_date"])
 
 
 def transfer_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per feed and day the attempts published, succeeded and failed and the ids processed."""
+    """Each feed's day as the producer logged it, beside the number of records that came through.
+
+    `published` counts lines with an id, and `latest_published_at` is the time on the last line that
+    has a valid one.
+    """
     tables = Tables(spark, data_dir)
     log = tables.log().withColumnRenamed("log_date", "report_date")
     records = tables.records().withColumnRenamed("ingest_date", "report_date")
@@ -42,9 +50,10 @@ def monitor_snapshot(
     stale_after: int = STALE_AFTER,
     folder: str | None = None,
 ) -> DataFrame:
-    """Build and store each feed's daily report from its log, ledger and daily folder.
+    """The monitor: stores and returns liveness, transfer status and profile per feed and day.
 
-    Liveness is judged at `as_of`, by default at the end of each day.
+    It reads the log, the ledger and the daily folders, any of which may be missing. Liveness is
+    judged at `as_of`, by default at the end of each day.
     """
     tables = Tables(spark, data_dir)
     records = tables.stored_records(optional=True).withColumnRenamed("folder_date", "ingest_date")
@@ -63,11 +72,15 @@ def feed_overview(
 
 
 def stream_monitor_metrics(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """Keep each feed's daily transfer counts and profile current as lines and records arrive."""
+    """The live monitor, replayed over the log and the records in several batches.
+
+    Returns the stored transfer status and profile per feed and day. Each batch rewrites just the
+    days that it touches.
+    """
     tables = Tables(spark, data_dir)
     monitor = LiveMonitor(spark, scratch_folder(spark, "live-monitor"))
-    inputs = [tables.read("publish_log"), tables.read("customer_records")]
-    for lines, records in in_instalments(inputs, batches):
+    arrivals = tables.read("customer_records").drop("first_name", "last_name", "email")
+    for lines, records in in_instalments([tables.read("publish_log"), arrivals], batches):
         monitor.catch_up(scan_publish_log(lines), cleanse_records(raw_records(records)))
     return monitor.read()
 
@@ -80,7 +93,10 @@ def stream_liveness(
     stale_after: int = STALE_AFTER,
     folder: str | None = None,
 ) -> DataFrame:
-    """Follow the publish log and say for each feed whether it is streaming at `as_of`."""
+    """Which feeds are up at `as_of`, judged by the age of the last attempt that each one logged.
+
+    A feed is stale after more than `stale_after` seconds, or if none of its lines has a valid time.
+    """
     # A feed whose log has only blank lines is still a feed to report on.
     log = scan_publish_log(Tables(spark, data_dir).stream("publish_log"), keep_blank=True)
     tracker = LivenessTracker(spark, folder or scratch_folder(spark, "liveness"))

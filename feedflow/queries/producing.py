@@ -20,25 +20,32 @@ from feedflow.storage.scratch import scratch_folder
 
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read source documents, each one JSON array, as ordered records in the fixed schema.
+    """The elements of every source document, with their array position and raw fields.
 
-    A body that is not exactly one valid array gives no rows, not even its leading elements.
+    `is_record` is false for an element that is no object. A body that is not exactly one valid
+    array gives nothing, so half of a cut file is never mistaken for the whole.
     """
     records = documents.scan_json_array(Tables(spark, data_dir).read("source_documents"))
     return records.select("document_id", "element_no", "feed_id", "is_record", *RAW_FIELDS)
 
 
 def validate_source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check documents before publishing: unreadable files, bad elements, repeats and copies."""
+    """A pre-flight check of each source document.
+
+    `verdict` is `ok`, `missing` or `unreadable`. A readable one also gets counts of its elements,
+    of non-objects, and of missing and repeated ids. `copy_of` names the feed's first document with
+    the same body.
+    """
     return check_documents(Tables(spark, data_dir).read("source_documents"))
 
 
 def publish_source_documents(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Send every record of the source documents to the topic and log each attempt.
+    """The producer: puts the objects of all documents on the topic and writes the publish log.
 
-    An array element that is no object is not sent and is logged as a failure.
+    Returns one attempt per array element, stamped with its document's `received_at`. An element
+    that is no object cannot be sent and fails.
     """
     producer = _producer(spark, folder)
     attempts = producer.publish_documents(Tables(spark, data_dir).read("source_documents"))
@@ -50,7 +57,11 @@ def publish_source_documents(
 def rerun_publish_day(
     spark: SparkSession, data_dir: str, *, day: date = date(2024, 3, 10), folder: str | None = None
 ) -> DataFrame:
-    """Rerun the producer for one day and return the whole log, in which only that day changed."""
+    """Restarts the producer for one day, and returns the lines of the whole log afterwards.
+
+    That day ends up with just the attempts for its documents, for every feed, even if there are
+    none. A new store is first filled with the existing log.
+    """
     tables, producer = Tables(spark, data_dir), _producer(spark, folder)
     if not producer.log.exists():
         producer.log.import_lines(tables.read("publish_log", optional=True))
@@ -61,9 +72,10 @@ def rerun_publish_day(
 def publish_records_through_outage(
     spark: SparkSession, data_dir: str, *, outage_hour: int = 3, folder: str | None = None
 ) -> DataFrame:
-    """Rehearse an outage: publish the records while the topic is down for one hour of each day.
+    """An outage drill: publishes the records while the topic is down for one UTC hour each day.
 
-    Refused sends are logged as failures and not retried, and later records still go out.
+    Returns one attempt per record. What the topic did not acknowledge is a failure and is not
+    retried; everything else still goes out.
     """
     folder = folder or scratch_folder(spark, "producer")
     topic = TopicWithOutage(
@@ -85,7 +97,11 @@ def publish_records_through_outage(
 def republish_failed_records(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Send again the newest source record of each id whose last publish attempt failed."""
+    """Recovery for the ids whose most recent attempt was a failure.
+
+    The latest version of each in any feed's documents is sent and added to the log. Returns one row
+    per feed and id; `resent` is false where no document has the id.
+    """
     tables, producer = Tables(spark, data_dir), _producer(spark, folder)
     outcomes = producer.republish_failed(tables.log(), tables.read("source_documents"))
     return outcomes.select(
@@ -94,11 +110,15 @@ def republish_failed_records(
 
 
 def run_feed_end_to_end(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, run_id: str = "first", folder: str | None = None
 ) -> DataFrame:
-    """Run producer, consumer, cleansing and monitor, and return the daily report of all feeds."""
+    """The whole pipeline, from documents through topic, landing and daily folders to the report.
+
+    Returns the transfer counts and customer profile of each day, for all feeds together. After a
+    stop, the same `folder` and `run_id` resume the run.
+    """
     settings = Settings(folder or scratch_folder(spark, "feed"), report_per_feed=False)
-    report = Pipeline(spark, settings).run(Tables(spark, data_dir).read("source_documents"))
+    report = Pipeline(spark, settings).run(Tables(spark, data_dir).read("source_documents"), run_id)
     return report.drop("liveness", "latest_published_at", "etl_started")
 
 

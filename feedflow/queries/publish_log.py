@@ -14,18 +14,28 @@ from feedflow.streaming.publishing import FailureRateWindows, PublishSessions
 
 
 def scan_publish_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the colon-delimited log into id, status and publish time, whatever its flaws."""
+    """The fields of every log line that is not blank.
+
+    A field that is missing or empty is null, and so is `published_at` where the stamp names no real
+    time.
+    """
     return Tables(spark, data_dir).log().drop("line")
 
 
 def filter_by_status(spark: SparkSession, data_dir: str, *, status: str = FAILURE) -> DataFrame:
-    """List the publish attempts that have exactly the given status."""
+    """The attempts that ended with one status, by default the failed ones.
+
+    Case matters, and an attempt stays listed even if its id succeeded later.
+    """
     attempts = with_status(Tables(spark, data_dir).log(), status)
     return attempts.select("seq", "feed_id", "log_date", "id", "published_at")
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count publish attempts per day and status: the series behind the status chart."""
+    """How each day's attempts divide among statuses, as counts and shares.
+
+    Unknown statuses appear as they are spelt, and lines without one under null.
+    """
     return publishing.status_shares(Tables(spark, data_dir).log())
 
 
@@ -36,46 +46,68 @@ def publish_age_gate(
     fresh_within: int = FRESH_WITHIN,
     stale_after: int = STALE_AFTER,
 ) -> DataFrame:
-    """Give the age of each daily log's last publish, and whether it would let cleansing run."""
+    """Whether each feed's producer was safely between sends when its day ended.
+
+    `gate_open` is false while the last publish is from `fresh_within` to `stale_after` seconds old,
+    when the next one is due at any moment.
+    """
     return publishing.age_gate(Tables(spark, data_dir).log(), fresh_within, stale_after)
 
 
 def publish_log_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each daily log: malformed fields, other days, clocks running back and repeats."""
+    """How far each daily log can be trusted.
+
+    Counts its lines that lack an id, a known status or a valid time, that belong to another day,
+    that go back in time, or that repeat another.
+    """
     return publishing.log_integrity(Tables(spark, data_dir).log())
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each unbroken run of failed publishes, to tell outages from single failures."""
+    """Consecutive failures of a feed, one row per streak: a long one is an outage.
+
+    Only a success ends a streak, and `recovered` says whether one has.
+    """
     return publishing.streaks_of_failures(Tables(spark, data_dir).log())
 
 
 def publish_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every id that ever failed whether and when a later attempt succeeded."""
+    """Whether retries work: the fate of each feed's ids that have failed at least once.
+
+    Gives the first failure, the first success after it, the seconds between them and the last
+    status.
+    """
     return publishing.retry_outcomes(Tables(spark, data_dir).log())
 
 
 def publish_stalls(
     spark: SparkSession, data_dir: str, *, stale_after: int = STALE_AFTER
 ) -> DataFrame:
-    """List every silence between two publishes that was long enough to turn a feed stale."""
+    """The pauses that turned a feed stale, each with its start, end and length."""
     return pacing.stalls(Tables(spark, data_dir).log(), stale_after)
 
 
 def feed_uptime(spark: SparkSession, data_dir: str, *, stale_after: int = STALE_AFTER) -> DataFrame:
-    """Work out for how much of each day each feed would have been shown as streaming."""
+    """The number and share of each day's seconds at which a feed counted as streaming.
+
+    A publish keeps its feed live for its own second and `stale_after` more, also across midnight.
+    """
     return pacing.uptime(Tables(spark, data_dir).log(), stale_after)
 
 
 def approx_publish_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each feed's typical and extreme pauses, to tune the staleness threshold."""
+    """The median, 90th and 99th percentile and maximum of the seconds between a feed's publishes.
+
+    They show what `stale_after` should be. Gaps are whole seconds, so their histogram is small and
+    the figures come out exact.
+    """
     return pacing.gap_quantiles(Tables(spark, data_dir).log())
 
 
 def stream_failure_rate_windows(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Watch each feed's failure rate over ten-minute windows that slide by five minutes."""
+    """The share of each feed's attempts that failed, in ten-minute windows every five minutes."""
     windows = FailureRateWindows(spark, folder or scratch_folder(spark, "failure-rates"))
     return windows.catch_up(Tables(spark, data_dir).log_stream()).read()
 
@@ -83,6 +115,9 @@ def stream_failure_rate_windows(
 def stream_publish_sessions(
     spark: SparkSession, data_dir: str, *, stale_after: int = STALE_AFTER, folder: str | None = None
 ) -> DataFrame:
-    """Group each feed's publishes into unbroken sessions, with their length and rate."""
+    """The stretches in which a feed published without turning stale, with attempts and pace.
+
+    Sessions that are still going on are included.
+    """
     sessions = PublishSessions(spark, folder or scratch_folder(spark, "sessions"), stale_after)
     return sessions.catch_up(Tables(spark, data_dir).log_stream()).read()

@@ -9,35 +9,53 @@ from feedflow.sources.tables import Tables
 
 
 def cleansing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per feed and day how many values cleansing rewrites, nulls or replaces."""
+    """What cleansing does to each feed's day: values missing, recased, nulled and replaced.
+
+    `intact_share` is the share of records that keep both their date and their address.
+    """
     return quality.cleansing_effects(Tables(spark, data_dir).records())
 
 
 def rejected_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group rejected dates and addresses by shape, to see which formats sources really send."""
+    """The formats behind invalid dates and addresses, such as `9999-99-99`, with examples.
+
+    A frequent one is a format worth supporting or a source worth correcting.
+    """
     return quality.rejected_shapes(Tables(spark, data_dir).records())
 
 
 def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each raw field per day, to spot those that go missing, freeze or overflow."""
+    """Nulls, blanks, distinct values and lengths of every raw field, day by day.
+
+    A jump in any of them means that a source has changed.
+    """
     return quality.field_completeness(Tables(spark, data_dir).records())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys and JSON types in landed lines, to reveal what the fixed schema hides."""
+    """Every top-level key in landed lines with each JSON type that it has had, and since when.
+
+    Keys that are not `declared` are dropped on reading, and other types are turned into text.
+    """
     return intake.schema_drift(Tables(spark, data_dir).read("landing_lines"))
 
 
 def sample_records_for_audit(
     spark: SparkSession, data_dir: str, *, per_group: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Draw a fair, repeatable sample per feed and day, with raw and cleansed values."""
+    """A few records of every feed and day, before and after cleansing, for a person to inspect.
+
+    Every record has the same chance, and the same `seed` draws the same ones.
+    """
     return quality.audit_sample(Tables(spark, data_dir).records(), per_group, seed)
 
 
 def approx_frequent_values(
     spark: SparkSession, data_dir: str, *, share: float = 0.005
 ) -> DataFrame:
-    """Find the ids, emails, addresses and countries that dominate, such as stuck values."""
+    """Cleansed ids, emails, addresses and countries that make up `share` or more of their field.
+
+    Apart from countries, these are usually placeholders or a source that is stuck.
+    """
     fields = ("id", "email", "ip_address", "country")
     return estimates.frequent_values(Tables(spark, data_dir).cleansed_records(), fields, share)

@@ -74,7 +74,7 @@ class PublishLog:
 
     def read(self, day: date | None = None) -> DataFrame:
         """The attempts of one day, or of all days."""
-        rows = self._dataset.read() if day is None else self._dataset.read_partition(day)
+        rows = self._dataset.read() if day is None else self._dataset.read_day(day)
         return rows.where(F.col("line").isNotNull())
 
     def read_stream(self) -> DataFrame:
@@ -104,4 +104,4 @@ class PublishLog:
 
     def replace_day(self, day: date, attempts: DataFrame) -> None:
         """Start a whole day afresh, for all feeds, even if there are no attempts."""
-        self._dataset.replace_partition(day, attempts)
+        self._dataset.replace_day(day, attempts)

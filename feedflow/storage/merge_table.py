@@ -25,8 +25,8 @@ class MergeTable:
     """A table that takes numbered loads and combines rows of the same key with `merge`.
 
     Each load is a new folder, and reading merges the folders. A load therefore costs its own size
-    and not the table's, counts only once its write has finished, and is ignored when it comes a
-    second time. To keep folders few, every `fan_in`-th load absorbs the loads since the last such
+    and not the table's, counts only once its write has finished, and is ignored when it is
+    replayed. To keep folders few, every `fan_in`-th load absorbs the loads since the last such
     one, every `fan_in` squared-th those in turn, and so on.
 
     `merge` maps rows to rows of the same schema and must not care how they are grouped or ordered,
@@ -61,11 +61,13 @@ class MergeTable:
     def load(self, rows: DataFrame, number: int | None = None) -> bool:
         """Add rows, at most one per key, as the given or the next load.
 
-        Returns False, without reading the rows, if that load has been finished before.
+        Returns False, without reading the rows, if that is the load that finished last.
         """
         parts = self._live_parts()
         following = parts[-1].last + 1 if parts else 0
         number = following if number is None else number
+        if number < following - 1:
+            raise ValueError(f"{self.path} is past load {number}; was its checkpoint reset?")
         if number < following:
             return False
         rows = self._conformed(rows)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from feedflow.functions.columns import ColumnOrName
+from feedflow.functions.columns import ColumnOrName, is_among
+from feedflow.operators.slices import days_in
 from feedflow.session import default_settings, no_rows
 from feedflow.storage import filesystem
 
@@ -38,6 +39,7 @@ class PartitionedDataset:
 
     Attributes:
         schema: All columns, the partition columns included, as DDL.
+        partition_by: The folder levels. The methods for days need the first to be a date.
         sort_by: Order of the rows inside each file.
         rows_per_file: Most rows in one file, or 0 for no limit.
         rebalance: False if callers distribute the rows over tasks themselves.
@@ -66,11 +68,11 @@ class PartitionedDataset:
         """All rows; none if nothing has been written yet."""
         return self._load(self.path) if self.exists() else no_rows(self.spark, self.schema)
 
-    def read_partition(self, value: object) -> DataFrame:
-        """The rows of one top-level partition, without listing the others; none if missing."""
-        if not filesystem.exists(self.spark, self._folder_of(value)):
+    def read_day(self, day: date) -> DataFrame:
+        """The rows in one day's folder, without listing the others; none if it is missing."""
+        if not filesystem.exists(self.spark, self._folder_of(day)):
             return no_rows(self.spark, self.schema)
-        return self._load(self._folder_of(value), basePath=self.path)
+        return self._load(self._folder_of(day), basePath=self.path)
 
     def read_stream(self, **options: str) -> DataFrame:
         """The rows of files that are there or arrive later, as a stream."""
@@ -101,23 +103,23 @@ class PartitionedDataset:
         """Replace the partitions that `rows` fall into and leave the others alone."""
         self._write(rows, self.path, self.partition_by, "overwrite", scope="dynamic")
 
-    def replace_partition(self, value: object, rows: DataFrame) -> None:
-        """Replace all of one top-level partition by those `rows` that belong there, if any."""
-        top, *nested = self.partition_by
-        inside = rows.where(F.col(top) == value)
-        self._write(inside, self._folder_of(value), nested, "overwrite", scope="static")
+    def replace_day(self, day: date, rows: DataFrame) -> None:
+        """Replace all that is in one day's folder by those `rows` that belong there, if any."""
+        column, *nested = self.partition_by
+        inside = rows.where(is_among(column, [day]))
+        self._write(inside, self._folder_of(day), nested, "overwrite", scope="static")
 
-    def replace_partitions(self, values: Collection[object], rows: DataFrame) -> None:
-        """Replace several partitions in one pass, emptying those that `rows` has nothing for."""
+    def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
+        """Replace several days in one pass, emptying those that `rows` has nothing for."""
         (column,) = self.partition_by
-        rows = rows.where(F.col(column).isin(*values))
-        earlier = {v for v in values if filesystem.exists(self.spark, self._folder_of(v))}
-        filled = rows.select(column).distinct().collect() if earlier else []
+        rows = rows.where(is_among(column, days))
+        stored = {day for day in days if filesystem.exists(self.spark, self._folder_of(day))}
+        emptied = stored - set(days_in(rows, column)) if stored else set()
         self.replace_touched(rows)
-        for value in earlier - {value for (value,) in filled}:
-            self.replace_partition(value, no_rows(self.spark, self.schema))
+        for day in emptied:
+            self.replace_day(day, no_rows(self.spark, self.schema))
 
-    def _folder_of(self, value: object) -> str:
+    def _folder_of(self, value: date | str) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
     def _load(self, path: str, **options: str) -> DataFrame:

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
     """A session whose time zone is far from UTC and changes its clocks during the test data."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -1,4 +1,7 @@
-"""What the batch jobs leave on storage, also when they run twice."""
+"""What the batch jobs leave on storage, also when they run twice.
+
+All customers and all broken input here are made up for the tests.
+"""
 
 import json
 import math

@@ -1,4 +1,7 @@
-"""Held-out quality of the models, and that they never see what they should predict."""
+"""Held-out quality of the models, and that they never see what they should predict.
+
+All customers and all broken input here are made up for the tests.
+"""
 
 import math
 import random

@@ -1,4 +1,7 @@
-"""The producer: what reaches the topic, and what the log then says."""
+"""The producer: what reaches the topic, and what the log then says.
+
+All customers and all broken input here are made up for the tests.
+"""
 
 import json
 

@@ -28,8 +28,8 @@ def test_a_missing_dataset_or_partition_has_no_rows(spark, tmp_path):
     dataset = PartitionedDataset(spark, str(tmp_path / "days"), DAYS, ("day",))
     assert rows_of(dataset.read()) == []
     dataset.append(frame(spark, DAYS, [(DAY_1, 1)]))
-    assert rows_of(dataset.read_partition(DAY_2)) == []
-    assert rows_of(dataset.read_partition(DAY_1)) == [(DAY_1, 1)]
+    assert rows_of(dataset.read_day(DAY_2)) == []
+    assert rows_of(dataset.read_day(DAY_1)) == [(DAY_1, 1)]
 
 
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
@@ -40,7 +40,7 @@ def test_replacing_days_empties_those_without_rows_and_spares_others(
     dataset = PartitionedDataset(spark, str(tmp_path), DAYS, ("day",), format="json")
     dataset.append(frame(spark, DAYS, [(DAY_1, 1), (DAY_2, 2), (DAY_3, 3)]))
     spared = data_files(tmp_path / f"day={DAY_3}")
-    dataset.replace_partitions([DAY_1, DAY_2], frame(spark, DAYS, [(DAY_1, 10), (DAY_3, 30)]))
+    dataset.replace_days([DAY_1, DAY_2], frame(spark, DAYS, [(DAY_1, 10), (DAY_3, 30)]))
     assert rows_of(dataset.read()) == [(DAY_1, 10), (DAY_3, 3)]
     assert data_files(tmp_path / f"day={DAY_3}") == spared
 
@@ -60,6 +60,8 @@ def test_a_load_counts_once(spark, tmp_path):
     assert not totals_table(spark, tmp_path).load(rows, 0)
     assert totals_table(spark, tmp_path).load(rows, 1)
     assert rows_of(totals_table(spark, tmp_path).read()) == [("a", 2)]
+    with pytest.raises(ValueError, match="past load 0"):
+        totals_table(spark, tmp_path).load(rows, 0)
 
 
 def test_a_load_that_stops_midway_leaves_the_previous_table(spark, tmp_path):

@@ -1,4 +1,7 @@
-"""Continuous jobs under late rows, restarts and replayed batches."""
+"""Continuous jobs under late rows, restarts and replayed batches.
+
+All customers and all broken input here are made up for the tests.
+"""
 
 import time
 

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedflow.session import on_one_machine
 from feedflow.storage.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,6 +32,6 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()

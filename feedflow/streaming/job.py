@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedflow.config import MONITOR_EVERY
-from feedflow.session import default_settings
+from feedflow.session import changed_settings, default_settings, on_one_machine, shuffle_partitions
 from feedflow.storage.merge_table import MergeTable
 
 # State lives on disk rather than on the heap, a batch uploads only its changes, and no lookups are
@@ -54,12 +54,20 @@ class StreamJob(ABC):
         return self
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        # A query copies the session's settings as it starts. Its state is never repartitioned,
-        # so it gets a partition per core instead of Spark's 200.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": cores}):
+        partitions = {"spark.sql.shuffle.partitions": str(self._state_partitions())}
+        # A query copies the session's settings as it starts.
+        with default_settings(self.spark, _STATE_STORE), changed_settings(self.spark, partitions):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
+    def _state_partitions(self) -> int:
+        """Each partition costs a commit per batch, so one machine gets no more than it has cores.
+
+        A cluster keeps its setting: it may grow, and state cannot be repartitioned later.
+        """
+        configured = shuffle_partitions(self.spark)
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(configured, cores) if on_one_machine(self.spark) else configured
+
 
 class SummaryJob(StreamJob):
     """A job that reduces each batch to a summary and merges it into a stored table.

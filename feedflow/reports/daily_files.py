@@ -48,9 +48,10 @@ def compaction_effect(before: DataFrame, after: DataFrame) -> DataFrame:
         .groupBy("folder_date")
         .agg(F.count_distinct("feed_id", "file_name").alias("files_before"))
     )
-    new = after.groupBy("folder_date").agg(
+    located = after.withColumn("file", F.input_file_name())
+    new = located.groupBy("folder_date").agg(
         F.count("*").alias("line_count"),
         F.sum(F.length(without_carriage_return("line"))).alias("characters"),
-        F.count_distinct("_metadata.file_name").alias("files_after"),
+        F.count_distinct("file").alias("files_after"),
     )
     return old.join(new, "folder_date")

@@ -22,7 +22,7 @@ def build_session(name: str = "feedflow") -> SparkSession:
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs locally rather than on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Write options that ask for the marker which `finished_folders` looks for, whatever the cluster's.
@@ -38,6 +40,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if it exists."""
+    filesystem, hadoop_path = _locate(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """Names of the matching folders in `parent` that a Spark write has completed."""
     filesystem, markers = _locate(spark, f"{parent}/{pattern}/_SUCCESS")

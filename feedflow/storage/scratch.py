@@ -7,17 +7,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedflow.session import on_one_machine
+from feedflow.session import default_settings, on_one_machine
 from feedflow.storage.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles behind it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = OwnFolder(spark, f"{_shared_root(spark)}/feedflow-{purpose}-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -28,6 +29,43 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """The scratch tables of a job with many steps, kept no longer and no larger than needed.
+
+    Used as a context manager, it removes the tables of the steps when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._purpose = spark, purpose
+        self._folder = _new_folder(spark, purpose)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def step(self, rows: DataFrame) -> DataFrame:
+        """Store rows that are only read inside the block."""
+        return self._store(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store rows that stay readable until the application ends."""
+        return self._store(rows, f"{scratch_folder(self._spark, self._purpose)}/rows")
+
+    def _store(self, rows: DataFrame, path: str) -> DataFrame:
+        with default_settings(self._spark, _RELEASE_SHUFFLES):
+            writer = rows.write.option("parquet.compression.codec.zstd.level", 1)
+            writer.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, f"{_shared_root(spark)}/feedflow-{purpose}-{uuid.uuid4().hex}")
+    folder.remove_on_exit()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -11,30 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.operators.skew import lookup
-from feedflow.storage.scratch import materialize
+from feedflow.storage.scratch import Workspace
 
-# A remainder of this many edges takes less time to finish in memory than one more step would.
-SMALL_REMAINDER = 100_000
 
-
-def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges `a`-`b`.
 
-    Returns one row per `node`, with a `label` that exactly the nodes of its component share.
-    Each step is written to shared storage, so a lost executor costs part of one step.
+    Returns one row per `node`, with a `label` that exactly the nodes of its component share, and
+    that is one of them. Each step is written to shared storage, so a lost executor costs part of
+    one step.
     """
-    steps: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b"), "edges")
-    while True:
-        steps.append(materialize(_choose_neighbours(edges, seed=len(steps)), "labels"))
-        edges = materialize(_contract(edges, steps[-1]), "edges")
-        remaining = edges.count()
-        if remaining <= small_remainder:
-            break
-    labels = materialize(_label_remainder(edges), "labels") if remaining else steps.pop()
-    for step in reversed(steps):
-        labels = materialize(_follow(step, labels), "labels")
-    return labels
+    with Workspace(edges.sparkSession, "components") as work:
+        steps: list[DataFrame] = []
+        edges = work.step(edges.select("a", "b"))
+        while not steps or not edges.isEmpty():
+            steps.append(work.step(_choose_neighbours(edges, seed=len(steps))))
+            edges = work.step(_contract(edges, steps[-1]))
+        labels = steps.pop()
+        while len(steps) > 1:
+            labels = work.step(_follow(steps.pop(), labels))
+        return work.result(_follow(steps[0], labels) if steps else labels)
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,26 +55,3 @@ def _follow(step: DataFrame, later: DataFrame) -> DataFrame:
     final = later.select(F.col("node").alias("label"), F.col("label").alias("final"))
     followed = lookup(step, final, ["label"], spread_by="node")
     return followed.select("node", F.coalesce("final", "label").alias("label"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over edges that have been counted and found to be few."""
-
-    # Nested, so that it is shipped by value and executors need not have the package installed.
-    def label(batches):
-        import pandas as pd
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[root(a)] = root(b)
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "label"])
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "label").schema)

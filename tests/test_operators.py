@@ -87,14 +87,13 @@ def test_first_rows_are_chosen_before_the_shuffle(lopsided, capsys):
         first_rows(lopsided, ["key"], ["seq"], 5_000, "place")
 
 
-@pytest.mark.parametrize("small_remainder", [0, 10, 1_000])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, dense_sampling, small_remainder):
+def test_components_of_a_chain_a_star_and_a_cycle(spark, dense_sampling):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(40)]
     star = [("s", f"s{n}") for n in range(60)]
     cycle = [("y0", "y1"), ("y1", "y2"), ("y2", "y0"), ("y0", "y1")]
     edges = frame(spark, "a string, b string", [*chain, *star, *cycle, ("z", "z")])
     members = {}
-    for node, label in rows_of(connected_components(edges, small_remainder)):
+    for node, label in rows_of(connected_components(edges)):
         members.setdefault(label, []).append(node[0])
     assert sorted(members.values()) == [["c"] * 41, ["s"] * 61, ["y"] * 3, ["z"]]
 

@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from feedflow.llm.tasks import prepare_tasks
 from feedflow.storage.scratch import materialize
 
-_IMPACT_LEVELS = 16
+_IMPACT_LEVELS = 32
 
 # So many queries share one walk over the segments, which keeps their scores in the cache.
 _QUERIES_PER_WALK = 64
 
+# Trying for a proof costs about as much as reading so many postings of every vector.
+_POSTINGS_PER_PROOF = 5
+
 # Rescoring this share of a shard takes about as long as reading one more level of segments.
 _RESCORED_SHARE = 0.02
 
@@ -39,6 +42,9 @@ _LARGEST_SQUARED_LENGTH = 9.2e18
 
 _MATCH_COLUMNS = ("query_id", "vec_id", "score")
 
+# A dimension, an impact, and the rows that have it there.
+_Segment = tuple[int, float, np.ndarray]
+
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
     """The integer vector floor(scale * x), or null if a component is null or not finite."""
@@ -91,7 +97,7 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray) -> None:
         step = max(1.0, np.abs(vectors).max(initial=0) / _IMPACT_LEVELS)
         impacts = np.rint(vectors / step).astype(np.int8)
-        self._levels: list[list[tuple[int, float, np.ndarray]]] = [[] for _ in range(_IMPACT_LEVELS)]
+        self._levels: list[list[_Segment]] = [[] for _ in range(_IMPACT_LEVELS)]
         for dimension, column in enumerate(impacts.T):
             rows = np.argsort(column, kind="stable")
             for postings in np.split(rows, 1 + np.flatnonzero(np.diff(column[rows]))):
@@ -113,9 +119,14 @@ class ImpactIndex:
         waiting = np.arange(len(queries))
         weights = np.ascontiguousarray(queries.T, float)
         scores = np.zeros((size, len(queries)))
+        read_since_proof = 0
         for level, segments in enumerate(self._levels, start=1):
             for dimension, impact, postings in segments:
                 scores[postings] += impact * weights[dimension]
+                read_since_proof += len(postings)
+            if read_since_proof < _POSTINGS_PER_PROOF * size and level < _IMPACT_LEVELS:
+                continue
+            read_since_proof = 0
             doubt = np.outer(np.linalg.norm(weights, axis=0), self._unread_lengths[level - 1])
             assured = np.partition(scores.T - doubt, -k, axis=1)[:, -k, None]
             possible = scores.T + doubt >= assured

@@ -33,18 +33,26 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 _STOP = byte_set(".!?")
 _SPACE = byte_set(string.whitespace)
 
-_FIRST_BIAS = -6.0
-_SPARSITY = 0.2
-_STEPS = 120
-_LEARNING_RATE = 0.3
-_DAMPING = 1.0
-_LABEL_NOISE = 0.001
+# A feature is a suspect if toxic documents have it so many standard deviations too often.
 _SUSPECT_DEVIATIONS = 2.0
 
+# Labels are not perfect: the shares of documents marked toxic for no reason in their text, and of
+# toxic ones marked clean. Without this allowance innocent words would take the blame.
+_UNEXPLAINED, _OVERLOOKED = 0.02, 0.01
+
+# The penalty on log(1 + weight). It grows with the toxic examples, up to a limit.
+_PENALTY_PER_EXAMPLE, _HIGHEST_PENALTY = 0.006, 2.0
+
+_FIRST_BIAS = -5.0
+_STEPS, _LEARNING_RATE, _DAMPING = 120, 0.3, 1.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a sentence: a bias, and the weights of those hashed features that have one."""
+    """The log-odds of a sentence: a bias, plus the weight of each of the features that it has.
+
+    A sentence with none of them is harmless, so length alone never makes a document toxic.
+    """
 
     bias: float
     features: np.ndarray
@@ -80,19 +88,19 @@ class ToxicityModel:
         """The columns that `score` adds."""
         words = Words.normalized(texts)
         sentences = _Sentences.of(words)
-        table = np.zeros(1 << _FEATURE_BITS, np.float32)
-        table[self.features] = self.weights
-        logits = self.bias + sentences.sums(table[_word_features(words)].sum(axis=0, dtype=float))
-        hazards = np.bincount(sentences.texts, np.logaddexp(0, logits), len(texts))
+        rows, columns = _sightings(words, sentences, self.features)
+        suspects, rows = np.unique(rows, return_inverse=True)
+        logits = self.bias + np.bincount(rows, self.weights[columns])
+        hazards = np.bincount(sentences.texts[suspects], np.logaddexp(0, logits), len(texts))
 
         # Lower case can change the length of a text, but not the number of its sentences.
         scores = sigmoid(logits)
-        chosen = np.flatnonzero(scores >= threshold)
+        chosen, scores = suspects[scores >= threshold], scores[scores >= threshold]
         data, _ = terminated_bytes(texts)
         bounds = _sentence_offsets(data)
         offending = [
             (data[bounds[number] : bounds[number + 1]].tobytes().strip().decode(), score)
-            for number, score in zip(sentences.numbers[chosen], scores[chosen])
+            for number, score in zip(sentences.numbers[chosen], scores)
         ]
         offsets = np.searchsorted(sentences.texts[chosen], np.arange(len(texts) + 1))
         return {
@@ -123,9 +131,6 @@ class _Sentences:
         numbers = np.flatnonzero(np.diff(offsets))
         return cls(numbers, words.texts[offsets[numbers]], offsets[numbers])
 
-    def sums(self, of_words: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(of_words, self.first_words)
-
 
 def _sentence_offsets(data: np.ndarray) -> np.ndarray:
     """A sentence ends with a line, or with the white space after a full stop, `!` or `?`."""
@@ -144,26 +149,39 @@ def _word_features(words: Words) -> np.ndarray:
     return np.array(features, np.int32)
 
 
+def _sightings(
+    words: Words, sentences: _Sentences, features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a sentence and the place in `features` of one that it has."""
+    found = _word_features(words)
+    is_wanted = np.zeros(1 << _FEATURE_BITS, bool)
+    is_wanted[features] = True
+    kinds, places = np.nonzero(is_wanted[found])
+    rows = np.searchsorted(sentences.first_words, places, side="right") - 1
+    pairs = np.unique(rows << _FEATURE_BITS | np.searchsorted(features, found[kinds, places]))
+    return np.divmod(pairs, 1 << _FEATURE_BITS)
+
+
 def _fit(sample: Sample) -> ToxicityModel:
     """Maximize the noisy-or likelihood by Adam, with weights kept sparse and never negative.
 
-    No word can therefore excuse a sentence, and a sentence without a known word has only the bias.
+    No word can therefore excuse a sentence.
     """
     features = _suspect_features(sample)
     if not len(features):
         return ToxicityModel(-np.inf, features, np.zeros(0))
     bags, rows, columns = _instances(sample, features)
     importance = np.sqrt(sample.weights / sample.weights.min())
+    penalty = min(_PENALTY_PER_EXAMPLE * sample.labels.sum(), _HIGHEST_PENALTY)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         logits = parameters[-1] + np.bincount(rows, parameters[columns], len(bags))
         surprise = np.logaddexp(0, logits)
-        clean = np.exp(-np.bincount(bags, surprise, len(importance)))
-        wrong = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * np.where(sample.labels, clean, 1 - clean)
-        of_bags = importance * np.where(sample.labels, -clean, clean) / (1 - wrong)
-        of_logits = of_bags[bags] * -np.expm1(-surprise)
-        of_weights = np.bincount(columns, of_logits[rows], len(features)) + _SPARSITY
-        return np.append(of_weights, of_logits.sum())
+        clean = (1 - _UNEXPLAINED) * np.exp(-np.bincount(bags, surprise, len(importance)))
+        of_bags = np.where(sample.labels, -clean / (1 - clean), clean / (clean + _OVERLOOKED))
+        of_logits = (importance * of_bags)[bags] * -np.expm1(-surprise)
+        of_weights = np.bincount(columns, of_logits[rows], len(features))
+        return np.append(of_weights + penalty / (1 + parameters[:-1]), of_logits.sum())
 
     parameters = np.append(np.zeros(len(features)), _FIRST_BIAS)
     drift, spread = np.zeros((2, len(parameters)))
@@ -194,19 +212,14 @@ def _suspect_features(sample: Sample) -> np.ndarray:
 
 
 def _instances(sample: Sample, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The document of each sentence, and the sentence and the feature of each sighting of one."""
-    column_of = np.full(1 << _FEATURE_BITS, -1, np.int32)
-    column_of[features] = np.arange(len(features))
+    """The document of each suspect sentence, and the sentence and feature of each sighting."""
     parts, texts_before, sentences_before = [], 0, 0
     for texts in sample.batches():
         words = Words.normalized(texts)
         sentences = _Sentences.of(words)
-        columns = column_of[_word_features(words)]
-        kinds, places = np.nonzero(columns >= 0)
-        rows = np.searchsorted(sentences.first_words, places, side="right") - 1
-        parts.append(
-            (sentences.texts + texts_before, rows + sentences_before, columns[kinds, places])
-        )
+        rows, columns = _sightings(words, sentences, features)
+        suspects, rows = np.unique(rows, return_inverse=True)
+        parts.append((sentences.texts[suspects] + texts_before, rows + sentences_before, columns))
         texts_before += len(texts)
-        sentences_before += len(sentences.texts)
+        sentences_before += len(suspects)
     return tuple(map(np.concatenate, zip(*parts)))

@@ -38,6 +38,7 @@ _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 20
 # Beyond these log-odds a line is as certain as it can be, and exp() stays far from overflow.
 _LARGEST_LOGIT = 100.0
 
+_DIGITS = 9
 _SHRINKAGE = 1.0
 _STEPS = 60
 
@@ -139,7 +140,8 @@ class QualityModel:
         """The columns that `score` adds."""
         lines = Lines.of(texts)
         logits = _with_neighbours(lines.features, lines.offsets) @ self.weights
-        good, _, _ = forward_backward(logits, self.transitions, lines.offsets)
+        # The last digits depend on a text's place in its batch, and would tell copies apart.
+        good = forward_backward(logits, self.transitions, lines.offsets)[0].round(_DIGITS)
         text = owners(lines.offsets)
         good_length = np.bincount(text, good * lines.lengths, len(texts))
         return {

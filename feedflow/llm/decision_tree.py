@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,28 +24,27 @@ Tree = Split | bool
 
 
 def grow_tree(
-    features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, leaf_rows: int
+    features: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    depth: int,
+    leaf_rows: int,
+    first: Collection[str] = (),
 ) -> Tree:
     """Fit boolean labels with at most `depth` tests per row and `leaf_rows` or more rows per leaf.
 
-    Of equally good tests, the one on the feature that is listed first is taken.
+    Other features than those named `first` are tested only where these no longer help. On a small
+    table that keeps a reliable feature from being displaced by one that fits by chance.
     """
-    best, least = None, _impurity(labels.sum(), len(labels))
-    for name, values in features.items() if depth else ():
-        order = np.argsort(values, kind="stable")
-        rows = 1 + np.flatnonzero(np.diff(values[order]))
-        rows = rows[(rows >= leaf_rows) & (rows <= len(labels) - leaf_rows)]
-        hits = np.cumsum(labels[order])[rows - 1]
-        left_over = _impurity(hits, rows) + _impurity(labels.sum() - hits, len(labels) - rows)
-        if left_over.min(initial=least) < least - 1e-9:
-            cut = rows[left_over.argmin()]
-            best, least = (name, float(values[order[cut - 1 : cut + 1]].mean())), left_over.min()
-    if best is None:
+    preferred = {name: features[name] for name in first}
+    best = depth and (
+        _best_test(preferred, labels, leaf_rows) or _best_test(features, labels, leaf_rows)
+    )
+    if not best:
         return bool(2 * labels.sum() > len(labels))
 
     def grow(rows: np.ndarray) -> Tree:
         chosen = {name: values[rows] for name, values in features.items()}
-        return grow_tree(chosen, labels[rows], depth - 1, leaf_rows)
+        return grow_tree(chosen, labels[rows], depth - 1, leaf_rows, first)
 
     is_above = features[best[0]] > best[1]
     at_most, above = grow(~is_above), grow(is_above)
@@ -60,5 +59,22 @@ def decide(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(is_above, decide(tree.above, features)).otherwise(decide(tree.at_most, features))
 
 
+def _best_test(
+    features: Mapping[str, np.ndarray], labels: np.ndarray, leaf_rows: int
+) -> tuple[str, float] | None:
+    """The feature and threshold that lower the impurity most; the first listed wins a tie."""
+    best, least = None, _impurity(labels.sum(), len(labels))
+    for name, values in features.items():
+        order = np.argsort(values, kind="stable")
+        rows = 1 + np.flatnonzero(np.diff(values[order]))
+        rows = rows[(rows >= leaf_rows) & (rows <= len(labels) - leaf_rows)]
+        hits = np.cumsum(labels[order])[rows - 1]
+        left_over = _impurity(hits, rows) + _impurity(labels.sum() - hits, len(labels) - rows)
+        if left_over.min(initial=least) < least - 1e-9:
+            cut = rows[left_over.argmin()]
+            best, least = (name, float(values[order[cut - 1 : cut + 1]].mean())), left_over.min()
+    return best
+
+
 def _impurity(hits: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
     return hits * (rows - hits) / np.maximum(rows, 1)

@@ -57,7 +57,7 @@ class MainTextExtractor:
 
     @classmethod
     def train(
-        cls, labelled: DataFrame, most_blocks: int = 100_000, depth: int = 7, leaf_blocks: int = 3
+        cls, labelled: DataFrame, most_blocks: int = 100_000, depth: int = 7, leaf_blocks: int = 5
     ) -> MainTextExtractor:
         """Fit on pages whose `main_text` lists the blocks of their `html` to keep, one per line.
 
@@ -79,7 +79,7 @@ class MainTextExtractor:
         table = drawn.drop("text", "trust").toArrow()
         columns = {name: table[name].to_numpy() for name in table.column_names}
         labels = columns.pop("is_main")
-        return cls(grow_tree(columns, labels, depth, leaf_blocks))
+        return cls(grow_tree(columns, labels, depth, leaf_blocks, first=_MARKUP_FEATURES))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add `text`: the main blocks of each row's `html`, in order and one per line.

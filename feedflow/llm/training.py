@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.llm.documents import keyed_texts
@@ -57,19 +57,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
             known.where(F.col("label") == value).orderBy(lot).limit(bound.documents)
             for value in (0, 1)
         )
-        drawn = texts.join(F.broadcast(zeros.union(ones)), "doc_id").distinct()
-        size = F.octet_length("text")
-        drawn = work.step(drawn).where(size.between(1, bound.text_bytes))
-        in_order = Window.partitionBy("label").orderBy(lot, "text_hash")
-        fitting = drawn.withColumn("total", F.sum(size).over(in_order))
-        table = fitting.where(F.col("total") <= bound.text_bytes).toArrow()
-
-    table = table.sort_by([("label", "ascending"), ("total", "ascending")])
+        drawn = work.step(texts.join(F.broadcast(zeros.union(ones)), "doc_id").distinct())
+        table = _first_bytes(drawn.withColumn("lot", lot), bound.text_bytes).toArrow()
+
+    table = table.sort_by([(name, "ascending") for name in ("label", "lot", "text_hash")])
     values = table["label"].to_numpy()
     weights = np.array([totals.get(0, 0), totals.get(1, 0)])[values] / np.bincount(values)[values]
     return Sample(table["text"].combine_chunks(), values, weights)
 
 
+def _first_bytes(drawn: DataFrame, most: int) -> DataFrame:
+    """Each label's texts in order of their `lot`, as far as they fit into so many bytes."""
+    size = F.octet_length("text")
+    drawn = drawn.where(size.between(1, most))
+    used, last_lots = Counter(), {}
+    for label, lot, taken in sorted(drawn.groupBy("label", "lot").agg(F.sum(size)).collect()):
+        used[label] += taken
+        if used[label] <= most:
+            last_lots[label] = lot
+    return drawn.where(F.col("lot") <= F.lit([last_lots.get(0), last_lots.get(1)])[F.col("label")])
+
+
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int
 ) -> np.ndarray:

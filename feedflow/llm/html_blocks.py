@@ -40,11 +40,14 @@ _ARTICLE_ELEMENTS = _names("article main")
 _ARTICLE_WORDS = _names("article entry post story")
 _MARGIN_ELEMENTS = _names("aside dialog footer form header menu nav")
 _MARGIN_WORDS = _names(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
-    social sponsor sponsored subscribe widget"""
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog foot footer
+    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply respond share side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget"""
 )
+# Words that mark the article only if a name consists of them alone, as `main-content` does.
+_CONTENT_WORDS = _names("content main")
 # Words by which a class describes the layout or topic of a page, as in `has-sidebar`.
 _QUALIFIERS = _names("category has layout no tag with without")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -70,7 +73,7 @@ class _Element(NamedTuple):
     in_link: bool = False
     is_heading: bool = False
     in_article: bool = False
-    in_margin: bool = False
+    margins: frozenset[str] = frozenset()
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -80,7 +83,7 @@ def text_blocks(html: str) -> list[Block]:
     is white space, and two in a row end a block.
     """
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
     return parser.blocks
 
@@ -153,30 +156,42 @@ class _BlockParser(HTMLParser):
             shown = [(size, element) for text, element in parts if (size := len(text.strip()))]
             linked = sum(size for size, element in shown if element.in_link)
             density = linked / sum(size for size, _ in shown)
-            _, most = max(shown)
-            claims = most.is_heading, most.in_article, most.in_margin
+            _, most = max(shown, key=lambda part: part[0])
+            claims = most.is_heading, most.in_article, bool(most.margins)
             self.blocks.append(Block(" ".join(words), len(words), density, *claims))
 
 
 def _entered(outer: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
-    margins = (words & _MARGIN_WORDS) | ({tag} & _MARGIN_ELEMENTS)
-    if outer.in_article:
-        # An article's own header holds its headline.
-        margins.discard("header")
+    names = _names_in_words(attributes) if attributes and tag not in ("html", "body") else []
+    words = set().union(*names)
+    in_article = (
+        outer.in_article
+        or tag in _ARTICLE_ELEMENTS
+        or any(name & _ARTICLE_WORDS or name <= _CONTENT_WORDS for name in names)
+    )
+    margins = outer.margins
+    if "main" in (tag, attributes.get("role")):
+        margins = frozenset()
+    elif tag == "article":
+        # Some frameworks put the whole page into one form.
+        margins -= {"form"}
+    own_margins = (words & _MARGIN_WORDS) | ({tag} & _MARGIN_ELEMENTS)
+    # An article's own header holds its headline.
+    margins |= own_margins - {"header"} if in_article else own_margins
+
     hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
-    is_article = tag in _ARTICLE_ELEMENTS or attributes.get("role") in _ARTICLE_ELEMENTS
     return _Element(
         tag,
         unseen=outer.unseen or tag in _UNSEEN or bool(hidden),
         in_link=outer.in_link or (tag == "a" and "href" in attributes),
         is_heading=tag in _HEADINGS or (outer.is_heading and tag in _INLINE),
-        in_article=outer.in_article or is_article or bool(words & _ARTICLE_WORDS),
-        in_margin=outer.in_margin or bool(margins),
+        in_article=in_article,
+        margins=margins,
     )
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _names_in_words(attributes: dict[str, str | None]) -> list[set[str]]:
+    """The words of each class, id and role that says what the element itself is."""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
     split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return set().union(*(words for words in split if words.isdisjoint(_QUALIFIERS)))
+    return [words for words in split if words and words.isdisjoint(_QUALIFIERS)]

@@ -108,7 +108,8 @@ def benchmark_overlaps(
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     with Workspace(spark, "overlaps") as work:
-        known = work.step(map_batches(items, method.seed_batch, f"item_id long, {_SEED}").distinct())
+        known = map_batches(items, method.seed_batch, f"item_id long, {_SEED}")
+        known = work.step(known.distinct())
         wanted = spark.sparkContext.broadcast(_bloom_filter(known))
         seeds = map_batches(
             keyed_texts(docs),
@@ -188,6 +189,7 @@ def _verified(hits: DataFrame, method: SpacedSeeds) -> DataFrame:
 
     equal = F.array_compact(F.transform("context", place_if_equal))
     ends = F.flatten(F.array_compact(F.transform("equal", stretch_from)))
-    judged = hits.withColumn("equal", evaluated_once(equal)).withColumn("ends", evaluated_once(ends))
+    judged = hits.withColumn("equal", evaluated_once(equal))
+    judged = judged.withColumn("ends", evaluated_once(ends))
     extent = {"first_word": F.array_min("ends"), "last_word": F.array_max("ends")}
     return judged.where(F.size("ends") > 0).withColumns(extent)

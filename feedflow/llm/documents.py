@@ -39,7 +39,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add the struct column `name`: each document's one row of `findings`, by `ROW_KEY`, or null."""
+    """Add the struct column `name`: the one row of `findings` with the same `ROW_KEY`, or null."""
     # The hash is a column of its own, so that a text which is not needed later is not shuffled.
     found, text_hash = F.col(name), f"{name}_hash"
     hashed = docs.withColumn(text_hash, F.hash("text"))

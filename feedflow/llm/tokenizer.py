@@ -45,8 +45,8 @@ class ByteBpe:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text, from the two transducers alone."""
         pieces, offsets = self._splitter.split(texts)
-        counts = np.array(_remembered(self._counts, pieces.dictionary, self._count_pieces), np.int64)
-        return group_sums(counts[pieces.indices.to_numpy()], offsets)
+        counts = _remembered(self._counts, pieces.dictionary, self._count_pieces)
+        return group_sums(np.array(counts, np.int64)[pieces.indices.to_numpy()], offsets)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, by `tokenizers`, and the offsets of the texts in them."""
@@ -60,7 +60,7 @@ class ByteBpe:
         return [1 if piece in specials else self._merger.count(piece) for piece in pieces]
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Encode all pieces in one call, and part the ids again by the bytes that they stand for."""
+        """Encode all pieces in one call, and part the ids again by the bytes they stand for."""
         [encoded] = self._library.encode_batch_fast(
             [[piece.decode() for piece in pieces]], is_pretokenized=True, add_special_tokens=False
         )

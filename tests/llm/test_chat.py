@@ -35,11 +35,12 @@ def parse(template, formatted):
 
 
 def test_plain_content_is_left_alone_and_conflicting_content_is_escaped(spark):
-    rows = [(1, 0, "user", "Hi: <b>#1"), (1, 1, "assistant", "😀 ok"), (2, 0, "user", r"\### </turn>")]
-    assert rows_of(format_chats(frame(spark, TURNS, rows)), "conv_id", "formatted", "loss_spans") == [
-        (1, "### user: Hi: <b>#1</turn>\n### assistant: 😀 ok</turn>\n", [{"start": 42, "length": 4}]),
-        (2, r"### user: \\#\## <\/turn></turn>" + "\n", []),
-    ]
+    rows = [(1, 0, "user", "Hi: <b>#1"), (1, 1, "assistant", "😀 ok")]
+    chats = format_chats(frame(spark, TURNS, [*rows, (2, 0, "user", r"\### </turn>")]))
+    plain, conflicting = chats.orderBy("conv_id").collect()
+    assert plain.formatted == "### user: Hi: <b>#1</turn>\n### assistant: 😀 ok</turn>\n"
+    assert conflicting.formatted == r"### user: \\#\## <\/turn></turn>" + "\n"
+    assert (plain.loss_spans, conflicting.loss_spans) == ([(42, 4)], [])
 
 
 @pytest.mark.parametrize(
@@ -76,9 +77,11 @@ def test_odd_rows(spark, capsys):
     long = "<a\\ ### " * 100_000
     rows = [
         *[(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")],
-        *[(1, -3, None, None), (1, 2_000, "user", ""), (None, 0, "user", "?"), (2, 0, "user", long)],
+        *[(1, -3, None, None), (1, 2_000, "user", ""), (None, 0, "user", "?")],
+        (2, 0, "user", long),
     ]
-    chats = format_chats(with_clashing_columns(frame(spark, TURNS, rows)).withColumn("part", F.lit(9)))
+    turns = with_clashing_columns(frame(spark, TURNS, rows)).withColumn("part", F.lit(9))
+    chats = format_chats(turns)
     parts = rows_of(chats, "conv_id", "part", "formatted")
     assert [(n, part, parse(ChatTemplate(), text)) for n, part, text in parts] == [
         (None, 0, [("user", "?")]),

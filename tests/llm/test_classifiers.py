@@ -116,7 +116,8 @@ def test_odd_rows(spark, quality, toxicity, capsys):
     kept = toxicity.drop_toxic(docs)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == rows[1:]
     for wordless in ([], [(1, None)]):
-        assert len(toxicity.score(quality.score(documents(spark, wordless))).collect()) == len(wordless)
+        scored = toxicity.score(quality.score(documents(spark, wordless)))
+        assert len(scored.collect()) == len(wordless)
 
 
 @pytest.mark.parametrize("known", [[], [(1, 0)], [(1, 1)], [(1, None), (None, 1), (2, 1), (9, 0)]])
@@ -125,7 +126,8 @@ def test_models_without_useful_labels_still_answer(spark, known):
     labels = frame(spark, "doc_id bigint, mark int", known)
     scored = QualityModel.train(docs, labels, "mark").score(docs)
     scored = ToxicityModel.train(docs, labels, "mark").score(scored)
-    assert all(0 <= good <= 1 and toxic == 0 for good, toxic in rows_of(scored, "quality", "toxicity"))
+    for good, toxic in rows_of(scored, "quality", "toxicity"):
+        assert 0 <= good <= 1 and toxic == 0
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):

@@ -30,11 +30,12 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
+    labels = [(n, int(n % 3 == 0)) for n in ORDINARY]
     tables = {
         "documents": documents(spark, ORDINARY | PLANTED).withColumns(
             {"lang": F.lit("en"), "n_chars": F.length("text").cast("long")}
         ),
-        "labels": frame(spark, "doc_id bigint, toxic int", [(n, int(n % 3 == 0)) for n in ORDINARY]),
+        "labels": frame(spark, "doc_id bigint, toxic int", labels),
         "benchmark": frame(spark, "item_id bigint, text string", [(1, ITEM)]),
     }
     for name, table in tables.items():
@@ -63,7 +64,8 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_odd_rows(spark, folder):
     assert texts[103] == (PLANTED[103], len(PLANTED[103]))
     assert texts[104] == (shortened, len(shortened)) and texts[106] == (None, None)
     assert_clashing_columns_kept(docs)
-    assert {n for (n,) in rows_of(corpus_pipeline.pack(spark, docs, folder), "doc_id")} == set(texts)
+    pieces = corpus_pipeline.pack(spark, docs, folder)
+    assert {n for (n,) in rows_of(pieces, "doc_id")} == set(texts)
 
 
 def test_a_run_packs_exactly_what_is_left(spark, folder, encode):

@@ -30,7 +30,7 @@ def brute_force(texts, window):
 @pytest.mark.parametrize("window", [3, 17, 50])
 def test_patchworks_of_shared_passages(spark, dense_sampling, window):
     chance = random.Random(window)
-    sources = [prose(1, 200).split(), chance.choices("ab", k=200), ["x"] * 200, ["p", "q", "r"] * 70]
+    sources = [prose(1, 200).split(), chance.choices("ab", k=200), ["x"] * 200, [*"pqr"] * 70]
 
     def patch():
         start = chance.randrange(100)

@@ -91,7 +91,7 @@ def test_odd_rows(spark, encode, capsys):
 
 def test_bytes_that_are_no_text_count_as_replacement_characters(spark, encode):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert count_tokens(broken).select("n_tokens").first()[0] == len(encode("a�b"))
+    assert count_tokens(broken).select("n_tokens").first()[0] == len(encode("a\ufffdb"))
 
 
 def test_the_supplied_documents(spark, corpus_folder, encode):

@@ -20,7 +20,8 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 
 
 def spelled(words):
-    return [words.data[begin:end].tobytes().decode() for begin, end in zip(words.starts, words.ends)]
+    data = words.data.tobytes()
+    return [data[begin:end].decode() for begin, end in zip(words.starts, words.ends)]
 
 
 @repeatable

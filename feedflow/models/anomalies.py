@@ -67,17 +67,20 @@ def _hourly_counts(log: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _expected_volume(hourly: DataFrame) -> DataFrame:
-    """Every hour of a feed, silent ones too. After a silent week a feed counts as retired."""
+    """Every hour from a feed's first record to the last of any feed, silent ones too."""
     active = hourly.where(F.col("records") > 0)
     end = (active.agg(F.max("hour")).first()[0] or 0) + 1
     model = VolumeModel.fit(active, end)
 
     feed = Window.partitionBy("feed_id")
     resumed = F.coalesce(F.lead("hour").over(feed.orderBy("hour")), F.lit(end))
-    spans = active.withColumn("until", F.least(resumed, F.col("hour") + WEEK_HOURS) - 1)
-    hours = spans.join(
+    spans = active.withColumn("until", resumed - 1).join(
         model.feeds.withColumnRenamed("feed_id", "feed"), F.col("feed_id").eqNullSafe(F.col("feed"))
-    ).withColumn("judged", F.explode(F.sequence("hour", "until")))
+    )
+    # A silence is unfolded week by week, so that no array grows with its length.
+    weeks = spans.withColumn("week", F.explode(F.sequence("hour", "until", F.lit(WEEK_HOURS))))
+    week_end = F.least("until", F.col("week") + WEEK_HOURS - 1)
+    hours = weeks.withColumn("judged", F.explode(F.sequence("week", week_end)))
     return hours.select(
         "feed_id",
         F.col("judged").alias("hour"),

@@ -148,6 +148,19 @@ def test_planted_incidents_are_the_only_anomalies(spark):
     assert rows_of(flagged, "feed_id", "hour_start", "metric") == expected
 
 
+def test_a_long_outage_is_reported_whole(spark):
+    outage = range(400, 640)
+    hours = spark.range(1_000 * 40).select(F.floor(F.col("id") / 40).alias("hour"))
+    records = hours.where(~F.col("hour").between(outage[0], outage[-1])).select(
+        F.lit(1).cast("long").alias("feed_id"),
+        F.timestamp_seconds(F.col("hour") * HOUR + int(at(0).timestamp())).alias("ingest_ts"),
+        F.lit("1/2/2020").alias("date"),
+        F.lit("10.1.2.3").alias("ip_address"),
+    )
+    flagged = unusual_hours(log_frame(spark, []), records).where("feed_id = 1 AND observed = 0")
+    assert rows_of(flagged, "hour_start") == [(at(hour * HOUR),) for hour in outage]
+
+
 def test_models_cope_with_odd_tables(spark, odd_folder, dense_sampling):
     for query, column in [
         (learning.learn_missing_country, "confidence"),

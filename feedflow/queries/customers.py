@@ -70,12 +70,15 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.email_clusters(Tables(spark, data_dir).records())
 
 
-def match_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_similar_customers(
+    spark: SparkSession, data_dir: str, *, typo_letters: int = identity.TYPO_LETTERS
+) -> DataFrame:
     """Likely duplicate accounts that emails do not reveal: similar names and matching details.
 
-    Returns links from an `id` to an earlier `similar_id`, with what the two agree on.
+    Returns links from an `id` to an earlier `similar_id`, with what the two agree on. Names with
+    fewer than `typo_letters` letters have to be equal.
     """
-    return identity.similar_customers(Tables(spark, data_dir).records())
+    return identity.similar_customers(Tables(spark, data_dir).records(), typo_letters)
 
 
 def approx_rolling_active_ids(

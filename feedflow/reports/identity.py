@@ -9,10 +9,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions.cleansing import is_ipv4, normalize_email, parse_day_first_date
+from feedflow.functions.columns import or_zero
 from feedflow.functions.text import null_if_empty, skeleton
 from feedflow.operators.components import connected_components
 from feedflow.operators.skew import lookup
@@ -22,9 +23,8 @@ from feedflow.storage.scratch import materialize
 _CORROBORATION = (("date", "country"), ("date", "network"), ("address", "country"))
 _DETAILS = sorted({detail for rule in _CORROBORATION for detail in rule})
 
-# The lengths at which a differing letter is taken for a typo. In a shorter name it makes another
-# name, and a longer text is not a name that someone typed, so those have to be equal.
-_TYPO_LENGTHS = (5, 64)
+# In a name with fewer letters, a differing one makes another name rather than a typo.
+TYPO_LETTERS = 5
 
 
 def email_clusters(records: DataFrame) -> DataFrame:
@@ -43,11 +43,13 @@ def email_clusters(records: DataFrame) -> DataFrame:
     )
 
 
-def similar_customers(records: DataFrame) -> DataFrame:
+def similar_customers(records: DataFrame, typo_letters: int = TYPO_LETTERS) -> DataFrame:
     """Links between ids in raw records that look like one person, though no emails connect them.
 
-    One name must be equal and the other at most a typo away, ignoring case and punctuation. The
-    records must also agree on date and country, date and network, or address and country.
+    One name must be equal and the other at most a typo away, ignoring case and punctuation. A typo
+    is one missing, extra or wrong letter, or two swapped neighbours, where the longer spelling has
+    at least `typo_letters` letters. The records must also agree on date and country, date and
+    network, or address and country.
 
     Returns `id`, the `similar_id` before it in text order, whether the two have the `same_names`
     rather than similar ones, and what else they `agree_on`.
@@ -55,11 +57,13 @@ def similar_customers(records: DataFrame) -> DataFrame:
     identified = records.where(F.col("id") != "")
     contexts = _name_contexts(materialize(_distinct_details(identified), "details"))
     # Most contexts hold a single id and cannot match; only the others get spelling variants.
-    spelled = _crowded(contexts, "context").select(
-        "id",
-        "rule",
-        F.xxhash64("name").alias("spelling"),
-        F.explode(_typo_variants(F.col("name"), F.col("context"))).alias("variant"),
+    named = _crowded(contexts, "context").withColumn("spelling", F.xxhash64("name"))
+    patterns = _shared_typo_patterns(named.select("spelling", "name"), typo_letters)
+    variants = F.array_append(F.coalesce("patterns", F.array()), F.col("spelling"))
+    spelled = (
+        lookup(named, patterns, ["spelling"], spread_by="id")
+        .withColumn("variant", F.explode(variants))
+        .select("id", "rule", "spelling", F.xxhash64("context", "variant").alias("variant"))
     )
     links = _link_to_first(_crowded(spelled, "variant"), "variant", "spelling")
     pairs = links.groupBy("id", F.col("first.id").alias("similar_id")).agg(
@@ -137,15 +141,49 @@ def _rule_uses(detail: str) -> Column:
     return F.col("rule").isin([rule for rule, used in enumerate(_CORROBORATION) if detail in used])
 
 
-def _typo_variants(name: Column, context: Column) -> Column:
-    """Hashes of a context with a name, and with the name less each one of its letters.
+def _shared_typo_patterns(names: DataFrame, typo_letters: int) -> DataFrame:
+    """For each `spelling`, those of its typo `patterns` that another spelling has as well."""
+    patterns = _typo_patterns(names, typo_letters).withColumnRenamed("spelling", "id")
+    shared = _crowded(materialize(patterns, "patterns"), "pattern")
+    by_spelling = shared.groupBy(F.col("id").alias("spelling"))
+    return by_spelling.agg(F.collect_list("pattern").alias("patterns"))
+
 
-    Names that differ by one missing, extra, wrong or swapped letter have a variant in common.
+def _typo_patterns(names: DataFrame, typo_letters: int) -> DataFrame:
+    """Hashes of each name with one place left open, or with two neighbours left in either order.
+
+    A pattern fixes all that stands before and after that place. So names share one exactly if they
+    are at most a typo apart, and no link has to be confirmed afterwards. Beginnings and endings are
+    running hashes, which keeps the work linear in the length of a name.
     """
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(name)),
-        lambda position: F.xxhash64(context, F.overlay(name, F.lit(""), position, F.lit(1))),
+    letters = names.dropDuplicates(["spelling"]).select(
+        "spelling",
+        F.length("name").alias("size"),
+        F.posexplode(F.array_append(F.split("name", ""), "")).alias("place", "letter"),
+    )
+    size, place, letter = F.col("size"), F.col("place"), F.col("letter")
+    name = Window.partitionBy("spelling")
+    forwards, backwards = name.orderBy(place), name.orderBy(place.desc())
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    hashed = letters.withColumns(
+        {
+            "beginning": or_zero(F.bit_xor(F.xxhash64(place, letter)).over(earlier)),
+            "ending": F.bit_xor(F.xxhash64(size - place, letter)).over(backwards),
+        }
+    )
+
+    def later(column: str, places: int) -> Column:
+        return F.lag(column, places).over(backwards)
+
+    neighbours = F.sort_array(F.array(letter, later("letter", 1)))
+    long_enough = size >= typo_letters
+    options = F.array(
+        F.when(size + 1 >= typo_letters, F.xxhash64("beginning", "ending")),
+        F.when(long_enough & (place < size), F.xxhash64("beginning", later("ending", 1))),
+        F.when(
+            long_enough & (place + 1 < size),
+            F.xxhash64("beginning", neighbours, later("ending", 2)),
+        ),
     )
-    itself = F.array(F.xxhash64(context, name))
-    may_have_typo = F.length(name).between(*_TYPO_LENGTHS)
-    return F.when(may_have_typo, F.array_union(itself, shortened)).otherwise(itself)
+    listed = hashed.select("spelling", options.alias("options"))
+    return listed.select("spelling", F.explode("options").alias("pattern")).dropna()

@@ -117,12 +117,29 @@ def test_look_alikes_need_a_similar_name_and_corroboration(spark):
     ]
     assert rows_of(similar_customers(records_frame(spark, people))) == [
         ("long 2", "long 1", True, "address,country,date,network"),
+        ("long 3", "long 1", False, "address,country,date,network"),
         ("missing letter", "a", False, "country,date"),
         ("other date", "a", True, "address,country"),
         ("swapped letters", "a", False, "date,network"),
     ]
 
 
+def test_a_link_is_one_typo_at_any_length_and_never_two(spark):
+    long_name = "abcdefghi" * 8 + "j"
+    first_names = {
+        "1": "Ariana",
+        "2": "Marian",
+        "3": "Marion",
+        "4": long_name,
+        "5": long_name[:36] + "z" + long_name[37:],
+        "6": "Eva",
+        "7": "Ava",
+    }
+    records = records_frame(spark, [person(n, first_name=name) for n, name in first_names.items()])
+    assert rows_of(similar_customers(records), "id", "similar_id") == [("3", "2"), ("5", "4")]
+    assert ("7", "6") in rows_of(similar_customers(records, typo_letters=3), "id", "similar_id")
+
+
 def test_a_crowd_of_look_alikes_gets_one_link_each(spark, dense_sampling):
     crowd = [person(f"{number:03}") for number in range(300)]
     links = rows_of(similar_customers(records_frame(spark, crowd)), "id", "similar_id")

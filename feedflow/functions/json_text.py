@@ -1,6 +1,7 @@
 """Strict JSON handling on top of `from_json` and `to_json`.
 
-Values are read as text: a string unescaped, null as null, and anything else as compact JSON.
+Values are read as text: a string unescaped, null as null, and anything else as compact JSON. A
+number stays exactly as it was written.
 """
 
 from __future__ import annotations
@@ -22,6 +23,16 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_NEXT_BRACE = rf'\G(?:[^"{{}}]++|"{_STRING_CONTENT}")*+[{{}}]'
 _STRING_TAG = " "
 
+# `from_json` would pass these numbers through a double, or drop the sign of a zero. They are made
+# strings for the parse, behind a mark of code points that Unicode keeps for such internal use.
+_FRAGILE_NUMBER = (
+    r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)"
+    rf"(?=[{WHITE_SPACE}]*+[,\]}}])"
+)
+_MAY_HOLD_FRAGILE_NUMBER = rf"[:,\[][{WHITE_SPACE}]*+(?:-0|-?[0-9]++[.eE])"
+_UP_TO_FRAGILE_NUMBER = rf'\G(?:[^"0-9-]++|"{_STRING_CONTENT}"|(?!{_FRAGILE_NUMBER})[0-9-]++)*+'
+_NUMBER_MARK = "\uFDD0number\uFDD1"
+
 # The JSON type that the first character of a tagged value stands for; others are numbers.
 _TYPE_BY_INITIAL = {
     _STRING_TAG: "string",
@@ -41,10 +52,16 @@ def parse_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of the named top-level keys of the object that a text starts with.
 
     Keys match in exact case, the last of a repeated key counts, and whatever follows the object
-    is ignored. Ask `was_readable` whether there was such an object.
+    is ignored. Ask `was_readable` whether there was such an object, and `field_text` for a value.
     """
     schema = ", ".join(f"`{name}` string" for name in (*names, _UNREAD))
-    return F.from_json(text, schema, {**_STRICT, "columnNameOfCorruptRecord": _UNREAD})
+    options = {**_STRICT, "columnNameOfCorruptRecord": _UNREAD}
+    return F.from_json(_protect_numbers(text), schema, options)
+
+
+def field_text(parsed: ColumnOrName, name: str) -> Column:
+    """The value of one key in the result of `parse_fields`."""
+    return _restore_numbers(as_column(parsed)[name])
 
 
 def was_readable(parsed: ColumnOrName) -> Column:
@@ -58,7 +75,8 @@ def parse_members(text: ColumnOrName) -> Column:
 
     The map keeps the members in their order, repeated keys included.
     """
-    return F.from_json(text, "map<string,string>", _STRICT)
+    members = F.from_json(_protect_numbers(text), "map<string,string>", _STRICT)
+    return F.transform_values(members, lambda _, value: _restore_numbers(value))
 
 
 def parse_array(text: ColumnOrName) -> Column:
@@ -68,12 +86,12 @@ def parse_array(text: ColumnOrName) -> Column:
     an outer array whose second is its own checksum, which is only reached if nothing else follows.
     """
     checksum = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(",["), checksum, F.lit("]]"))
+    wrapped = F.concat(F.lit("["), _protect_numbers(text), F.lit(",["), checksum, F.lit("]]"))
     outer = F.from_json(wrapped, "array<array<string>>", _STRICT)
 
     def first_if_sealed(parts: Column) -> Column:
         sealed = (F.array_size(parts) == 2) & (F.get(parts, 1) == F.array(checksum))
-        return F.when(sealed, F.get(parts, 0))
+        return F.when(sealed, F.transform(F.get(parts, 0), _restore_numbers))
 
     return F.transform(F.array(outer), first_if_sealed)[0]
 
@@ -136,5 +154,19 @@ def split_after_objects(text: ColumnOrName) -> Column:
     return F.when(one_piece, F.array(text)).otherwise(pieces)
 
 
+def _protect_numbers(text: ColumnOrName) -> Column:
+    """JSON text with each fragile number as a marked string. It is valid exactly if it was."""
+    text = as_column(text)
+    pattern = f"({_UP_TO_FRAGILE_NUMBER})({_FRAGILE_NUMBER})"
+    marked = F.regexp_replace(text, pattern, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAY_HOLD_FRAGILE_NUMBER), marked).otherwise(text)
+
+
+def _restore_numbers(value: Column) -> Column:
+    """A parsed value with its marked strings, nested ones too, as the numbers that they were."""
+    restored = F.regexp_replace(value, rf'"{_NUMBER_MARK}([^"]*+)"|\A{_NUMBER_MARK}', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+
 def _scan_state(depth: Column, piece: Column, pieces: Column) -> Column:
     return F.struct(depth.alias("depth"), piece.alias("piece"), pieces.alias("pieces"))

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.columns import evaluated_once
-from feedflow.functions.json_text import json_type, parse_fields, parse_members, tag_strings, untag
+from feedflow.functions.json_text import (
+    field_text,
+    json_type,
+    parse_fields,
+    parse_members,
+    tag_strings,
+    untag,
+)
 from feedflow.functions.times import utc_day
 from feedflow.operators.skew import lookup
 from feedflow.schemas import RAW_FIELDS
@@ -21,7 +28,8 @@ def check_documents(documents: DataFrame) -> DataFrame:
     """
     digest = F.when(~has_no_body(), F.unhex(F.sha2("body", 256)))
     parsed = parse_documents(documents.withColumn("digest", digest))
-    ids = F.transform(F.array_compact("objects"), lambda text: parse_fields(text, ["id"])["id"])
+    records = F.transform(F.array_compact("objects"), lambda text: parse_fields(text, ["id"]))
+    ids = F.transform(records, lambda record: field_text(record, "id"))
     known = F.array_compact("ids")
     checked = parsed.withColumn("ids", ids).select(
         "document_id",

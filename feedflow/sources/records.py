@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedflow.functions.columns import evaluated_once
 from feedflow.functions.json_text import (
     WHITE_SPACE,
+    field_text,
     parse_fields,
     parse_members,
     split_after_objects,
@@ -29,7 +30,7 @@ def with_record_fields(rows: DataFrame, text: str, fields: Sequence[str] = RAW_F
     """
     parsed = rows.withColumn("_parsed", evaluated_once(parse_fields(text, fields)))
     readable = was_readable("_parsed")
-    values = {name: F.when(readable, F.col("_parsed")[name]) for name in fields}
+    values = {name: F.when(readable, field_text("_parsed", name)) for name in fields}
     return parsed.withColumns({**values, "readable": readable}).drop("_parsed")
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from typing import NamedTuple
 
 from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
@@ -20,6 +21,8 @@ KEYS = ["id", "id", "ID", "\\u0069d", "country", "Country", "_unread", 'a\\" b',
 VALUES = [
     *("7", "-12", "1.5", "123456789012345678901234567890", "true", "false", "null"),
     *('"7"', '""', '" x "', '"{"', '"}"', '"\\u007b"', '"\\\\"', '"\\"{"', '"\\u0022 é"', '"null"'),
+    *("1.10", "0.0001", "12345678.5", "1e400", "-0", "-2.50E-7", "1234567890.123456789012"),
+    *("9007199254740993.0", '[0.10, {"id": 1E2 }]', '", 1.50]"', '"\\": 1.50,"'),
     *("[]", "{}", '[1, {"id": "]"}]', '{"id": {"k": [null]}}'),
 ]
 DAMAGE = ["", "", ",", "{", "}", "[", "]", '"', "'", "\\", "\t", "\n", " ", "NaN", "0", "x", "/**/"]
@@ -27,6 +30,8 @@ HAND_PICKED = [
     *("{'id': 1}", '{"id": 1,}', '{"id": NaN}', '{"id": 01}', '{"id": "a\tb"}', '{"id": "x\\q}'),
     *('{"id": 1, "id": null}', '{"ID": null, "id": 2}', "\N{BYTE ORDER MARK}{}", '{"id": "}'),
     *('["{}", {}]', '["\\u007B}"]', "[1],[2]", "[1]]", "[1,]", "[] x", "null", "{}{} ,{}}{}"),
+    *('{"id": 1.}', '{"id": 01.5}', '{"id": 1.2.3}', '{"id": 1e}', '{"id": 1.50, 2.5: 1}'),
+    *('{"id": --1.5}', '{"id": .5}', '{"id": -0.0}', '[{"id": 1.10, "k": [1e400]}, 2.50]'),
 ]
 
 
@@ -34,11 +39,19 @@ class Members(list):
     """An object as the list of its members, in order and with repeated keys."""
 
 
+class Number(NamedTuple):
+    """A number as it was written."""
+
+    token: str
+
+
 def refuse(constant):
     raise ValueError(constant)
 
 
-DECODER = json.JSONDecoder(object_pairs_hook=Members, parse_constant=refuse)
+DECODER = json.JSONDecoder(
+    object_pairs_hook=Members, parse_float=Number, parse_int=Number, parse_constant=refuse
+)
 
 
 def leading_object(text, skipping=" \t\r\n"):
@@ -56,7 +69,7 @@ def compact(value):
         return "{" + ",".join(f"{compact(key)}:{compact(each)}" for key, each in value) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(compact, value)) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    return value.token if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
 def as_text(value):

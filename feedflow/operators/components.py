@@ -2,7 +2,8 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every
 node joins the neighbour with the smallest hash. That removes a constant share of the nodes per
-step, so even a long chain takes a logarithmic number of steps, each smaller than the last.
+step, so even a long chain takes a logarithmic number of steps, each smaller than the last. A star
+would shrink just as slowly, so in every second step a node with one neighbour joins it in any case.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.operators.skew import lookup
+from feedflow.operators.skew import counted_hot_keys, salted_join
 from feedflow.storage.scratch import Workspace
 
 
@@ -30,21 +31,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = steps.pop()
         while len(steps) > 1:
             labels = work.step(_follow(steps.pop(), labels))
-        return work.result(_follow(steps[0], labels) if steps else labels)
+        return work.result((_follow(steps[0], labels) if steps else labels).select("node", "label"))
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node by whichever of itself and its neighbours has the smallest hash."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("label")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["label"].alias("label"))
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    offers = edges.select(F.inline(ends)).toDF("node", "neighbour")
+    own_lot, offered_lot = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
+    best = offers.groupBy("node").agg(
+        F.min_by("neighbour", offered_lot).alias("neighbour"), F.count("*").alias("degree")
+    )
+    joins = (offered_lot < own_lot) | ((F.col("degree") == 1) & F.lit(seed % 2 == 0))
+    label = F.when(joins, F.col("neighbour")).otherwise(F.col("node"))
+    return best.select("node", label.alias("label"), "degree")
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges between different labels."""
+    hubs = counted_hot_keys(labels, ["node"], "degree")
     for end, other in ("ab", "ba"):
         of_end = labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
-        edges = lookup(edges, of_end, [end], spread_by=other, how="inner")
+        edges = salted_join(edges, of_end, [end], other, hubs, "inner")
     ends = ("label_a", "label_b")
     crossing = edges.where(F.col("label_a") != F.col("label_b"))
     return crossing.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
@@ -52,6 +60,8 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _follow(step: DataFrame, later: DataFrame) -> DataFrame:
     """Replace the labels of one step by those that they ended up with."""
+    # Only a node with many neighbours can have become the label of many.
+    hubs = counted_hot_keys(step, ["node"], "degree")
     final = later.select(F.col("node").alias("label"), F.col("label").alias("final"))
-    followed = lookup(step, final, ["label"], spread_by="node")
+    followed = salted_join(step, final, ["label"], "node", hubs, "left")
     return followed.select("node", F.coalesce("final", "label").alias("label"))

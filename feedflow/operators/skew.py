@@ -23,7 +23,7 @@ def planning_sample(rows: DataFrame, varying: str) -> DataFrame:
     Rows are picked by the hash of a column that varies within a key. Unlike a random sample, that
     filter reaches the scan, so the rows left out are not even parsed.
     """
-    rate = float(rows.sparkSession.conf.get(SAMPLE_RATE_SETTING, _DEFAULT_SAMPLE_RATE))
+    rate = _sample_rate(rows)
     return rows.where(F.shiftrightunsigned(F.xxhash64(varying), 32) < int(rate * 2**32))
 
 
@@ -41,6 +41,13 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], varying: str) -> list[i
     return [row.key_hash for row in heaviest.take(_MOST_HOT_KEYS)]
 
 
+def counted_hot_keys(table: DataFrame, keys: Sequence[str], rows: str) -> list[int]:
+    """Like `hot_key_hashes`, from a table that already says how many `rows` each key has."""
+    heaviest = table.where(F.col(rows) * _sample_rate(table) >= _HOT_SIGHTINGS)
+    hashes = heaviest.select(F.xxhash64(*keys).alias("key_hash"), rows).orderBy(F.desc(rows))
+    return [row.key_hash for row in hashes.take(_MOST_HOT_KEYS)]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -61,9 +68,25 @@ def lookup(
         sample_from: Rows with the same keys that are cheaper to sample than `rows`.
     """
     hot = hot_key_hashes(rows if sample_from is None else sample_from, keys, spread_by)
+    return salted_join(rows, table, keys, spread_by, hot, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    hot: Collection[int],
+    how: str,
+) -> DataFrame:
+    """The join of `lookup`, given the hashes of the hot keys."""
     if not hot:
         return rows.join(table, list(keys), how)
     salts = F.when(has_key_among(keys, hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _sample_rate(rows: DataFrame) -> float:
+    return float(rows.sparkSession.conf.get(SAMPLE_RATE_SETTING, _DEFAULT_SAMPLE_RATE))

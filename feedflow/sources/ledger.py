@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.columns import or_zero
 from feedflow.functions.text import field_at, is_blank, split_at_colons
-from feedflow.operators.skew import lookup
+from feedflow.operators.skew import counted_hot_keys, salted_join
+from feedflow.storage.scratch import materialize
 
 ID_HEADING = "ID"
 
@@ -33,8 +34,9 @@ def ledger_files(lines: DataFrame) -> DataFrame:
 
 def scan_processed_ledger(lines: DataFrame) -> DataFrame:
     """One row per line below the header of a file that has an id column, with its `id`."""
-    headers = ledger_files(lines).where(F.col("id_at") > 0)
-    entries = lookup(lines.where(~is_blank("line")), headers, LEDGER_FILE, "seq", "inner")
+    headers = materialize(ledger_files(lines).where(F.col("id_at") > 0), "ledger-headers")
+    hot = counted_hot_keys(headers, LEDGER_FILE, "lines")
+    entries = salted_join(lines.where(~is_blank("line")), headers, LEDGER_FILE, "seq", hot, "inner")
     return entries.where(F.col("seq") > F.col("header_seq")).select(
         "seq", *LEDGER_FILE, field_at(split_at_colons("line"), F.col("id_at") - 1).alias("id")
     )

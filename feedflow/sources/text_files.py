@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions.text import null_if_empty
+from feedflow.operators.ordered import Blocks, sum_before
 from feedflow.session import no_rows
 from feedflow.storage import filesystem
+from feedflow.storage.scratch import materialize
 
 _LINES = "seq bigint, file_name string, file_date date, modified_at timestamp, line string"
 _LAST_DAY_IN_NAME = r".*(?<![0-9A-Za-z-])([0-9]{8})(?![0-9A-Za-z-])"
@@ -32,7 +34,7 @@ def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """The lines of the files under `path` whose name matches `names`; none if it is missing.
 
     `seq` follows the order of paths and then of lines. Large files are read in splits: lines are
-    numbered inside their split, and only the list of splits is ordered as a whole.
+    numbered inside their split, and the splits by a distributed scan.
     """
     if not filesystem.exists(spark, path):
         return no_rows(spark, _LINES)
@@ -44,10 +46,12 @@ def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
     split = ["path", "start"]
-    splits = lines.select(*split).distinct()
-    splits = splits.select(
+    listed = materialize(lines.select(*split).distinct(), "splits")
+    listed = listed.withColumns({"all": F.lit(0), "split": F.struct(*split)})
+    counted = Blocks.by_sample(listed, ["all"], ["split"]).scan(listed, before=sum_before(F.lit(1)))
+    splits = counted.select(
         *split,
-        F.row_number().over(Window.orderBy(*split)).cast("long").alias("split_no"),
+        (F.col("before") + 1).alias("split_no"),
         _path_part(-1).alias("file_name"),
         F.coalesce(_day_in(_path_part(-1)), _day_in(_path_part(-2))).alias("file_date"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from itertools import pairwise
 
@@ -22,19 +23,23 @@ def split_by_span(rows: DataFrame, order: str, count: int, step: int = 1) -> lis
         order: An integer or timestamp column that is never null.
         step: Cuts fall on multiples of this, which for a timestamp is a number of seconds.
     """
-    if count <= 1:
+    value, cuts = F.col(order), span_cuts(rows, order, count, step)
+    if not cuts:
         return [rows]
-    value = F.col(order)
-    least, greatest = rows.select(F.min(value).cast("long"), F.max(value).cast("long")).first()
+    between = [(value >= low) & (value < high) for low, high in pairwise(cuts)]
+    return [rows.where(inside) for inside in (value < cuts[0], *between, value >= cuts[-1])]
+
+
+def span_cuts(rows: DataFrame, order: str, count: int, step: int = 1) -> list[Column]:
+    """The values at which all portions of `split_by_span` but the first begin."""
+    if count <= 1:
+        return []
+    least, greatest = rows.select(F.min(order).cast("long"), F.max(order).cast("long")).first()
     if least is None:
-        return [rows]
+        return []
     even = (least + (greatest + 1 - least) * portion // count for portion in range(1, count))
     starts = sorted({start for point in even if (start := point - point % step) > least})
-    if not starts:
-        return [rows]
-    cuts = [F.lit(start).cast(rows.schema[order].dataType) for start in starts]
-    between = [(value >= low) & (value < high) for low, high in pairwise(cuts)]
-    return [rows.where(inside) for inside in (value < cuts[0], *between, value >= cuts[-1])]
+    return [F.lit(start).cast(rows.schema[order].dataType) for start in starts]
 
 
 def days_in(rows: DataFrame, column: str) -> list[date]:
@@ -42,10 +47,18 @@ def days_in(rows: DataFrame, column: str) -> list[date]:
     return [day for (day,) in rows.select(column).distinct().collect()]
 
 
+def on_days(rows: DataFrame, column: str, days: Collection[date] | None) -> DataFrame:
+    """The rows of some days; with None, all rows."""
+    return rows if days is None else rows.where(is_among(column, days))
+
+
 def touched_by(batch: DataFrame, column: str) -> Column:
     """A filter that lets a scan skip the days or hours that a batch has no row in.
 
-    It keeps everything if the batch touches too many to list.
+    If the batch touches too many to list, it keeps the range from the first to the last.
     """
-    values = [value for (value,) in batch.select(column).distinct().take(_MOST_LISTED_VALUES)]
-    return is_among(column, values) if len(values) < _MOST_LISTED_VALUES else F.lit(True)
+    distinct = batch.select(column).distinct().orderBy(column)
+    values = [value for (value,) in distinct.take(_MOST_LISTED_VALUES)]
+    if len(values) < _MOST_LISTED_VALUES:
+        return is_among(column, values)
+    return F.col(column).between(values[0], batch.select(F.max(column)).first()[0])

@@ -12,7 +12,7 @@ MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as Hadoop wants it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -47,15 +47,34 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, hadoop_path = _locate(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths below `parent`, relative to it, that match a glob pattern.
+
+    They leave the JVM as one text, however many there are.
+    """
+    filesystem, hadoop_pattern = _locate(spark, f"{parent}/{pattern}")
+    if not (found := filesystem.globStatus(hadoop_pattern)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    levels = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-levels:]) for path in listed.split("\0"))
+
+
 def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """Names of the matching folders in `parent` that a Spark write has completed."""
-    filesystem, markers = _locate(spark, f"{parent}/{pattern}/_SUCCESS")
-    found = filesystem.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    return [marker.partition("/")[0] for marker in matching(spark, parent, f"{pattern}/_SUCCESS")]
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished folder its final name, so that readers see all of it at once."""
+    """Give a finished file or folder its final name, so that readers see all of it at once."""
     filesystem, source_path = _locate(spark, source)
     _, target_path = _locate(spark, target)
     if filesystem.exists(target_path) or not filesystem.rename(source_path, target_path):

@@ -21,6 +21,20 @@ class _Part(NamedTuple):
     name: str
 
 
+def _live(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts that no later one has absorbed, oldest first."""
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not live or part.first > live[-1].last:
+            live.append(part)
+    return live
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The `merge` of a table in which no key is loaded twice."""
+    return rows
+
+
 class MergeTable:
     """A table that takes numbered loads and combines rows of the same key with `merge`.
 
@@ -58,6 +72,20 @@ class MergeTable:
         rows = self._scan(parts)
         return self._conformed(self.merge(rows)) if len(parts) > 1 else rows
 
+    def next_load(self) -> int:
+        """The number after that of the last finished load; 0 if there is none."""
+        parts = self._live_parts()
+        return parts[-1].last + 1 if parts else 0
+
+    def superseded(self) -> list[str]:
+        """The folders that later loads have absorbed, which nothing reads any more.
+
+        A writer removes those that it made itself. Those of earlier runs are left to the owner.
+        """
+        parts = self._finished_parts()
+        live = set(_live(parts))
+        return [f"{self.path}/{part.name}" for part in parts if part not in live]
+
     def load(self, rows: DataFrame, number: int | None = None) -> bool:
         """Add rows, at most one per key, as the given or the next load.
 
@@ -85,15 +113,12 @@ class MergeTable:
             span *= self.fan_in
         return span
 
-    def _live_parts(self) -> list[_Part]:
-        """The finished folders that no later one has absorbed, oldest first."""
+    def _finished_parts(self) -> list[_Part]:
         names = finished_folders(self.spark, self.path, "loads-*")
-        parts = [_Part(*map(int, name.split("-")[1:3]), name) for name in names]
-        live: list[_Part] = []
-        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
+        return [_Part(*map(int, name.split("-")[1:3]), name) for name in names]
+
+    def _live_parts(self) -> list[_Part]:
+        return _live(self._finished_parts())
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -29,6 +30,8 @@ _WRITE_OPTIONS = {
 # Opening a file costs the same however little goes into it, so small writes stay parallel too.
 _KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
+_APPENDED = "_appended-"
+
 
 @dataclass(frozen=True)
 class PartitionedDataset:
@@ -70,9 +73,20 @@ class PartitionedDataset:
 
     def read_day(self, day: date) -> DataFrame:
         """The rows in one day's folder, without listing the others; none if it is missing."""
-        if not filesystem.exists(self.spark, self._folder_of(day)):
+        return self.read_days([day])
+
+    def read_days(self, days: Collection[date] | None) -> DataFrame:
+        """The rows of some days, without listing the others; with None, all rows."""
+        if days is None:
+            return self.read()
+        folders = [self._folder_of(day) for day in self.stored_days(days)]
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self._load(self._folder_of(day), basePath=self.path)
+        return self._load(folders, basePath=self.path)
+
+    def stored_days(self, days: Collection[date]) -> list[date]:
+        """Those of the days that have a folder."""
+        return [day for day in sorted(days) if filesystem.exists(self.spark, self._folder_of(day))]
 
     def read_stream(self, **options: str) -> DataFrame:
         """The rows of files that are there or arrive later, as a stream."""
@@ -85,10 +99,53 @@ class PartitionedDataset:
         reader = reader.options(**_READ_OPTIONS.get(self.format, {}), **options)
         return reader.load(self.path).select(*self.columns)
 
+    def create(self, rows: DataFrame) -> bool:
+        """Make the dataset from rows, unless its folder exists, and say whether it was made.
+
+        It appears all at once, so a stopped run leaves nothing that looks complete.
+        """
+        if filesystem.exists(self.spark, self.path):
+            return False
+        draft = filesystem.OwnFolder(self.spark, f"{self.path}-draft-{uuid.uuid4().hex}")
+        draft.remove_on_exit()
+        self._write(rows, draft.path, self.partition_by, "append")
+        filesystem.rename(self.spark, draft.path, self.path)
+        return True
+
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all that is there."""
         self._write(rows, self.path, self.partition_by, "append")
 
+    def append_once(self, rows: DataFrame, number: int) -> None:
+        """Add a numbered batch of rows, unless it has been added. Numbers must rise.
+
+        The batch is written to a hidden folder, and its files are then moved among the others. So
+        no folder per batch remains, and a replay after a stop at any point adds just what is
+        missing.
+        """
+        last = self.last_appended()
+        if last is not None and number <= last:
+            return
+        draft = None
+        if not (staged := filesystem.finished_folders(self.spark, self.path, f"_batch-{number}-*")):
+            staged = [f"_batch-{number}-{uuid.uuid4().hex}"]
+            draft = filesystem.OwnFolder(self.spark, f"{self.path}/{staged[0]}")
+            self._write(rows, draft.path, self.partition_by, "append")
+        self._move_in(f"{self.path}/{staged[0]}")
+
+        marker = f"{self.path}/{_APPENDED}"
+        if last is None:
+            filesystem.make_folder(self.spark, f"{marker}{number}")
+        else:
+            filesystem.rename(self.spark, f"{marker}{last}", f"{marker}{number}")
+        if draft:
+            draft.remove()
+
+    def last_appended(self) -> int | None:
+        """The number of the last batch that `append_once` has added in full."""
+        markers = filesystem.matching(self.spark, self.path, f"{_APPENDED}*")
+        return max((int(marker.removeprefix(_APPENDED)) for marker in markers), default=None)
+
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of a stream exactly once. It must be the only writer."""
         writer = rows.select(*self.columns).writeStream.format(self.format)
@@ -113,7 +170,7 @@ class PartitionedDataset:
         """Replace several days in one pass, emptying those that `rows` has nothing for."""
         (column,) = self.partition_by
         rows = rows.where(is_among(column, days))
-        stored = {day for day in days if filesystem.exists(self.spark, self._folder_of(day))}
+        stored = set(self.stored_days(days))
         emptied = stored - set(days_in(rows, column)) if stored else set()
         self.replace_touched(rows)
         for day in emptied:
@@ -122,7 +179,14 @@ class PartitionedDataset:
     def _folder_of(self, value: date | str) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
-    def _load(self, path: str, **options: str) -> DataFrame:
+    def _move_in(self, staged: str) -> None:
+        files = filesystem.matching(self.spark, staged, "*/" * len(self.partition_by) + "part-*")
+        for folder in {file.rpartition("/")[0] for file in files}:
+            filesystem.make_folder(self.spark, f"{self.path}/{folder}")
+        for file in files:
+            filesystem.rename(self.spark, f"{staged}/{file}", f"{self.path}/{file}")
+
+    def _load(self, path: str | list[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).format(self.format)
         reader = reader.options(**_READ_OPTIONS.get(self.format, {}), **options)
         # List many folders with one task per core; Spark's default is one task per folder.
@@ -142,6 +206,6 @@ class PartitionedDataset:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         writer = rows.write.format(self.format).mode(mode).partitionBy(*folders)
-        writer = writer.options(**_WRITE_OPTIONS.get(self.format, {}))
+        writer = writer.options(**_WRITE_OPTIONS.get(self.format, {}), **filesystem.MARK_FINISHED)
         with default_settings(rows.sparkSession, _KEEP_CORES_BUSY):
             writer.save(path, maxRecordsPerFile=self.rows_per_file, partitionOverwriteMode=scope)

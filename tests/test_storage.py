@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedflow.session import default_settings
+from feedflow.storage import filesystem
 from feedflow.storage.filesystem import OwnFolder
 from feedflow.storage.merge_table import MergeTable
 from feedflow.storage.partitioned import PartitionedDataset
@@ -54,6 +55,29 @@ def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, se
     assert len(data_files(tmp_path / f"day={DAY_2}")) == 1
 
 
+@pytest.mark.parametrize("renames_before_the_stop", [0, 1, 2])
+def test_a_batch_is_appended_once_wherever_it_stops(
+    spark, tmp_path, monkeypatch, renames_before_the_stop
+):
+    dataset = PartitionedDataset(spark, str(tmp_path), DAYS, ("day",))
+    dataset.append_once(frame(spark, DAYS, [(DAY_1, 0)]), 0)
+    rename, allowed = filesystem.rename, iter(range(renames_before_the_stop))
+
+    def stopping(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("made-up stop")
+        rename(*arguments)
+
+    batch = frame(spark, DAYS, [(DAY_1, 1), (DAY_2, 2)])
+    monkeypatch.setattr(filesystem, "rename", stopping)
+    with pytest.raises(OSError, match="made-up stop"):
+        dataset.append_once(batch, 1)
+    monkeypatch.undo()
+    for _ in range(2):
+        dataset.append_once(batch, 1)
+    assert rows_of(dataset.read()) == [(DAY_1, 0), (DAY_1, 1), (DAY_2, 2)]
+
+
 def test_a_load_counts_once(spark, tmp_path):
     rows = frame(spark, TOTALS, [("a", 1)])
     assert totals_table(spark, tmp_path).load(rows, 0)
@@ -85,6 +109,7 @@ def test_loads_are_folded_into_few_folders(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
     assert len(list(tmp_path.iterdir())) < 8
     assert of_earlier_run.items() <= data_files(tmp_path).items()
+    assert {str(file.parent) for file in of_earlier_run} <= set(table.superseded())
 
 
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):

@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from feedflow.config import Settings
 from feedflow.functions.times import instant
 from feedflow.pipeline import Pipeline
 from feedflow.plans.file_import import IMPORTABLE_TABLES, import_files
+from feedflow.plans.producer import IncompletePublish
 from feedflow.queries import catalog
 from feedflow.session import build_session
 from feedflow.sources.tables import Tables
@@ -42,11 +44,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         if "config" in options:
             options.settings = Settings.load(options.config)
+        if getattr(options, "preview", False):
+            options.settings = replace(options.settings, preview=True)
         if options.command == "query":
             options.parameters = _query_parameters(catalog()[options.name], options.set)
     except (OSError, ValueError) as error:
         parser.error(str(error))
-    options.action(spark or build_session(f"feedflow {options.command}"), options)
+    try:
+        options.action(spark or build_session(f"feedflow {options.command}"), options)
+    except IncompletePublish as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,14 +75,15 @@ def _parser() -> argparse.ArgumentParser:
         producing.add_argument("--at", type=_utc_time, help="send time; by default now")
     publish.add_argument("--rerun", action="store_true", help="clear the day's log of all feeds")
 
-    command("consume", _consume)
-    command("cleanse", _cleanse)
-    command("follow", _follow)
-    monitor, export = command("monitor", _monitor), command("export", _export)
-    for daily in (monitor, export):
+    stages = command("consume", _consume), command("cleanse", _cleanse), command("follow", _follow)
+    for storing in (run, *stages):
+        storing.add_argument("--preview", action="store_true", help="show each batch's first rows")
+    monitor, series = command("monitor", _monitor), command("series", _series)
+    series.add_argument("--live", action="store_true", help="those that `follow` keeps current")
+    for daily in (monitor, series, command("export", _export)):
         daily.add_argument("--day", type=date.fromisoformat, help="one day instead of all")
-    for judging in (monitor, command("status", _status)):
-        judging.add_argument("--as-of", type=_utc_time, help="time of liveness; by default now")
+    for judging in (monitor, command("status", _status), command("gate", _gate)):
+        judging.add_argument("--as-of", type=_utc_time, help="time to judge at; by default now")
 
     importing = command("import", _import, configured=False)
     importing.add_argument("table", choices=IMPORTABLE_TABLES)
@@ -150,6 +158,17 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(report.orderBy("report_date", "feed_id", ascending=[False, True]))
 
 
+def _series(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the stored series of the status and country charts."""
+    series = Pipeline(spark, options.settings).series(options.day, options.live)
+    _show(series.orderBy("report_date", "series", "total", ascending=False))
+
+
+def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the age of each feed's last publish, and whether it is safely between sends."""
+    _show(Pipeline(spark, options.settings).gates(options.as_of).orderBy("feed_id"))
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write each day's records to one consolidated export."""
     print(Pipeline(spark, options.settings).export(options.day).path)
@@ -171,8 +190,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _describe(query: Callable) -> str:
-    defaults = "".join(f" [{each.name}={each.default}]" for each in _settable(query).values())
-    return f"{query.__name__}{defaults}\n    {inspect.getdoc(query).splitlines()[0]}\n"
+    parameters = "".join(
+        f" {each.name}=..." if each.default is each.empty else f" [{each.name}={each.default}]"
+        for each in _settable(query).values()
+    )
+    return f"{query.__name__}{parameters}\n    {inspect.getdoc(query).splitlines()[0]}\n"
 
 
 def _settable(query: Callable) -> dict[str, inspect.Parameter]:
@@ -186,6 +208,9 @@ def _query_parameters(query: Callable, assignments: Sequence[str]) -> dict[str,
         if name not in settable:
             raise ValueError(f"{query.__name__} has no parameter '{name}'")
         values[name] = _PARSERS[settable[name].annotation.removesuffix(" | None")](text)
+    for name, parameter in settable.items():
+        if parameter.default is parameter.empty and name not in values:
+            raise ValueError(f"{query.__name__} needs --set {name}=...")
     return values
 
 

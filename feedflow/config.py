@@ -15,6 +15,9 @@ CONSUME_EVERY = 1
 CLEANSE_EVERY = 20
 MONITOR_EVERY = 3
 
+# The rows that are shown of a batch.
+PREVIEW_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -26,8 +29,11 @@ class Settings:
         brokers: Kafka bootstrap servers. Without them a folder under `root` is the topic.
         kafka_options: Further options of Spark's Kafka source and sink.
         topic_writes: Number of writes a publish is cut into; a refused one spares the others.
-        forget_after: How long streams remember offsets and ids, such as `7 days`; unset, for ever.
+        ledger_tables: Folder with a `processed_ledger` table. With it, its ids count as processed
+            instead of those in the daily dataset. The table may be missing or come later.
+        preview: Whether consumer and cleansing print the first rows of what they store.
         report_per_feed: Whether the daily report has a row per feed, or one for all feeds.
+        fresh_within: Seconds after a publish for which the gate is still open.
         stale_after: Seconds of silence after which a feed no longer counts as streaming.
         consume_every: Seconds between two batches of the consumer.
         cleanse_every: Seconds between two batches of the cleansing job.
@@ -39,8 +45,10 @@ class Settings:
     brokers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict)
     topic_writes: int = 1
-    forget_after: str | None = None
+    ledger_tables: str | None = None
+    preview: bool = False
     report_per_feed: bool = True
+    fresh_within: int = FRESH_WITHIN
     stale_after: int = STALE_AFTER
     consume_every: int = CONSUME_EVERY
     cleanse_every: int = CLEANSE_EVERY

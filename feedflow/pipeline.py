@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.config import Settings
+from feedflow.functions.columns import or_zero
+from feedflow.operators.slices import days_in, on_days
 from feedflow.plans.maintenance import export_days
 from feedflow.plans.monitor import Monitor, with_liveness
-from feedflow.plans.producer import Producer
+from feedflow.plans.producer import IncompletePublish, Producer
+from feedflow.reports.publishing import gates_at
 from feedflow.schemas import CLEAN_FIELDS, COMPOSITE_SEQ
+from feedflow.sources.tables import Tables
 from feedflow.sources.topic import FolderTopic, KafkaTopic, Topic, topic_order
 from feedflow.storage import filesystem
 from feedflow.storage.partitioned import PartitionedDataset
 from feedflow.streaming.consumer import Consumer
+from feedflow.streaming.dashboard import PROCESSED, DashboardSeries
 from feedflow.streaming.etl import IncrementalEtl
+from feedflow.streaming.job import BatchPreview
 from feedflow.streaming.monitor import LiveMonitor
 
 
@@ -41,76 +48,124 @@ class Pipeline:
         self.producer = Producer.in_folder(
             spark, f"{root}/producer", self.topic, settings.topic_writes
         )
-        self.consumer = Consumer(spark, f"{root}/landing", settings.forget_after)
+        self.consumer = Consumer(spark, f"{root}/landing", refetches=False)
         self.etl = IncrementalEtl(spark, f"{root}/cleansed", COMPOSITE_SEQ)
         self.monitor = Monitor(
             spark, f"{root}/monitor", settings.stale_after, settings.report_per_feed
         )
-        self.live_monitor = LiveMonitor(
-            spark, f"{root}/live_monitor", COMPOSITE_SEQ, settings.forget_after
-        )
+        self.live_monitor = LiveMonitor(spark, f"{root}/live_monitor", COMPOSITE_SEQ)
+        self.dashboard = DashboardSeries(spark, f"{root}/dashboard")
+        self._ledgers = Tables(spark, settings.ledger_tables or root)
+        self._landed_preview = BatchPreview(spark, f"{root}/previews/landed", "Landed")
+        self._cleansed_preview = BatchPreview(spark, f"{root}/previews/cleansed", "Cleansed")
 
     def run(self, documents: DataFrame, run_id: str | None = None) -> DataFrame:
         """Take documents through all four stages and return the stored report.
 
-        After a stop, call it again with the same `run_id`. Publishing is skipped if it had
-        finished, and the other stages carry on from their checkpoints.
+        Only the days of these documents are read and reported anew. If the topic refuses a write,
+        the other stages still handle what was sent, and IncompletePublish is raised at the end.
+
+        After that or any stop, call it again with the same `run_id`. Publishing sends what is
+        missing, and the other stages carry on from their checkpoints.
         """
-        run_id = run_id or uuid.uuid4().hex
-        published = f"{self.settings.root}/published_runs/{run_id}"
-        if not filesystem.exists(self.spark, published):
-            self.producer.publish_documents(documents, run_id)
-            filesystem.make_folder(self.spark, published)
-        self.consume()
-        self.cleanse()
-        return self.report()
+        try:
+            days = self._publish_once(documents, run_id or uuid.uuid4().hex)
+        except IncompletePublish as incomplete:
+            self._process(days_in(incomplete.attempts, "log_date"))
+            raise
+        self._process(days)
+        return self.monitor.report.read()
 
     def consume(self) -> None:
         """Land the messages that the topic has gained."""
         self.consumer.catch_up(self.topic.subscribe())
+        if self.settings.preview:
+            self._landed_preview.catch_up(self.consumer.read_stream())
 
     def cleanse(self) -> None:
         """Append the newly landed payloads to the daily dataset."""
         self.etl.catch_up(self._landed_lines())
+        if self.settings.preview:
+            self._cleansed_preview.catch_up(self.etl.daily.read_stream())
 
     def report(self, day: date | None = None, as_of: datetime | None = None) -> DataFrame:
         """Rebuild one day's report, or all, from the written log and folders, and return it."""
-        self.monitor.refresh(self.producer.log.read(day), self._records(day), as_of=as_of)
-        report = self.monitor.report
-        return report.read() if day is None else report.read_day(day)
+        self._refresh(_only(day), as_of)
+        return self.monitor.report.read_days(_only(day))
+
+    def series(self, day: date | None = None, live: bool = False) -> DataFrame:
+        """The chart series of one day or all, as stored by `report` or, if `live`, by `follow`."""
+        return self.dashboard.read(day) if live else self.monitor.series(_only(day))
+
+    def gates(self, as_of: datetime | None = None) -> DataFrame:
+        """Each feed's publish age at `as_of`, by default now, and whether it opens the gate."""
+        limits = self.settings.fresh_within, self.settings.stale_after
+        return gates_at(self.producer.log.read(), as_of or datetime.now(UTC), *limits)
 
     def export(self, day: date | None = None) -> PartitionedDataset:
         """Write the records of one day, or of each day, to that day's consolidated export."""
-        lines = self._records(day).select(
+        lines = self._records(_only(day)).select(
             F.col("ingest_date").alias("folder_date"),
             F.to_json(F.struct(*CLEAN_FIELDS)).alias("line"),
         )
         return export_days(lines, f"{self.settings.root}/export")
 
     def follow(self) -> list[StreamingQuery]:
-        """Start consumer, cleansing and live monitor, each at its own pace, and let them run."""
+        """Start consumer, cleansing, live report and live series, each at its own pace."""
         settings = self.settings
-        return [
+        queries = [
             self.consumer.start(self.topic.subscribe(), every=settings.consume_every),
             self.etl.start(self._landed_lines(), every=settings.cleanse_every),
-            self.live_monitor.start(
-                self.producer.log.read_stream(),
-                self.etl.daily.read_stream(),
-                every=settings.monitor_every,
-            ),
         ]
+        log, records = self.producer.log.read_stream(), self.etl.daily.read_stream()
+        ledger = self._ledgers.stream("processed_ledger", optional=True)
+        queries += [
+            self.live_monitor.start(log, records, every=settings.monitor_every),
+            self.dashboard.start(log, records, ledger, every=settings.monitor_every),
+        ]
+        if settings.preview:
+            landed = self.consumer.read_stream()
+            queries += [
+                self._landed_preview.start(landed, every=settings.consume_every),
+                self._cleansed_preview.start(records, every=settings.cleanse_every),
+            ]
+        return queries
 
     def live_report(self, as_of: datetime | None = None) -> DataFrame:
         """The report that `follow` keeps current, with liveness at `as_of`, by default now.
 
         It counts every attempt that it has seen, including those that a rerun has cleared since.
         """
-        as_of = as_of or datetime.now(UTC)
-        return with_liveness(self.live_monitor.read(), as_of, self.settings.stale_after)
+        report = self.live_monitor.read()
+        if self.settings.ledger_tables:
+            counts = self.dashboard.read().where(F.col("series") == PROCESSED)
+            counted = report.join(counts, ["feed_id", "report_date"], "left")
+            from_ledger = {"processed": or_zero("total"), "etl_started": F.isnotnull("total")}
+            report = counted.withColumns(from_ledger).select(*report.columns)
+        return with_liveness(report, as_of or datetime.now(UTC), self.settings.stale_after)
+
+    def _publish_once(self, documents: DataFrame, run_id: str) -> list[date]:
+        """Publish, unless this run has been acknowledged in full, and return the days it logged."""
+        receipt = f"{self.settings.root}/published_runs/{run_id}"
+        if not filesystem.exists(self.spark, receipt):
+            days = days_in(self.producer.publish_documents(documents, run_id), "log_date")
+            draft = f"{receipt}.{uuid.uuid4().hex}"
+            filesystem.write_file(self.spark, draft, "\n".join(map(str, days)).encode())
+            filesystem.rename(self.spark, draft, receipt)
+        listed = filesystem.read_file(self.spark, receipt).decode()
+        return [date.fromisoformat(day) for day in listed.split()]
+
+    def _process(self, days: Collection[date]) -> None:
+        self.consume()
+        self.cleanse()
+        self._refresh(days)
 
-    def _records(self, day: date | None) -> DataFrame:
-        records = self.etl.read()
-        return records if day is None else records.where(F.col("ingest_date") == day)
+    def _refresh(self, days: Collection[date] | None, as_of: datetime | None = None) -> None:
+        ledger = self._ledgers.ledger(days) if self.settings.ledger_tables else None
+        self.monitor.refresh(self.producer.log.read(days), self._records(days), ledger, as_of)
+
+    def _records(self, days: Collection[date] | None) -> DataFrame:
+        return on_days(self.etl.read(), "ingest_date", days)
 
     def _landed_lines(self) -> DataFrame:
         """Landed payloads, ordered by their place in the source where the message tells it."""
@@ -121,3 +176,7 @@ class Pipeline:
             F.col("message_ts").alias("landed_at"),
             F.col("payload").alias("line"),
         )
+
+
+def _only(day: date | None) -> list[date] | None:
+    return None if day is None else [day]

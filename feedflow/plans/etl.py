@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.functions.cleansing import is_day_first_date, is_ipv4
+from feedflow.config import PREVIEW_ROWS
+from feedflow.functions.cleansing import REPLACEMENT_ADDRESS
 from feedflow.functions.text import is_blank, null_if_empty
 from feedflow.functions.times import utc_day
 from feedflow.operators.cleanse import cleanse_records
@@ -49,8 +50,8 @@ def cleanse_strictly(
     Each day of the input is replaced in both places, so a rerun repeats nothing, and a line that
     has been corrected since leaves the quarantine.
     """
-    judged = scan_json_lines(lines).withColumn("reasons", _rejection_reasons())
-    sorted_out = cleanse_records(judged).select(
+    judged = cleanse_records(scan_json_lines(lines)).withColumn("reasons", rejection_reasons())
+    sorted_out = judged.select(
         "seq",
         "feed_id",
         utc_day("landed_at").alias("ingest_date"),
@@ -64,17 +65,18 @@ def cleanse_strictly(
     quarantine.replace_days(days, sorted_out.where(F.col("reasons").isNotNull()))
 
 
-def _rejection_reasons() -> Column:
+def rejection_reasons() -> Column:
+    """What keeps a cleansed record out of a strict daily dataset; null if nothing does."""
     faults = F.concat_ws(
         ",",
         F.when(null_if_empty("id").isNull(), "no_id"),
-        F.when(~is_day_first_date("date"), "bad_date"),
-        F.when(~is_ipv4("ip_address"), "bad_ip"),
+        F.when(F.isnull("date"), "bad_date"),
+        F.when(F.col("ip_address") == REPLACEMENT_ADDRESS, "bad_ip"),
     )
     return F.when(F.col("readable"), F.nullif(faults, F.lit(""))).otherwise("unreadable")
 
 
-def preview_batches(lines: DataFrame, rows_shown: int = 20) -> DataFrame:
+def preview_batches(lines: DataFrame, rows_shown: int = PREVIEW_ROWS) -> DataFrame:
     """The first cleansed records of each landing file. The output's schema is logged with it.
 
     Lines are chosen before they are parsed, so only those that are shown get cleansed.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.config import STALE_AFTER
@@ -77,6 +77,19 @@ class Monitor:
         self.status_series.replace_days(days, tallies.where(or_zero("attempts") > 0))
         self.country_series.replace_days(days, tallies.where(F.col("country").isNotNull()))
 
+    def series(self, days: Collection[date] | None = None) -> DataFrame:
+        """Both charts and the processed count, as rows of `series`, `label` and `total`."""
+
+        def points(stored: PartitionedDataset, name: str, label: Column, total: str) -> DataFrame:
+            rows = stored.read_days(days).select(*self._by, F.lit(name), label, total)
+            return rows.toDF(*self._by, "series", "label", "total").where(F.col("total") > 0)
+
+        return (
+            points(self.status_series, "status", F.col("status"), "attempts")
+            .union(points(self.country_series, "country", F.col("country"), "records"))
+            .union(points(self.report, "processed", F.lit(None), "processed"))
+        )
+
 
 def report_tallies(
     log: DataFrame, records: DataFrame, ledger: DataFrame | None, by: Sequence[str]

@@ -6,6 +6,8 @@ import logging
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -19,11 +21,10 @@ from feedflow.functions.times import format_publish_stamp, instant, utc_day
 from feedflow.operators.skew import lookup
 from feedflow.operators.slices import split_by_span
 from feedflow.schemas import FAILURE, RAW_FIELDS, SUCCESS
-from feedflow.session import no_rows
 from feedflow.sources.documents import explode_elements, parse_documents, scan_json_array
 from feedflow.sources.publish_log import PublishLog, failed, with_outcome
-from feedflow.sources.topic import ORIGIN, Topic
-from feedflow.storage.partitioned import PartitionedDataset
+from feedflow.sources.topic import Delivery, Topic
+from feedflow.storage.feed_days import FeedDays
 from feedflow.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -32,9 +33,32 @@ logger = logging.getLogger(__name__)
 # the time `sent_at`, and the `message`, which is null if there is nothing that could be sent.
 _ATTEMPT = ["feed_id", "source_no", "element_no"]
 
-_ACKNOWLEDGED = f"origin {ORIGIN}, message_ts timestamp, message_value binary"
 _UNREADABLE = "document_id bigint, feed_id bigint, verdict string, log_date date"
 
+# What Spark's errors say when a job was stopped on purpose.
+_CANCELLATIONS = ("SPARK_JOB_CANCELLED", "SparkContext was shut down")
+
+
+class IncompletePublish(Exception):
+    """The topic refused some writes of a run. All its `attempts` have been logged nevertheless."""
+
+    def __init__(self, run_id: str, attempts: DataFrame, refused_writes: int) -> None:
+        super().__init__(f"{refused_writes} writes were refused; repeat run {run_id} to send them")
+        self.attempts = attempts
+
+
+class _Run(NamedTuple):
+    """What one publish came to."""
+
+    run_id: str
+    attempts: DataFrame
+    refused_writes: int
+
+    def completed(self) -> DataFrame:
+        if self.refused_writes:
+            raise IncompletePublish(*self)
+        return self.attempts
+
 
 @dataclass(frozen=True)
 class Producer:
@@ -47,34 +71,40 @@ class Producer:
 
     topic: Topic
     log: PublishLog
-    unreadable: PartitionedDataset
+    unreadable: FeedDays
     writes: int = 1
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, topic: Topic, writes: int = 1) -> Producer:
         """A producer that keeps its log and its report of unreadable documents in `folder`."""
-        unreadable = PartitionedDataset(
-            spark, f"{folder}/unreadable_documents", _UNREADABLE, ("log_date", "feed_id")
-        )
+        unreadable = FeedDays(spark, f"{folder}/unreadable_documents", _UNREADABLE, "log_date")
         return cls(topic, PublishLog(spark, f"{folder}/publish_log"), unreadable, writes)
 
     def publish_documents(self, documents: DataFrame, run_id: str | None = None) -> DataFrame:
         """Send the elements of source documents, starting the log of their feeds and days afresh.
 
-        Repeating a `run_id` resumes that run: a folder topic does not take its messages again.
+        Raises IncompletePublish at the end if a write was refused. Repeating the `run_id` resumes
+        the run: a folder topic takes only the writes that it does not have yet.
         """
-        elements = self._read(documents)
-        attempts = self._send(_outbox_of_elements(elements), run_id)
-        self.log.replace(attempts, also_clear=elements.where(F.col("element_no").isNull()))
-        return attempts
+        elements = _parsed_once(documents)
+        self.unreadable.clear(elements)
+        self._report_unreadable(elements)
+        run = self._send(_outbox_of_elements(elements), run_id)
+        # A resumed write keeps the time, and so the day, at which it was first sent.
+        touched = (rows.select("feed_id", "log_date") for rows in (elements, run.attempts))
+        self.log.replace(reduce(DataFrame.union, touched), run.attempts)
+        return run.completed()
 
     def rerun_day(self, documents: DataFrame, day: date, run_id: str | None = None) -> DataFrame:
         """Send the documents received on one day, replacing that day's log of every feed."""
         received = F.col("received_at")
         on_day = (received >= instant(day)) & (received < instant(day + timedelta(days=1)))
-        attempts = self._send(_outbox_of_elements(self._read(documents.where(on_day))), run_id)
-        self.log.replace_day(day, attempts)
-        return attempts
+        elements = _parsed_once(documents.where(on_day))
+        self.unreadable.clear(self.unreadable.read([day]))
+        self._report_unreadable(elements)
+        run = self._send(_outbox_of_elements(elements), run_id)
+        self.log.replace_day(day, run.attempts)
+        return run.completed()
 
     def publish_records(self, records: DataFrame) -> DataFrame:
         """Encode raw records as JSON and send each as of its `ingest_ts`, adding to the log."""
@@ -86,22 +116,20 @@ class Producer:
             F.col("ingest_ts").alias("sent_at"),
             encode_json_message(RAW_FIELDS).alias("message"),
         )
-        attempts = self._send(outbox)
+        attempts = self._send(outbox).attempts
         self.log.append(attempts)
         return attempts
 
-    def republish_failed(
-        self, log: DataFrame, documents: DataFrame, sent_at: datetime | None = None
-    ) -> DataFrame:
+    def republish_failed(self, documents: DataFrame, sent_at: datetime | None = None) -> DataFrame:
         """Send the newest source record of each id whose last attempt failed, adding to the log.
 
         Unlike the other methods it returns one row per such feed and id: its `failed_seq`, whether
         it was `resent`, and if so the `document_id`, `element_no` and `message`.
         """
-        overdue = materialize(last_attempt_failed(log), "failed-ids")
+        overdue = materialize(last_attempt_failed(self.log.read()), "failed-ids")
         found = lookup(overdue, _newest_records(documents), ["id"], "feed_id", "inner")
         outbox = found.withColumn("sent_at", instant(sent_at or datetime.now(UTC)))
-        attempts = self._send(materialize(outbox, "outbox"))
+        attempts = self._send(materialize(outbox, "outbox")).attempts
         self.log.append(attempts)
         resent = attempts.where(F.col("status") == SUCCESS).select(
             "feed_id", "id", F.col("source_no").alias("document_id"), "element_no", "message"
@@ -109,48 +137,45 @@ class Producer:
         outcomes = overdue.join(resent, ["feed_id", "id"], "left")
         return outcomes.withColumn("resent", F.col("message").isNotNull())
 
-    def _read(self, documents: DataFrame) -> DataFrame:
-        """Parse the documents once, and report those that cannot be read."""
-        elements = explode_elements(parse_documents(documents), ["id"]).drop("is_record")
-        elements = materialize(elements, "elements").withColumn("log_date", utc_day("received_at"))
+    def _report_unreadable(self, elements: DataFrame) -> None:
         unreadable = elements.where(F.col("verdict") != "ok")
         if count := unreadable.count():
-            self.unreadable.replace_touched(unreadable)
+            self.unreadable.append(unreadable)
             logger.warning("%d documents cannot be read; see %s", count, self.unreadable.path)
-        return elements
 
-    def _send(self, outbox: DataFrame, run_id: str | None = None) -> DataFrame:
+    def _send(self, outbox: DataFrame, run_id: str | None = None) -> _Run:
         """Send an outbox. An attempt succeeded exactly if the topic acknowledged its message."""
         run_id = run_id or uuid.uuid4().hex
         logger.info("publishing as run %s", run_id)
-        acknowledged = no_rows(outbox.sparkSession, _ACKNOWLEDGED)
-        for number, portion in enumerate(split_by_span(outbox, "sent_at", self.writes)):
-            acknowledged = acknowledged.unionByName(self._write(portion, f"{run_id}-{number}"))
-        sent = acknowledged.select(
-            "origin.*",
-            F.col("message_ts").alias("sent_at"),
-            F.col("message_value").cast("string").alias("message"),
-            F.lit(SUCCESS).alias("status"),
-        )
-        unsent = outbox.select(*_ATTEMPT, "id", "sent_at").join(sent, _ATTEMPT, "left_anti")
-        unsent = materialize(unsent, "unsent").withColumn("status", F.lit(FAILURE))
-        return _as_log_entries(sent.unionByName(unsent, allowMissingColumns=True))
-
-    def _write(self, outbox: DataFrame, write_id: str) -> DataFrame:
-        """One write to the topic. A failed one acknowledges nothing and stops nothing."""
-        messages = outbox.where(F.col("message").isNotNull()).select(
+        messages = outbox.select(
             F.struct(*_ATTEMPT, "id").alias("origin"),
             F.col("sent_at").alias("message_ts"),
             F.col("message").cast("binary").alias("message_value"),
         )
+        is_sendable = F.col("message_value").isNotNull()
+        outcomes, refused_writes = [_as_attempts(messages.where(~is_sendable), FAILURE)], 0
+        for number, portion in enumerate(split_by_span(messages, "message_ts", self.writes)):
+            portion = portion.where(is_sendable)
+            if not (delivery := self._write(portion, f"{run_id}-{number}")):
+                delivery = Delivery(acknowledged=portion.limit(0), refused=portion)
+                refused_writes += 1
+            outcomes += map(_as_attempts, delivery, (SUCCESS, FAILURE))
+        return _Run(run_id, _as_log_entries(reduce(DataFrame.union, outcomes)), refused_writes)
+
+    def _write(self, messages: DataFrame, write_id: str) -> Delivery | None:
+        """One write to the topic, or None if the topic refused it. Other errors are raised."""
         try:
             return self.topic.send(messages, write_id)
         except AnalysisException:
             # A missing connector or a wrong option is a mistake in the setup, not an outage.
             raise
-        except (Py4JJavaError, PySparkException, OSError):
+        except (Py4JJavaError, PySparkException, OSError) as error:
+            if any(sign in str(error) for sign in _CANCELLATIONS):
+                raise
+            # This raises again if it was the input that could not be read.
+            messages.write.format("noop").mode("append").save()
             logger.exception("write %s was refused; its attempts are logged as failed", write_id)
-            return no_rows(outbox.sparkSession, _ACKNOWLEDGED)
+            return None
 
 
 def last_attempt_failed(log: DataFrame) -> DataFrame:
@@ -170,6 +195,22 @@ def _newest_records(documents: DataFrame) -> DataFrame:
     return records.groupBy("id").agg(F.max(version).alias("newest")).select("id", "newest.*")
 
 
+def _parsed_once(documents: DataFrame) -> DataFrame:
+    """The elements of all documents, and one row for each document that has none."""
+    elements = explode_elements(parse_documents(documents), ["id"]).drop("is_record")
+    return materialize(elements, "elements").withColumn("log_date", utc_day("received_at"))
+
+
+def _as_attempts(messages: DataFrame, status: str) -> DataFrame:
+    sent = F.col("message_value") if status == SUCCESS else F.lit(None)
+    return messages.select(
+        "origin.*",
+        F.col("message_ts").alias("sent_at"),
+        sent.cast("string").alias("message"),
+        F.lit(status).alias("status"),
+    )
+
+
 def _outbox_of_elements(elements: DataFrame) -> DataFrame:
     attempted = elements.where(F.col("element_no").isNotNull())
     return attempted.withColumnsRenamed({"document_id": "source_no", "received_at": "sent_at"})

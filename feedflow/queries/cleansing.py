@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedflow.config import CLEANSE_EVERY, FRESH_WITHIN, PREVIEW_ROWS, STALE_AFTER
+from feedflow.functions.text import is_blank
 from feedflow.operators import cleanse
 from feedflow.plans import etl
+from feedflow.plans.gated_etl import GatedEtl
+from feedflow.plans.quarantine import QuarantineRelease
 from feedflow.schemas import CLEAN_FIELDS, RAW_FIELDS
 from feedflow.sources import records
 from feedflow.sources.daily import daily_dataset
 from feedflow.sources.tables import Tables
 from feedflow.storage.scratch import scratch_folder
 from feedflow.streaming.etl import IncrementalEtl
-from feedflow.streaming.replay import in_instalments
+from feedflow.streaming.replay import arrivals
 
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +55,51 @@ def etl_landing_to_daily(
     return daily.read()
 
 
-def stream_incremental_etl(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """The continuous cleansing job, replayed on the landed lines with restarts in between.
+def stream_incremental_etl(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, folder: str | None = None
+) -> DataFrame:
+    """The continuous cleansing job, which appends each landed line once.
 
-    Returns the daily dataset, which is the same as that of `etl_landing_to_daily`.
+    With a `folder` it takes the files that the table has gained since its last run there. Without
+    one it replays the table in `batches`, with restarts in between. Returns the daily dataset,
+    which is the same as that of `etl_landing_to_daily`.
     """
-    job = IncrementalEtl(spark, scratch_folder(spark, "etl"))
-    for streams in in_instalments([Tables(spark, data_dir).read("landing_lines")], batches):
+    job = IncrementalEtl(spark, folder or scratch_folder(spark, "etl"))
+    instalments = None if folder else batches
+    for streams in arrivals(Tables(spark, data_dir), ["landing_lines"], instalments):
         job.catch_up(*streams)
     return job.read()
 
 
+def etl_gated_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = None,
+    runs: int = 1,
+    every: int = CLEANSE_EVERY,
+    fresh_within: int = FRESH_WITHIN,
+    stale_after: int = STALE_AFTER,
+    folder: str | None = None,
+) -> DataFrame:
+    """Cleansing that holds back a feed's lines while its producer is about to send again.
+
+    It runs `runs` times, `every` so many seconds and last at `as_of`, by default now. Returns each
+    line with the time and publish age of its release, whether it was `previewed`, and its stored
+    record. A line that still waits has only `seq` and `feed_id`.
+    """
+    tables = Tables(spark, data_dir)
+    log, lines = tables.log(), tables.read("landing_lines")
+    job = GatedEtl(spark, folder or scratch_folder(spark, "gated-etl"), fresh_within, stale_after)
+    last_run = as_of or datetime.now(UTC)
+    for runs_left in reversed(range(runs)):
+        job.run(log, lines, last_run - timedelta(seconds=runs_left * every))
+
+    landed = lines.where(~is_blank("line")).select("seq", "feed_id")
+    released = landed.join(job.releases.read().drop("feed_id", "release_no"), "seq", "left")
+    return released.join(job.daily.read().drop("feed_id"), "seq", "left")
+
+
 def quarantine_bad_records(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
@@ -79,7 +119,26 @@ def quarantine_bad_records(
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def preview_batch(spark: SparkSession, data_dir: str, *, rows_shown: int = 20) -> DataFrame:
+def release_quarantined_records(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Recovery after a source sent ISO dates or padded values: rechecks the stored quarantine.
+
+    Records that now pass join their own day. Returns every line that was quarantined, either
+    `released` with its stored fields or with the `reasons` that remain. A new `folder` is first
+    filled as by `quarantine_bad_records`.
+    """
+    release = QuarantineRelease(spark, folder or scratch_folder(spark, "strict-etl"))
+    if not release.has_stores():
+        lines = Tables(spark, data_dir).read("landing_lines")
+        etl.cleanse_strictly(lines, release.daily, release.quarantine)
+    release.run()
+    return release.outcomes()
+
+
+def preview_batch(
+    spark: SparkSession, data_dir: str, *, rows_shown: int = PREVIEW_ROWS
+) -> DataFrame:
     """A glance at each landing file: its first records as cleansing would store them.
 
     `batch_records` says how many the file has in all.

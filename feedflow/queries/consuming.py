@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedflow.config import DEFAULT_TOPIC
-from feedflow.reports.offsets import offset_audit
+from feedflow.reports.offsets import hourly_lag, offset_audit
 from feedflow.sources.tables import Tables
 from feedflow.storage.scratch import scratch_folder
 from feedflow.streaming.consumer import Consumer, EnvelopeDecoder, ResendFilter, SliceMeter
@@ -88,3 +88,12 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     late if it is over 10 seconds older than one at a smaller offset.
     """
     return offset_audit(Tables(spark, data_dir).read("topic_messages"))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the consumer was behind in each topic partition, at the end of every active hour.
+
+    `offset_lag` counts offsets, holes included, and `waiting` real messages. A message is consumed
+    at its first fetch, or when it reached the broker if the consumer's clock says earlier.
+    """
+    return hourly_lag(Tables(spark, data_dir).read("topic_fetches"))

@@ -28,15 +28,18 @@ def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_daily_partition(
-    spark: SparkSession, data_dir: str, *, day: date = date(2024, 2, 29), folder: str | None = None
+    spark: SparkSession, data_dir: str, *, day: date, folder: str | None = None
 ) -> DataFrame:
     """The unparsed lines of one day's data files, with the name of each file.
 
-    Lines are first filed by day, and then only that day's folder is opened.
+    A new `folder` is first filled with the lines of all days. In one that has been filled, just
+    this day is brought up to date. Either way only this day's folder is read.
     """
     folder = folder or scratch_folder(spark, "daily")
     by_day = daily.line_folders(spark, f"{folder}/lines")
-    by_day.replace_touched(Tables(spark, data_dir).read("daily_lines"))
+    all_lines = Tables(spark, data_dir).read("daily_lines")
+    if not by_day.create(all_lines):
+        by_day.replace_day(day, all_lines)
     lines = daily.data_lines(by_day.read_day(day))
     return lines.withColumn("line", without_carriage_return("line")).drop("folder_date")
 
@@ -98,12 +101,7 @@ def repair_daily_files(
 
 
 def backfill_daily_dataset(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    first: date = date(2024, 2, 26),
-    last: date = date(2024, 3, 3),
-    folder: str | None = None,
+    spark: SparkSession, data_dir: str, *, first: date, last: date, folder: str | None = None
 ) -> DataFrame:
     """Replaces the days `first` to `last` of the daily dataset by freshly cleansed records.
 
@@ -116,7 +114,7 @@ def backfill_daily_dataset(
     dataset = daily.daily_dataset(spark, f"{folder}/daily", identity)
     if not dataset.exists():
         stored = tables.stored_records().withColumnRenamed("folder_date", "ingest_date")
-        dataset.append(stored.withColumn("origin", F.lit("stored")))
+        dataset.create(stored.withColumn("origin", F.lit("stored")))
     rebuilt = tables.records().withColumn("origin", F.lit("rebuilt"))
     maintenance.backfill_days(rebuilt, dataset, first, last)
     return dataset.read()

@@ -15,15 +15,9 @@ from feedflow.models.volume import evaluate_forecast, forecast_week
 from feedflow.sources.tables import Tables
 from feedflow.storage.scratch import materialize, scratch_folder
 
-_HELD_OUT_FROM = date(2024, 3, 4)
-
 
 def learn_missing_country(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    held_out_from: date = _HELD_OUT_FROM,
-    folder: str | None = None,
+    spark: SparkSession, data_dir: str, *, held_out_from: date, folder: str | None = None
 ) -> DataFrame:
     """A suggested country, with a confidence, for each record from `held_out_from` on.
 
@@ -41,11 +35,7 @@ def learn_missing_country(
 
 
 def learn_publish_failure_risk(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    held_out_from: date = _HELD_OUT_FROM,
-    folder: str | None = None,
+    spark: SparkSession, data_dir: str, *, held_out_from: date, folder: str | None = None
 ) -> DataFrame:
     """The chance of failure that each attempt from `held_out_from` on had beforehand.
 
@@ -61,7 +51,7 @@ def learn_publish_failure_risk(
 
 
 def forecast_hourly_volume(
-    spark: SparkSession, data_dir: str, *, start: date = _HELD_OUT_FROM, folder: str | None = None
+    spark: SparkSession, data_dir: str, *, start: date, folder: str | None = None
 ) -> DataFrame:
     """Each feed's expected records in the 168 hours from `start`, beside those that really came.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +11,14 @@ from feedflow.operators.cleanse import cleanse_records
 from feedflow.operators.profile import customer_profile
 from feedflow.operators.transfer import transfer_status
 from feedflow.plans.monitor import Monitor, report_figures, report_tallies, with_liveness
+from feedflow.sources.daily import extract_json_fields
 from feedflow.sources.publish_log import scan_publish_log
 from feedflow.sources.tables import Tables, raw_records
 from feedflow.storage.scratch import scratch_folder
+from feedflow.streaming.dashboard import DashboardSeries
 from feedflow.streaming.monitor import LiveMonitor
 from feedflow.streaming.publishing import LivenessTracker
-from feedflow.streaming.replay import in_instalments
-
-_AS_OF = datetime(2024, 3, 11, tzinfo=UTC)
+from feedflow.streaming.replay import arrivals
 
 
 def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,41 +63,67 @@ def monitor_snapshot(
 
 
 def feed_overview(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = _AS_OF, stale_after: int = STALE_AFTER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = None,
+    stale_after: int = STALE_AFTER,
 ) -> DataFrame:
-    """Sum up each feed's whole history in one row, with whether it is streaming at `as_of`."""
-    tables = Tables(spark, data_dir)
+    """Sum up each feed's whole history in one row, with whether it streams now or at `as_of`."""
+    tables, as_of = Tables(spark, data_dir), as_of or datetime.now(UTC)
     tallies = report_tallies(tables.log(), tables.cleansed_records(), tables.ledger(), ["feed_id"])
     return with_liveness(report_figures(tallies, ["feed_id"]), as_of, stale_after)
 
 
-def stream_monitor_metrics(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
-    """The live monitor, replayed over the log and the records in several batches.
+def stream_monitor_metrics(
+    spark: SparkSession, data_dir: str, *, batches: int = 3, folder: str | None = None
+) -> DataFrame:
+    """The live monitor: keeps the transfer status and profile of each feed and day current.
 
-    Returns the stored transfer status and profile per feed and day. Each batch rewrites just the
-    days that it touches.
+    With a `folder` it takes the files that the tables have gained since its last run there. Without
+    one it replays them in `batches`. Each batch rewrites just the days that it touches.
     """
-    tables = Tables(spark, data_dir)
-    monitor = LiveMonitor(spark, scratch_folder(spark, "live-monitor"))
-    arrivals = tables.read("customer_records").drop("first_name", "last_name", "email")
-    for lines, records in in_instalments([tables.read("publish_log"), arrivals], batches):
+    monitor = LiveMonitor(spark, folder or scratch_folder(spark, "live-monitor"))
+    names, instalments = ["publish_log", "customer_records"], None if folder else batches
+    for lines, records in arrivals(Tables(spark, data_dir), names, instalments):
         monitor.catch_up(scan_publish_log(lines), cleanse_records(raw_records(records)))
     return monitor.read()
 
 
+def stream_dashboard_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: date | None = None,
+    batches: int = 3,
+    folder: str | None = None,
+) -> DataFrame:
+    """The live dashboard: each feed's daily counts by `status` and `country`, and `processed` ids.
+
+    It follows the log, the daily folders and the ledger, any of which may be missing. `folder` and
+    `batches` are as for `stream_monitor_metrics`. Returns the stored series of one `day` or of all.
+    """
+    dashboard = DashboardSeries(spark, folder or scratch_folder(spark, "dashboard"))
+    tables, names = Tables(spark, data_dir), ["publish_log", "daily_lines", "processed_ledger"]
+    for log, daily, ledger in arrivals(tables, names, None if folder else batches, optional=True):
+        records = extract_json_fields(daily).withColumnRenamed("folder_date", "ingest_date")
+        dashboard.catch_up(scan_publish_log(log), records, ledger)
+    return dashboard.read(day)
+
+
 def stream_liveness(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = _AS_OF,
+    as_of: datetime | None = None,
     stale_after: int = STALE_AFTER,
     folder: str | None = None,
 ) -> DataFrame:
-    """Which feeds are up at `as_of`, judged by the age of the last attempt that each one logged.
+    """Which feeds are up now or at `as_of`, judged by the age of the last attempt that each logged.
 
     A feed is stale after more than `stale_after` seconds, or if none of its lines has a valid time.
     """
     # A feed whose log has only blank lines is still a feed to report on.
     log = scan_publish_log(Tables(spark, data_dir).stream("publish_log"), keep_blank=True)
     tracker = LivenessTracker(spark, folder or scratch_folder(spark, "liveness"))
-    return tracker.catch_up(log).liveness(as_of, stale_after)
+    return tracker.catch_up(log).liveness(as_of or datetime.now(UTC), stale_after)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from feedflow.plans.producer import Producer
 from feedflow.reports.intake import check_documents
 from feedflow.schemas import RAW_FIELDS
 from feedflow.sources import documents
+from feedflow.sources.publish_log import imported_seq
 from feedflow.sources.tables import Tables
 from feedflow.sources.topic import FolderTopic, TopicWithOutage
 from feedflow.storage.scratch import scratch_folder
@@ -55,16 +56,15 @@ def publish_source_documents(
 
 
 def rerun_publish_day(
-    spark: SparkSession, data_dir: str, *, day: date = date(2024, 3, 10), folder: str | None = None
+    spark: SparkSession, data_dir: str, *, day: date, folder: str | None = None
 ) -> DataFrame:
     """Restarts the producer for one day, and returns the lines of the whole log afterwards.
 
     That day ends up with just the attempts for its documents, for every feed, even if there are
     none. A new store is first filled with the existing log.
     """
-    tables, producer = Tables(spark, data_dir), _producer(spark, folder)
-    if not producer.log.exists():
-        producer.log.import_lines(tables.read("publish_log", optional=True))
+    tables = Tables(spark, data_dir)
+    producer = _producer_with_history(tables, folder)
     producer.rerun_day(tables.read("source_documents"), day)
     return producer.log.read().select("feed_id", "log_date", "line")
 
@@ -95,16 +95,23 @@ def publish_records_through_outage(
 
 
 def republish_failed_records(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sent_at: datetime | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Recovery for the ids whose most recent attempt was a failure.
 
-    The latest version of each in any feed's documents is sent and added to the log. Returns one row
-    per feed and id; `resent` is false where no document has the id.
+    The latest version of each in any feed's documents is sent at `sent_at`, by default now, and
+    added to the stored log, so a second run finds it settled. A new store is first filled with the
+    existing log. Returns one row per feed and id; `resent` is false where no document has the id,
+    and `failed_seq` is null for a failure that was logged here rather than in that table.
     """
-    tables, producer = Tables(spark, data_dir), _producer(spark, folder)
-    outcomes = producer.republish_failed(tables.log(), tables.read("source_documents"))
-    return outcomes.select(
+    tables = Tables(spark, data_dir)
+    producer = _producer_with_history(tables, folder)
+    outcomes = producer.republish_failed(tables.read("source_documents"), sent_at)
+    return outcomes.withColumn("failed_seq", imported_seq("failed_seq")).select(
         "feed_id", "id", "failed_seq", "resent", "document_id", "element_no", "message"
     )
 
@@ -115,7 +122,7 @@ def run_feed_end_to_end(
     """The whole pipeline, from documents through topic, landing and daily folders to the report.
 
     Returns the transfer counts and customer profile of each day, for all feeds together. After a
-    stop, the same `folder` and `run_id` resume the run.
+    stop or a refused write, the same `folder` and `run_id` resume the run.
     """
     settings = Settings(folder or scratch_folder(spark, "feed"), report_per_feed=False)
     report = Pipeline(spark, settings).run(Tables(spark, data_dir).read("source_documents"), run_id)
@@ -125,3 +132,9 @@ def run_feed_end_to_end(
 def _producer(spark: SparkSession, folder: str | None) -> Producer:
     folder = folder or scratch_folder(spark, "producer")
     return Producer.in_folder(spark, folder, FolderTopic(spark, f"{folder}/topics"))
+
+
+def _producer_with_history(tables: Tables, folder: str | None) -> Producer:
+    producer = _producer(tables.spark, folder)
+    producer.log.import_lines(tables.read("publish_log", optional=True))
+    return producer

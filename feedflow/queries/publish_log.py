@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedflow.config import FRESH_WITHIN, STALE_AFTER
@@ -43,15 +45,16 @@ def publish_age_gate(
     spark: SparkSession,
     data_dir: str,
     *,
+    as_of: datetime | None = None,
     fresh_within: int = FRESH_WITHIN,
     stale_after: int = STALE_AFTER,
 ) -> DataFrame:
-    """Whether each feed's producer was safely between sends when its day ended.
+    """Whether each feed's producer was safely between sends when its day ended, or at `as_of`.
 
     `gate_open` is false while the last publish is from `fresh_within` to `stale_after` seconds old,
     when the next one is due at any moment.
     """
-    return publishing.age_gate(Tables(spark, data_dir).log(), fresh_within, stale_after)
+    return publishing.age_gate(Tables(spark, data_dir).log(), fresh_within, stale_after, as_of)
 
 
 def publish_log_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

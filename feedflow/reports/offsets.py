@@ -1,12 +1,13 @@
-"""Audit of what consumers fetched from the topic."""
+"""What consumers fetched from the topic: whether it is complete, and how far they are behind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedflow.config import STALE_AFTER
-from feedflow.functions.columns import or_zero
+from feedflow.functions.columns import floor_div, or_zero
+from feedflow.functions.times import epoch_hour, hour_start
 from feedflow.operators.ordered import Blocks, max_before
 
 
@@ -35,3 +36,45 @@ def offset_audit(fetched: DataFrame, late_after: int = STALE_AFTER) -> DataFrame
         F.max(hole).alias("longest_hole"),
         F.count_if(is_late).alias("late_messages"),
     )
+
+
+def hourly_lag(fetches: DataFrame) -> DataFrame:
+    """Each partition's backlog at the end of every hour in which a message came or was consumed.
+
+    Messages are reduced to hours before anything is ordered, so the calendar bounds each window.
+    """
+    partition = ["topic", "partition_no"]
+    messages = fetches.groupBy(*partition, "offset_no").agg(
+        F.min("appended_at").alias("appended_at"),
+        F.greatest(F.min("appended_at"), F.min("fetched_at")).alias("consumed_at"),
+    )
+    consumed = F.col("is_consumed")
+    events = messages.withColumn("is_consumed", F.explode(F.lit([False, True])))
+    moment = F.when(consumed, F.col("consumed_at")).otherwise(F.col("appended_at"))
+    hours = events.groupBy(*partition, epoch_hour(moment).alias("hour")).agg(
+        F.count_if(~consumed).alias("appended"),
+        F.count_if(consumed).alias("consumed"),
+        F.max("offset_no").alias("newest"),
+        F.max(F.when(consumed, F.col("offset_no"))).alias("newest_consumed"),
+        F.min(F.when(consumed, F.col("appended_at"))).alias("waited_since"),
+    )
+
+    history = Window.partitionBy(*partition)
+    so_far = history.orderBy("hour")
+    still_to_come = history.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    newest, newest_consumed = (F.max(name).over(so_far) for name in ("newest", "newest_consumed"))
+    waiting = F.sum(F.col("appended") - F.col("consumed")).over(so_far)
+    # If any message waits, so does the first to be appended of all that are consumed later.
+    since = F.when(waiting > 0, F.min("waited_since").over(still_to_come))
+    waited = F.unix_micros(hour_start(F.col("hour") + 1)) - F.unix_micros(since)
+    return hours.select(
+        *partition,
+        hour_start("hour").alias("hour_start"),
+        "appended",
+        "consumed",
+        newest.alias("newest_offset"),
+        newest_consumed.alias("consumed_offset"),
+        (newest - newest_consumed).alias("offset_lag"),
+        waiting.alias("waiting"),
+        floor_div(waited, 1_000_000).alias("oldest_wait_seconds"),
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.config import FRESH_WITHIN, STALE_AFTER
 from feedflow.functions.log_lines import gate_open
-from feedflow.functions.times import elapsed_seconds, end_of_day, utc_day
+from feedflow.functions.times import elapsed_seconds, end_of_day, instant, utc_day
 from feedflow.operators.ordered import Blocks, last_before, max_before
 from feedflow.operators.skew import lookup
 from feedflow.operators.transfer import tally_attempts
@@ -27,11 +29,15 @@ def status_shares(log: DataFrame) -> DataFrame:
 
 
 def age_gate(
-    log: DataFrame, fresh_within: int = FRESH_WITHIN, stale_after: int = STALE_AFTER
+    log: DataFrame,
+    fresh_within: int = FRESH_WITHIN,
+    stale_after: int = STALE_AFTER,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """The age of each daily log's last publish at the end of its day, and the gate at that age."""
+    """The age of each daily log's last publish at `as_of` or its day's end, and the gate then."""
     latest = tally_attempts(log, ["feed_id", "log_date"])
-    age = elapsed_seconds("latest_published_at", end_of_day("log_date"))
+    moment = end_of_day("log_date") if as_of is None else instant(as_of)
+    age = elapsed_seconds("latest_published_at", moment)
     return latest.select(
         "feed_id",
         "log_date",
@@ -42,6 +48,26 @@ def age_gate(
     )
 
 
+def gates_at(
+    log: DataFrame,
+    as_of: datetime,
+    fresh_within: int = FRESH_WITHIN,
+    stale_after: int = STALE_AFTER,
+    also_for: DataFrame | None = None,
+) -> DataFrame:
+    """Each feed's `age_seconds` and `gate_open` at one moment, by its last publish until then.
+
+    A feed without one has no age and a shut gate. `also_for` names feeds that the log may lack.
+    """
+    if also_for is not None:
+        log = log.unionByName(also_for.select("feed_id"), allowMissingColumns=True)
+    moment = instant(as_of)
+    latest = F.max_by("published_at", F.when(F.col("published_at") <= moment, F.col("seq")))
+    ages = log.groupBy("feed_id").agg(elapsed_seconds(latest, moment).alias("age_seconds"))
+    is_open = gate_open("age_seconds", fresh_within, stale_after)
+    return ages.withColumn("gate_open", F.coalesce(is_open, F.lit(False)))
+
+
 def streaks_of_failures(log: DataFrame) -> DataFrame:
     """Each unbroken run of failed attempts of a feed, and whether a success ended it."""
     attempts = with_outcome(log).select(

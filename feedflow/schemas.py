@@ -14,6 +14,10 @@ TABLE_SCHEMAS = {
         "offset_no bigint, partition_no bigint, topic string, message_ts timestamp, "
         "timestamp_type int, message_key binary, message_value binary"
     ),
+    "topic_fetches": (
+        "seq bigint, topic string, partition_no bigint, offset_no bigint, appended_at timestamp, "
+        "fetched_at timestamp"
+    ),
     "landing_lines": (
         "seq bigint, feed_id bigint, landed_at timestamp, file_name string, line string"
     ),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from feedflow.functions.log_lines import without_id_prefix
 from feedflow.functions.text import field_at, is_blank, split_at_colons, without_carriage_return
 from feedflow.functions.times import parse_publish_stamp
 from feedflow.schemas import COMPOSITE_SEQ, FAILURE, SUCCESS
-from feedflow.storage.partitioned import PartitionedDataset
+from feedflow.storage.feed_days import FeedDays
 
 
 def scan_publish_log(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
@@ -51,8 +52,13 @@ def with_valid_time(log: DataFrame) -> DataFrame:
     return timed.where(F.col("published_at").isNotNull())
 
 
+def imported_seq(seq: str) -> Column:
+    """The `seq` that a stored attempt had before it was imported; null if it was logged here."""
+    return F.when(F.get(seq, 0).isNull(), F.get(seq, 1))
+
+
 class PublishLog:
-    """The stored log, with one folder per day and feed and its rows in the order of sending.
+    """The stored log, with one folder per day and its rows by feed and in the order of sending.
 
     A line is stored together with its parsed fields, so readers do not parse it again and an id
     that contains a colon cannot shift its status.
@@ -64,43 +70,29 @@ class PublishLog:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._dataset = PartitionedDataset(
-            spark, path, self.SCHEMA, ("log_date", "feed_id"), sort_by=("seq",)
-        )
+        self._dataset = FeedDays(spark, path, self.SCHEMA, "log_date", sort_by=("seq",))
 
-    def exists(self) -> bool:
-        """Whether anything has been logged here."""
-        return self._dataset.exists()
-
-    def read(self, day: date | None = None) -> DataFrame:
-        """The attempts of one day, or of all days."""
-        rows = self._dataset.read() if day is None else self._dataset.read_day(day)
-        return rows.where(F.col("line").isNotNull())
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The attempts of some days, or of all."""
+        return self._dataset.read(days)
 
     def read_stream(self) -> DataFrame:
-        """The attempts as they are logged. Those that a rerun clears before are skipped."""
-        return self._dataset.read_stream(ignoreMissingFiles="true").where(F.col("line").isNotNull())
+        """The attempts as they are logged, including those that a later publish clears."""
+        return self._dataset.read_stream()
 
     def import_lines(self, lines: DataFrame) -> None:
-        """Take over logs written elsewhere. Their lines precede all that is logged here."""
-        earlier = F.array(F.lit(None), F.col("seq"))
-        self.replace(
-            scan_publish_log(lines).withColumns(
-                {"seq": earlier, "line": without_carriage_return("line")}
-            )
-        )
+        """Begin a new log with lines written elsewhere, which precede all that is logged here."""
+        earlier = {"seq": F.array(F.lit(None), "seq"), "line": without_carriage_return("line")}
+        self._dataset.begin_with(scan_publish_log(lines).withColumns(earlier))
 
     def append(self, attempts: DataFrame) -> None:
         """Add attempts after those already logged."""
         self._dataset.append(attempts)
 
-    def replace(self, attempts: DataFrame, also_clear: DataFrame | None = None) -> None:
-        """Start afresh the log of each feed and day in `attempts` or in `also_clear`."""
-        if also_clear is not None:
-            # A folder is only replaced when a row is written to it; readers skip rows without line.
-            markers = also_clear.select("feed_id", "log_date").distinct()
-            attempts = attempts.unionByName(markers, allowMissingColumns=True)
-        self._dataset.replace_touched(attempts)
+    def replace(self, feed_days: DataFrame, attempts: DataFrame) -> None:
+        """Start afresh the log of each `feed_id` and `log_date` given, even without attempts."""
+        self._dataset.clear(feed_days)
+        self._dataset.append(attempts)
 
     def replace_day(self, day: date, attempts: DataFrame) -> None:
         """Start a whole day afresh, for all feeds, even if there are no attempts."""

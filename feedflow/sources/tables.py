@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedflow.config import DEFAULT_TOPIC
 from feedflow.functions.times import utc_day
 from feedflow.operators.cleanse import cleanse_records
+from feedflow.operators.slices import on_days
 from feedflow.schemas import TABLE_SCHEMAS
 from feedflow.session import no_rows
 from feedflow.sources.daily import extract_json_fields
@@ -28,6 +32,12 @@ def raw_records(customer_records: DataFrame) -> DataFrame:
     return named.withColumn("ingest_date", utc_day("ingest_ts"))
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The files at a path as they arrive, in batches of bounded size."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables `<folder>/<name>.parquet`, each a single file or a folder of files."""
@@ -45,15 +55,13 @@ class Tables:
             return no_rows(self.spark, TABLE_SCHEMAS[name])
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream of the files that it has and gains."""
+    def stream(self, name: str, optional: bool = False) -> DataFrame:
+        """A table as a stream of the files that it gains. An `optional` one may come later."""
         path = self.path(name)
-        if filesystem.is_file(self.spark, path):
-            # File streams take a folder or a pattern, so name the file by a pattern.
+        if optional or filesystem.is_file(self.spark, path):
+            # File streams take an existing folder or a pattern, so name the table by a pattern.
             path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
-        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        return parquet_stream(self.spark, path, TABLE_SCHEMAS[name])
 
     def records(self) -> DataFrame:
         """The delivered records, not cleansed."""
@@ -67,9 +75,10 @@ class Tables:
         """The parsed publish attempts."""
         return scan_publish_log(self.read("publish_log", optional))
 
-    def ledger(self) -> DataFrame:
-        """The ledger entries. Ledgers are always optional."""
-        return scan_processed_ledger(self.read("processed_ledger", optional=True))
+    def ledger(self, days: Collection[date] | None = None) -> DataFrame:
+        """The ledger entries of some days, or of all. Ledgers are always optional."""
+        lines = self.read("processed_ledger", optional=True)
+        return scan_processed_ledger(on_days(lines, "ledger_date", days))
 
     def stored_records(self, optional: bool = False) -> DataFrame:
         """The records in the daily folders, with their values as stored."""

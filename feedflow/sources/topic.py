@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +21,28 @@ ORIGIN = "struct<feed_id: bigint, source_no: bigint, element_no: int, id: string
 ENVELOPE = f"{TABLE_SCHEMAS['topic_messages']}, origin {ORIGIN}"
 
 _ORIGIN_HEADER = "origin"
+_TIME_HEADER = "sent_at_micros"
 _MESSAGE = ("origin", "message_ts", "message_value")
 
 # `monotonically_increasing_id` keeps a row's number within its task in this many low bits.
 _ROW_BITS = 33
 
 
+class Delivery(NamedTuple):
+    """The messages of one write, by whether the topic acknowledged them."""
+
+    acknowledged: DataFrame
+    refused: DataFrame
+
+
 class Topic(Protocol):
     """What producers and consumers need from a transport."""
 
-    def send(self, messages: DataFrame, write_id: str) -> DataFrame:
+    def send(self, messages: DataFrame, write_id: str) -> Delivery:
         """Write keyless messages, given as `origin`, `message_ts` and `message_value`.
 
-        Returns those that the topic acknowledged, and raises if the write as a whole failed.
-        A transport that can do so ignores a second write with the same `write_id`.
+        Raises if the write as a whole failed. A transport that can do so ignores a second write
+        with the same `write_id`.
         """
 
     def subscribe(self) -> DataFrame:
@@ -50,11 +58,11 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def send(self, messages: DataFrame, write_id: str) -> DataFrame:
+    def send(self, messages: DataFrame, write_id: str) -> Delivery:
         """Write the messages. The write only ends once the brokers have acknowledged them all."""
         options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", **self.options}
         to_kafka(messages).write.format("kafka").options(topic=self.name, **options).save()
-        return messages.select(*_MESSAGE)
+        return Delivery(messages, refused=messages.limit(0))
 
     def subscribe(self) -> DataFrame:
         """Read the topic from its earliest offsets, or from those in a query's checkpoint."""
@@ -81,7 +89,7 @@ class FolderTopic:
         """The folder that holds this topic's segments."""
         return f"{self.root}/{self.name}"
 
-    def send(self, messages: DataFrame, write_id: str) -> DataFrame:
+    def send(self, messages: DataFrame, write_id: str) -> Delivery:
         """Add a segment, unless `write_id` has one, and return what that segment holds."""
         if not re.fullmatch(r"[\w.-]+", write_id):
             raise ValueError(f"{write_id!r} cannot be part of a folder's name")
@@ -90,7 +98,8 @@ class FolderTopic:
         if segment is None:
             segment = f"segment-{len(segments):08d}-{write_id}"
             self._add_segment(segment, self._envelopes(messages, len(segments) << _ROW_BITS))
-        return self.spark.read.schema(ENVELOPE).parquet(f"{self.path}/{segment}").select(*_MESSAGE)
+        held = self.spark.read.schema(ENVELOPE).parquet(f"{self.path}/{segment}")
+        return Delivery(held.select(*_MESSAGE), refused=messages.limit(0))
 
     def subscribe(self) -> DataFrame:
         """Follow the finished segments."""
@@ -127,9 +136,11 @@ class TopicWithOutage:
     topic: Topic
     is_down: Callable[[Column], Column]
 
-    def send(self, messages: DataFrame, write_id: str) -> DataFrame:
-        """Pass on the messages sent while the topic is up; the others go unacknowledged."""
-        return self.topic.send(messages.where(~self.is_down(F.col("message_ts"))), write_id)
+    def send(self, messages: DataFrame, write_id: str) -> Delivery:
+        """Pass on the messages sent while the topic is up; refuse the others."""
+        is_down = self.is_down(F.col("message_ts"))
+        passed = self.topic.send(messages.where(~is_down), write_id)
+        return passed._replace(refused=passed.refused.unionByName(messages.where(is_down)))
 
     def subscribe(self) -> DataFrame:
         """Consumers are not affected."""
@@ -137,25 +148,39 @@ class TopicWithOutage:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages in the columns of Spark's Kafka sink, with their origin as a header."""
-    header = F.struct(
-        F.lit(_ORIGIN_HEADER).alias("key"), F.to_json("origin").cast("binary").alias("value")
+    """Messages in the columns of Spark's Kafka sink, with their origin and time as headers.
+
+    The sink cannot set Kafka's own timestamp, which would be the time of the write.
+    """
+    values = {_ORIGIN_HEADER: F.to_json("origin"), _TIME_HEADER: F.unix_micros("message_ts")}
+    headers = (
+        F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for key, value in values.items()
     )
-    return messages.select(F.col("message_value").alias("value"), F.array(header).alias("headers"))
+    payload = F.col("message_value").alias("value")
+    return messages.select(payload, F.array(*headers).alias("headers"))
 
 
 def from_kafka(fetched: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as envelopes. Other producers' messages have no origin."""
-    header = F.get(F.filter("headers", lambda header: header["key"] == _ORIGIN_HEADER), 0)
+    """Rows of Spark's Kafka source as envelopes.
+
+    Other producers' messages have no origin, and their time is that of Kafka.
+    """
+
+    def header(key: str) -> Column:
+        found = F.filter("headers", lambda each: each["key"] == key)
+        return F.get(found, 0)["value"].cast("string")
+
+    sent_at = F.timestamp_micros(header(_TIME_HEADER).try_cast("long"))
     return fetched.select(
         F.col("offset").alias("offset_no"),
         F.col("partition").cast("long").alias("partition_no"),
         "topic",
-        F.col("timestamp").alias("message_ts"),
-        F.col("timestampType").alias("timestamp_type"),
+        F.coalesce(sent_at, "timestamp").alias("message_ts"),
+        F.when(sent_at.isNull(), F.col("timestampType")).otherwise(0).alias("timestamp_type"),
         F.col("key").alias("message_key"),
         F.col("value").alias("message_value"),
-        F.from_json(header["value"].cast("string"), ORIGIN).alias("origin"),
+        F.from_json(header(_ORIGIN_HEADER), ORIGIN).alias("origin"),
     )
 
 

@@ -14,10 +14,9 @@ from feedflow.functions.times import utc_day
 from feedflow.session import cached
 from feedflow.sources.topic import ORIGIN, decode_envelope, utf8_text
 from feedflow.storage.partitioned import PartitionedDataset
-from feedflow.streaming.dedupe import first_sightings
+from feedflow.streaming.dedupe import POSITION, SeenKeys, SeenOffsets
 from feedflow.streaming.job import StreamJob, SummaryJob
 
-POSITION = ("partition_no", "offset_no")
 MESSAGE_IDENTITY = "partition_no bigint, offset_no bigint, message_ts timestamp"
 
 
@@ -25,33 +24,33 @@ class Consumer(StreamJob):
     """Lands every payload once, unparsed, and sets aside values that are not text.
 
     Both go through one sink, in folders of their own, so they are committed together.
+
+    Args:
+        refetches: Whether the input can hold a message more than once. A topic that Spark reads
+            under this job's checkpoint cannot, and then nothing is shuffled or remembered.
     """
 
     default_interval = CONSUME_EVERY
 
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, refetches: bool = True) -> None:
         super().__init__(spark, folder)
-        self.forget_after = forget_after
+        self.refetches = refetches
         schema = (
             f"{MESSAGE_IDENTITY}, origin {ORIGIN}, payload string, raw_value binary, outcome string"
         )
-        self._store = PartitionedDataset(spark, f"{folder}/messages", schema, ("outcome",))
+        self._store = PartitionedDataset(
+            spark, f"{folder}/messages", schema, ("outcome",), rebalance=False
+        )
+        self._seen = SeenOffsets(spark, f"{folder}/seen_offsets")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append each message that has not been fetched before."""
         if "origin" not in messages.columns:
             messages = messages.withColumn("origin", F.lit(None).cast(ORIGIN))
         needed = messages.select(*POSITION, "message_ts", "origin", "message_value")
-        fresh = first_sightings(needed, POSITION, self.forget_after)
-        outcome = F.when(F.isnotnull("payload"), "landed").when(F.isnull("message_value"), "null")
-        return self._store.append_stream(
-            fresh.withColumn("payload", utf8_text("message_value")).withColumns(
-                {
-                    "raw_value": F.when(F.isnull("payload"), F.col("message_value")),
-                    "outcome": outcome.otherwise("undecodable"),
-                }
-            )
-        )
+        if self.refetches:
+            return needed.writeStream.foreachBatch(self._land_unseen)
+        return self._store.append_stream(self._sorted_out(needed))
 
     def read(self) -> DataFrame:
         """The landed payloads."""
@@ -65,6 +64,21 @@ class Consumer(StreamJob):
         """The messages whose value was null or not UTF-8, with that `outcome` and their bytes."""
         return self._store.read().where(F.col("outcome") != "landed").drop("payload")
 
+    def _land_unseen(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._seen.unseen(batch)) as fresh:
+            self._store.append_once(self._sorted_out(fresh), batch_id)
+            self._seen.remember(fresh, batch_id)
+
+    @staticmethod
+    def _sorted_out(messages: DataFrame) -> DataFrame:
+        outcome = F.when(F.isnotnull("payload"), "landed").when(F.isnull("message_value"), "null")
+        return messages.withColumn("payload", utf8_text("message_value")).withColumns(
+            {
+                "raw_value": F.when(F.isnull("payload"), F.col("message_value")),
+                "outcome": outcome.otherwise("undecodable"),
+            }
+        )
+
     @staticmethod
     def _landed(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("outcome") == "landed").drop("raw_value", "outcome")
@@ -94,27 +108,31 @@ class ResendFilter(StreamJob):
 
     default_interval = CONSUME_EVERY
 
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.forget_after = forget_after
         schema = "message_date date, payload string, partition_no bigint, offset_no bigint"
-        self._store = PartitionedDataset(spark, f"{folder}/payloads", schema)
+        self._store = PartitionedDataset(spark, f"{folder}/payloads", schema, rebalance=False)
+        self._seen = SeenKeys(spark, f"{folder}/seen_payloads", "message_date date, digest binary")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """Append new payloads. The state remembers their SHA-256 and not their text."""
+        """Append new payloads. They are remembered by their SHA-256 and not by their text."""
         payloads = messages.where(F.is_valid_utf8(F.col("message_value").cast("string"))).select(
             utc_day("message_ts").alias("message_date"),
             F.col("message_value").cast("string").alias("payload"),
             F.unhex(F.sha2("message_value", 256)).alias("digest"),
             *POSITION,
         )
-        fresh = first_sightings(payloads, ["message_date", "digest"], self.forget_after)
-        return self._store.append_stream(fresh)
+        return payloads.writeStream.foreachBatch(self._pass_on)
 
     def read(self) -> DataFrame:
         """The payloads passed on so far."""
         return self._store.read()
 
+    def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._seen.unseen(batch)) as fresh:
+            self._store.append_once(fresh, batch_id)
+            self._seen.remember(fresh, batch_id)
+
 
 class SliceMeter(SummaryJob):
     """Measures the topic second by second, and hands each batch to an optional handler."""

@@ -1,44 +1,80 @@
-"""Dropping repeats from a stream."""
+"""What a stream has seen before, kept in tables rather than in streaming state.
 
-from __future__ import annotations
+State would have to hold every key for ever, or else drop late rows. A table can hold them at no
+cost to later batches, because each batch reads only the days or offsets that it touches.
+
+A job calls `remember` after all other writes of a batch. A replayed batch then either finds the
+same rows unseen as before, or has been written in full.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedflow.functions.columns import or_zero
+from feedflow.operators.slices import touched_by
+from feedflow.storage.merge_table import MergeTable, keep_all
+
+POSITION = ("partition_no", "offset_no")
+
+# A block is 2^6 offsets, one for each bit of a bigint. A span of 2^20 is what a scan can skip.
+_BLOCK_BITS, _SPAN_BITS = 6, 20
+_BLOCK = ["span", "partition_no", "block"]
+
+
+class SeenKeys:
+    """Keys, given as DDL, whose first column is a day. None of the columns may be null."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._keys = StructType.fromDDL(schema).names
+        self._table = MergeTable(spark, path, schema, keep_all, sort_by=self._keys[:1])
+
+    def unseen(self, batch: DataFrame, days: Column | None = None) -> DataFrame:
+        """One row of each key that no earlier batch had. `days` may say which days it touches."""
+        rows = batch.dropDuplicates(self._keys)
+        if not self._table.next_load():
+            return rows
+        days = touched_by(batch, self._keys[0]) if days is None else days
+        return rows.join(self._table.read().where(days), self._keys, "left_anti")
+
+    def remember(self, unseen: DataFrame, batch_id: int) -> None:
+        """Store the keys of a batch's unseen rows, unless the batch is a replay."""
+        self._table.load(unseen.select(*self._keys), batch_id)
 
 
-def first_sightings(
-    stream: DataFrame, keys: Sequence[str], forget_after: str | None = None
-) -> DataFrame:
-    """Pass on one row per key, across batches and restarts.
+class SeenOffsets:
+    """The offsets of each partition as a bitmap, which is exact whatever holes they have."""
 
-    Args:
-        forget_after: How long a key is remembered, such as `3 days`; for ever by default. It is
-            measured from a row's arrival, so it bounds the state without dropping late rows.
-    """
-    thinned = _without_nearby_copies(stream, list(keys))
-    if forget_after is None:
-        return thinned.dropDuplicates(list(keys))
-    timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", forget_after)
-    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_seen")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "span bigint, partition_no bigint, block bigint, bits bigint"
+        self._table = MergeTable(spark, path, schema, _unite_bits, sort_by=_BLOCK)
 
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """One row of each message that no earlier batch had."""
+        messages = batch.dropDuplicates(list(POSITION))
+        if not self._table.next_load():
+            return messages
+        known = self._table.read().where(touched_by(_located(batch), "span"))
+        joined = _located(messages).join(known.withColumnRenamed("bits", "known"), _BLOCK, "left")
+        return joined.where(or_zero("known").bitwiseAND(F.col("bits")) == 0).select(*batch.columns)
 
-def _without_nearby_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key in each Arrow batch of some thousand rows.
+    def remember(self, unseen: DataFrame, batch_id: int) -> None:
+        """Store the positions of a batch's unseen messages, unless the batch is a replay."""
+        self._table.load(_unite_bits(_located(unseen)), batch_id)
 
-    Streaming deduplication does not combine rows before its shuffle, so without this all copies
-    of a much repeated key would be sent to one task.
-    """
 
-    # Nested, so that it is shipped by value and executors need not have the package installed.
-    def thin(batches):
-        import numpy as np
-        import pyarrow as pa
+def _located(messages: DataFrame) -> DataFrame:
+    place = F.pmod("offset_no", F.lit(1 << _BLOCK_BITS)).cast("int")
+    return messages.withColumns(
+        {
+            "span": F.shiftright("offset_no", _SPAN_BITS),
+            "block": F.shiftright("offset_no", _BLOCK_BITS),
+            "bits": F.call_function("shiftleft", F.lit(1).cast("long"), place),
+        }
+    )
 
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema)
+def _unite_bits(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy(*_BLOCK).agg(F.bit_or("bits").alias("bits"))

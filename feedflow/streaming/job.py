@@ -8,20 +8,10 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedflow.config import MONITOR_EVERY
-from feedflow.session import changed_settings, default_settings, on_one_machine, shuffle_partitions
+from feedflow.config import MONITOR_EVERY, PREVIEW_ROWS
+from feedflow.session import changed_settings, on_one_machine, shuffle_partitions
 from feedflow.storage.merge_table import MergeTable
 
-# State lives on disk rather than on the heap, a batch uploads only its changes, and no lookups are
-# spent on counting keys.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and results lie together under one folder.
@@ -39,10 +29,6 @@ class StreamJob(ABC):
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as stored so far."""
-
     def start(self, *streams: DataFrame, every: int | None = None) -> StreamingQuery:
         """Keep running, with a batch every so many seconds whenever there is new input."""
         seconds = self.default_interval if every is None else every
@@ -54,16 +40,13 @@ class StreamJob(ABC):
         return self
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        partitions = {"spark.sql.shuffle.partitions": str(self._state_partitions())}
+        partitions = {"spark.sql.shuffle.partitions": str(self._batch_partitions())}
         # A query copies the session's settings as it starts.
-        with default_settings(self.spark, _STATE_STORE), changed_settings(self.spark, partitions):
+        with changed_settings(self.spark, partitions):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def _state_partitions(self) -> int:
-        """Each partition costs a commit per batch, so one machine gets no more than it has cores.
-
-        A cluster keeps its setting: it may grow, and state cannot be repartitioned later.
-        """
+    def _batch_partitions(self) -> int:
+        """Each partition can cost a file per batch, so one machine gets no more than its cores."""
         configured = shuffle_partitions(self.spark)
         cores = self.spark.sparkContext.defaultParallelism
         return min(configured, cores) if on_one_machine(self.spark) else configured
@@ -96,15 +79,25 @@ class SummaryJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch in. A batch that is replayed after a stop changes nothing."""
-        load_batch(self.table, self.summarise(batch), batch_id)
+        self.table.load(self.summarise(batch), batch_id)
 
     def read(self) -> DataFrame:
         """The merged summaries."""
         return self.table.read()
 
 
-def load_batch(table: MergeTable, rows: DataFrame, batch_id: int) -> None:
-    """Load a batch's rows into a table, unless the batch is a replay of one that it has."""
-    if not table.load(rows, batch_id):
-        # Any state that the stream keeps is only committed when the whole batch is read.
-        rows.write.format("noop").mode("append").save()
+class BatchPreview(StreamJob):
+    """Prints the schema and the first rows of each batch. It reads no more of them than that."""
+
+    def __init__(self, spark: SparkSession, folder: str, title: str) -> None:
+        super().__init__(spark, folder)
+        self.title = title
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Show each batch."""
+        return stream.writeStream.foreachBatch(self._show)
+
+    def _show(self, batch: DataFrame, batch_id: int) -> None:
+        print(f"{self.title}, batch {batch_id}")
+        batch.printSchema()
+        batch.show(PREVIEW_ROWS, truncate=80)

@@ -1,8 +1,8 @@
 """Daily reports that stay current while input arrives.
 
 A report is made of tallies that add up, so a batch only has to add its own. The one figure that
-does not add up, the exact number of distinct ids, is made to: the stream marks the first sighting
-of each id in its group, and those are counted. Earlier records are never read again.
+does not add up, the exact number of distinct ids, is made to: a batch counts just the ids that
+their group has not seen before. Earlier records are never read again.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from feedflow.functions.columns import or_zero
 from feedflow.functions.times import utc_day
@@ -24,36 +25,48 @@ from feedflow.session import cached
 from feedflow.sources.topic import topic_order, with_message_fields
 from feedflow.storage.merge_table import MergeTable
 from feedflow.storage.partitioned import PartitionedDataset
-from feedflow.streaming.consumer import MESSAGE_IDENTITY, POSITION
-from feedflow.streaming.dedupe import first_sightings
-from feedflow.streaming.job import StreamJob, load_batch
+from feedflow.streaming.consumer import MESSAGE_IDENTITY
+from feedflow.streaming.dedupe import POSITION, SeenKeys, SeenOffsets
+from feedflow.streaming.job import StreamJob
 
 
 class _LiveReport:
-    """Stored tallies per group and country, and the report made of them, by day."""
+    """Stored tallies per group and country, and the report made of them, by day.
+
+    A group is given as DDL, with its day first.
+    """
 
     def __init__(
         self,
         report: PartitionedDataset,
-        by: Sequence[str],
+        group: str,
         tally_schema: str,
         add_up: Sequence[Column],
         figures: Sequence[Column],
     ) -> None:
         self.report = report
-        self._by = by
+        self._by = StructType.fromDDL(group).names
         self._add_up = add_up
         self._figures = figures
+        spark, path = report.spark, report.path
+        self._ids = SeenKeys(spark, f"{path}_ids", f"{group}, id string")
         self._tallies = MergeTable(
-            report.spark, f"{report.path}_tallies", tally_schema, self._merge, report.partition_by
+            spark, f"{path}_tallies", f"{group}, {tally_schema}", self._merge, report.partition_by
         )
 
     def add(self, shares: DataFrame, batch_id: int) -> None:
-        """Add a batch to the tallies, once, and rewrite the report of the days that it touches."""
-        (day,) = self.report.partition_by
-        with cached(self._merge(shares)) as added:
-            load_batch(self._tallies, added, batch_id)
-            touched = self._tallies.read().where(touched_by(added, day))
+        """Add a batch to the tallies, once, and rewrite the report of the days that it touches.
+
+        The share of a record comes with its `id`.
+        """
+        with cached(shares):
+            days = touched_by(shares, self._by[0])
+            ids = shares.where(F.isnotnull("id")).select(*self._by, "id")
+            with cached(self._ids.unseen(ids, days)) as new_ids:
+                firsts = new_ids.withColumn("distinct_ids", F.lit(1))
+                self._tallies.load(self._merge(_stacked(shares, firsts)), batch_id)
+                self._ids.remember(new_ids, batch_id)
+        touched = self._tallies.read().where(days)
         self.report.replace_touched(touched.groupBy(*self._by).agg(*self._figures))
 
     def _merge(self, shares: DataFrame) -> DataFrame:
@@ -65,21 +78,14 @@ class LiveMonitor(StreamJob):
 
     _BY = ("feed_id", "report_date")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        seq_type: str = "bigint",
-        forget_after: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, seq_type: str = "bigint") -> None:
         super().__init__(spark, folder)
-        self.forget_after = forget_after
         key = "feed_id bigint, report_date date"
         columns = f"{key}, {transfer.TRANSFER_SCHEMA}, {profile.PROFILE_SCHEMA}"
         self._live = _LiveReport(
             PartitionedDataset(spark, f"{folder}/report", columns, ("report_date",)),
-            self._BY,
-            f"{key}, {transfer.tally_schema(seq_type)}, {profile.tally_schema(seq_type)}",
+            "report_date date, feed_id bigint",
+            f"{transfer.tally_schema(seq_type)}, {profile.tally_schema(seq_type)}",
             add_up=[*transfer.added_tallies(), *profile.added_tallies()],
             figures=[*transfer.transfer_figures(), *profile.profile_figures()],
         )
@@ -90,8 +96,7 @@ class LiveMonitor(StreamJob):
         records = records.withColumnRenamed("ingest_date", "report_date")
         shares = _stacked(
             log.select(*self._BY, *transfer.attempt_share()),
-            records.select(*self._BY, *profile.record_share()),
-            _new_ids(records, self._BY, self.forget_after),
+            records.select(*self._BY, "id", *profile.record_share()),
         )
         return shares.writeStream.foreachBatch(self._live.add)
 
@@ -104,35 +109,30 @@ class TopicProfiler(StreamJob):
     """Goes straight from the topic to the daily dataset and a live daily profile.
 
     Attributes:
-        daily: The cleansed records, by day and batch.
+        daily: The cleansed records, by day.
         rejected: The messages that are no records, with their offsets and bytes.
     """
 
     _BY = ("message_date",)
 
-    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.forget_after = forget_after
-        # Each batch writes folders of its own, so a replay replaces its rows and repeats none.
-        identity = f"{MESSAGE_IDENTITY}, message_date date, batch bigint"
+        identity = f"{MESSAGE_IDENTITY}, message_date date"
         self.daily = PartitionedDataset(
-            spark,
-            f"{folder}/daily",
-            f"{identity}, {CLEAN_RECORD}",
-            ("message_date", "batch"),
-            format="json",
+            spark, f"{folder}/daily", f"{identity}, {CLEAN_RECORD}", self._BY, format="json"
         )
         self.rejected = PartitionedDataset(
-            spark, f"{folder}/rejected", f"{identity}, message_value binary", ("batch",)
+            spark, f"{folder}/rejected", f"{identity}, message_value binary"
         )
+        self._seen = SeenOffsets(spark, f"{folder}/seen_offsets")
         key = "message_date date, rejected bigint"
         rejected = or_zero(F.sum("rejected")).alias("rejected")
         self._live = _LiveReport(
             PartitionedDataset(
                 spark, f"{folder}/profile", f"{key}, {profile.PROFILE_SCHEMA}", self._BY
             ),
-            self._BY,
-            f"{key}, {profile.tally_schema(COMPOSITE_SEQ)}",
+            "message_date date",
+            f"rejected bigint, {profile.tally_schema(COMPOSITE_SEQ)}",
             add_up=[rejected, *profile.added_tallies()],
             figures=[rejected, *profile.profile_figures()],
         )
@@ -142,42 +142,27 @@ class TopicProfiler(StreamJob):
         dated = messages.select(
             *POSITION, "message_ts", "message_value", utc_day("message_ts").alias("message_date")
         )
-        events = _stacked(
-            first_sightings(dated, POSITION, self.forget_after),
-            _new_ids(with_message_fields(dated, ["id"]), self._BY, self.forget_after),
-        )
-        return events.writeStream.foreachBatch(self._store)
+        return dated.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         """One row per day."""
         return self._live.report.read()
 
-    def _store(self, events: DataFrame, batch_id: int) -> None:
-        parsed = cleanse_records(with_message_fields(events)).withColumns(
-            {
-                "message_value": F.when(~F.col("readable"), F.col("message_value")),
-                "batch": F.lit(batch_id),
-            }
+    def _store(self, messages: DataFrame, batch_id: int) -> None:
+        parsed = cleanse_records(with_message_fields(self._seen.unseen(messages))).withColumn(
+            "message_value", F.when(~F.col("readable"), F.col("message_value"))
         )
         with cached(parsed):
-            records = parsed.where("readable")
-            rejected = parsed.where(~F.col("readable") & F.isnull("distinct_ids"))
+            records = parsed.where("readable").withColumn("seq", topic_order())
+            rejected = parsed.where(~F.col("readable"))
             shares = _stacked(
-                records.withColumn("seq", topic_order()).select(*self._BY, *profile.record_share()),
+                records.select(*self._BY, "id", *profile.record_share()),
                 rejected.select(*self._BY, F.lit(1).alias("rejected")),
-                parsed.where(F.isnotnull("distinct_ids")).select(*self._BY, "distinct_ids"),
             )
-            self.daily.replace_touched(records)
-            self.rejected.replace_touched(rejected)
+            self.daily.append_once(records, batch_id)
+            self.rejected.append_once(rejected, batch_id)
             self._live.add(shares, batch_id)
-
-
-def _new_ids(records: DataFrame, by: Sequence[str], forget_after: str | None) -> DataFrame:
-    """A share of 1 in `distinct_ids` for the first sighting of each id in its group."""
-    ids = records.where(F.isnotnull("id")).select(*by, "id")
-    return first_sightings(ids, ids.columns, forget_after).select(
-        *by, F.lit(1).alias("distinct_ids")
-    )
+            self._seen.remember(parsed, batch_id)
 
 
 def _stacked(*parts: DataFrame) -> DataFrame:

@@ -3,26 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedflow.operators.slices import split_by_span
+from feedflow.operators.slices import span_cuts
+from feedflow.sources.tables import Tables, parquet_stream
+from feedflow.storage import filesystem
 from feedflow.storage.scratch import scratch_folder
 
 
-def in_instalments(tables: Sequence[DataFrame], count: int = 3) -> Iterator[list[DataFrame]]:
-    """Let tables arrive in order of `seq`, yielding one stream per table after each instalment.
+def arrivals(
+    tables: Tables, names: Sequence[str], instalments: int | None, optional: bool = False
+) -> Iterator[list[DataFrame]]:
+    """One stream per table, for each time that a job is to catch up on them.
 
-    A job that catches up on the streams each time goes through the stops and restarts of a
-    schedule, which shows how it would have behaved on this history.
+    Without a number of instalments that is once, on the tables where they lie, which a job can
+    resume whenever they have gained files. With one, copies of the tables arrive in order of `seq`,
+    so that the job goes through the stops and restarts of a schedule.
     """
-    inboxes = [scratch_folder(table.sparkSession, "inbox") for table in tables]
-    for portions in zip_longest(*(split_by_span(table, "seq", count) for table in tables)):
-        for portion, inbox in zip(portions, inboxes):
-            if portion is not None:
-                portion.write.mode("append").parquet(inbox)
-        yield [
-            table.sparkSession.readStream.schema(table.schema).parquet(inbox)
-            for table, inbox in zip(tables, inboxes)
-        ]
+    if instalments is None:
+        yield [tables.stream(name, optional) for name in names]
+        return
+    spark = tables.spark
+    folder = scratch_folder(spark, "replay")
+    streams = []
+    for name in names:
+        table = tables.read(name, optional)
+        passed = ((F.col("seq") >= cut).cast("int") for cut in span_cuts(table, "seq", instalments))
+        cut = table.withColumn("instalment", sum(passed, F.lit(0)))
+        cut.write.partitionBy("instalment").parquet(f"{folder}/{name}")
+        streams.append(parquet_stream(spark, f"{folder}/{name}/arrived-*", table.schema))
+    for number in range(instalments):
+        for waiting in filesystem.matching(spark, folder, f"*/instalment={number}"):
+            name = waiting.partition("/")[0]
+            filesystem.rename(spark, f"{folder}/{waiting}", f"{folder}/{name}/arrived-{number}")
+        yield streams

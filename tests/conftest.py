@@ -47,6 +47,20 @@ def setting(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every DataFrame that is written during a test, in streams too."""
+    plans, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def recording_writer(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(recording_writer))
+    return plans
+
+
 @pytest.fixture
 def dense_sampling(setting):
     """Make small groups count as hot, so that they are cut into blocks and salted."""

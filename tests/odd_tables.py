@@ -5,6 +5,7 @@ All names, emails and corrupted lines here are made up for the tests.
 
 import json
 import random
+from datetime import timedelta
 
 from tests.support import DAY, at
 
@@ -46,6 +47,7 @@ def build(seed=1):
             for seq in _sequence(chance, 200)
         ],
         "daily_lines": _daily_lines(chance),
+        "topic_fetches": _topic_fetches(chance),
     }
 
 
@@ -196,3 +198,13 @@ def _topic_messages(chance):
     rows += [rows[0]] * 100
     chance.shuffle(rows)
     return rows
+
+
+def _topic_fetches(chance):
+    rows = []
+    for seq in _sequence(chance, 300):
+        place = chance.choice([("customer_feed", 0)] * 4 + [("customer_feed", 5), ("x", 0)])
+        appended = _moment(chance)
+        fetched = appended + timedelta(seconds=chance.choice([-90, 0, 1, 30, 4_000, 2 * DAY]))
+        rows.append((seq, *place, chance.randrange(200), appended, fetched.replace(microsecond=0)))
+    return rows

@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from feedflow import examples
+from feedflow.queries import catalog
 from feedflow.schemas import TABLE_SCHEMAS
 from feedflow.sources.publish_log import scan_publish_log
 from feedflow.sources.tables import raw_records
@@ -16,6 +18,9 @@ from feedflow.sources.tables import raw_records
 DAY_1, DAY_2, DAY_3 = (date(2024, 3, day) for day in (1, 2, 3))
 DAY = 86_400
 
+# Every query, as its worked example where it needs a date.
+QUERIES = {name: getattr(examples, name, query) for name, query in catalog().items()}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

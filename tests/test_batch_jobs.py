@@ -10,12 +10,15 @@ import pytest
 
 from feedflow.plans import etl, maintenance
 from feedflow.plans.current_customers import CurrentCustomers
+from feedflow.plans.gated_etl import GatedEtl
 from feedflow.plans.monitor import Monitor
+from feedflow.plans.quarantine import QuarantineRelease
 from feedflow.plans.repair import DailyRepair
 from feedflow.queries.daily_folders import compact_daily_files, scan_daily_partition
 from feedflow.queries.monitoring import monitor_snapshot
 from feedflow.schemas import CLEAN_FIELDS
 from feedflow.sources.daily import daily_dataset
+from feedflow.storage.partitioned import PartitionedDataset
 from tests.support import (
     DAY,
     DAY_1,
@@ -65,6 +68,54 @@ def test_a_corrected_line_leaves_the_quarantine(spark, tmp_path):
     assert rows_of(quarantine.read()) == []
 
 
+@pytest.fixture
+def stop_before_appending(monkeypatch):
+    """Make jobs stop just before they append a batch, until the patch is undone."""
+
+    def stop(*_):
+        raise OSError("made-up stop")
+
+    monkeypatch.setattr(PartitionedDataset, "append_once", stop)
+    return monkeypatch
+
+
+def test_a_stopped_release_from_quarantine_loses_no_line(spark, tmp_path, stop_before_appending):
+    padded = json.dumps({"id": 8, "date": "\t2020-02-29", "ip_address": "10.1.2.3\n"})
+    partly = json.dumps({"date": "2020-02-29", "ip_address": "10.1.2.3"})
+    release = QuarantineRelease(spark, str(tmp_path))
+    etl.cleanse_strictly(landed(spark, VALID, padded, partly), release.daily, release.quarantine)
+    with pytest.raises(OSError, match="made-up stop"):
+        release.run()
+    stop_before_appending.undo()
+    for _ in range(2):
+        QuarantineRelease(spark, str(tmp_path)).run()
+    assert rows_of(release.daily.read(), "seq", "date") == [(0, "2021-11-04"), (1, "2020-02-29")]
+    assert rows_of(release.quarantine.read(), "seq", "reasons", "line") == [(2, "no_id", partly)]
+
+
+def test_gated_runs_hold_lines_from_two_to_ten_seconds_after_a_send(
+    spark, tmp_path, stop_before_appending, caplog
+):
+    sends = [attempt(age, 100 - age, feed_id=age) for age in (1, 2, 10, 11)]
+    log = log_frame(spark, [*sends, attempt(50, 500, feed_id=11)])
+    rows = [(feed, feed, at(0), "a", VALID) for feed in (1, 2, 10, 11, 99)]
+    rows += [(100 + n, 11, at(101), "b", VALID) for n in range(21)]
+    lines, job = frame(spark, "landing_lines", rows), GatedEtl(spark, str(tmp_path))
+    with pytest.raises(OSError, match="made-up stop"):
+        job.run(log, lines, at(100))
+    stop_before_appending.undo()
+    caplog.clear()
+    with caplog.at_level("INFO", logger="feedflow"):
+        job.run(log, lines, at(101))
+
+    released = [(1, at(100), 1, True), (10, at(101), 11, True), (11, at(100), 11, True)]
+    released += [(100 + n, at(101), 12, n < 20) for n in range(21)]
+    assert rows_of(job.releases.read(), "seq", "run_at", "age_seconds", "previewed") == released
+    assert rows_of(job.daily.read(), "seq") == [row[:1] for row in released]
+    assert (99, at(101), None, False) in rows_of(job.gates.read())
+    assert "ip_address: string" in caplog.text and caplog.text.count('"country":"Peru"') == 23
+
+
 def test_the_preview_shows_its_schema(spark, caplog):
     with caplog.at_level("INFO", logger="feedflow"):
         etl.preview_batches(landed(spark, VALID))
@@ -106,6 +157,14 @@ def test_one_days_scan_opens_no_other_folder(spark, odd_folder):
     assert files and all(f"folder_date={DAY_1}" in file for file in files)
 
 
+def test_a_scan_of_a_filled_folder_rewrites_no_other_day(spark, odd_folder, tmp_path):
+    scan_daily_partition(spark, odd_folder, day=DAY_1, folder=str(tmp_path))
+    written = data_files(tmp_path)
+    others = {file: time for file, time in written.items() if str(DAY_2) not in str(file)}
+    assert scan_daily_partition(spark, odd_folder, day=DAY_2, folder=str(tmp_path)).count() > 0
+    assert others and others.items() < data_files(tmp_path).items()
+
+
 def test_repair_sets_broken_lines_aside_and_is_stable(spark, tmp_path):
     repair = DailyRepair(spark, str(tmp_path))
     broken = [f"{VALID} oops {VALID}", "]"]

@@ -4,13 +4,28 @@ import json
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedflow.cli import main
 from feedflow.config import Settings
 from feedflow.pipeline import Pipeline
+from feedflow.plans.producer import IncompletePublish
 from feedflow.queries import catalog
+from feedflow.queries.producing import run_feed_end_to_end
 from feedflow.sources.text_files import read_lines
-from tests.support import DAY, DAY_1, DAY_2, at, frame, log_line, lose_last_commit, rows_of
+from feedflow.sources.topic import FolderTopic
+from tests.support import (
+    DAY,
+    DAY_1,
+    DAY_2,
+    at,
+    data_files,
+    frame,
+    log_line,
+    lose_last_commit,
+    rows_of,
+    write_tables,
+)
 
 # Made-up customers.
 CUSTOMERS = [
@@ -19,6 +34,7 @@ CUSTOMERS = [
     "deleted",
 ]
 FIGURES = ("report_date", "succeeded", "failed", "records", "distinct_ids", "most_frequent_country")
+AT_ONCE = {"consume_every": 0, "cleanse_every": 0, "monitor_every": 0}
 
 
 def documents(spark, number=1, seconds=0):
@@ -37,8 +53,65 @@ def test_a_stop_between_any_two_stages_changes_nothing(spark, tmp_path):
     report = restarted().run(documents(spark), run_id="first")
     assert rows_of(report, *FIGURES) == [(DAY_1, 2, 1, 2, 2, "Togo")]
 
+    first_day = data_files(tmp_path / "monitor")
     report = restarted().run(documents(spark, 2, DAY), run_id="second")
     assert rows_of(report, *FIGURES) == [(day, 2, 1, 2, 2, "Togo") for day in (DAY_1, DAY_2)]
+    assert first_day.items() < data_files(tmp_path / "monitor").items()
+
+
+@pytest.fixture
+def failing_topic(monkeypatch):
+    """Make a task of each write to a folder topic fail, until the patch is undone."""
+    envelopes = FolderTopic._envelopes
+
+    def failing(*arguments):
+        return envelopes(*arguments).withColumn("topic", F.raise_error("made up").cast("string"))
+
+    monkeypatch.setattr(FolderTopic, "_envelopes", failing)
+    return monkeypatch
+
+
+def test_a_run_whose_write_failed_delivers_everything_when_resumed(spark, tmp_path, failing_topic):
+    tables = write_tables(tmp_path, source_documents=[(1, 1, at(0), json.dumps(CUSTOMERS))])
+    with pytest.raises(IncompletePublish):
+        run_feed_end_to_end(spark, tables, folder=f"{tmp_path}/feed")
+    failing_topic.undo()
+    report = run_feed_end_to_end(spark, tables, folder=f"{tmp_path}/feed")
+    assert rows_of(report, *FIGURES) == [(DAY_1, 2, 1, 2, 2, "Togo")]
+
+
+def test_a_refused_publish_ends_the_command_with_an_error(spark, tmp_path, failing_topic):
+    (tmp_path / "customers.txt").write_text(json.dumps(CUSTOMERS))
+    (tmp_path / "feed.toml").write_text(f'root = "{tmp_path}/feed"')
+    with pytest.raises(SystemExit, match="1"):
+        main(["publish", f"{tmp_path}/customers.txt", "--config", f"{tmp_path}/feed.toml"], spark)
+
+
+def test_live_series_equal_the_monitors_after_a_restart_and_a_late_ledger(spark, tmp_path):
+    tables = f"{tmp_path}/tables"
+    pipeline = Pipeline(spark, Settings(str(tmp_path), ledger_tables=tables, **AT_ONCE))
+
+    def follow_for_a_while():
+        queries = pipeline.follow()
+        try:
+            for query in queries:
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+
+    pipeline.producer.publish_documents(documents(spark))
+    follow_for_a_while()
+    pipeline.producer.publish_documents(documents(spark, 2, DAY))
+    lines = [(seq, 1, DAY_1, "ids.dat", line) for seq, line in enumerate(["ID", "1"])]
+    frame(spark, "processed_ledger", lines).write.parquet(f"{tables}/processed_ledger.parquet")
+    follow_for_a_while()
+
+    assert rows_of(pipeline.report(), "report_date", "processed") == [(DAY_1, 1), (DAY_2, 0)]
+    assert rows_of(pipeline.live_report(), "report_date", "processed") == [(DAY_1, 1), (DAY_2, 0)]
+    assert rows_of(pipeline.series(live=True)) == rows_of(pipeline.series())
+    assert len(rows_of(pipeline.series(DAY_1, live=True))) == 5
 
 
 def test_running_stages_pick_up_what_is_published_later(spark, tmp_path):
@@ -63,14 +136,19 @@ def test_commands_take_a_file_to_a_report_and_an_export(spark, tmp_path, capsys)
     config.write_text(f'root = "{tmp_path}/feed"\nstale_after = 60\n')
     for command in (
         ["publish", str(source), "--at", "2024-03-01T01:00:00+01:00"],
-        ["consume"],
-        ["cleanse"],
+        ["gate", "--as-of", "2024-03-01T00:01:01"],
+        ["consume", "--preview"],
+        ["cleanse", "--preview"],
         ["monitor", "--day", str(DAY_1), "--as-of", "2024-03-01T00:01:00"],
+        ["series", "--day", str(DAY_1)],
         ["export", "--day", str(DAY_1)],
     ):
         main([*command, "--config", str(config)], spark)
 
-    assert "|Streaming Now|" in capsys.readouterr().out
+    shown = capsys.readouterr().out.replace(" ", "")
+    gate, landed, cleansed = "|1|61|true|", '|{"id":2,"country":"peru"', "|Togo|2021-11-04|"
+    for expected in (gate, landed, cleansed, "|StreamingNow|", "|status|SUCCESS|2|"):
+        assert expected in shown
     (export,) = (tmp_path / "feed" / "export").rglob("part-*")
     first, _ = sorted(map(json.loads, export.read_text().splitlines()), key=lambda row: row["id"])
     assert first == {
@@ -116,6 +194,12 @@ def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, setting, tm
     assert [int(line) for _, line in lines] == list(range(3_000))
 
 
+def test_a_job_that_overwrites_must_be_told_its_day(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "rerun_publish_day", "--tables", str(tmp_path)])
+    assert "needs --set day=" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listing = capsys.readouterr().out.splitlines()

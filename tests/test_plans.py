@@ -4,9 +4,7 @@ import re
 
 import pytest
 
-from feedflow.queries import catalog
-
-QUERIES = catalog()
+from tests.support import QUERIES
 
 
 @pytest.fixture
@@ -45,6 +43,26 @@ def test_the_table_is_scanned_once(executed_plan, name):
     assert executed_plan(name).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "consume_topic_to_landing",
+        "customer_identity_clusters",
+        "stream_drop_resent_messages",
+        "stream_monitor_metrics",
+        "stream_topic_to_profile",
+    ],
+)
+def test_no_write_runs_python_or_a_single_task(spark, odd_folder, written_plans, name):
+    QUERIES[name](spark, odd_folder)
+    assert written_plans and not re.search("Python|Pandas|Arrow|Coalesce 1", "".join(written_plans))
+
+
+def test_an_attempts_status_needs_no_join(spark, odd_folder, written_plans):
+    QUERIES["publish_source_documents"](spark, odd_folder)
+    assert written_plans and "Join" not in "".join(written_plans)
+
+
 def test_only_needed_columns_are_read(executed_plan):
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan("country_histogram"))
     assert re.findall(r"(\w+)#", columns) == ["seq", "ingest_ts", "country"]

@@ -6,10 +6,11 @@ All customers and all broken input here are made up for the tests.
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from feedflow.plans.producer import Producer
+from feedflow.plans.producer import IncompletePublish, Producer
+from feedflow.queries.producing import republish_failed_records
 from feedflow.reports.publishing import streaks_of_failures
 from feedflow.sources.topic import ENVELOPE, FolderTopic, from_kafka, to_kafka
 from tests.support import (
@@ -20,11 +21,11 @@ from tests.support import (
     attempt,
     data_files,
     frame,
-    log_frame,
     log_line,
     record,
     records_frame,
     rows_of,
+    write_tables,
 )
 
 
@@ -103,7 +104,8 @@ def test_a_rerun_with_nothing_to_send_empties_its_day(spark, tmp_path, producer)
     for _ in range(2):
         producer.rerun_day(frame(spark, "source_documents", [(1, 1, at(DAY), "[{}]")]), DAY_1)
         assert rows_of(producer.log.read(), "line") == [(log_line(7, "SUCCESS", DAY),)]
-    assert data_files(tmp_path / "publish_log") == other_day
+    assert data_files(tmp_path / "publish_log" / f"log_date={DAY_2}") == other_day
+    assert spark.read.parquet(f"{tmp_path}/publish_log").count() == 1
 
 
 def test_a_refused_write_fails_its_own_records_and_later_ones_go_out(spark, tmp_path, topic):
@@ -127,20 +129,68 @@ def test_a_wrong_setup_is_not_logged_as_an_outage(spark, tmp_path, topic):
     assert logged(producer) == []
 
 
-def test_republishing_adds_to_the_log_and_settles_the_failure(spark, producer, topic):
+def test_republishing_adds_to_the_log_and_settles_the_failure(spark, tmp_path):
     lines = [attempt(1, 0, "FAILURE"), attempt(2, 1, "FAILURE", record_id=8)]
-    producer.log.import_lines(frame(spark, "publish_log", lines))
     newer = (1, 9, at(5), '[{"id": 7, "v": 2}, {"id": "7", "v": 3}]')
-    documents = frame(spark, "source_documents", [newer, (2, 1, at(4), '[{"id": 7}]')])
+    documents = [newer, (2, 1, at(4), '[{"id": 7}]')]
+    folder = write_tables(tmp_path, publish_log=lines, source_documents=documents)
+    topic = FolderTopic(spark, f"{folder}/topics")
+
+    def republish(seconds):
+        outcomes = republish_failed_records(spark, folder, sent_at=at(seconds), folder=folder)
+        return rows_of(outcomes, "id", "failed_seq", "resent", "element_no")
 
-    outcomes = producer.republish_failed(log_frame(spark, lines), documents, sent_at=at(60))
-    assert rows_of(outcomes, "id", "resent", "element_no") == [("7", True, 1), ("8", False, None)]
+    assert republish(60) == [("7", 1, True, 1), ("8", 2, False, None)]
+    assert republish(90) == [("8", 2, False, None)]
     assert rows_of(held_by(topic), "message_value") == [(b'{"id":"7","v":3}',)]
     expected = [line for *_, line in lines] + [log_line(7, "SUCCESS", 60)]
-    assert [line for (line,) in rows_of(producer.log.read(), "line")] == sorted(expected)
+    log = Producer.in_folder(spark, folder, topic).log
+    assert [line for (line,) in rows_of(log.read(), "line")] == sorted(expected)
+
+
+def test_a_refused_publish_raises_and_its_repeat_sends_only_what_is_missing(spark, tmp_path, topic):
+    unreliable = UnreliableTopic(topic, failing_write=1, error=ConnectionError("made-up outage"))
+    producer = Producer.in_folder(spark, str(tmp_path), unreliable, writes=2)
+    bodies = [(n, 1, at(10 * n), f'[{{"id": {n}}}]') for n in (1, 2)]
+    documents = frame(spark, "source_documents", bodies)
+    with pytest.raises(IncompletePublish, match="repeat run monday"):
+        producer.publish_documents(documents, "monday")
+    assert rows_of(producer.log.read(), "id", "status") == [("1", "FAILURE"), ("2", "SUCCESS")]
+
+    producer.publish_documents(documents, "monday")
+    assert rows_of(producer.log.read(), "id", "status") == [("1", "SUCCESS"), ("2", "SUCCESS")]
+    assert rows_of(held_by(topic), "message_value") == [(b'{"id":1}',), (b'{"id":2}',)]
+
+
+def test_unreadable_input_and_cancellations_are_no_outage(spark, tmp_path, topic, producer):
+    breaking = F.when(F.col("seq") > 0, F.raise_error("made-up damage")).otherwise("Ada")
+    records = records_frame(spark, [record(1)]).repartition(1)
+    with pytest.raises(Exception, match="made-up damage"):
+        producer.publish_records(records.withColumn("first_name", breaking))
+    cancelled = UnreliableTopic(topic, 1, PySparkException("[SPARK_JOB_CANCELLED] made up"))
+    with pytest.raises(PySparkException, match="CANCELLED"):
+        Producer.in_folder(spark, str(tmp_path), cancelled).publish_records(records)
+    assert logged(producer) == []
+
+
+def test_a_corrected_document_is_no_longer_listed_as_unreadable(spark, producer):
+    broken = [(feed, feed, at(0), "[{") for feed in (1, 2)]
+    producer.publish_documents(frame(spark, "source_documents", broken))
+    producer.publish_documents(frame(spark, "source_documents", [(1, 1, at(0), "[{}]")]))
+    assert rows_of(producer.unreadable.read(), "document_id") == [(2,)]
+
+
+def test_the_logs_files_do_not_multiply_with_the_feeds(spark, tmp_path, producer):
+    documents = [(feed, feed, at(feed % 2 * DAY), "[{}, 1]") for feed in range(300)]
+    producer.publish_documents(frame(spark, "source_documents", documents))
+    assert len(logged(producer)) == 600 and len(data_files(tmp_path / "publish_log")) == 2
+
 
-    again = producer.republish_failed(producer.log.read(), documents, sent_at=at(90))
-    assert rows_of(again, "id", "resent") == [("8", False)]
+def test_numbers_are_sent_and_logged_as_written(spark, producer, topic):
+    element = '{"id":12345678.5,"n":[1.10,0.0001,1e400,{"exact":1234567890.123456789012}]}'
+    producer.publish_documents(frame(spark, "source_documents", [(1, 1, at(0), f"[{element}]")]))
+    assert rows_of(held_by(topic), "message_value") == [(element.encode(),)]
+    assert logged(producer) == [(1, DAY_1, log_line("12345678.5", "SUCCESS", 0))]
 
 
 def test_reports_also_run_on_the_producers_own_log(spark, producer, dense_sampling):
@@ -150,19 +200,20 @@ def test_reports_also_run_on_the_producers_own_log(spark, producer, dense_sampli
     assert rows_of(streaks, "failures", "recovered") == [(1, False), (15, True)]
 
 
-def test_a_messages_origin_survives_the_columns_of_kafka(spark, producer, topic):
-    producer.publish_records(records_frame(spark, [record(5, id='a"b')]))
+def test_a_messages_origin_and_time_survive_the_columns_of_kafka(spark, producer, topic):
+    producer.publish_records(records_frame(spark, [record(5, DAY - 0.000001, id='a"b')]))
     envelopes = held_by(topic)
     added_by_broker = {
         "key": F.lit(None).cast("binary"),
         "topic": F.lit("people"),
         "partition": F.lit(0),
         "offset": F.lit(0).cast("long"),
-        "timestamp": F.lit(at(0)),
+        "timestamp": F.lit(at(DAY + 5)),
         "timestampType": F.lit(0),
     }
     fetched = to_kafka(envelopes).withColumns(added_by_broker)
     assert from_kafka(fetched).dtypes == envelopes.dtypes
     assert from_kafka(fetched).first().origin == envelopes.first().origin
-    foreign = fetched.withColumn("headers", F.slice("headers", 1, 0))
-    assert from_kafka(foreign).first().origin is None
+    assert rows_of(from_kafka(fetched), "message_ts") == [(at(DAY - 0.000001),)]
+    foreign = from_kafka(fetched.withColumn("headers", F.slice("headers", 1, 0)))
+    assert rows_of(foreign, "origin", "message_ts") == [(None, at(DAY + 5))]

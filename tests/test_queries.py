@@ -4,9 +4,17 @@ import pytest
 
 from feedflow.queries import catalog
 from feedflow.queries.sql import equivalent_sql, has_sql
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    QUERIES,
+    assert_same_rows,
+    at,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
-QUERIES = catalog()
 WITH_SQL = sorted(filter(has_sql, QUERIES))
 
 # Plan nodes that pair every row with every other, or run Python row by row.
@@ -22,10 +30,10 @@ def check_against_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_supplied_tables(spark, supplied_tables, capsys, name):
+def test_supplied_tables(spark, supplied_tables, written_plans, capsys, name):
     check_against_sql(spark, name, str(supplied_tables / "sf0.001")).explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNSCALABLE if node in plan]
+    plans = "".join([capsys.readouterr().out, *written_plans])
+    assert not [node for node in UNSCALABLE if node in plans]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -34,18 +42,28 @@ def test_odd_tables_with_hot_groups_split(spark, odd_folder, dense_sampling, nam
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "parameters"),
     [
-        "backfill_daily_dataset",
-        "consume_topic_to_landing",
-        "rerun_publish_day",
-        "run_feed_end_to_end",
-        "stream_failure_rate_windows",
+        ("backfill_daily_dataset", {"first": DAY_1, "last": DAY_2}),
+        ("consume_topic_to_landing", {}),
+        ("etl_gated_runs", {"as_of": at(10), "runs": 2}),
+        ("release_quarantined_records", {}),
+        ("rerun_publish_day", {"day": DAY_1}),
+        ("run_feed_end_to_end", {}),
+        ("stream_dashboard_series", {}),
+        ("stream_failure_rate_windows", {}),
+        ("stream_incremental_etl", {}),
+        ("stream_monitor_metrics", {}),
     ],
 )
-def test_a_second_run_in_the_same_folder_changes_nothing(spark, odd_folder, tmp_path, name):
-    first = rows_of(QUERIES[name](spark, odd_folder, folder=str(tmp_path)))
-    assert rows_of(QUERIES[name](spark, odd_folder, folder=str(tmp_path))) == first
+def test_a_second_run_in_the_same_folder_changes_nothing(
+    spark, odd_folder, tmp_path, name, parameters
+):
+    def run():
+        return rows_of(catalog()[name](spark, odd_folder, folder=str(tmp_path), **parameters))
+
+    first = run()
+    assert first and run() == first
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

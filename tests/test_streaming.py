@@ -13,6 +13,8 @@ from feedflow.sources.publish_log import scan_publish_log
 from feedflow.sources.tables import raw_records
 from feedflow.streaming.consumer import Consumer, EnvelopeDecoder, ResendFilter, SliceMeter
 from feedflow.streaming.customers import DistinctEstimates, LiveCustomers
+from feedflow.streaming.dashboard import DashboardSeries
+from feedflow.streaming.dedupe import SeenKeys, SeenOffsets
 from feedflow.streaming.deliveries import OverdueDeliveries
 from feedflow.streaming.etl import IncrementalEtl
 from feedflow.streaming.monitor import LiveMonitor, TopicProfiler
@@ -20,11 +22,14 @@ from feedflow.streaming.publishing import FailureRateWindows, LivenessTracker, P
 from tests import odd_tables
 from tests.support import (
     DAY,
+    DAY_1,
+    DAY_2,
     Inbox,
     assert_same_rows,
     at,
     attempt,
     data_files,
+    frame,
     lose_last_commit,
     message,
     record,
@@ -50,7 +55,8 @@ def run_with_interruptions(spark, folder, job_class, *tables):
         streams = [PREPARED[name](inboxes[name].deliver(*rows[name][third::3])) for name in tables]
         job.catch_up(*streams)
         if third == 1:
-            lose_last_commit(job)
+            frame,
+    lose_last_commit(job)
     return job
 
 
@@ -127,10 +133,9 @@ def test_a_record_confirms_from_the_send_to_the_deadline_inclusive(spark, tmp_pa
     assert rows_of(job.read(), "id") == [("early",), ("late",)]
 
 
-@pytest.mark.parametrize("forget_after", [None, "1 hour"])
-def test_the_consumer_sets_bad_values_aside_and_lands_old_messages(spark, tmp_path, forget_after):
+def test_the_consumer_sets_bad_values_aside_and_lands_old_messages(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "topic_messages")
-    consumer = Consumer(spark, str(tmp_path / "job"), forget_after)
+    consumer = Consumer(spark, str(tmp_path / "job"))
     consumer.catch_up(inbox.deliver(message(1, 0, b"a\nb"), message(2, 0, None)))
     ancient = message(4, -900 * DAY, b"")
     consumer.catch_up(inbox.deliver(message(1, 0, b"a\nb"), message(3, 0, b"\xff"), ancient))
@@ -143,10 +148,62 @@ def test_a_replayed_batch_repeats_no_stored_record_or_rejection(spark, tmp_path)
     inbox = Inbox(spark, tmp_path, "topic_messages")
     job = TopicProfiler(spark, str(tmp_path / "job"))
     job.catch_up(inbox.deliver(message(1, 0, {"id": 7, "country": "PERU"}), message(2, 0, b"oops")))
+    frame,
     lose_last_commit(job)
     job.catch_up(inbox.deliver(message(3, 0, {"id": 7})))
     assert rows_of(job.daily.read(), "offset_no", "country") == [(1, "Peru"), (3, None)]
     assert rows_of(job.rejected.read(), "offset_no", "message_value") == [(2, b"oops")]
+    assert len({file.parent for file in data_files(job.daily.path)}) == 1
+
+
+@pytest.mark.parametrize("job_class", [Consumer, ResendFilter, TopicProfiler])
+def test_a_duplicate_is_recognized_however_late_it_comes(spark, tmp_path, job_class):
+    inbox, job = Inbox(spark, tmp_path, "topic_messages"), job_class(spark, str(tmp_path / "job"))
+    old = message(63, -3_000 * DAY, {"id": 7})
+    job.catch_up(inbox.deliver(old, message(2**50, 3_000 * DAY, {"id": 7})))
+    before = rows_of(job.read())
+    assert len(before) == 2 and rows_of(job.catch_up(inbox.deliver(old)).read()) == before
+
+
+def test_holes_between_remembered_offsets_stay_open(spark, tmp_path, capsys):
+    def positions(*offsets):
+        return frame(spark, "partition_no bigint, offset_no bigint", [(0, n) for n in offsets])
+
+    seen = SeenOffsets(spark, str(tmp_path))
+    seen.remember(positions(-1, 0, 2, 63, 64, 2**40), 0)
+    unseen = seen.unseen(positions(*range(-2, 4), 62, 63, 64, 65, 65))
+    assert rows_of(unseen, "offset_no") == [(-2,), (1,), (3,), (62,), (65,)]
+    unseen.explain("formatted")
+    assert "In(span, [-1,0])" in capsys.readouterr().out
+
+
+def test_a_batch_reads_only_the_remembered_keys_of_its_days(spark, tmp_path, capsys):
+    schema = "day date, key string"
+    seen = SeenKeys(spark, str(tmp_path), schema)
+    seen.remember(frame(spark, schema, [(DAY_1, "a"), (DAY_2, "b")]), 0)
+    unseen = seen.unseen(frame(spark, schema, [(DAY_2, "a"), (DAY_2, "b")]))
+    assert rows_of(unseen) == [(DAY_2, "a")]
+    unseen.explain("formatted")
+    assert f"EqualTo(day,{DAY_2})" in capsys.readouterr().out
+
+
+def test_a_ledgers_header_counts_whichever_batch_brings_it(spark, tmp_path):
+    log, records, ledger = (
+        Inbox(spark, tmp_path, name)
+        for name in ("publish_log", "customer_records", "processed_ledger")
+    )
+    job = DashboardSeries(spark, str(tmp_path / "job"))
+
+    def processed_after(lines):
+        arrived = ledger.deliver(*((seq, 1, DAY_1, "a.dat", line) for seq, line in lines.items()))
+        job.catch_up(scan_publish_log(log.stream()), raw_records(records.stream()), arrived)
+        return rows_of(job.read(DAY_1), "series", "label", "total")
+
+    assert processed_after({20: "7:a", 21: "8:", 22: "9"}) == []
+    assert processed_after({10: "ID:b"}) == [("processed", None, 3)]
+    lose_last_commit(job)
+    assert processed_after({5: "c:ID:ID\r", 1: " "}) == [("processed", None, 2)]
+    assert processed_after({2: "id"}) == []
 
 
 def test_a_restart_without_input_writes_nothing(spark, tmp_path):

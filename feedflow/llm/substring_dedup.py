@@ -8,6 +8,8 @@ Below the length that matters, each full window is represented by one short wind
 first the one with the smallest hash, and then its extensions. The choice depends on nothing but the
 full window's words, so all its occurrences choose alike and no repeat is lost. Neighbours mostly
 choose the same, which leaves the level that reads the whole corpus about one row per twenty words.
+Where a short window stands for the same full windows everywhere, as it does inside a long copy, all
+its extensions are known to survive, and later levels are spared them.
 
 Windows are compared by 128 bits: their own hash and that of the window which they extend.
 """
@@ -38,6 +40,7 @@ WINDOW_WORDS = 50
 _SHORTEST_LEVEL = 8
 
 _SPAN = "doc_id long, text_hash int, passage int, begin int, end int"
+_FOUND_SPAN = f"{_SPAN}, is_later boolean, is_settled boolean"
 _WINDOW_KEY = ("hash", "parent")
 
 
@@ -62,21 +65,30 @@ def repeat_levels(docs: DataFrame, window: int = WINDOW_WORDS) -> Iterator[Level
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    passages = texts.withColumns({"passage": F.lit(0), "text": F.col("text").cast("binary")})
-    lengths: list[int] = []
+    whole = texts.withColumns({"passage": F.lit(0), "text": F.col("text").cast("binary")})
+    passages, settled, lengths = whole, no_rows(docs.sparkSession, _FOUND_SPAN), ()
     with Workspace(docs.sparkSession, "passages") as work:
         for length in _level_lengths(window):
-            lengths.append(length)
-            choose = partial(_choose_windows, lengths=tuple(lengths), full=max(window, length))
-            windows = map_batches(passages, choose, f"{_SPAN}, hash long, parent long")
-            spans = _repeated_spans(windows)
+            lengths += (length,)
+            choose = partial(_choose_windows, lengths=lengths, full=max(window, length))
+            windows = map_batches(passages, choose, f"{_SPAN}, hash long, parent long, content long")
+            spans = settled.unionByName(_repeated_spans(windows))
             if spans.isEmpty():
                 return
             yield Level(length, spans)
+
+            if length < window:
+                settled, spans = spans.where("is_settled"), spans.where("NOT is_settled")
+            elif length == window:
+                # Longer windows may reach across what was settled, so that is read again.
+                passages, settled = whole, settled.limit(0)
+                spans = spans.withColumn("passage", F.lit(0))
             passages = work.step(_narrow(passages, _merge(spans, [*ROW_KEY, "passage"])))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, removed: str = "removed") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_WORDS, removed: str = "removed"
+) -> DataFrame:
     """Cut from `text` every word of a window that also stands in a document with a smaller id.
 
     Words are separated by ASCII white space and compared as written. All windows are judged on the
@@ -134,7 +146,10 @@ def _level_lengths(window: int) -> Iterator[int]:
 
 
 def _choose_windows(batch: pa.RecordBatch, lengths: Sequence[int], full: int) -> Columns:
-    """One row for each run of full windows that choose the same window of the last length."""
+    """One row for each run of full windows that choose the same window of the last length.
+
+    Below the full length, its `content` is the sum of the hashes of those full windows.
+    """
     words = Words.as_written(batch["text"])
     starts = words.window_starts(full)
 
@@ -153,6 +168,9 @@ def _choose_windows(batch: pa.RecordBatch, lengths: Sequence[int], full: int) ->
     edges = np.flatnonzero(is_edge)
     first, last = edges[:-1], edges[1:] - 1
     rows = rows[first]
+    content = np.zeros(len(first), np.uint64)
+    if lengths[-1] < full:
+        content = np.add.reduceat(words.window_hashes(full)[starts], first)
     shift = (batch["passage"].to_numpy() - words.text_offsets[:-1])[rows]
     return {
         **{name: batch[name].take(rows) for name in (*ROW_KEY, "passage")},
@@ -160,6 +178,7 @@ def _choose_windows(batch: pa.RecordBatch, lengths: Sequence[int], full: int) ->
         "end": words.ends[starts[last] + full - 1] + shift,
         "hash": hashes[first].view(np.int64),
         "parent": parents[first].view(np.int64),
+        "content": content.view(np.int64),
     }
 
 
@@ -168,12 +187,14 @@ def _repeated_spans(windows: DataFrame) -> DataFrame:
     with Workspace(windows.sparkSession, "windows") as work:
         windows = work.step(windows)
         owners = windows.groupBy(*_WINDOW_KEY).agg(
-            F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+            F.min("doc_id").alias("first_doc"),
+            F.max("doc_id").alias("last_doc"),
+            (F.min("content") == F.max("content")).alias("is_settled"),
         )
         repeated = work.step(owners.where("first_doc < last_doc").drop("last_doc"))
         survivors = lookup(windows, repeated, _WINDOW_KEY, spread_by="doc_id", how="inner")
         marked = survivors.withColumn("is_later", F.col("doc_id") > F.col("first_doc"))
-        return work.result(_merge(marked, [*ROW_KEY, "passage", "is_later"]))
+        return work.result(_merge(marked, [*ROW_KEY, "passage", "is_later", "is_settled"]))
 
 
 def _merge(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

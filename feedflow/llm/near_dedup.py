@@ -10,9 +10,9 @@ Texts that share a sketch are candidates. However many share one, their pairs ar
 1. Exact copies are reduced to one text.
 2. Every member of a bucket is aligned with the bucket's most central text. That settles a family
    of near copies in one alignment per member.
-3. Members left outside their bucket's main class are aligned with those of other classes. Where a
-   bucket has many such strays, as boilerplate causes, it is first split by the rarest shingles of
-   its texts, in a way that provably parts no similar pair.
+3. The texts of buckets that still hold several classes are split by their rarest shingles, which
+   provably parts no similar pair but does part texts that share only boilerplate. Those that stay
+   together are aligned if their classes differ.
 """
 
 from __future__ import annotations
@@ -34,12 +34,9 @@ from feedflow.llm.documents import keyed_texts, unused_name
 from feedflow.llm.tasks import Columns, map_batches
 from feedflow.llm.words import Words
 from feedflow.operators.components import connected_components
-from feedflow.operators.skew import lookup
+from feedflow.operators.skew import counted_hot_keys, lookup, salted_join
 from feedflow.storage.scratch import Workspace
 
-# Pairing up to this many strays with their bucket costs less than splitting it. Both are exact.
-_FEW_STRAYS = 8
-
 _PERMUTED_AT_ONCE = 1 << 20
 
 
@@ -183,14 +180,15 @@ def _duplicates(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         rows = sketched.select("digest", F.col("doc_id").alias("a"))
         copies = lookup(rows, first_of, ["digest"], "a").where("a != b").select("a", "b")
 
-        members = _shared_buckets(originals, work)
+        members = work.step(_with_pivots(_shared_buckets(originals, work)))
         texts = work.step(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-        stars = work.step(_star_pairs(members, method))
+        stars = work.step(_plausible_pairs(members, method))
         settled = connected_components(copies.union(_aligned(stars, texts, method)))
 
-        classed = work.step(_with_labels(members, settled))
-        untried = _stray_pairs(classed, texts, method, work).join(stars, ["a", "b"], "left_anti")
-        links = work.step(_aligned(work.step(untried), texts, method))
+        unsettled = work.step(_unsettled_texts(members, settled))
+        split = _rare_shingle_buckets(unsettled, texts, method, work)
+        untried = _pairs_across_classes(split, method, work).join(stars, ["a", "b"], "left_anti")
+        links = _aligned(work.step(untried), texts, method)
         return work.result(_named_classes(_unite(settled, links, work)))
 
 
@@ -201,62 +199,46 @@ def _shared_buckets(originals: DataFrame, work: Workspace) -> DataFrame:
     of a family of copies keeps all the sketches that its copies share, and so ranks highest.
     """
     members = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    shared = work.step(members.groupBy("bucket").count().where("count > 1"))
     met = F.sum("count").over(Window.partitionBy("doc_id"))
     centrality = F.shiftleft(met, 20) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    sharing = lookup(members, shared, ["bucket"], "doc_id", "inner")
-    return work.step(sharing.withColumn("centrality", centrality).drop("count"))
+    return work.step(_sharing(members, work).withColumn("centrality", centrality).drop("count"))
 
 
-def _star_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pair each member with the most central text of its bucket."""
+def _sharing(members: DataFrame, work: Workspace) -> DataFrame:
+    """The members that are not alone in their `bucket`, with its `count`."""
+    shared = work.step(members.groupBy("bucket").count().where("count > 1"))
+    hot = counted_hot_keys(shared, ["bucket"], "count")
+    return salted_join(members, shared, ["bucket"], "doc_id", hot, "inner")
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add the `other_id` and `other_size` of the most central text of each member's bucket."""
     pivots = members.groupBy("bucket").agg(
         F.max_by("doc_id", "centrality").alias("other_id"),
         F.max_by("size", "centrality").alias("other_size"),
     )
-    return _plausible_pairs(lookup(members, pivots, ["bucket"], "doc_id"), method)
+    return lookup(members, pivots, ["bucket"], "doc_id").drop("centrality")
 
 
-def _with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return labelled.withColumn("label", F.coalesce("label", "doc_id"))
-
-
-def _stray_pairs(
-    members: DataFrame, texts: DataFrame, method: OrderMinHash, work: Workspace
-) -> DataFrame:
-    """The candidates that could still unite two classes."""
-    mixed = work.step(_mixed_buckets(members))
-    crowded = F.col("strays") > _FEW_STRAYS
-    crowd = mixed.where(crowded).select("doc_id", "label").distinct()
-    split = work.step(_mixed_buckets(_rare_shingle_buckets(crowd, texts, method, work)))
-    buckets = mixed.where(~crowded).unionByName(split)
-
-    strays = buckets.where("label != main_label").select("bucket", "doc_id", "size", "label")
-    others = strays.toDF("bucket", "other_id", "other_size", "other_label")
-    return _plausible_pairs(buckets.join(others, "bucket").where("label != other_label"), method)
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the largest and the number of others."""
-    classes = members.groupBy("bucket", "label").count()
-    buckets = classes.groupBy("bucket").agg(
-        F.max_by("label", F.struct("count", "label")).alias("main_label"),
-        (F.sum("count") - F.max("count")).alias("strays"),
-    )
-    members = members.select("bucket", "doc_id", "size", "label")
-    return lookup(members, buckets.where("strays > 0"), ["bucket"], "doc_id", "inner")
+def _unsettled_texts(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `doc_id` and `label` of texts that share a bucket with another class, pivots aside."""
+    others = members.where("doc_id != other_id").select("bucket", "doc_id")
+    labelled = others.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
+    mixed = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
+    chosen = lookup(labelled, mixed.where("mixed"), ["bucket"], "doc_id", "left_semi", others)
+    return chosen.select("doc_id", "label").distinct()
 
 
 def _rare_shingle_buckets(
-    crowd: DataFrame, texts: DataFrame, method: OrderMinHash, work: Workspace
+    unsettled: DataFrame, texts: DataFrame, method: OrderMinHash, work: Workspace
 ) -> DataFrame:
     """Bucket texts by their rarest labelled shingles, one more than they may have edits.
 
     This is the prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006): a text has no more shingles
     that its near copy lacks than edits, so the rarest one that they share is among these for both.
     """
-    chosen = texts.join(crowd, "doc_id", "left_semi")
+    chosen = texts.join(unsettled, "doc_id", "left_semi")
     listed = map_batches(chosen, method.shingle_batch, "doc_id long, shingles array<long>")
     text = ["doc_id", "text_hash", "size"]
     shingles = work.step(
@@ -264,15 +246,27 @@ def _rare_shingle_buckets(
         .toDF(*text, "shingles")
         .select(*text, F.explode("shingles").alias("bucket"))
     )
-    shared = work.step(shingles.groupBy("bucket").count().where("count > 1"))
-
     # A text's shingles that no other has come first, but need no row.
     same_text = Window.partitionBy(*text)
-    ranked = lookup(shingles, shared, ["bucket"], "doc_id", "inner").withColumn(
+    ranked = _sharing(shingles, work).withColumn(
         "commoner", F.dense_rank().over(same_text.orderBy(F.desc("count"), "bucket"))
     )
     rarest = ranked.where(F.col("size") - F.col("commoner") <= method.allowed_edits(F.col("size")))
-    return work.step(rarest.join(crowd, "doc_id").select("bucket", "doc_id", "size", "label"))
+    return work.step(rarest.join(unsettled, "doc_id").select("bucket", "doc_id", "size", "label"))
+
+
+def _pairs_across_classes(members: DataFrame, method: OrderMinHash, work: Workspace) -> DataFrame:
+    """Pair the members outside a bucket's largest class with those of any other class in it."""
+    buckets = (
+        members.groupBy("bucket", "label")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("classes"))
+    )
+    mixed = work.step(lookup(members, buckets.where("classes > 1"), ["bucket"], "doc_id", "inner"))
+    outside = mixed.where("label != largest").select("bucket", "doc_id", "size", "label")
+    others = outside.toDF("bucket", "other_id", "other_size", "other_label")
+    return _plausible_pairs(mixed.join(others, "bucket").where("label != other_label"), method)
 
 
 def _plausible_pairs(met: DataFrame, method: OrderMinHash) -> DataFrame:

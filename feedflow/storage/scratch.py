@@ -38,6 +38,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark, self._purpose = spark, purpose
         self._folder = _new_folder(spark, purpose)
+        self._steps: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> Workspace:
         return self
@@ -45,9 +46,14 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
-    def step(self, rows: DataFrame) -> DataFrame:
-        """Store rows that are only read inside the block."""
-        return self._store(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+    def step(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Store rows that are only read inside the block, and remove a step that they replace."""
+        folder = OwnFolder(self._spark, f"{self._folder.path}/{uuid.uuid4().hex}")
+        stored = self._store(rows, f"{folder.path}/rows")
+        self._steps[stored] = folder
+        if replacing in self._steps:
+            self._steps.pop(replacing).remove()
+        return stored
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Store rows that stay readable until the application ends."""

@@ -11,7 +11,7 @@ from feedflow.storage import filesystem
 from feedflow.storage.filesystem import OwnFolder
 from feedflow.storage.merge_table import MergeTable
 from feedflow.storage.partitioned import PartitionedDataset
-from feedflow.storage.scratch import materialize, scratch_folder
+from feedflow.storage.scratch import Workspace, materialize, scratch_folder
 from tests.support import DAY_1, DAY_2, DAY_3, data_files, frame, rows_of
 
 DAYS = "day date, value bigint"
@@ -122,6 +122,18 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_workspace_keeps_only_its_results(spark):
+    def is_stored(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    with Workspace(spark, "numbers") as work:
+        first = work.step(spark.range(3))
+        second = work.step(first, replacing=first)
+        assert is_stored(second) and not is_stored(first)
+        result = work.result(second)
+    assert result.count() == 3 and not is_stored(second)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

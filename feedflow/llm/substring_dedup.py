@@ -41,6 +41,7 @@ _SHORTEST_LEVEL = 8
 
 _SPAN = "doc_id long, text_hash int, passage int, begin int, end int"
 _FOUND_SPAN = f"{_SPAN}, is_later boolean, is_settled boolean"
+_WINDOW = f"{_SPAN}, hash long, parent long, content long"
 _WINDOW_KEY = ("hash", "parent")
 
 
@@ -71,7 +72,7 @@ def repeat_levels(docs: DataFrame, window: int = WINDOW_WORDS) -> Iterator[Level
         for length in _level_lengths(window):
             lengths += (length,)
             choose = partial(_choose_windows, lengths=lengths, full=max(window, length))
-            windows = map_batches(passages, choose, f"{_SPAN}, hash long, parent long, content long")
+            windows = map_batches(passages, choose, _WINDOW)
             spans = settled.unionByName(_repeated_spans(windows))
             if spans.isEmpty():
                 return
@@ -83,7 +84,8 @@ def repeat_levels(docs: DataFrame, window: int = WINDOW_WORDS) -> Iterator[Level
                 # Longer windows may reach across what was settled, so that is read again.
                 passages, settled = whole, settled.limit(0)
                 spans = spans.withColumn("passage", F.lit(0))
-            passages = work.step(_narrow(passages, _merge(spans, [*ROW_KEY, "passage"])))
+            narrowed = _narrow(passages, _merge(spans, [*ROW_KEY, "passage"]))
+            passages = work.step(narrowed, replacing=passages)
 
 
 def remove_repeats(
@@ -132,7 +134,8 @@ def longest_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         for level in repeat_levels(docs, window)
         if level.length >= window
     )
-    survivors = reduce(DataFrame.union, levels, no_rows(docs.sparkSession, "doc_id long, words int"))
+    none = no_rows(docs.sparkSession, "doc_id long, words int")
+    survivors = reduce(DataFrame.union, levels, none)
     return survivors.groupBy("doc_id").agg(F.max("words").alias("repeat_words"))
 
 
@@ -164,7 +167,7 @@ def _choose_windows(batch: pa.RecordBatch, lengths: Sequence[int], full: int) ->
 
     rows = words.texts[starts]
     is_edge = np.ones(len(starts) + 1, bool)
-    is_edge[1:-1] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+    is_edge[1:-1] = (np.diff(hashes) != 0) | (np.diff(parents) != 0) | (np.diff(rows) != 0)
     edges = np.flatnonzero(is_edge)
     first, last = edges[:-1], edges[1:] - 1
     rows = rows[first]

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from feedflow.llm.tasks import prepare_tasks
 from feedflow.storage.scratch import materialize
 
-_IMPACT_LEVELS = 32
+# An impact keeps so many leading bits, so one huge vector does not blur the others.
+_IMPACT_BITS = 4
 
 # So many queries share one walk over the segments, which keeps their scores in the cache.
 _QUERIES_PER_WALK = 64
@@ -31,7 +32,7 @@ _QUERIES_PER_WALK = 64
 # Trying for a proof costs about as much as reading so many postings of every vector.
 _POSTINGS_PER_PROOF = 5
 
-# Rescoring this share of a shard takes about as long as reading one more level of segments.
+# Rescoring this share of a shard takes about as long as reading up to the next try.
 _RESCORED_SHARE = 0.02
 
 # Bounds are widened by this share of the largest possible score, far beyond any rounding error.
@@ -92,46 +93,35 @@ def top_k_search(
 
 
 class ImpactIndex:
-    """The posting segments of one shard of vectors, by descending size of their impact."""
+    """The posting segments of one shard of vectors, by descending size of their impact.
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        step = max(1.0, np.abs(vectors).max(initial=0) / _IMPACT_LEVELS)
-        impacts = np.rint(vectors / step).astype(np.int8)
-        self._levels: list[list[_Segment]] = [[] for _ in range(_IMPACT_LEVELS)]
-        for dimension, column in enumerate(impacts.T):
-            rows = np.argsort(column, kind="stable")
-            for postings in np.split(rows, 1 + np.flatnonzero(np.diff(column[rows]))):
-                if impact := int(column[postings[0]]):
-                    self._levels[-abs(impact)].append((dimension, impact * step, postings))
+    They are read in rounds. With each round goes the length of what it leaves of every vector.
+    """
 
+    def __init__(self, vectors: np.ndarray) -> None:
+        self._rounds: list[tuple[list[_Segment], np.ndarray]] = []
         unread = vectors.astype(float)
         margin = _ROUNDING_MARGIN * np.linalg.norm(unread, axis=1)
-        self._unread_lengths = []
-        for segments in self._levels:
+        for segments in _in_rounds(_segments(vectors), _POSTINGS_PER_PROOF * len(vectors)):
             for dimension, impact, postings in segments:
                 unread[postings, dimension] -= impact
-            self._unread_lengths.append(np.linalg.norm(unread, axis=1) + margin)
+            self._rounds.append((segments, np.linalg.norm(unread, axis=1) + margin))
+        self._size = len(vectors)
 
     def possible_members(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each query's number, with the rows that are not proven to score below `k` others."""
-        size = len(self._unread_lengths[0])
-        k = min(k, size)
+        k = min(k, self._size)
         waiting = np.arange(len(queries))
         weights = np.ascontiguousarray(queries.T, float)
-        scores = np.zeros((size, len(queries)))
-        read_since_proof = 0
-        for level, segments in enumerate(self._levels, start=1):
+        scores = np.zeros((self._size, len(queries)))
+        for number, (segments, unread_lengths) in enumerate(self._rounds, start=1):
             for dimension, impact, postings in segments:
                 scores[postings] += impact * weights[dimension]
-                read_since_proof += len(postings)
-            if read_since_proof < _POSTINGS_PER_PROOF * size and level < _IMPACT_LEVELS:
-                continue
-            read_since_proof = 0
-            doubt = np.outer(np.linalg.norm(weights, axis=0), self._unread_lengths[level - 1])
+            doubt = np.outer(np.linalg.norm(weights, axis=0), unread_lengths)
             assured = np.partition(scores.T - doubt, -k, axis=1)[:, -k, None]
             possible = scores.T + doubt >= assured
-            proven = possible.sum(axis=1) <= max(k, _RESCORED_SHARE * size)
-            done = proven | (level == _IMPACT_LEVELS)
+            proven = possible.sum(axis=1) <= max(k, _RESCORED_SHARE * self._size)
+            done = proven | (number == len(self._rounds))
             yield from zip(waiting[done], map(np.flatnonzero, possible[done]))
             if done.all():
                 return
@@ -140,6 +130,29 @@ class ImpactIndex:
                 weights, scores = (each.compress(~done, axis=1) for each in (weights, scores))
 
 
+def _segments(vectors: np.ndarray) -> list[_Segment]:
+    fractions, exponents = np.frexp(vectors)
+    impacts = np.ldexp(np.rint(fractions * 2**_IMPACT_BITS), exponents - _IMPACT_BITS)
+    segments = []
+    for dimension, column in enumerate(impacts.T):
+        rows = np.argsort(column, kind="stable")
+        for postings in np.split(rows, 1 + np.flatnonzero(np.diff(column[rows]))):
+            if impact := column[postings[0]]:
+                segments.append((dimension, impact, postings))
+    return sorted(segments, key=lambda segment: -abs(segment[1]))
+
+
+def _in_rounds(segments: list[_Segment], postings_per_round: int) -> Iterator[list[_Segment]]:
+    taken, postings = [], 0
+    for segment in segments:
+        if postings >= postings_per_round:
+            yield taken
+            taken, postings = [], 0
+        taken.append(segment)
+        postings += len(segment[2])
+    yield taken
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("vector").cast("array<long>")
     squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))

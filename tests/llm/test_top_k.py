@@ -34,6 +34,7 @@ def test_shards_and_blocks_change_nothing(spark, shard_rows, block_rows):
 
 def test_the_index_rules_out_most_vectors_and_no_member():
     vectors = (np.random.default_rng(2).normal(size=(4_000, 64)) * 32).astype(np.int64)
+    vectors[-1] *= 10**6
     answered = dict(ImpactIndex(vectors).possible_members(vectors[:50], 5))
     assert sorted(answered) == list(range(50))
     for number, rows in answered.items():

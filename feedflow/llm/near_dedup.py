@@ -257,12 +257,9 @@ def _rare_shingle_buckets(
 
 def _pairs_across_classes(members: DataFrame, method: OrderMinHash, work: Workspace) -> DataFrame:
     """Pair the members outside a bucket's largest class with those of any other class in it."""
-    buckets = (
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("classes"))
-    )
+    largest = F.max_by("label", F.struct("count", "label")).alias("largest")
+    classes = members.groupBy("bucket", "label").count()
+    buckets = classes.groupBy("bucket").agg(largest, F.count("*").alias("classes"))
     mixed = work.step(lookup(members, buckets.where("classes > 1"), ["bucket"], "doc_id", "inner"))
     outside = mixed.where("label != largest").select("bucket", "doc_id", "size", "label")
     others = outside.toDF("bucket", "other_id", "other_size", "other_label")

@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES FOLDER
 
 TABLES holds `documents.parquet`, `labels.parquet` and `benchmark.parquet`. Every stage works on all
 that the one before it kept. All but the last return the columns that they were given, whatever
@@ -10,6 +10,7 @@ those are named and hold, and a stage without input returns no rows. A null text
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from feedflow.llm.queries import read_table, training_labels
 from feedflow.llm.substring_dedup import remove_repeats
 from feedflow.llm.toxicity import ToxicityModel
 from feedflow.session import build_session
+from feedflow.storage.filesystem import MARK_FINISHED, finished_folders
 from feedflow.storage.scratch import Workspace
 
 
@@ -71,16 +73,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, last = (stage for _, stage in STAGES)
     with Workspace(spark, "corpus") as work:
         for stage in cleaning:
-            docs = work.step(stage(spark, docs, sf_dir))
+            docs = work.step(stage(spark, docs, sf_dir), replacing=docs)
         return work.result(last(spark, docs, sf_dir))
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but keep each stage's output in `folder`, and skip those that it already has."""
+    docs = read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        prefix = f"{number}-{name}-"
+        if not (outputs := finished_folders(spark, folder, f"{prefix}*")):
+            outputs = [f"{prefix}{uuid.uuid4().hex[:8]}"]
+            writer = stage(spark, docs, sf_dir).write.options(**MARK_FINISHED)
+            writer.parquet(f"{folder}/{outputs[0]}")
+        docs = spark.read.parquet(f"{folder}/{outputs[0]}")
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of the input tables")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("folder", help="where the stages write; repeat it to resume after a stop")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+    run_resumably(build_session("corpus pipeline"), arguments.tables, arguments.folder)
 
 
 if __name__ == "__main__":

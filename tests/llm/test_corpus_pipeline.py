@@ -76,6 +76,21 @@ def test_a_run_packs_exactly_what_is_left(spark, folder, encode):
     assert dict(rows_of(packed)) == {n: len(encode(text)) + 1 for n, text in left.items()}
 
 
+def test_a_resumed_run_repeats_only_the_stage_that_stopped(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        stops = F.assert_true(F.lit(len(calls) != 2), "made-up stop").isNull()
+        return docs.where(stops & (F.col("doc_id") >= 100))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="made-up stop"):
+        corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+    assert corpus_pipeline.run_resumably(spark, folder, str(tmp_path)).count() == 9
+    assert calls == [99, 9, 9]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_without_input_returns_no_rows(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).collect() == []

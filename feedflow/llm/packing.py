@@ -25,10 +25,13 @@ from feedflow.llm.documents import keyed_texts
 from feedflow.llm.tasks import Columns, map_batches
 from feedflow.llm.tokenizer import ByteBpe, broadcast_tokenizer
 from feedflow.operators.ordered import Blocks, sum_before
+from feedflow.session import shuffle_partitions
 from feedflow.storage.scratch import Workspace
 
 WINDOW = 1024
 
+_BLOCKS_PER_TASK = 4
+
 _PIECE = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 _RESULT = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids")
 
@@ -115,7 +118,7 @@ def pack_documents(
     Sequence ids are unique but have gaps.
 
     Every document ends in `end_id`, so a null or empty text is a piece of one token. Every row is
-    packed, repeated rows and those without an id too. Equal lengths are placed in order of id.
+    packed, repeated rows and those without an id too. Ties in length are settled by the ids.
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
@@ -129,7 +132,7 @@ def pack_documents(
 
     remainders = pieces.where(F.col("length") < window)
     histogram = dict(remainders.groupBy("length").count().collect())
-    shared = _place(remainders, list(plan_best_fit(histogram, window)))
+    shared = _place(remainders, histogram, window)
 
     # A full window is a sequence already and is never shuffled. Its id lies above the shared ones.
     own_place = {"sequence_id": F.col("piece_no") + sum(histogram.values()), "offset": F.lit(0)}
@@ -170,10 +173,10 @@ def _cut(batch: pa.RecordBatch, tokenizer: ByteBpe, window: int, end_id: int) ->
     }
 
 
-def _place(remainders: DataFrame, plan: list[Run]) -> DataFrame:
+def _place(remainders: DataFrame, histogram: Mapping[int, int], window: int) -> DataFrame:
     """Add `sequence_id` and `offset` from the run that each piece's rank falls into."""
-    blocks = Blocks.by_sample(remainders, ["length"], ["doc_id", "piece_no"])
-    ranked = blocks.scan(remainders, rank=sum_before(F.lit(1)))
+    ranked = _ranked(remainders, histogram, window)
+    plan = list(plan_best_fit(histogram, window))
     columns = np.array(plan, np.int64).reshape(-1, len(Run._fields)).T
     runs = remainders.sparkSession.createDataFrame(pa.table(dict(zip(Run._fields, columns))))
 
@@ -186,3 +189,18 @@ def _place(remainders: DataFrame, plan: list[Run]) -> DataFrame:
             "offset": F.col("first_offset") + place % per_sequence * F.col("length"),
         }
     )
+
+
+def _ranked(remainders: DataFrame, histogram: Mapping[int, int], window: int) -> DataFrame:
+    """Add each piece's `rank` among those of its length, in the order of a hash of the ids.
+
+    A length is cut into blocks of hashes in proportion to its count, so a common one is no burden.
+    """
+    wanted = _BLOCKS_PER_TASK * shuffle_partitions(remainders.sparkSession)
+    total = max(1, sum(histogram.values()))
+    counts = (1 + histogram.get(length, 0) * wanted // total for length in range(window))
+    blocks = F.expr(f"array({', '.join(map(str, counts))})")[F.col("length")]
+    drawn = remainders.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id"), 32))
+    block = F.shiftright(F.col("lot") * blocks, 32)
+    cut = Blocks(["length"], ["lot", "doc_id", "piece_no"], block, is_cut=blocks > 1)
+    return cut.scan(drawn, rank=sum_before(F.lit(1)))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.config import Settings
 from feedflow.functions.columns import or_zero
+from feedflow.functions.times import utc_day
 from feedflow.operators.slices import days_in, on_days
 from feedflow.plans.maintenance import export_days
 from feedflow.plans.monitor import Monitor, with_liveness
@@ -40,8 +41,9 @@ class Pipeline:
         root = settings.root
         self.spark = spark
         self.settings = settings
+        receipts = f"{root}/acknowledged_writes"
         self.topic: Topic = (
-            KafkaTopic(spark, settings.brokers, settings.topic, settings.kafka_options)
+            KafkaTopic(spark, settings.brokers, settings.topic, settings.kafka_options, receipts)
             if settings.brokers
             else FolderTopic(spark, f"{root}/topics", settings.topic)
         )
@@ -148,7 +150,10 @@ class Pipeline:
         """Publish, unless this run has been acknowledged in full, and return the days it logged."""
         receipt = f"{self.settings.root}/published_runs/{run_id}"
         if not filesystem.exists(self.spark, receipt):
-            days = days_in(self.producer.publish_documents(documents, run_id), "log_date")
+            attempts = self.producer.publish_documents(documents, run_id)
+            # A document without elements logs nothing, but does clear its feed's day.
+            touched = attempts.select("log_date").union(documents.select(utc_day("received_at")))
+            days = days_in(touched, "log_date")
             draft = f"{receipt}.{uuid.uuid4().hex}"
             filesystem.write_file(self.spark, draft, "\n".join(map(str, days)).encode())
             filesystem.rename(self.spark, draft, receipt)

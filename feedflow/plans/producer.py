@@ -84,7 +84,7 @@ class Producer:
         """Send the elements of source documents, starting the log of their feeds and days afresh.
 
         Raises IncompletePublish at the end if a write was refused. Repeating the `run_id` resumes
-        the run: a folder topic takes only the writes that it does not have yet.
+        the run: the topic takes only the writes that it has not acknowledged yet.
         """
         elements = _parsed_once(documents)
         self.unreadable.clear(elements)

@@ -95,17 +95,23 @@ def stream_dashboard_series(
     data_dir: str,
     *,
     day: date | None = None,
+    ledger_tables: str | None = None,
     batches: int = 3,
     folder: str | None = None,
 ) -> DataFrame:
     """The live dashboard: each feed's daily counts by `status` and `country`, and `processed` ids.
 
-    It follows the log, the daily folders and the ledger, any of which may be missing. `folder` and
-    `batches` are as for `stream_monitor_metrics`. Returns the stored series of one `day` or of all.
+    It follows the log, the daily folders and a ledger, which may be missing or lie in the folder
+    `ledger_tables`. `folder` and `batches` are as for `stream_monitor_metrics`. Returns the stored
+    series of one `day` or of all.
     """
     dashboard = DashboardSeries(spark, folder or scratch_folder(spark, "dashboard"))
-    tables, names = Tables(spark, data_dir), ["publish_log", "daily_lines", "processed_ledger"]
-    for log, daily, ledger in arrivals(tables, names, None if folder else batches, optional=True):
+    tables, ledgers = Tables(spark, data_dir), Tables(spark, ledger_tables or data_dir)
+    instalments = None if folder else batches
+    for (log, daily), (ledger,) in zip(
+        arrivals(tables, ["publish_log", "daily_lines"], instalments),
+        arrivals(ledgers, ["processed_ledger"], instalments, optional=True),
+    ):
         records = extract_json_fields(daily).withColumnRenamed("folder_date", "ingest_date")
         dashboard.catch_up(scan_publish_log(log), records, ledger)
     return dashboard.read(day)

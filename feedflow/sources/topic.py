@@ -51,17 +51,26 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector; sends are delivered at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector; sends are delivered at least once.
+
+    Attributes:
+        receipts: A folder in which acknowledged writes are noted, so that a resumed run skips them.
+    """
 
     spark: SparkSession
     brokers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    receipts: str | None = None
 
     def send(self, messages: DataFrame, write_id: str) -> Delivery:
         """Write the messages. The write only ends once the brokers have acknowledged them all."""
-        options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", **self.options}
-        to_kafka(messages).write.format("kafka").options(topic=self.name, **options).save()
+        receipt = self.receipts and f"{self.receipts}/{write_id}"
+        if not (receipt and filesystem.exists(self.spark, receipt)):
+            options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", **self.options}
+            to_kafka(messages).write.format("kafka").options(topic=self.name, **options).save()
+            if receipt:
+                filesystem.make_folder(self.spark, receipt)
         return Delivery(messages, refused=messages.limit(0))
 
     def subscribe(self) -> DataFrame:

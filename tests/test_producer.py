@@ -7,12 +7,13 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedflow.plans.producer import IncompletePublish, Producer
 from feedflow.queries.producing import republish_failed_records
 from feedflow.reports.publishing import streaks_of_failures
-from feedflow.sources.topic import ENVELOPE, FolderTopic, from_kafka, to_kafka
+from feedflow.sources.topic import ENVELOPE, FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.support import (
     DAY,
     DAY_1,
@@ -200,6 +201,16 @@ def test_reports_also_run_on_the_producers_own_log(spark, producer, dense_sampli
     assert rows_of(streaks, "failures", "recovered") == [(1, False), (15, True)]
 
 
+def test_kafka_is_not_sent_a_write_that_it_has_acknowledged(spark, tmp_path, monkeypatch):
+    sends = []
+    kafka = KafkaTopic(spark, "broker.example:9092", receipts=str(tmp_path))
+    messages = spark.sql("SELECT struct(1) AS origin, now() AS message_ts, X'' AS message_value")
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _: sends.append(1))
+    for write_id in ("monday-0", "monday-0", "monday-1"):
+        assert kafka.send(messages, write_id).acknowledged.count() == 1
+    assert len(sends) == 2
+
+
 def test_a_messages_origin_and_time_survive_the_columns_of_kafka(spark, producer, topic):
     producer.publish_records(records_frame(spark, [record(5, DAY - 0.000001, id='a"b')]))
     envelopes = held_by(topic)

@@ -8,6 +8,7 @@ import time
 import pytest
 
 from feedflow.operators.cleanse import cleanse_records
+from feedflow.queries.monitoring import stream_dashboard_series
 from feedflow.queries.sql import equivalent_sql
 from feedflow.sources.publish_log import scan_publish_log
 from feedflow.sources.tables import raw_records
@@ -206,6 +207,15 @@ def test_a_ledgers_header_counts_whichever_batch_brings_it(spark, tmp_path):
     assert processed_after({2: "id"}) == []
 
 
+@pytest.mark.parametrize("resumable", [False, True])
+def test_a_missing_ledger_counts_nothing(spark, odd_folder, tmp_path, resumable):
+    folder = str(tmp_path / "job") if resumable else None
+    series = stream_dashboard_series(
+        spark, odd_folder, day=DAY_1, ledger_tables=str(tmp_path / "none"), folder=folder
+    )
+    assert set(rows_of(series, "report_date", "series")) == {(DAY_1, "country"), (DAY_1, "status")}
+
+
 def test_a_restart_without_input_writes_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "landing_lines")
     job = IncrementalEtl(spark, str(tmp_path / "job"))

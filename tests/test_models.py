@@ -11,6 +11,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedflow import examples
 from feedflow.models.anomalies import unusual_hours
 from feedflow.models.country import CountryModel
 from feedflow.models.failure_risk import FailureRiskModel
@@ -30,7 +31,7 @@ def large_folder(supplied_tables):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_countries_beat_the_commonest_guess_by_thirty_points(spark, supplied_tables, scale):
-    scored = learning.learn_missing_country(spark, str(supplied_tables / scale))
+    scored = examples.learn_missing_country(spark, str(supplied_tables / scale))
     labelled = [row for row in rows_of(scored, "country", "predicted_country") if row[0]]
     best_constant_guess = max(Counter(label for label, _ in labelled).values())
     right = sum(label == predicted for label, predicted in labelled)
@@ -81,7 +82,7 @@ def share_of_pairs_ranked_right(scored):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_failures_get_the_higher_risk(spark, supplied_tables, scale):
-    scored = learning.learn_publish_failure_risk(spark, str(supplied_tables / scale))
+    scored = examples.learn_publish_failure_risk(spark, str(supplied_tables / scale))
     assert share_of_pairs_ranked_right(scored) >= 0.7
 
 
@@ -102,7 +103,7 @@ def test_a_risk_ignores_its_own_outcome_and_later_lines(spark, tmp_path, dense_s
 def test_the_forecast_beats_both_baselines(spark, large_folder):
     arrivals = rows_of(Tables(spark, large_folder).records(), "feed_id", "ingest_ts")
     counts = Counter((feed, t.replace(minute=0, second=0, microsecond=0)) for feed, t in arrivals)
-    rows = rows_of(learning.forecast_hourly_volume(spark, large_folder))
+    rows = rows_of(examples.forecast_hourly_volume(spark, large_folder))
     feeds = {feed for feed, hour in counts if hour < HELD_OUT_FROM}
     assert len(rows) == 168 * len(feeds)
     assert all(actual == counts[feed, hour] for feed, hour, actual, _ in rows)
@@ -163,11 +164,11 @@ def test_a_long_outage_is_reported_whole(spark):
 
 def test_models_cope_with_odd_tables(spark, odd_folder, dense_sampling):
     for query, column in [
-        (learning.learn_missing_country, "confidence"),
-        (learning.learn_publish_failure_risk, "risk"),
+        (examples.learn_missing_country, "confidence"),
+        (examples.learn_publish_failure_risk, "risk"),
     ]:
         assert query(spark, odd_folder).agg(F.every(F.col(column).between(0, 1))).first()[0]
-    forecasts = rows_of(learning.forecast_hourly_volume(spark, odd_folder), "forecast")
+    forecasts = rows_of(examples.forecast_hourly_volume(spark, odd_folder), "forecast")
     scores = rows_of(learning.detect_feed_anomalies(spark, odd_folder, threshold=0.5), "score")
     assert forecasts and all(math.isfinite(value) and value >= 0 for (value,) in forecasts)
     assert scores and all(math.isfinite(value) for (value,) in scores)

@@ -5,7 +5,7 @@ After Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for
 before. A sketch is the few shingles that are smallest under one permutation, in the order in which
 the text has them, so it changes when passages are repeated or moved, as plain MinHash does not.
 
-Texts that share a sketch are candidates. However many share one, their pairs are never listed:
+Texts that share a sketch are candidates. They are resolved without listing a bucket's pairs:
 
 1. Exact copies are reduced to one text.
 2. Every member of a bucket is aligned with the bucket's most central text. That settles a family
@@ -13,6 +13,9 @@ Texts that share a sketch are candidates. However many share one, their pairs ar
 3. The texts of buckets that still hold several classes are split by their rarest shingles, which
    provably parts no similar pair but does part texts that share only boilerplate. Those that stay
    together are aligned if their classes differ.
+
+Only the last step can take more than linear work, where many texts consist almost wholly of common
+shingles and yet are not similar. No candidate is dropped to avoid that.
 """
 
 from __future__ import annotations

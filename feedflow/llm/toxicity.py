@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedflow.llm.arrays import combine_hashes
 from feedflow.llm.documents import whole_text, with_fields
 from feedflow.llm.tasks import Columns, compute_per_text
-from feedflow.llm.training import Sample, SampleBound, labelled_sample, sigmoid
+from feedflow.llm.training import Sample, SampleBound, descend, labelled_sample, sigmoid
 from feedflow.llm.words import Words, byte_set, terminated_bytes
 
 THRESHOLD = 0.3
@@ -44,7 +44,7 @@ _UNEXPLAINED, _OVERLOOKED = 0.02, 0.01
 _PENALTY_PER_EXAMPLE, _HIGHEST_PENALTY = 0.006, 2.0
 
 _FIRST_BIAS = -5.0
-_STEPS, _LEARNING_RATE, _DAMPING = 120, 0.3, 1.0
+_STEPS = 120
 
 
 @dataclass(frozen=True)
@@ -163,7 +163,7 @@ def _sightings(
 
 
 def _fit(sample: Sample) -> ToxicityModel:
-    """Maximize the noisy-or likelihood by Adam, with weights kept sparse and never negative.
+    """Maximize the noisy-or likelihood, with weights kept sparse and never negative.
 
     No word can therefore excuse a sentence.
     """
@@ -171,6 +171,7 @@ def _fit(sample: Sample) -> ToxicityModel:
     if not len(features):
         return ToxicityModel(-np.inf, features, np.zeros(0))
     bags, rows, columns = _instances(sample, features)
+    # The sample is balanced. Half restoring the true shares keeps rare toxic words worth learning.
     importance = np.sqrt(sample.weights / sample.weights.min())
     penalty = min(_PENALTY_PER_EXAMPLE * sample.labels.sum(), _HIGHEST_PENALTY)
 
@@ -183,15 +184,8 @@ def _fit(sample: Sample) -> ToxicityModel:
         of_weights = np.bincount(columns, of_logits[rows], len(features))
         return np.append(of_weights + penalty / (1 + parameters[:-1]), of_logits.sum())
 
-    parameters = np.append(np.zeros(len(features)), _FIRST_BIAS)
-    drift, spread = np.zeros((2, len(parameters)))
-    for step in range(1, _STEPS + 1):
-        slope = gradient(parameters)
-        drift += 0.1 * (slope - drift)
-        spread += 0.01 * (slope**2 - spread)
-        pace = _LEARNING_RATE / (1 - 0.9**step)
-        parameters -= pace * drift / (np.sqrt(spread / (1 - 0.99**step)) + _DAMPING)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
+    start = np.append(np.zeros(len(features)), _FIRST_BIAS)
+    parameters = descend(gradient, start, np.append(np.zeros(len(features)), -np.inf), _STEPS)
     used = np.flatnonzero(parameters[:-1])
     return ToxicityModel(float(parameters[-1]), features[used], parameters[used])
 

@@ -1,4 +1,4 @@
-"""What the document classifiers share: a bounded labelled sample and an optimizer."""
+"""What the document classifiers share: a bounded labelled sample and optimizers."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ from feedflow.storage.scratch import Workspace
 _TEXTS_PER_BATCH = 256
 _REMEMBERED_STEPS = 10
 
+# Adam's settings. The large damping lets a parameter with little evidence move only slowly.
+_PACE, _DRIFT_DECAY, _SPREAD_DECAY, _DAMPING = 0.3, 0.9, 0.99, 1.0
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -99,6 +102,20 @@ def minimize(
     return point
 
 
+def descend(
+    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, floor: np.ndarray, steps: int
+) -> np.ndarray:
+    """Adam, with every parameter kept at or above its floor."""
+    point, (drift, spread) = start, np.zeros((2, len(start)))
+    for step in range(1, steps + 1):
+        slope = gradient(point)
+        drift = _DRIFT_DECAY * drift + (1 - _DRIFT_DECAY) * slope
+        spread = _SPREAD_DECAY * spread + (1 - _SPREAD_DECAY) * slope**2
+        scale = np.sqrt(spread / (1 - _SPREAD_DECAY**step)) + _DAMPING
+        point = np.maximum(point - _PACE * drift / (1 - _DRIFT_DECAY**step) / scale, floor)
+    return point
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The probabilities of log-odds, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))

@@ -33,22 +33,25 @@ def banded_distance(longer: Sequence[int], shorter: Sequence[int], slack: int, l
     """
     distance = len(longer) - len(shorter)
     ahead = distance + slack
-    final_diagonal, lowest_row = 1 << ahead, 1 << ahead + slack
-    band = 2 * lowest_row - 1
+    final_diagonal = 1 << ahead
+    band = (2 << ahead + slack) - 1
     falls = (1 << slack) - 1
     rises = band ^ falls
 
-    # For each item, the rows of the band that held it when it last entered, and when that was.
+    # For each item, one row that holds it, and as bits which rows from there on do.
     rows_of: dict[int, tuple[int, int]] = {}
-    unseen = (0, 0)
     for row in range(len(shorter) + ahead):
+        top = row - ahead - slack
         if row < len(longer):
-            rows, entered = rows_of.get(longer[row], unseen)
-            rows_of[longer[row]] = (rows >> row - entered | lowest_row, row)
+            first, rows = rows_of.get(longer[row]) or (row, 0)
+            if first < top:
+                rows >>= top - first
+                first = top if rows else row
+            rows_of[longer[row]] = first, rows | 1 << row - first
         if row < ahead:
             continue
-        rows, entered = rows_of.get(shorter[row - ahead], unseen)
-        matches = rows >> row - entered
+        first, rows = rows_of.get(shorter[row - ahead]) or (top, 0)
+        matches = rows << first - top if first >= top else rows >> top - first
         free = (((matches & rises) + rises ^ rises) | matches | falls) & band
         if not free & final_diagonal:
             distance += 1

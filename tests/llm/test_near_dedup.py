@@ -1,6 +1,7 @@
 """Near-duplicate classes against the edit distance of every pair."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -70,6 +71,16 @@ def test_the_band_finds_exactly_the_edit_distance(first, second, shift):
         assert not within_edit_distance(*pair, distance - 1)
 
 
+def test_a_wide_band_takes_little_memory():
+    longer = list(range(40_000))
+    tracemalloc.start()
+    try:
+        assert within_edit_distance(longer, longer[8_000:], 8_000)
+        assert tracemalloc.get_traced_memory()[1] < 10 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_sketches_notice_order_and_repetition():
     method, parts = OrderMinHash(sketches=400), [prose(n, 200) for n in range(8)]
     texts = [" ".join(each) for each in (parts, [*parts, "end"], parts[::-1], parts * 3)]

@@ -30,7 +30,7 @@ from feedflow.llm.arrays import sliding
 from feedflow.llm.documents import ROW_KEY, keyed_texts, unused_name, whole_text, with_findings
 from feedflow.llm.tasks import Columns, map_batches
 from feedflow.llm.words import Words
-from feedflow.operators.skew import lookup
+from feedflow.operators.skew import counted_hot_keys, salted_join
 from feedflow.session import no_rows
 from feedflow.storage.scratch import Workspace
 
@@ -66,7 +66,7 @@ def repeat_levels(docs: DataFrame, window: int = WINDOW_WORDS) -> Iterator[Level
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    whole = texts.withColumns({"passage": F.lit(0), "text": F.col("text").cast("binary")})
+    whole = texts.withColumn("passage", F.lit(0))
     passages, settled, lengths = whole, no_rows(docs.sparkSession, _FOUND_SPAN), ()
     with Workspace(docs.sparkSession, "passages") as work:
         for length in _level_lengths(window):
@@ -84,8 +84,7 @@ def repeat_levels(docs: DataFrame, window: int = WINDOW_WORDS) -> Iterator[Level
                 # Longer windows may reach across what was settled, so that is read again.
                 passages, settled = whole, settled.limit(0)
                 spans = spans.withColumn("passage", F.lit(0))
-            narrowed = _narrow(passages, _merge(spans, [*ROW_KEY, "passage"]))
-            passages = work.step(narrowed, replacing=passages)
+            passages = work.step(_narrow(passages, spans), replacing=passages)
 
 
 def remove_repeats(
@@ -106,15 +105,12 @@ def remove_repeats(
         if level.length == window:
             later = level.spans.where("is_later")
             break
-    in_order = F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("cuts")
-    findings = _merge(later, ROW_KEY).groupBy(*ROW_KEY).agg(in_order)
 
     found = unused_name(docs)
-    cuts, text = F.col(found)["cuts"], F.col(found)["text"]
-    joined = with_findings(docs, findings, found)
-    joined = joined.withColumn(found, F.col(found).withField("text", whole_text().cast("binary")))
+    joined = with_findings(docs, _cuts(later, ROW_KEY), found)
+    cuts, text = F.col(found)["cuts"], whole_text()
     kept = _stretches(
-        text, F.array_prepend(cuts["end"], 0), F.array_append(cuts["begin"], F.length(text))
+        text, F.array_prepend(cuts["end"], 0), F.array_append(cuts["begin"], F.octet_length(text))
     )
     return joined.withColumns(
         {
@@ -193,9 +189,11 @@ def _repeated_spans(windows: DataFrame) -> DataFrame:
             F.min("doc_id").alias("first_doc"),
             F.max("doc_id").alias("last_doc"),
             (F.min("content") == F.max("content")).alias("is_settled"),
+            F.count("*").alias("count"),
         )
         repeated = work.step(owners.where("first_doc < last_doc").drop("last_doc"))
-        survivors = lookup(windows, repeated, _WINDOW_KEY, spread_by="doc_id", how="inner")
+        hot = counted_hot_keys(repeated, _WINDOW_KEY, "count")
+        survivors = salted_join(windows, repeated, _WINDOW_KEY, "doc_id", hot, "inner")
         marked = survivors.withColumn("is_later", F.col("doc_id") > F.col("first_doc"))
         return work.result(_merge(marked, [*ROW_KEY, "passage", "is_later", "is_settled"]))
 
@@ -211,16 +209,28 @@ def _merge(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return numbered.groupBy(*keys, "span").agg(*extent).drop("span")
 
 
+def _cuts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's spans, united and in order, as the array `cuts`."""
+    in_order = F.sort_array(F.collect_list(F.struct("begin", "end")))
+    return _merge(spans, keys).groupBy(*keys).agg(in_order.alias("cuts"))
+
+
 def _narrow(passages: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut passages down to the given spans. A passage is known by the byte at which it begins."""
-    begin, end = F.col("begin"), F.col("end")
-    text = F.substring("text", begin - F.col("passage") + 1, end - begin)
-    joined = passages.join(spans, [*ROW_KEY, "passage"])
-    return joined.select(*ROW_KEY, text.alias("text"), begin.alias("passage"))
+    key = [*ROW_KEY, "passage"]
+    begins, ends = F.col("cuts.begin"), F.col("cuts.end")
+    texts = _stretches(F.col("text"), begins, ends, origin=F.col("passage"))
+    parts = F.arrays_zip(texts.alias("text"), begins.alias("passage"))
+    return passages.join(_cuts(spans, key), key).select(*ROW_KEY, F.inline(parts))
 
 
-def _stretches(data: Column, begins: Column, ends: Column) -> Column:
-    """The texts between pairs of byte offsets."""
-    return F.zip_with(
-        begins, ends, lambda begin, end: F.substring(data, begin + 1, end - begin).cast("string")
-    )
+def _stretches(text: Column, begins: Column, ends: Column, origin: Column | int = 0) -> Column:
+    """The parts of a text between pairs of byte offsets. Its bytes are fetched once for all."""
+
+    def cut(data: Column) -> Column:
+        def part(begin: Column, end: Column) -> Column:
+            return F.substring(data, begin - origin + 1, end - begin).cast("string")
+
+        return F.zip_with(begins, ends, part)
+
+    return F.transform(F.array(text.cast("binary")), cut)[0]

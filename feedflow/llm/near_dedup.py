@@ -11,11 +11,14 @@ Texts that share a sketch are candidates. They are resolved without listing a bu
 2. Every member of a bucket is aligned with the bucket's most central text. That settles a family
    of near copies in one alignment per member.
 3. The texts of buckets that still hold several classes are split by their rarest shingles, which
-   provably parts no similar pair but does part texts that share only boilerplate. Those that stay
-   together are aligned if their classes differ.
-
-Only the last step can take more than linear work, where many texts consist almost wholly of common
-shingles and yet are not similar. No candidate is dropped to avoid that.
+   provably parts no similar pair but does part texts that share only boilerplate.
+4. Where classes still meet, each text is measured against one of the bucket. Texts whose distances
+   to it differ too much cannot be similar, which parts whole families at one alignment per member.
+   The others are aligned if their classes differ.
+
+Only those last alignments can take more than linear work, where many texts consist almost wholly of
+common shingles, are equally far from one another and yet are not similar. They are spread over all
+tasks, and no candidate is dropped to avoid them.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedflow.llm.alignment import within_edit_distance
+from feedflow.llm.alignment import capped_distance, within_edit_distance
 from feedflow.llm.arrays import combine_hashes, earlier_occurrences, offsets_of, sliding
 from feedflow.llm.documents import keyed_texts, unused_name
 from feedflow.llm.tasks import Columns, map_batches
@@ -42,6 +45,9 @@ from feedflow.storage.scratch import Workspace
 
 _PERMUTED_AT_ONCE = 1 << 20
 
+# Distances to a pivot are told apart up to so many times its allowed edits. It changes no result.
+_MEASURED_REACH = 3
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -105,15 +111,24 @@ class OrderMinHash:
         similar = pa.array(list(map(self.are_similar, *texts)), pa.bool_())
         return {end: batch[end].filter(similar) for end in "ab"}
 
+    def measure_batch(self, batch: pa.RecordBatch) -> Columns:
+        """The `distance` of each text `a` from its pivot `b`."""
+        texts = self.shingles(batch["text_a"]), self.shingles(batch["text_b"])
+        return {"a": batch["a"], "b": batch["b"], "distance": list(map(self._distance, *texts))}
+
     def are_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Align two shingle sequences, unless they have too few shingles in common to succeed."""
-        longest = max(len(first), len(second))
-        limit = int(self.allowed_edits(longest))
-        common = np.intersect1d(_labelled(first), _labelled(second), assume_unique=True)
-        return longest - len(common) <= limit and within_edit_distance(
+        limit = int(self.allowed_edits(max(len(first), len(second))))
+        return _unmatched(first, second) <= limit and within_edit_distance(
             first.tolist(), second.tolist(), limit
         )
 
+    def _distance(self, shingles: np.ndarray, pivot: np.ndarray) -> int:
+        cap = 1 + int(_MEASURED_REACH * self.allowed_edits(len(pivot)))
+        if _unmatched(shingles, pivot) >= cap:
+            return cap
+        return capped_distance(shingles.tolist(), pivot.tolist(), cap)
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
         """Odd numbers, each of which permutes the 32-bit integers."""
@@ -170,6 +185,12 @@ def _labelled(shingles: np.ndarray) -> np.ndarray:
     return combine_hashes(shingles, earlier_occurrences(shingles))
 
 
+def _unmatched(first: np.ndarray, second: np.ndarray) -> int:
+    """How many shingles of the longer text the other lacks. Each of them costs an edit."""
+    common = np.intersect1d(_labelled(first), _labelled(second), assume_unique=True)
+    return max(len(first), len(second)) - len(common)
+
+
 def _duplicates(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """The `doc_id` and `class_id` of every document that is not the first of its class."""
     texts = keyed_texts(docs).select("doc_id", "text").where(F.col("doc_id").isNotNull())
@@ -190,9 +211,12 @@ def _duplicates(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
         unsettled = work.step(_unsettled_texts(members, settled))
         split = _rare_shingle_buckets(unsettled, texts, method, work)
-        untried = _pairs_across_classes(split, method, work).join(stars, ["a", "b"], "left_anti")
-        links = _aligned(work.step(untried), texts, method)
-        return work.result(_named_classes(_unite(settled, links, work)))
+        mixed = _mixed_buckets(split, work)
+        if not mixed.isEmpty():
+            pairs = _pairs_within_reach(_with_distances(mixed, texts, method, work), method, work)
+            untried = work.step(pairs.join(stars, ["a", "b"], "left_anti"))
+            settled = _unite(settled, _aligned(untried, texts, method), work)
+        return work.result(_named_classes(settled))
 
 
 def _shared_buckets(originals: DataFrame, work: Workspace) -> DataFrame:
@@ -258,15 +282,59 @@ def _rare_shingle_buckets(
     return work.step(rarest.join(unsettled, "doc_id").select("bucket", "doc_id", "size", "label"))
 
 
-def _pairs_across_classes(members: DataFrame, method: OrderMinHash, work: Workspace) -> DataFrame:
-    """Pair the members outside a bucket's largest class with those of any other class in it."""
-    largest = F.max_by("label", F.struct("count", "label")).alias("largest")
-    classes = members.groupBy("bucket", "label").count()
-    buckets = classes.groupBy("bucket").agg(largest, F.count("*").alias("classes"))
-    mixed = work.step(lookup(members, buckets.where("classes > 1"), ["bucket"], "doc_id", "inner"))
-    outside = mixed.where("label != largest").select("bucket", "doc_id", "size", "label")
-    others = outside.toDF("bucket", "other_id", "other_size", "other_label")
-    return _plausible_pairs(mixed.join(others, "bucket").where("label != other_label"), method)
+def _mixed_buckets(members: DataFrame, work: Workspace) -> DataFrame:
+    """The members of buckets with several classes, each with its bucket's `pivot`.
+
+    Texts that share one rare shingle mostly share many, so buckets of the same texts count once.
+    """
+    buckets = members.groupBy("bucket").agg(
+        F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"),
+        F.sum(F.xxhash64("doc_id", "size").cast("decimal(28,0)")).alias("roster"),
+        F.count("*").alias("count"),
+        (F.min("label") < F.max("label")).alias("mixed"),
+    )
+    same_texts = buckets.where("mixed").groupBy("pivot", "roster", "count")
+    kept = work.step(same_texts.agg(F.min("bucket").alias("bucket")).drop("roster"))
+    hot = counted_hot_keys(kept, ["bucket"], "count")
+    return work.step(salted_join(members, kept, ["bucket"], "doc_id", hot, "inner"))
+
+
+def _with_distances(
+    members: DataFrame, texts: DataFrame, method: OrderMinHash, work: Workspace
+) -> DataFrame:
+    """Add each member's `distance` from its pivot, measured once however often the two meet."""
+    pairs = work.step(members.select("doc_id", "pivot").toDF("a", "b").distinct())
+    schema = "a long, b long, distance long"
+    measured = map_batches(_with_texts(pairs, texts), method.measure_batch, schema).distinct()
+    distances = measured.toDF("doc_id", "pivot", "distance")
+    return work.step(members.join(distances, ["doc_id", "pivot"]))
+
+
+def _pairs_within_reach(members: DataFrame, method: OrderMinHash, work: Workspace) -> DataFrame:
+    """The pairs across a bucket's classes that the triangle inequality does not rule out.
+
+    That is decided for whole shells: the members of one class at one distance from the pivot.
+    """
+    placed = members.withColumn("shell", F.xxhash64("bucket", "label", "distance"))
+    shells = placed.groupBy("bucket", "count", "shell", "label", "distance").agg(
+        F.count("*").alias("texts"), F.max("size").alias("size")
+    )
+    shells = work.step(shells)
+    others = shells.select("bucket", F.struct("*").alias("other"))
+    hot = counted_hot_keys(shells, ["bucket"], "count")
+    reach = method.allowed_edits(F.greatest("size", "other.size"))
+    facing = salted_join(shells, others, ["bucket"], "shell", hot, "inner").where(
+        (F.col("label") != F.col("other.label"))
+        & (F.abs(F.col("distance") - F.col("other.distance")) <= reach)
+        & (F.array("texts", "label") < F.array("other.texts", "other.label"))
+    )
+    facing = work.step(facing.select("shell", F.col("other.shell").alias("larger")))
+
+    placed = placed.select("shell", "doc_id", "size")
+    hot = counted_hot_keys(shells.withColumn("pairs", F.pow("texts", 2)), ["shell"], "pairs")
+    smaller = salted_join(placed, facing, ["shell"], "doc_id", hot, "inner")
+    smaller = smaller.select("larger", "doc_id", "size").toDF("shell", "other_id", "other_size")
+    return _plausible_pairs(salted_join(placed, smaller, ["shell"], "doc_id", hot, "inner"), method)
 
 
 def _plausible_pairs(met: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -279,11 +347,15 @@ def _plausible_pairs(met: DataFrame, method: OrderMinHash) -> DataFrame:
 
 def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs that the alignment confirms."""
+    return map_batches(_with_texts(pairs, texts), method.align_batch, "a long, b long")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     with_texts = pairs
     for end, other in ("ab", "ba"):
         of_end = texts.toDF(end, f"text_{end}")
         with_texts = lookup(with_texts, of_end, [end], other, "inner", sample_from=pairs)
-    return map_batches(with_texts, method.align_batch, "a long, b long")
+    return with_texts
 
 
 def _unite(labels: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:

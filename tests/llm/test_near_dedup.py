@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from feedflow.llm import queries
-from feedflow.llm.alignment import within_edit_distance
+from feedflow.llm import near_dedup, queries
+from feedflow.llm.alignment import capped_distance, within_edit_distance
 from feedflow.llm.near_dedup import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -69,6 +70,8 @@ def test_the_band_finds_exactly_the_edit_distance(first, second, shift):
         distance = edit_distance(*pair)
         assert within_edit_distance(*pair, distance)
         assert not within_edit_distance(*pair, distance - 1)
+        for cap in (shift, distance, distance + 1, 500):
+            assert capped_distance(*pair, cap) == min(distance, cap)
 
 
 def test_a_wide_band_takes_little_memory():
@@ -104,6 +107,36 @@ def test_families_chains_and_boilerplate(spark, dense_sampling):
     assert rows_of(near_duplicate_classes(documents(spark, by_id))) == brute_force(by_id)
 
 
+def test_two_families_of_the_same_passages_are_parted_without_pairing_them(spark, monkeypatch):
+    first, second = prose(1, 100), prose(2, 100)
+    families = (f"{first} {second}", f"{second} {first}")
+    texts = {doc_id: f"{families[doc_id % 2]} page {doc_id}" for doc_id in range(600)}
+    alignments, with_texts = [], near_dedup._with_texts
+
+    def counting(pairs, known):
+        alignments.append(pairs.count())
+        return with_texts(pairs, known)
+
+    monkeypatch.setattr(near_dedup, "_with_texts", counting)
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert rows_of(classes) == [(doc_id, doc_id % 2) for doc_id in texts]
+    assert sum(alignments) < 5 * len(texts)
+
+
+def test_links_that_no_pivot_has_are_found(spark, dense_sampling, monkeypatch):
+    chance, passages = random.Random(2), [words(n, 30) for n in range(4)]
+    orders = [sum(chance.sample(passages, 4), []) for _ in range(3)]
+    texts = {n: " ".join(edited(chance, orders[n % 3], 2 + n % 6)) for n in range(150)}
+    with_pivots = near_dedup._with_pivots
+    stranger = {"other_id": F.lit(-1), "other_size": F.lit(0)}
+    monkeypatch.setattr(
+        near_dedup, "_with_pivots", lambda members: with_pivots(members).withColumns(stranger)
+    )
+    expected = brute_force(texts)
+    assert 3 < len({first for _, first in expected}) < 140
+    assert rows_of(near_duplicate_classes(documents(spark, texts))) == expected
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 104), words(2, 60_000)
     rows = [

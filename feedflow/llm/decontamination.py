@@ -7,7 +7,8 @@ compared position by position.
 
 Nearly all seeds of a corpus match nothing. A Bloom filter of the benchmark's seeds drops them where
 they are computed, so only likely hits are shuffled. The filter has a fixed size: a very large
-benchmark makes it let more seeds through, and never changes the result.
+benchmark makes it let more seeds through, and never changes the result. The seeds of a passage that
+very many documents quote are salted over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from feedflow.llm.arrays import combine_hashes, offsets_of, ranges
 from feedflow.llm.documents import ROW_KEY, keyed_texts, unused_name, whole_text, with_findings
 from feedflow.llm.tasks import Columns, map_batches
 from feedflow.llm.words import Words
+from feedflow.operators.skew import counted_hot_keys, salted_join
 from feedflow.storage.scratch import Workspace
 
 # The filter takes 8 MiB. A seed sets three bits in one of its cells, chosen by these of its bits.
@@ -105,18 +107,8 @@ def benchmark_overlaps(
     and `last_word` of the document that match, counted from 0. Null and empty texts overlap
     nothing, repeated rows count once, and a null id on either side is an id like any other.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    with Workspace(spark, "overlaps") as work:
-        known = map_batches(items, method.seed_batch, f"item_id long, {_SEED}")
-        known = work.step(known.distinct())
-        wanted = spark.sparkContext.broadcast(_bloom_filter(known))
-        seeds = map_batches(
-            keyed_texts(docs),
-            lambda batch: method.seed_batch(batch, wanted.value),
-            f"doc_id long, text_hash int, {_SEED}",
-        )
-        hits = seeds.join(known.select("seed", F.struct("*").alias("item")), "seed")
+    with Workspace(docs.sparkSession, "overlaps") as work:
+        hits = _hits(docs, _item_seeds(benchmark, method), method, work)
         diagonal = (F.col("position") - F.col("item.position")).alias("diagonal")
         overlaps = (
             _verified(hits, method)
@@ -150,12 +142,42 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, method: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """Keep the rows that overlap no item, repeated ones as often as they come."""
-    findings = benchmark_overlaps(docs, benchmark, method).select(*ROW_KEY).distinct()
+    """Keep the rows that overlap no item, repeated ones as often as they come.
+
+    It does not matter here which item it is, so wording that many items share is compared once.
+    """
+    wordings = _item_seeds(benchmark, method).drop("item_id", "position")
+    with Workspace(docs.sparkSession, "overlaps") as work:
+        verified = _verified(_hits(docs, wordings, method, work), method)
+        findings = work.result(verified.select(*ROW_KEY).distinct())
     name = unused_name(docs)
     return with_findings(docs, findings, name).where(F.col(name).isNull()).drop(name)
 
 
+def _item_seeds(benchmark: DataFrame, method: SpacedSeeds) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    return map_batches(items, method.seed_batch, f"item_id long, {_SEED}")
+
+
+def _hits(docs: DataFrame, known: DataFrame, method: SpacedSeeds, work: Workspace) -> DataFrame:
+    """Each seed of the documents with every distinct row of `known` that has it, as `item`."""
+    known = work.step(known.distinct())
+    wanted = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
+    seeds = map_batches(
+        keyed_texts(docs),
+        lambda batch: method.seed_batch(batch, wanted.value),
+        f"doc_id long, text_hash int, {_SEED}",
+    )
+    seeds = work.step(seeds)
+    in_docs = seeds.groupBy("seed").agg(F.count("*").alias("in_docs"))
+    in_items = known.groupBy("seed").agg(F.count("*").alias("in_items"))
+    load = in_docs.join(in_items, "seed").withColumn("hits", F.col("in_docs") * F.col("in_items"))
+    hot = counted_hot_keys(load, ["seed"], "hits")
+    placed = seeds.withColumn("place", F.hash(*ROW_KEY, "position"))
+    items = known.select("seed", F.struct("*").alias("item"))
+    return salted_join(placed, items, ["seed"], "place", hot, "inner")
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     """Set the bits of all seeds. At most one row per cell comes back from the executors."""
     bits = " | ".join(f"shiftleft(1L, int(seed >> {shift} & 63))" for shift in _FILTER_SHIFTS)

@@ -72,6 +72,18 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     assert rows_of(found, "doc_id", "item_id", "first_word", "last_word") == [(1, 9, 10, 34)]
 
 
+def test_wording_that_many_documents_and_items_share(spark, dense_sampling, setting, written_plans):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    preamble = prose(1, 15)
+    items = benchmark(spark, [(n, f"{preamble} {prose(100 + n, 10)}") for n in range(20)])
+    texts = {n: f"{prose(200 + n, 20)} {'' if n % 3 else preamble}" for n in range(90)}
+    docs = documents(spark, texts)
+    found = rows_of(flag_contaminated(docs, items), "doc_id", "n_items", "longest_overlap")
+    assert found == [(n, 0, 0) if n % 3 else (n, 20, 15) for n in texts]
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(n,) for n in texts if n % 3]
+    assert sum("_salt" in plan for plan in written_plans) == 2
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask fits"):
         SpacedSeeds(masks=("11111111",))

@@ -34,14 +34,14 @@ _STOP = byte_set(".!?")
 _SPACE = byte_set(string.whitespace)
 
 # A feature is a suspect if toxic documents have it so many standard deviations too often.
-_SUSPECT_DEVIATIONS = 2.0
+_SUSPECT_DEVIATIONS = 4.0
 
 # Labels are not perfect: the shares of documents marked toxic for no reason in their text, and of
 # toxic ones marked clean. Without this allowance innocent words would take the blame.
 _UNEXPLAINED, _OVERLOOKED = 0.02, 0.01
 
 # The penalty on log(1 + weight). It grows with the toxic examples, up to a limit.
-_PENALTY_PER_EXAMPLE, _HIGHEST_PENALTY = 0.006, 2.0
+_PENALTY_PER_EXAMPLE, _HIGHEST_PENALTY = 0.002, 2.0
 
 _FIRST_BIAS = -5.0
 _STEPS = 120
@@ -68,7 +68,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Fit on at most `bound` of the documents that `labels` marks 0 or 1, by `doc_id`.
 
-        Without examples of both labels the model finds nothing toxic.
+        Without examples of both labels, or with too few to single out any word, the model finds
+        nothing toxic.
         """
         return _fit(labelled_sample(docs, labels, label, bound))
 

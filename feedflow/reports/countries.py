@@ -91,20 +91,27 @@ def mix_drift(records: DataFrame, baseline_days: int = 7) -> DataFrame:
 def totals_by_day_country_gender(records: DataFrame) -> DataFrame:
     """Records and distinct ids for every subset of day, country and gender.
 
-    A plain cube would shuffle each id eight times. Here records are reduced to their distinct
-    combinations, these are gathered by id, and the eight subsets are deduplicated in place.
+    A plain cube would shuffle each id eight times. Here it goes twice, with and without its
+    country, and the other subsets are deduplicated in place. Records are reduced to their distinct
+    combinations first, so no group is larger than its days times its genders.
     """
-    combinations = records.groupBy("id", *_LEVEL_OF).agg(F.count("*").alias("records"))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(sum(_LEVEL_OF.values()))))
-    leveled = combinations.repartition("id").withColumn("total_level", levels)
-    blanked = leveled.withColumns(
-        {
-            name: F.when(F.col("total_level").bitwiseAND(bit) == 0, F.col(name))
-            for name, bit in _LEVEL_OF.items()
-        }
-    )
     cell = ["total_level", *_LEVEL_OF]
-    per_id = blanked.groupBy("id", *cell).agg(F.sum("records").alias("records"))
+    detailed = records.select("id", *_LEVEL_OF, F.lit(0).alias("total_level"))
+    combinations = _with_totals(detailed, "country").groupBy("id", *cell).count()
+    gathered = combinations.repartition("id", "country")
+    leveled = _with_totals(_with_totals(gathered, "ingest_date"), "gender")
+    per_id = leveled.groupBy("id", *cell).agg(F.sum("count").alias("records"))
     return per_id.groupBy(*cell).agg(
         F.sum("records").alias("records"), F.count("id").alias("distinct_ids")
     )
+
+
+def _with_totals(rows: DataFrame, dimension: str) -> DataFrame:
+    """Each row as it is, and once more for the total over a dimension."""
+    both = rows.withColumn("added", F.explode(F.lit([0, _LEVEL_OF[dimension]])))
+    return both.withColumns(
+        {
+            dimension: F.when(F.col("added") == 0, F.col(dimension)),
+            "total_level": F.col("total_level") + F.col("added"),
+        }
+    ).drop("added")

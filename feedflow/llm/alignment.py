@@ -25,19 +25,6 @@ def within_edit_distance(first: Sequence[int], second: Sequence[int], limit: int
     return True
 
 
-def capped_distance(first: Sequence[int], second: Sequence[int], cap: int) -> int:
-    """The edit distance or `cap`, whichever is less. That still obeys the triangle inequality."""
-    longer, shorter = sorted((first, second), key=len, reverse=True)
-    surplus, slack = len(longer) - len(shorter), _FIRST_SLACK
-    at_least = surplus
-    while at_least < cap:
-        limit = min(surplus + 2 * slack, cap - 1)
-        if (distance := banded_distance(longer, shorter, (limit - surplus) // 2, limit)) <= limit:
-            return distance
-        at_least, slack = limit + 1, 8 * slack
-    return cap
-
-
 def banded_distance(longer: Sequence[int], shorter: Sequence[int], slack: int, limit: int) -> int:
     """The cheapest alignment that strays at most `slack` diagonals, or more than `limit`.
 

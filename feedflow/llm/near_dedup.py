@@ -15,7 +15,7 @@ Texts that share a sketch are candidates. They are resolved without listing a bu
    together are aligned if their classes differ.
 
 Only the last step can take more than linear work, where many texts consist almost wholly of common
-shingles and yet are not similar. No candidate is dropped to avoid that.
+shingles and yet are not similar. That work is salted over all tasks, and no candidate is dropped.
 """
 
 from __future__ import annotations
@@ -266,7 +266,12 @@ def _pairs_across_classes(members: DataFrame, method: OrderMinHash, work: Worksp
     mixed = work.step(lookup(members, buckets.where("classes > 1"), ["bucket"], "doc_id", "inner"))
     outside = mixed.where("label != largest").select("bucket", "doc_id", "size", "label")
     others = outside.toDF("bucket", "other_id", "other_size", "other_label")
-    return _plausible_pairs(mixed.join(others, "bucket").where("label != other_label"), method)
+    load = mixed.groupBy("bucket").agg(
+        (F.count("*") * F.count_if(F.col("label") != F.col("largest"))).alias("pairs")
+    )
+    hot = counted_hot_keys(load, ["bucket"], "pairs")
+    met = salted_join(mixed, others, ["bucket"], "doc_id", hot, "inner")
+    return _plausible_pairs(met.where("label != other_label"), method)
 
 
 def _plausible_pairs(met: DataFrame, method: OrderMinHash) -> DataFrame:

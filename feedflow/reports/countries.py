@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedflow.functions.columns import or_zero
@@ -92,18 +92,43 @@ def totals_by_day_country_gender(records: DataFrame) -> DataFrame:
     """Records and distinct ids for every subset of day, country and gender.
 
     A plain cube would shuffle each id eight times. Here it goes twice, with and without its
-    country, and the other subsets are deduplicated in place. Records are reduced to their distinct
-    combinations first, so no group is larger than its days times its genders.
+    country. For each total over days or genders just one of its rows counts, so those totals are
+    plain sums and no task keeps a table of their ids. Records are reduced to their distinct
+    combinations first, so no window is larger than its days times its genders.
     """
     cell = ["total_level", *_LEVEL_OF]
     detailed = records.select("id", *_LEVEL_OF, F.lit(0).alias("total_level"))
     combinations = _with_totals(detailed, "country").groupBy("id", *cell).count()
-    gathered = combinations.repartition("id", "country")
-    leveled = _with_totals(_with_totals(gathered, "ingest_date"), "gender")
-    per_id = leveled.groupBy("id", *cell).agg(F.sum("count").alias("records"))
-    return per_id.groupBy(*cell).agg(
-        F.sum("records").alias("records"), F.count("id").alias("distinct_ids")
+
+    of_id = Window.partitionBy("id", "country", "total_level")
+    by_day, by_gender = of_id.orderBy("ingest_date"), of_id.orderBy("gender")
+    marks = {
+        "first_of_id": F.row_number().over(by_day) == 1,
+        "first_of_day": F.row_number().over(by_day) == F.rank().over(by_day),
+        "first_of_gender": F.row_number().over(by_gender) == F.rank().over(by_gender),
+    }
+    marked = combinations.withColumns(marks)
+    cells = marked.groupBy(*cell).agg(
+        F.sum("count").alias("records"),
+        F.count("id").alias("ids"),
+        *(F.count(F.when(F.col(mark), F.col("id"))).alias(mark) for mark in marks),
+    )
+
+    leveled = _with_totals(_with_totals(cells, "ingest_date"), "gender")
+    ids = (
+        F.when(_is_total("ingest_date") & _is_total("gender"), F.col("first_of_id"))
+        .when(_is_total("ingest_date"), F.col("first_of_gender"))
+        .when(_is_total("gender"), F.col("first_of_day"))
+        .otherwise(F.col("ids"))
     )
+    return leveled.groupBy(*cell).agg(
+        F.sum("records").alias("records"), or_zero(F.sum(ids)).alias("distinct_ids")
+    )
+
+
+def _is_total(dimension: str) -> Column:
+    """Whether a row's level totals over a dimension."""
+    return F.col("total_level").bitwiseAND(_LEVEL_OF[dimension]) != 0
 
 
 def _with_totals(rows: DataFrame, dimension: str) -> DataFrame:

@@ -63,6 +63,13 @@ def test_an_attempts_status_needs_no_join(spark, odd_folder, written_plans):
     assert written_plans and "Join" not in "".join(written_plans)
 
 
+def test_ids_are_not_copied_for_totals_over_days_or_genders(executed_plan):
+    steps = executed_plan("country_gender_totals").splitlines()
+    last_with_ids = next(place for place, step in enumerate(steps) if re.search(r"\bid#", step))
+    copies = [step for step in steps[last_with_ids:] if re.search("Generate|Expand", step)]
+    assert len(copies) == 1 and "explode([0,2])" in copies[0]
+
+
 def test_only_needed_columns_are_read(executed_plan):
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan("country_histogram"))
     assert re.findall(r"(\w+)#", columns) == ["seq", "ingest_ts", "country"]

@@ -264,6 +264,43 @@ def test_totals_tell_a_null_gender_from_all_genders(report):
     ]
 
 
+def test_an_id_counts_once_in_every_total(report):
+    records = [
+        record(1, id="7", country="Peru", gender="Male"),
+        record(2, id="7", country="PERU", gender="Male"),
+        record(3, id="7", country="Peru"),
+        record(4, DAY, id="7", country="Peru", gender="Male"),
+        record(5, DAY, id="7"),
+        record(6, DAY, id="007", country="Peru", gender="Male"),
+        record(7),
+    ]
+    assert report("country_gender_totals", customer_records=records) == [
+        (0, DAY_1, None, None, 1, 0),
+        (0, DAY_1, "Peru", None, 1, 1),
+        (0, DAY_1, "Peru", "Male", 2, 1),
+        (0, DAY_2, None, None, 1, 1),
+        (0, DAY_2, "Peru", "Male", 2, 2),
+        (1, DAY_1, None, None, 1, 0),
+        (1, DAY_1, "Peru", None, 3, 1),
+        (1, DAY_2, None, None, 1, 1),
+        (1, DAY_2, "Peru", None, 2, 2),
+        (2, DAY_1, None, None, 2, 1),
+        (2, DAY_1, None, "Male", 2, 1),
+        (2, DAY_2, None, None, 1, 1),
+        (2, DAY_2, None, "Male", 2, 2),
+        (3, DAY_1, None, None, 4, 1),
+        (3, DAY_2, None, None, 3, 2),
+        (4, None, None, None, 2, 1),
+        (4, None, "Peru", None, 1, 1),
+        (4, None, "Peru", "Male", 4, 2),
+        (5, None, None, None, 2, 1),
+        (5, None, "Peru", None, 5, 2),
+        (6, None, None, None, 3, 1),
+        (6, None, None, "Male", 4, 2),
+        (7, None, None, None, 7, 2),
+    ]
+
+
 DOUBTFUL_RECORDS = [
     record(1, id="7", country="Peru", date_text="29/02/2020", ip_address="10.1.2.3"),
     record(2, 5, id="007", country="PERU", date_text="29/02/2019", ip_address="10.1.2.3"),

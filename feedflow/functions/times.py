Let the runs of etl_gated_runs share their passes over the input

Symptom: etl_gated_runs read 8,933,569 rows for 1,234,650 rows of input, and every further run added full scans.
Evidence: Each run parsed the whole publish log, scanned the landed lines four times and shuffled all their text, even to release 7,876 of 300,000 lines.
Fix: Reduce the log once to the lines that can decide a gate, work out which run releases each waiting line, and store those lines by run. Each run still reports its gates, previews, records and appends its own batch. Input with a repeated or null seq goes run by run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 749 -> 506 s, shuffle 0.68 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.69 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 236 -> 159 MB; at 6 GB of input CPU 2564 -> 1551 s, shuffle 11.07 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 21.46 -> 10.22 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 336 -> 218 MB; with hot keys, at 1 GB of input CPU 724 -> 533 s, shuffle 0.68 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.69 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 236 -> 159 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -25,6 +26,12 @@ def instant(moment: date | datetime) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+def next_moment(timestamp: ColumnOrName, moments: Collection[datetime]) -> Column:
+    """The earliest of the moments that is not before a timestamp; null if all are."""
+    timestamp, ordered = as_column(timestamp), map(instant, sorted(moments))
+    return F.coalesce(*(F.when(timestamp <= moment, moment) for moment in ordered))
+
+
 def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(floor_div(F.unix_seconds(timestamp), DAY).cast("int"))

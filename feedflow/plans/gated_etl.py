@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.config import FRESH_WITHIN, PREVIEW_ROWS, STALE_AFTER
 from feedflow.functions.text import is_blank
-from feedflow.functions.times import instant
+from feedflow.functions.times import instant, next_moment
 from feedflow.operators.ranking import first_rows
 from feedflow.operators.skew import lookup
 from feedflow.plans.etl import cleanse_landed
-from feedflow.reports.publishing import gates_at
+from feedflow.reports.publishing import gates_at, last_publishes
 from feedflow.sources.daily import daily_dataset
 from feedflow.storage.merge_table import MergeTable, keep_all
 from feedflow.storage.scratch import Workspace
@@ -23,6 +25,10 @@ logger = logging.getLogger(__name__)
 
 _GATE = "feed_id bigint, run_at timestamp, age_seconds bigint"
 
+# A feed's lines that landed between the same two runs leave together, at the later one or after.
+_QUEUE = ["feed_id", "due_at"]
+_RUN = ["run_no", "run_at", "age_seconds"]
+
 
 class GatedEtl:
     """Releases each feed's waiting lines as one batch whenever its gate is open.
@@ -52,45 +58,125 @@ class GatedEtl:
         release = f"seq bigint, {_GATE}, previewed boolean, release_no bigint"
         self.releases = MergeTable(spark, f"{folder}/releases", release, keep_all, ["release_no"])
 
-    def run(self, log: DataFrame, lines: DataFrame, as_of: datetime | None = None) -> None:
+    def run(
+        self, log: DataFrame, lines: DataFrame, as_of: datetime | Sequence[datetime] | None = None
+    ) -> None:
         """Judge every gate at `as_of`, by default now, and store what the open ones release.
 
+        Several times give one run each, and those runs share their passes over the input.
         The gates, and each batch's schema and first records, are logged at level INFO.
         """
-        as_of = as_of or datetime.now(UTC)
+        given = as_of if isinstance(as_of, Sequence) else [as_of or datetime.now(UTC)]
+        if not (times := list(dict.fromkeys(given))):
+            return
         self._append_last_release(lines)
-        landed = lines.where(~is_blank("line") & (F.col("landed_at") <= instant(as_of)))
+        if _seq_is_key(lines):
+            self._release(log, lines, times, self._record_and_append)
+            return
+        # Lines that share a `seq` leave with the first of them, so no run can be planned ahead.
+        for time in times:
+            self._release(log, lines, [time], self._record)
+            self._append_last_release(lines)
+
+    def _release(
+        self,
+        log: DataFrame,
+        lines: DataFrame,
+        times: Sequence[datetime],
+        store: Callable[[DataFrame, int], None],
+    ) -> None:
+        """Report the gates of each run, and hand its batch, if any, to `store` with its number."""
+        landed = lines.where(F.col("landed_at") <= instant(max(times)))
+        landed = landed.withColumn("due_at", next_moment("landed_at", times))
         with Workspace(self.spark, "gated-run") as work:
-            gates = gates_at(log, as_of, self.fresh_within, self.stale_after, also_for=landed)
-            gates = work.step(gates.withColumn("run_at", instant(as_of)))
-            self.gates.load(gates)
-            _log_rows("gates", gates.orderBy("feed_id"))
-
-            waiting = landed.select("seq", "feed_id").join(self.releases.read(), "seq", "left_anti")
-            opened = gates.where("gate_open")
-            released = work.step(lookup(waiting, opened, ["feed_id"], "seq", "inner", landed))
-            if released.isEmpty():
-                return
-            self._record(released)
-        self._append_last_release(lines)
+            heads = work.step(self._queue_heads(landed))
+            publishes = work.step(last_publishes(log, times))
+            gates = [work.step(self._judge(publishes, heads, time)) for time in times]
+            schedule = work.step(_schedule(heads.where("waiting"), gates))
+            released = work.split(self._released(landed, schedule), "run_no")
+            releasing = {run_no for (run_no,) in schedule.select("run_no").distinct().collect()}
+            for run_no, judged in enumerate(gates):
+                self.gates.load(judged)
+                _log_rows("gates", judged.orderBy("feed_id"))
+                if run_no in releasing:
+                    store(released.where(F.col("run_no") == run_no), self.releases.next_load())
+
+    def _queue_heads(self, landed: DataFrame) -> DataFrame:
+        """The first `waiting` lines of each queue, which include all that a batch can preview.
+
+        Released lines have heads of their own, so that every feed with a line is named.
+        """
+        lines = landed.where(~is_blank("line"))
+        known = lines.join(self.releases.read().select("seq", "release_no"), "seq", "left")
+        queued = known.select(*_QUEUE, "seq", F.isnull("release_no").alias("waiting"))
+        return first_rows(queued, [*_QUEUE, "waiting"], ["seq"], PREVIEW_ROWS, "place")
+
+    def _judge(self, log: DataFrame, heads: DataFrame, as_of: datetime) -> DataFrame:
+        due = heads.where(F.col("due_at") <= instant(as_of))
+        gates = gates_at(log, as_of, self.fresh_within, self.stale_after, also_for=due)
+        return gates.withColumn("run_at", instant(as_of))
+
+    def _released(self, landed: DataFrame, schedule: DataFrame) -> DataFrame:
+        """The waiting lines that one of the runs releases, each with its run and its text."""
+        lines = landed.where(~is_blank("line"))
+        scheduled = lookup(lines, schedule, _QUEUE, "seq", "inner", sample_from=landed)
+        # Lines ahead of a batch's first were released earlier, and need not be shuffled.
+        recent = scheduled.where((F.col("seq") >= F.col("first_seq")) | F.isnull("seq"))
+        waiting = recent.join(self.releases.read(), "seq", "left_anti")
+        previewed = (F.col("seq") <= F.col("last_shown")).alias("previewed")
+        return waiting.select(
+            "seq", "feed_id", "landed_at", "line", "run_at", "age_seconds", previewed, "run_no"
+        )
+
+    def _record(self, batch: DataFrame, number: int) -> None:
+        self.releases.load(batch.withColumn("release_no", F.lit(number)))
 
-    def _record(self, released: DataFrame) -> None:
-        shown = first_rows(released, ["feed_id"], ["seq"], PREVIEW_ROWS, "place")
-        last_shown = shown.groupBy("feed_id").agg(F.max("seq").alias("last_shown"))
-        marks = {
-            "previewed": F.col("seq") <= F.col("last_shown"),
-            "release_no": F.lit(self.releases.next_load()),
-        }
-        self.releases.load(lookup(released, last_shown, ["feed_id"], "seq").withColumns(marks))
+    def _record_and_append(self, batch: DataFrame, number: int) -> None:
+        self._record(batch, number)
+        self._append(batch, batch.where("previewed"), number)
 
     def _append_last_release(self, lines: DataFrame) -> None:
         number = self.releases.next_load() - 1
         if number < 0 or self.daily.last_appended() == number:
             return
         release = self.releases.read().where(F.col("release_no") == number)
-        preview = cleanse_landed(lines.join(release.where("previewed"), "seq", "left_semi"))
+        shown = lines.join(release.where("previewed"), "seq", "left_semi")
+        self._append(lines.join(release, "seq", "left_semi"), shown, number)
+
+    def _append(self, batch: DataFrame, shown: DataFrame, number: int) -> None:
+        preview = cleanse_landed(shown)
         _log_rows("first records of each feed's batch", preview.orderBy("feed_id", "seq"))
-        self.daily.append_once(cleanse_landed(lines.join(release, "seq", "left_semi")), number)
+        self.daily.append_once(cleanse_landed(batch), number)
+
+
+def _seq_is_key(lines: DataFrame) -> bool:
+    return lines.groupBy("seq").count().where((F.col("count") > 1) | F.isnull("seq")).isEmpty()
+
+
+def _schedule(heads: DataFrame, gates: Sequence[DataFrame]) -> DataFrame:
+    """One row per queue that leaves: its run, and its batch's `first_seq` and `last_shown` line."""
+    leaving = _with_opening(heads, gates).where(F.isnotnull("run_no"))
+    batch = Window.partitionBy("feed_id", "run_no")
+    shown = F.row_number().over(batch.orderBy("seq")) <= PREVIEW_ROWS
+    bounds = {
+        "first_seq": F.min("seq").over(batch),
+        "last_shown": F.max(F.when(F.col("shown"), F.col("seq"))).over(batch),
+    }
+    bounded = leaving.withColumn("shown", shown).withColumns(bounds)
+    return bounded.where(F.col("place") == 1).select(*_QUEUE, *_RUN, *bounds)
+
+
+def _with_opening(heads: DataFrame, gates: Sequence[DataFrame]) -> DataFrame:
+    """Add the first run from `due_at` on that finds the feed's gate open; null if none does."""
+    # A line without a feed has no gate.
+    timeline = heads.where(F.isnotnull("feed_id"))
+    for run_no, judged in enumerate(gates):
+        marks = {"run_no": F.lit(run_no), "due_at": F.col("run_at")}
+        opened = judged.where("gate_open").withColumns(marks)
+        timeline = timeline.unionByName(opened, allowMissingColumns=True)
+    from_then_on = Window.partitionBy("feed_id").orderBy(F.desc("due_at"))
+    opening = {name: F.min_by(name, "run_no").over(from_then_on) for name in _RUN}
+    return timeline.withColumns(opening).where(F.isnotnull("place"))
 
 
 def _log_rows(title: str, rows: DataFrame) -> None:

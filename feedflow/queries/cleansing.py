@@ -92,8 +92,8 @@ def etl_gated_runs(
     log, lines = tables.log(), tables.read("landing_lines")
     job = GatedEtl(spark, folder or scratch_folder(spark, "gated-etl"), fresh_within, stale_after)
     last_run = as_of or datetime.now(UTC)
-    for runs_left in reversed(range(runs)):
-        job.run(log, lines, last_run - timedelta(seconds=runs_left * every))
+    times = [last_run - timedelta(seconds=runs_left * every) for runs_left in reversed(range(runs))]
+    job.run(log, lines, times)
 
     landed = lines.where(~is_blank("line")).select("seq", "feed_id")
     released = landed.join(job.releases.read().drop("feed_id", "release_no"), "seq", "left")

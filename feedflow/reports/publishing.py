@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedflow.config import FRESH_WITHIN, STALE_AFTER
 from feedflow.functions.log_lines import gate_open
-from feedflow.functions.times import elapsed_seconds, end_of_day, instant, utc_day
+from feedflow.functions.times import elapsed_seconds, end_of_day, instant, next_moment, utc_day
 from feedflow.operators.ordered import Blocks, last_before, max_before
 from feedflow.operators.skew import lookup
 from feedflow.operators.transfer import tally_attempts
@@ -68,6 +69,17 @@ def gates_at(
     return ages.withColumn("gate_open", F.coalesce(is_open, F.lit(False)))
 
 
+def last_publishes(log: DataFrame, moments: Collection[datetime]) -> DataFrame:
+    """A short log for which `gates_at` gives the same gates at each of the moments.
+
+    The moments cut time into spans, and only a feed's last line in each span can decide a gate.
+    """
+    spans = log.groupBy("feed_id", next_moment("published_at", moments).alias("until"))
+    return spans.agg(
+        F.max("seq").alias("seq"), F.max_by("published_at", "seq").alias("published_at")
+    ).drop("until")
+
+
 def streaks_of_failures(log: DataFrame) -> DataFrame:
     """Each unbroken run of failed attempts of a feed, and whether a success ended it."""
     attempts = with_outcome(log).select(

@@ -15,6 +15,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffles behind it again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A task that may keep a file open for each of a few folders need not sort its rows by folder.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -55,6 +58,13 @@ class Workspace:
             self._steps.pop(replacing).remove()
         return stored
 
+    def split(self, rows: DataFrame, by: str) -> DataFrame:
+        """Like `step`, with a folder per value of a column, so that a filter reads just its own."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        with default_settings(self._spark, _RELEASE_SHUFFLES | _WRITE_UNSORTED):
+            rows.write.partitionBy(by).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def result(self, rows: DataFrame) -> DataFrame:
         """Store rows that stay readable until the application ends."""
         return self._store(rows, f"{scratch_folder(self._spark, self._purpose)}/rows")

@@ -116,6 +116,47 @@ def test_gated_runs_hold_lines_from_two_to_ten_seconds_after_a_send(
     assert "ip_address: string" in caplog.text and caplog.text.count('"country":"Peru"') == 23
 
 
+@pytest.mark.parametrize(
+    "calls", [[[100, 120, 140]], [[100], [120], [140]], [[100, 100], [], [100, 120, 140], [140]]]
+)
+def test_gated_runs_treat_odd_rows_alike_together_or_apart(spark, tmp_path, dense_sampling, calls):
+    # The lines are made up. Feed 1 is held at the first run, and feed 2 at the second.
+    sends = [attempt(1, 95), attempt(2, 119), attempt(3, 50, feed_id=2), attempt(4, 115, feed_id=2)]
+    # Feed 3's clock runs backwards, so its last line is not its latest.
+    sends += [attempt(5, 139, feed_id=3), attempt(6, 95, feed_id=3), attempt(7, 0, feed_id=None)]
+    sends += [(8, 4, DAY_1, "no stamp"), (9, 4, DAY_1, None), attempt(2, 119)]
+    rows = [(100 + n, 1, at(110 if n % 2 else 0), "a", VALID) for n in range(50)]
+    rows += [(seq, 2, at(time), "a", VALID) for seq, time in {21: 100, 20: 101, 22: 141}.items()]
+    rows += [(30, 3, at(130), "a", "{"), (31, 3, at(130), "a", "{"), (32, 3, None, "a", VALID)]
+    rows += [(40, 4, at(0), "a", VALID), (50, 5, at(120), "a", VALID), (60, None, at(0), "a", "{}")]
+    rows += [(1, 1, at(0), "a", " "), (2, 1, at(0), "a", None), (3, 6, at(0), "a", "")]
+    log, lines = log_frame(spark, sends), frame(spark, "landing_lines", rows)
+    job = GatedEtl(spark, str(tmp_path))
+    for times in calls:
+        job.run(log, lines, [at(time) for time in times])
+
+    released = [(20, at(140), 25, True, 2), (21, at(100), 50, True, 0)]
+    released += [(30, at(140), 45, True, 2), (31, at(140), 45, True, 2)]
+    released += [(100 + n, at(120), 1, n < 20, 1) for n in range(50)]
+    assert rows_of(job.releases.read().drop("feed_id")) == released
+    assert rows_of(job.daily.read(), "seq") == [row[:1] for row in released]
+    judged = [(feed, at(time)) for feed in (None, 1, 2, 3, 4) for time in (100, 120, 140)]
+    assert rows_of(job.gates.read(), "feed_id", "run_at") == [*judged, (5, at(120)), (5, at(140))]
+
+
+def test_gated_lines_that_share_a_seq_leave_with_the_first_of_them(spark, tmp_path):
+    # Feed 1 is open at both runs, and feed 2 only at the second.
+    log = log_frame(spark, [attempt(1, 0), attempt(2, 95, feed_id=2)])
+    keys = [(1, 1), (1, 2), (2, 2), (2, 2), (None, 1)]
+    lines = frame(spark, "landing_lines", [(*key, at(0), "a", VALID) for key in keys])
+    job, times = GatedEtl(spark, str(tmp_path)), [100, 120]
+    job.run(log, lines, [at(time) for time in times])
+
+    released = [(None, 1, at(100)), (None, 1, at(120)), (1, 1, at(100)), *[(2, 2, at(120))] * 2]
+    assert rows_of(job.releases.read(), "seq", "feed_id", "run_at") == released
+    assert rows_of(job.daily.read(), "seq", "feed_id") == keys[:-1]
+
+
 def test_the_preview_shows_its_schema(spark, caplog):
     with caplog.at_level("INFO", logger="feedflow"):
         etl.preview_batches(landed(spark, VALID))

@@ -63,6 +63,14 @@ def test_an_attempts_status_needs_no_join(spark, odd_folder, written_plans):
     assert written_plans and "Join" not in "".join(written_plans)
 
 
+def test_gated_runs_share_their_passes_over_the_input(spark, odd_folder, written_plans, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    QUERIES["etl_gated_runs"](spark, odd_folder)
+    plans = "".join(written_plans)
+    assert plans.count("publish_log.parquet") == 1
+    assert plans.count("landing_lines.parquet") == 2
+
+
 def test_ids_are_not_copied_for_totals_over_days_or_genders(executed_plan):
     steps = executed_plan("country_gender_totals").splitlines()
     last_with_ids = next(place for place, step in enumerate(steps) if re.search(r"\bid#", step))

Stop stream_overdue_deliveries from reading its own arrivals back

Symptom: stream_overdue_deliveries read 3,782,660 rows for 1,913,963 rows of input.
Evidence: Each record was filed under two time slots. Those 1,836,273 rows were shuffled, written, read straight back and shuffled again to meet the sends.
Fix: Keep one row per slot with its first and last arrival, match sends in blocks of eight slots, and reuse the batch's merged arrivals. Only earlier batches are read from storage, and existing job folders still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 461 s, shuffle 1.26 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 236 MB; at 6 GB of input CPU 1947 -> 1555 s, shuffle 7.52 -> 5.23 GB, spill 1.04 -> 0.00 GB, read 25.14 -> 16.19 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 671 -> 269 MB; with hot keys, at 1 GB of input CPU 516 -> 467 s, shuffle 1.19 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 243 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from feedflow.functions.columns import floor_div
 from feedflow.functions.times import HOUR
 from feedflow.operators.skew import lookup
 from feedflow.operators.slices import touched_by
-from feedflow.session import cached
+from feedflow.session import cached, default_settings
 from feedflow.sources.publish_log import succeeded, with_valid_time
 from feedflow.storage.merge_table import MergeTable
 from feedflow.streaming.job import StreamJob
@@ -19,15 +19,25 @@ from feedflow.streaming.job import StreamJob
 _SLOT = ["feed_id", "id", "slot", "hour"]
 _SLOT_SCHEMA = "feed_id bigint, id string, slot bigint, hour bigint"
 
+# Only older folders fill `first_in_next`: they keep a slot's first arrival with the slot before.
+_TIMES = ["first_in_slot", "last_in_slot", "first_in_next"]
+
+# Longer blocks copy fewer arrivals to the block before, but let a send meet more of them.
+_SLOTS_PER_BLOCK = 8
+_BLOCK = ["feed_id", "id", "block"]
+
+# Otherwise cached rows keep every shuffle partition, and a small batch writes a file for each.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class OverdueDeliveries(StreamJob):
     """Keeps the list of successful sends whose record did not arrive within `deadline` seconds.
 
     A stream-stream outer join would need a watermark, and so would miss records that are read
     late. Instead, time is cut into slots as long as the deadline. The record for a send lies later
-    in the send's slot or early in the next, so two times per feed, id and slot decide all of its
-    sends: the slot's last arrival and the next slot's first. A batch reads only the stored hours
-    that it touches.
+    in the send's slot or early in the next, so only the first and last arrival per feed, id and
+    slot are kept. Sends meet them in blocks of a few slots, which bounds the work for a send
+    however busy its id is. A batch reads only the stored hours that it touches.
     """
 
     default_interval = CLEANSE_EVERY
@@ -38,7 +48,7 @@ class OverdueDeliveries(StreamJob):
         self._arrivals = MergeTable(
             spark,
             f"{folder}/arrivals",
-            f"{_SLOT_SCHEMA}, last_in_slot timestamp, first_in_next timestamp",
+            ", ".join([_SLOT_SCHEMA, *(f"{name} timestamp" for name in _TIMES)]),
             _merge_arrivals,
             sort_by=["hour"],
         )
@@ -53,21 +63,11 @@ class OverdueDeliveries(StreamJob):
 
     def writer(self, log: DataFrame, records: DataFrame) -> DataStreamWriter:
         """Follow the parsed log and the arriving records."""
-        sends = with_valid_time(log.where(succeeded())).select(
-            "feed_id", "id", "seq", "published_at", self._slot_of("published_at").alias("slot")
-        )
-        arrived, slot = F.col("ingest_ts"), self._slot_of("ingest_ts")
-        in_two_slots = records.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        arrivals = in_two_slots.select(
-            "feed_id",
-            "id",
-            "slot",
-            F.when(F.col("slot") == slot, arrived).alias("last_in_slot"),
-            F.when(F.col("slot") < slot, arrived).alias("first_in_next"),
+        sends = with_valid_time(log.where(succeeded()))
+        events = sends.select("feed_id", "id", "seq", "published_at").unionByName(
+            records.select("feed_id", "id", "ingest_ts"), allowMissingColumns=True
         )
-        events = sends.unionByName(arrivals, allowMissingColumns=True).where(F.isnotnull("id"))
-        hour = floor_div(F.col("slot") * self.deadline, HOUR)
-        return events.withColumn("hour", hour).writeStream.foreachBatch(self._store)
+        return events.where(F.isnotnull("id")).writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         """The sends that no record read so far confirms."""
@@ -76,27 +76,74 @@ class OverdueDeliveries(StreamJob):
     def _slot_of(self, time: str) -> Column:
         return floor_div(F.unix_seconds(time), self.deadline)
 
-    def _store(self, events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            touched = touched_by(events, "hour")
-            self._arrivals.load(_merge_arrivals(events.where(F.isnull("seq"))), batch_id)
+    def _hour_of(self, slot: Column) -> Column:
+        return floor_div(slot * self.deadline, HOUR)
+
+    def _slotted(self, rows: DataFrame, time: str) -> DataFrame:
+        slotted = rows.withColumn("slot", self._slot_of(time))
+        return slotted.withColumn("hour", self._hour_of(F.col("slot")))
 
-            new = events.where(F.isnotnull("seq")).select(*_SLOT, "seq", "published_at")
+    def _store(self, events: DataFrame, batch_id: int) -> None:
+        new = self._slotted(events.where(F.isnotnull("seq")).drop("ingest_ts"), "published_at")
+        records = self._slotted(events.where(F.isnull("seq")), "ingest_ts")
+        times = (F.col("ingest_ts"), F.col("ingest_ts"), F.lit(None).cast("timestamp"))
+        arrived = _merge_arrivals(records.withColumns(dict(zip(_TIMES, times))))
+        with (
+            default_settings(events.sparkSession, _COALESCE_CACHED),
+            cached(events),
+            cached(arrived),
+        ):
+            touched = self._touched(events)
             sends = self._waiting.read().where(touched).unionByName(new, allowMissingColumns=True)
-            matched = lookup(sends, self._arrivals.read().where(touched), _SLOT, spread_by="seq")
-            self._waiting.load(self._changes(matched), batch_id)
+            # The table is listed before the load, so the batch's own arrivals are not read back.
+            arrivals = self._arrivals.read().where(touched).unionByName(arrived)
+            self._arrivals.load(arrived, batch_id)
+            self._waiting.load(self._changes(self._with_arrival(sends, arrivals)), batch_id)
+
+    def _touched(self, events: DataFrame) -> Column:
+        """A filter for the stored hours that may hold the records or sends of a batch's events."""
+        if not self._arrivals.next_load():
+            return F.lit(False)
+        earlier = F.coalesce(self._slot_of("published_at"), self._slot_of("ingest_ts") - 1)
+        slots = events.select(F.explode(F.array(earlier, earlier + 1)).alias("slot"))
+        return touched_by(slots.withColumn("hour", self._hour_of(F.col("slot"))), "hour")
+
+    def _with_arrival(self, sends: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """Add `arrived_at`: the block's first arrival from the send on, or else its last one."""
+        sends = sends.withColumn("block", floor_div("slot", _SLOTS_PER_BLOCK))
+        # A block has just a few times per slot, and the filter leaves each send exactly one.
+        pairs = lookup(sends, self._timelines(arrivals), _BLOCK, spread_by="seq")
+        too_late = F.col("previous_at") >= F.col("published_at")
+        too_early = (F.col("arrived_at") < F.col("published_at")) & F.isnotnull("next_at")
+        return pairs.where(~F.coalesce(too_early | too_late, F.lit(False)))
+
+    def _timelines(self, arrivals: DataFrame) -> DataFrame:
+        """The arrival times in each block and the slot after it, with their neighbours."""
+        times = arrivals.withColumn("arrived_at", F.explode(F.array_distinct(F.array(*_TIMES))))
+        slot = self._slot_of("arrived_at")
+        blocks = F.sequence(*(floor_div(each, _SLOTS_PER_BLOCK) for each in (slot - 1, slot)))
+        in_blocks = times.where(F.isnotnull("arrived_at")).withColumn("block", F.explode(blocks))
+        in_order = Window.partitionBy(*_BLOCK).orderBy("arrived_at")
+        return in_blocks.select(
+            *_BLOCK,
+            "arrived_at",
+            F.lag("arrived_at").over(in_order).alias("previous_at"),
+            F.lead("arrived_at").over(in_order).alias("next_at"),
+        )
 
     def _changes(self, matched: DataFrame) -> DataFrame:
         """List the new sends that are unconfirmed, and strike off listed ones now confirmed."""
         due = F.timestamp_seconds(F.unix_seconds("published_at") + self.deadline)
-        arrived = (F.col("last_in_slot") >= F.col("published_at")) | (F.col("first_in_next") <= due)
+        arrived = F.col("arrived_at").between(F.col("published_at"), due)
         change = F.when(arrived, 0).otherwise(1) - F.coalesce("listed", F.lit(0))
         return matched.withColumn("listed", change).where(F.col("listed") != 0)
 
 
 def _merge_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy(*_SLOT).agg(
-        F.max("last_in_slot").alias("last_in_slot"), F.min("first_in_next").alias("first_in_next")
+        F.min("first_in_slot").alias("first_in_slot"),
+        F.max("last_in_slot").alias("last_in_slot"),
+        F.min("first_in_next").alias("first_in_next"),
     )
 
 

@@ -71,6 +71,11 @@ def test_gated_runs_share_their_passes_over_the_input(spark, odd_folder, written
     assert plans.count("landing_lines.parquet") == 2
 
 
+def test_a_batch_does_not_read_its_own_arrivals_back(spark, odd_folder, written_plans):
+    QUERIES["stream_overdue_deliveries"](spark, odd_folder)
+    assert written_plans and not re.search("FileScan.*last_in_slot", "".join(written_plans))
+
+
 def test_ids_are_not_copied_for_totals_over_days_or_genders(executed_plan):
     steps = executed_plan("country_gender_totals").splitlines()
     last_with_ids = next(place for place, step in enumerate(steps) if re.search(r"\bid#", step))

@@ -3,15 +3,19 @@
 All customers and all broken input here are made up for the tests.
 """
 
+import random
 import time
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedflow.operators.cleanse import cleanse_records
 from feedflow.queries.monitoring import stream_dashboard_series
 from feedflow.queries.sql import equivalent_sql
 from feedflow.sources.publish_log import scan_publish_log
 from feedflow.sources.tables import raw_records
+from feedflow.storage.merge_table import MergeTable
 from feedflow.streaming.consumer import Consumer, EnvelopeDecoder, ResendFilter, SliceMeter
 from feedflow.streaming.customers import DistinctEstimates, LiveCustomers
 from feedflow.streaming.dashboard import DashboardSeries
@@ -26,6 +30,7 @@ from tests.support import (
     DAY_1,
     DAY_2,
     Inbox,
+    arrow_table,
     assert_same_rows,
     at,
     attempt,
@@ -134,6 +139,73 @@ def test_a_record_confirms_from_the_send_to_the_deadline_inclusive(spark, tmp_pa
     assert rows_of(job.read(), "id") == [("early",), ("late",)]
 
 
+@pytest.mark.parametrize(
+    ("first", "deadline"), [("both", 20), ("sends", 20), ("records", 20), ("records", 7)]
+)
+def test_odd_sends_are_judged_like_a_search_of_all_records(
+    spark, tmp_path, dense_sampling, first, deadline
+):
+    # The times lie on both sides of a full hour, and some ids are far busier than others.
+    draw, ids = random.Random(0), ["busy"] * 8 + ["a", "b", "c", "", None]
+    sent, arrived = (
+        [(draw.choice([1, 2, None]), draw.choice(ids), draw.choice(times)) for _ in range(300)]
+        for times in (range(3_400, 3_800), [n / 2 for n in range(6_800, 7_600)])
+    )
+    sent, arrived = sent + sent[:30], arrived + arrived[:30]
+    sends = [attempt(n, t, record_id=i or "", feed_id=f) for n, (f, i, t) in enumerate(sent)]
+    sends += [(-1, 1, DAY_1, None), (-2, 1, DAY_1, " "), (-3, 1, DAY_1, "[id]=a:SUCCESS:")]
+    arrivals = [record(0, t, id=i, feed_id=f) for f, i, t in arrived]
+
+    log, records = Inbox(spark, tmp_path, "publish_log"), Inbox(spark, tmp_path, "customer_records")
+    early = (sends if first != "records" else [], arrivals if first != "sends" else [])
+    late = (sends if first == "records" else [], arrivals if first == "sends" else [])
+    for lines, rows in (early, late):
+        job = OverdueDeliveries(spark, str(tmp_path / "job"), deadline)
+        job.catch_up(scan_publish_log(log.deliver(*lines)), records.deliver(*rows))
+
+    def is_overdue(feed, name, start):
+        delays = [t - start for f, i, t in arrived if (f, i) == (feed, name) and f is not None]
+        return name and not any(0 <= delay <= deadline for delay in delays)
+
+    assert rows_of(job.read(), "seq") == [(n,) for n, send in enumerate(sent) if is_overdue(*send)]
+
+
+def test_a_stop_after_storing_the_arrivals_loses_no_send(spark, tmp_path, monkeypatch):
+    log, records = Inbox(spark, tmp_path, "publish_log"), Inbox(spark, tmp_path, "customer_records")
+    job, load = OverdueDeliveries(spark, str(tmp_path / "job")), MergeTable.load
+    job.catch_up(scan_publish_log(log.stream()), records.deliver(record(0, 3_605, id="1")))
+    sends = scan_publish_log(log.deliver(*(attempt(n, 3_590, record_id=n) for n in (1, 2, 3))))
+
+    def load_and_stop(*arguments):
+        load(*arguments)
+        raise OSError("made-up stop")
+
+    monkeypatch.setattr(MergeTable, "load", load_and_stop)
+    with pytest.raises(StreamingQueryException, match="made-up stop"):
+        job.catch_up(sends, records.deliver(record(1, 3_595, id="2"), record(2, 3_585, id="3")))
+    monkeypatch.undo()
+    assert rows_of(job.catch_up(sends, records.stream()).read(), "seq") == [(3,)]
+
+
+def test_arrivals_that_were_kept_with_the_slot_before_still_confirm(spark, tmp_path):
+    log, records = Inbox(spark, tmp_path, "publish_log"), Inbox(spark, tmp_path, "customer_records")
+    job = OverdueDeliveries(spark, str(tmp_path / "job"))
+    job.catch_up(scan_publish_log(log.stream()), records.deliver(record(0, id="other")))
+    # What an older folder holds for records that arrived at 21 and 38 seconds.
+    slot, hour = int(at(0).timestamp()) // 20, int(at(0).timestamp()) // 3_600
+    older = arrow_table(
+        "feed_id bigint, id string, slot bigint, hour bigint, "
+        "last_in_slot timestamp, first_in_next timestamp",
+        [(1, "7", slot, hour, None, at(21)), (1, "7", slot + 1, hour, at(38), None)],
+    )
+    (stored,) = (tmp_path / "job" / "arrivals").glob("loads-*")
+    pq.write_table(older, stored / "older.parquet")
+
+    sends = log.deliver(*(attempt(seconds, seconds) for seconds in (0, 1, 22, 38, 39)))
+    job.catch_up(scan_publish_log(sends), records.stream())
+    assert rows_of(job.read(), "seq") == [(0,), (39,)]
+
+
 def test_the_consumer_sets_bad_values_aside_and_lands_old_messages(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "topic_messages")
     consumer = Consumer(spark, str(tmp_path / "job"))
